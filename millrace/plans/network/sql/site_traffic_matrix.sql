@@ -1,12 +1,7 @@
--- uses: valid_ranges, flow_addresses
-WITH located AS (
-    SELECT ip, site
-    FROM flow_addresses JOIN valid_ranges ON address BETWEEN low AND high
-    QUALIFY row_number() OVER (PARTITION BY ip ORDER BY prefix DESC, range_id) = 1
-)
+-- uses: address_ranges
 SELECT s.site AS src_site, d.site AS dst_site, count(*) AS records,
        coalesce(sum(packets), 0)::BIGINT AS packets, coalesce(sum(bytes), 0)::BIGINT AS bytes
 FROM (SELECT DISTINCT * FROM flow_records)
-LEFT JOIN located s ON s.ip = ip_src
-LEFT JOIN located d ON d.ip = ip_dst
+LEFT JOIN address_ranges s ON s.ip = ip_src
+LEFT JOIN address_ranges d ON d.ip = ip_dst
 GROUP BY ALL

@@ -1,7 +1,6 @@
 """How much each card shops like a prime member."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,11 +53,11 @@ def score_prime_propensity(messages: DataFrame) -> DataFrame:
         return cards.select(CARD, "is_prime", "held_out", F.lit(only_guess).alias("score"))
 
     # A habit that a card's invoices don't reveal is taken to be the training cards' average.
-    described = cards.select("*", feature_vector([F.coalesce(name, F.lit(seen[name] or 0.0)) for name in habits]))
-    examples = described.where(trains).select(CARD, "features", F.col("is_prime").cast("double").alias("label"))
+    features = [F.coalesce(name, F.lit(seen[name] or 0.0)) for name in habits]
+    examples = cards.where(trains).select(CARD, feature_vector(features), F.expr("double(is_prime) AS label"))
     model = LogisticRegression(regParam=0.01, maxIter=30).fit(in_fixed_order(examples, [CARD], seen["examples"]))
-    score = vector_to_array(F.col("probability"))[1]
-    return model.transform(described).select(CARD, "is_prime", "held_out", score.alias("score"))
+    log_odds = model.intercept + sum(x * weight for x, weight in zip(features, model.coefficients.toArray().tolist()))
+    return cards.select(CARD, "is_prime", "held_out", (1 / (1 + F.exp(-log_odds))).alias("score"))
 
 
 @command

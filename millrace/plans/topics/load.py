@@ -4,7 +4,7 @@ import math
 import threading
 import time
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace import storage
@@ -16,8 +16,17 @@ from millrace.sources.topics import PARTITION, read_topic
 from millrace.streaming.runs import Run
 from millrace.streaming.sinks import as_messages, for_each_batch, publish
 
-LOAD_REPORT = """
-    tick bigint, messages bigint, payload_bytes bigint, target_rate bigint, achieved_rate double, sustained boolean"""
+
+def deal_to_ticks(messages: DataFrame, ticks: int) -> DataFrame:
+    """Share the messages evenly among the ticks, and store them in that order so that a tick reads only its own."""
+    dealt = messages.select(
+        F.pmod(F.hash(*PARTITION, "msg_offset"), F.lit(ticks)).alias("tick"),
+        "msg_offset",
+        "msg_key",
+        "msg_value",
+        F.octet_length("msg_value").alias("size"),
+    )
+    return storage.stage(dealt.repartitionByRange("tick", "msg_offset").sortWithinPartitions("tick"))
 
 
 @command
@@ -32,43 +41,42 @@ def replay_at_rate(
 ) -> DataFrame:
     """Publish every stored message once, paced by a counter stream, and report each second's throughput.
 
-    Real payloads load a destination as made-up ones can't. They are dealt out by hash to as many ticks as the rate
-    requires, and a counter that advances once a second releases one tick at a time. A tick is `sustained` if it
-    was delivered within its second; if not, the next one follows at once.
+    Real payloads load a destination as made-up ones can't. They are dealt out to as many ticks as the rate requires,
+    and a counter that advances once a second releases one tick at a time. A tick is `sustained` if it was delivered
+    within its second; if not, the next one follows at once.
     """
     messages = read_topic(spark, source, topic)
     ticks = max(1, math.ceil(messages.count() / messages_per_second))
-    dealt = messages.select(
-        F.pmod(F.xxhash64(*PARTITION, "msg_offset"), F.lit(ticks)).alias("tick"), "msg_offset", "msg_key", "msg_value"
-    )
-    # Stored in tick order, so that each tick reads only its own row groups.
-    schedule = storage.stage(dealt.repartitionByRange("tick", "msg_offset").sortWithinPartitions("tick"))
-    report, finished = {}, threading.Event()
+    schedule = deal_to_ticks(messages, ticks)
+    seconds_taken, finished = [], threading.Event()
 
     def release(counter: DataFrame, _batch_id: int) -> None:
         if finished.is_set():
             return
-        tick, sent = counter.first()["value"], Observation()
-        due = schedule.where(F.col("tick") == tick).observe(
-            sent, F.count("*").alias("messages"), total(F.octet_length("msg_value")).alias("bytes")
-        )
-        began = time.monotonic()
-        publish(as_messages(due, to, "msg_value", "msg_key"), destination)
-        seconds, count = time.monotonic() - began, sent.get["messages"]
-        report[tick] = (tick, count, sent.get["bytes"], messages_per_second, count / seconds, seconds <= 1)
-        if len(report) == ticks:
+        tick, began = counter.first()["value"], time.monotonic()
+        publish(as_messages(schedule.where(F.col("tick") == tick), to, "msg_value", "msg_key"), destination)
+        seconds_taken.append(time.monotonic() - began)
+        if tick == ticks - 1:
             finished.set()
 
     run = Run("load_test", storage.work_folder(spark, "load-test"), "1 second")
     query = for_each_batch(count_per_batch(spark, 1, partitions=1), release, run)
     try:
-        while query.isActive and not finished.wait(0.1):
-            pass
+        while query.isActive and not finished.is_set():
+            finished.wait(timeout=0.1)
     finally:
         query.stop()
     if not finished.is_set():
         raise query.exception() or RuntimeError("the load test was stopped before its last tick")
-    return spark.createDataFrame(list(report.values()), LOAD_REPORT)
+
+    seconds = F.get(F.lit(seconds_taken), "tick")
+    return schedule.groupBy("tick").agg(
+        F.count("*").alias("messages"),
+        total("size").alias("payload_bytes"),
+        F.lit(messages_per_second).cast("long").alias("target_rate"),
+        (F.count("*") / seconds).alias("achieved_rate"),
+        (seconds <= 1).alias("sustained"),
+    )
 
 
 @command

@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -77,10 +77,9 @@ def stage(df: DataFrame) -> DataFrame:
 
 
 def stage_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
-    """Like `stage`, and also return the given aggregates, which are gathered during the same pass."""
-    observation = Observation()
-    staged = stage(df.observe(observation, *(measure.alias(name) for name, measure in measures.items())))
-    return staged, observation.get
+    """Like `stage`, and also return the given aggregates over all rows."""
+    staged = stage(df)
+    return staged, staged.agg(*(measure.alias(name) for name, measure in measures.items())).first().asDict()
 
 
 def stage_counted(df: DataFrame) -> tuple[DataFrame, int]:

@@ -22,3 +22,16 @@ def total(value: Column | str) -> Column:
 def to_cents(amount: Column | str) -> Column:
     """An amount to two decimals, so that sums which differ only by the order of addition compare equal."""
     return F.round(amount, 2)
+
+
+def bitmap_number(number: Column | str) -> Column:
+    """Which bitmap of 64 consecutive whole numbers a number belongs to."""
+    return F.shiftright(number, 6)
+
+
+def bitmap(number: Column) -> Column:
+    """A group's distinct numbers as the bits of a long, for groups that have one `bitmap_number`.
+
+    Offsets and sequence numbers lie close together, so this removes repeats with a fraction of the rows to shuffle.
+    """
+    return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(63).cast("int")))

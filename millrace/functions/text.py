@@ -1,6 +1,7 @@
 """Expressions on text and bytes."""
 
 import string
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,3 +20,8 @@ def ascii_lower(text: Column | str) -> Column:
 def ascii_upper(text: Column | str) -> Column:
     """Upper-case a to z and leave every other character alone."""
     return F.translate(text, string.ascii_lowercase, string.ascii_uppercase)
+
+
+def literal_map(table: Mapping[str, str | int]) -> Column:
+    """A small table of translations as a map, to look text up in with a single evaluation."""
+    return F.create_map(*(F.lit(part) for entry in table.items() for part in entry))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from millrace.functions import ipv4
 from millrace.operators.lookups import Lookup
 from millrace.operators.nested import promote, with_evaluated
+from millrace.session import shuffle_width
 
 # Ranges are expanded in blocks of this many hosts, which are spread over all tasks.
 HOSTS_PER_BLOCK = 4096
@@ -41,8 +42,7 @@ def expand_hosts(ranges: DataFrame) -> DataFrame:
         "_first_index", F.explode(F.sequence(F.lit(0), last_index, F.lit(HOSTS_PER_BLOCK)))
     )
     # An explicit count keeps adaptive execution from merging partitions that are small only before the expansion.
-    tasks = int(ranges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hosts = blocks.repartition(tasks).withColumn(
+    hosts = blocks.repartition(shuffle_width(ranges.sparkSession)).withColumn(
         "host_index", F.explode(F.sequence(first_index, F.least(first_index + HOSTS_PER_BLOCK - 1, last_index)))
     )
     address = F.col("network") + ipv4.reserved_per_end(prefix) + F.col("host_index")

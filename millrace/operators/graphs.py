@@ -1,62 +1,63 @@
-"""Graph algorithms on a DataFrame of edges, whose ``src`` and ``dst`` are non-empty strings.
+"""Graph algorithms on a DataFrame of edges, whose ``src`` and ``dst`` are strings.
 
 Lineage is cut by staging to shared storage, so a lost executor costs a few steps at most.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace import storage
+from millrace.session import changed_settings, shuffle_width
 
 # The most edges that one task is given at a time, be they a hub's or the last of a shrinking graph.
 EDGES_PER_TASK = 500_000
 MAX_HUBS = 10_000
-STEPS_PER_STAGE = 5
+STEPS_PER_STAGE = 10
 
-_POOL = ""
+# The steps of a traversal are alike and already balanced, so they need no replanning and can share compiled code.
+_LOOP_SETTINGS = {"spark.sql.adaptive.enabled": "false", "spark.sql.codegen.useIdInClassName": "false"}
+_POOL = -1
 
 
-class Links:
-    """Edges laid out once by source, so that each step along them shuffles only the nodes' values.
+@contextmanager
+def traversal(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Lay the edges out once by source, so that each step along them shuffles only the nodes' values.
 
-    The edges of a hub are spread over as many tasks as they need, and its value is copied to each. The bar for
-    being a hub rises with the graph so that there are at most `MAX_HUBS`, which bounds their broadcast.
+    Yields the step: a function from rows with a ``node`` to one row per edge out of it, holding the ``dst`` and the
+    other columns of both. The edges of a hub are spread over as many tasks as they need, and its row is copied to
+    each. The bar for being a hub rises with the graph so that at most `MAX_HUBS` have to be broadcast.
     """
+    spark = edges.sparkSession
+    edges, count = storage.stage_counted(edges)
+    bar, keys, hub_count = max(edges_per_task, count // MAX_HUBS), ["src"], 0
+    if count > bar:
+        parts = edges.groupBy("src").agg(F.ceil(F.count("*") / bar).alias("_parts"))
+        hubs, hub_count = storage.stage_counted(parts.where("_parts > 1"))
 
-    def __init__(self, edges: DataFrame, edges_per_task: int = EDGES_PER_TASK):
-        edges, count = storage.stage_counted(edges)
-        bar = max(edges_per_task, count // MAX_HUBS)
-        self._hubs, self._keys = None, ["src"]
-        if count > bar:
-            parts = edges.groupBy("src").agg(F.ceil(F.count("*") / bar).alias("_parts"))
-            hubs, found = storage.stage_counted(parts.where("_parts > 1"))
-            if found:
-                self._hubs, self._keys = hubs, ["src", "_part"]
-                edges = self._with_parts(edges).withColumn("_part", F.pmod(F.xxhash64("dst"), "_parts")).drop("_parts")
-        widest = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        self._edges = edges.repartition(min(widest, 1 + 10 * count // edges_per_task), *self._keys)
-
-    def __enter__(self) -> "Links":
-        self._edges.persist()
-        return self
-
-    def __exit__(self, *_error) -> None:
-        self._edges.unpersist()
-
-    def follow(self, nodes: DataFrame) -> DataFrame:
-        """One row per edge out of a ``node``: its ``dst``, with the other columns of the edge and of that node."""
+    def with_part(df: DataFrame, part: Column) -> DataFrame:
+        return df.join(F.broadcast(hubs), "src", "left").fillna({"_parts": 1}).withColumn("_part", part).drop("_parts")
+
+    if hub_count:
+        edges, keys = with_part(edges, F.pmod(F.xxhash64("dst"), "_parts")), ["src", "_part"]
+
+    def follow(nodes: DataFrame) -> DataFrame:
         senders = nodes.withColumnRenamed("node", "src")
-        if self._hubs is not None:
-            every_part = F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))
-            senders = self._with_parts(senders).withColumn("_part", every_part)
-        return self._edges.join(senders.hint("merge"), self._keys).drop("_parts", *self._keys)
+        if hub_count:
+            senders = with_part(senders, F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
+        return edges.join(senders.hint("merge"), keys).drop(*keys)
 
-    def _with_parts(self, df: DataFrame) -> DataFrame:
-        return df.join(F.broadcast(self._hubs), "src", "left").fillna({"_parts": 1})
+    tasks = min(shuffle_width(spark), 1 + 10 * count // edges_per_task)
+    with changed_settings(spark, _LOOP_SETTINGS | {"spark.sql.shuffle.partitions": str(tasks)}):
+        edges = edges.repartition(*keys).sortWithinPartitions(*keys).persist()
+        try:
+            yield follow
+        finally:
+            edges.unpersist()
 
 
 def page_rank(
@@ -70,35 +71,37 @@ def page_rank(
     iteration is then one join and one sum.
     """
     edges = storage.stage(edges.select("src", "dst").distinct())
-    ends = edges.select(F.posexplode(F.array("src", "dst")).alias("incoming", "node"))
-    degrees, counts = storage.stage_measured(
-        ends.groupBy("node").agg(F.expr("count_if(incoming = 0) AS out_degree"), F.sum("incoming").alias("in_degree")),
+    ends = edges.select(F.posexplode(F.array("src", "dst")).alias("incoming", "name"))
+    degrees = ends.groupBy("name").agg(F.expr("sum(1 - incoming) AS out_degree"), F.expr("sum(incoming) AS in_degree"))
+    # Numbers are cheaper than names to sort and send in each iteration; staging makes them stable.
+    nodes, counts = storage.stage_measured(
+        degrees.withColumn("node", F.monotonically_increasing_id()),
         nodes=F.count("*"),
         dead_ends=F.expr("count_if(out_degree = 0)"),
     )
     share, pool, node = 1 / max(counts["nodes"], 1), F.lit(_POOL), F.col("node")
-    only_pool = edges.sparkSession.range(1, numPartitions=1)
-
-    along_edges = edges.join(degrees, F.col("src") == node).select("src", "dst", damping / F.col("out_degree"))
-    direct = along_edges.union(degrees.select(pool, node, F.lit(1.0))).toDF("src", "dst", "weight")
-    into_dead_ends = direct.join(degrees.where("out_degree = 0").select(node.alias("dst")), "dst", "left_semi")
-    twins = (
-        into_dead_ends.select("src", "weight")
-        .union(only_pool.select(pool, F.lit(0.0)))
-        .groupBy("src")
-        .agg(pool, F.sum("weight") * damping * share)
+    only_pool, is_dead_end = edges.sparkSession.range(1, numPartitions=1), F.col("out_degree") == 0
+
+    direct = storage.stage(
+        edges.join(nodes, F.col("src") == F.col("name"))
+        .select(node.alias("src"), F.col("dst").alias("name"), (damping / F.col("out_degree")).alias("weight"))
+        .join(nodes, "name")
+        .select("src", node.alias("dst"), "weight", is_dead_end.alias("has_twin"))
+        .union(nodes.select(pool, node, F.lit(1.0), is_dead_end))
     )
+    twins = direct.where("has_twin").groupBy("src").agg(pool, F.sum("weight") * damping * share)
+    links = direct.drop("has_twin").union(twins).union(only_pool.select(pool, pool, F.lit(0.0)))
 
     restart = (1 - damping) * share
     first_base = restart + damping * share * counts["dead_ends"] * share
-    scores = degrees.select(node, F.lit(share).alias("score")).union(only_pool.select(pool, F.lit(first_base)))
+    scores = nodes.select(node, F.lit(share).alias("score")).union(only_pool.select(pool, F.lit(first_base)))
     received = F.sum(F.col("score") * F.col("weight")) + F.when(F.col("dst") == pool, restart).otherwise(0.0)
-    with Links(direct.union(twins), edges_per_task) as links:
+    with traversal(links, edges_per_task) as follow:
         for done in range(1, iterations + 1):
-            scores = links.follow(scores).groupBy("dst").agg(received).toDF("node", "score")
+            scores = follow(scores).groupBy("dst").agg(received).toDF("node", "score")
             if done % STEPS_PER_STAGE == 0 or done == iterations:
                 scores = storage.stage(scores)
-    return degrees.join(scores, "node")
+    return nodes.join(scores, "node").select(F.col("name").alias("node"), "out_degree", "in_degree", "score")
 
 
 def shortest_hops(edges: DataFrame, origins: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
@@ -116,11 +119,11 @@ def shortest_hops(edges: DataFrame, origins: DataFrame, edges_per_task: int = ED
     moves = edges.select("src", "dst", F.lit(1).alias("cost"))
     reached = origins.select(node, F.lit(0).alias("hops"), node.alias("origin")).distinct()
     depth = 0
-    with Links(moves.union(stays).distinct(), edges_per_task) as links:
+    with traversal(moves.union(stays).distinct(), edges_per_task) as follow:
         while True:
             found = reached.where(hops == depth)
             for _ in range(STEPS_PER_STAGE):
-                steps = links.follow(found).where((cost == 0) | (hops == depth))
+                steps = follow(found).where((cost == 0) | (hops == depth))
                 found = nearest(steps.select(F.col("dst").alias("node"), (hops + cost).alias("hops"), "origin"))
                 depth += 1
             reached, counts = storage.stage_measured(nearest(reached.union(found)), frontier=F.count_if(hops == depth))

@@ -75,21 +75,26 @@ def split_window(
     ``block`` must never fall along the order, and should keep both the rows per block and the blocks per key
     moderate: the high bits of an offset, the minute of a time, or `RANGE_BLOCK`.
     """
-    # The other columns join the order so that neither step can prune them, which lets both share one shuffle.
     others = [name for name in df.columns if name not in (*keys, *order)]
+    place = F.struct(*keys, F.struct(block).alias("_block")).alias("_place")
+    blocks = df.select(place, *order, *others).repartition("_place")
+
+    def each(column: Callable[[str, Measure], Column]) -> list[Column]:
+        return [column(name, measure).alias(name) for name, measure in measures.items()]
+
+    # The other columns join the order so that neither step can prune them, which lets both share one shuffle.
     inside = Window.partitionBy("_place").orderBy(*order, *others)
-    blocks = df.select(F.struct(*keys, F.struct(block).alias("_block")).alias("_place"), *order, *others)
-    within = blocks.repartition("_place").select(
+    within = blocks.select(
         "*",
         "_place.*",
-        F.struct(*(m.over(m.value, inside).alias(name) for name, m in measures.items())).alias("_inside"),
-        F.struct(*(m.summary(m.value).over(_so_far(inside)).alias(name) for name, m in measures.items())).alias("_sum"),
+        F.struct(each(lambda _, measure: measure.over(measure.value, inside))).alias("_inside"),
+        F.struct(each(lambda _, measure: measure.summary(measure.value).over(_so_far(inside)))).alias("_summary"),
         F.lead(F.lit(False), default=True).over(inside).alias("_ends_block"),
     )
     across = Window.partitionBy(*keys).orderBy("_block")
-    outside = (m.over(F.col("_sum")[name], across).alias(name) for name, m in measures.items())
-    inherited = within.where("_ends_block").select("_place", F.struct(*outside).alias("_outside"))
-    combined = (m.combine(F.col("_inside")[name], F.col("_outside")[name]).alias(name) for name, m in measures.items())
+    outside = F.struct(each(lambda name, measure: measure.over(F.col("_summary")[name], across)))
+    inherited = within.where("_ends_block").select("_place", outside.alias("_outside"))
+    combined = each(lambda name, measure: measure.combine(F.col("_inside")[name], F.col("_outside")[name]))
     return within.join(inherited.hint("merge"), "_place").select(*df.columns, *combined)
 
 

@@ -11,7 +11,7 @@ from millrace.plans.flows.records import HOST_PAIR, protocol, stream_spool, with
 from millrace.sources.files import table_path
 from millrace.streaming.runs import ASAP, Run, drain
 from millrace.streaming.sinks import for_each_batch, to_table
-from millrace.streaming.tables import AppendTable, MergeTable, UpdateTable
+from millrace.streaming.tables import AppendTable, MergeTable
 
 IDLE_LIMIT = 5 * MINUTE
 SESSION_PIECES = """
@@ -27,35 +27,36 @@ MATCHES = "request_id bigint, reply_id bigint, delay_us bigint"
 
 
 def session_pieces(records: DataFrame) -> DataFrame:
-    """Each directed pair's flows summed per five-minute slot. No session can end within a slot that short."""
-    flows = with_instants(records.dropna(subset=HOST_PAIR), "start")
-    return flows.groupBy(*HOST_PAIR, slot_of("start", IDLE_LIMIT).alias("slot")).agg(
-        F.min("start").alias("first_start"),
-        F.max("start").alias("last_start"),
-        F.count("*").alias("records"),
-        total("packets").alias("packets"),
-        total("bytes").alias("bytes"),
+    """Each flow as a piece of a session, in its five-minute slot. No session can end within a slot that short."""
+    return with_instants(records.dropna(subset=HOST_PAIR), "start").select(
+        *HOST_PAIR,
+        slot_of("start", IDLE_LIMIT).alias("slot"),
+        F.col("start").alias("first_start"),
+        F.col("start").alias("last_start"),
+        F.lit(1).alias("records"),
+        "packets",
+        "bytes",
     )
 
 
-def join_sessions(pieces: DataFrame) -> DataFrame:
-    """Join the pieces that are at most five minutes apart. A pair has one piece per slot, however busy it is."""
-    slots = Window.partitionBy(*HOST_PAIR).orderBy("slot")
-    return (
-        pieces.withColumn("after_pause", micros_between(F.lag("last_start").over(slots), "first_start") > IDLE_LIMIT)
-        .withColumn("session", F.count_if("after_pause").over(slots))
-        .groupBy(*HOST_PAIR, "session")
-        .agg(
-            F.min("first_start").alias("first_start"),
-            F.max("last_start").alias("last_start"),
-            *(F.sum(name).alias(name) for name in ("records", "packets", "bytes")),
-        )
-        .drop("session")
+def _unite(pieces: DataFrame, by: str = "slot") -> DataFrame:
+    return pieces.groupBy(*HOST_PAIR, by).agg(
+        F.min("first_start").alias("first_start"),
+        F.max("last_start").alias("last_start"),
+        *(total(name).alias(name) for name in ("records", "packets", "bytes")),
     )
 
 
-def _piece_table(spark: SparkSession, output: str) -> UpdateTable:
-    return UpdateTable(spark, output, SESSION_PIECES, [*HOST_PAIR, "slot"])
+def join_sessions(slots: DataFrame) -> DataFrame:
+    """Join the slots that are at most five minutes apart. A pair has one row per slot, however busy it is."""
+    in_order = Window.partitionBy(*HOST_PAIR).orderBy("slot")
+    pause = micros_between(F.lag("last_start").over(in_order), "first_start")
+    marked = slots.withColumn("after_pause", pause > IDLE_LIMIT)
+    return _unite(marked.withColumn("session", F.count_if("after_pause").over(in_order)), "session").drop("session")
+
+
+def _piece_table(spark: SparkSession, output: str) -> MergeTable:
+    return MergeTable(spark, output, SESSION_PIECES, _unite)
 
 
 @command
@@ -64,8 +65,9 @@ def start_flow_sessions(
 ) -> StreamingQuery:
     """Keep the sessions between each two hosts, which end after more than five idle minutes.
 
-    Spark's session windows need a watermark or a complete rewrite, and keep each pair in one task. This job keeps
-    pieces of sessions instead, so a busy pair is spread out and a flow of any lateness can still join two sessions.
+    Spark's session windows need a watermark or a complete rewrite, and keep each pair in one task. This job's state is
+    a table of five-minute pieces instead, so a busy pair is spread out and a flow of any lateness can still join two
+    sessions.
     """
     pieces = session_pieces(stream_spool(spark, spool, batch_size))
     return to_table(pieces, _piece_table(spark, output), Run("flow_sessions", checkpoint, trigger), "update")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.commands import command
-from millrace.functions.numbers import floor_div, or_zero, total
+from millrace.functions.numbers import bitmap, bitmap_number, floor_div, or_zero, total
 from millrace.functions.times import DAY, HOUR, MINUTE, SECOND, micros_between, parse_flow_time, slot_of
 from millrace.operators.windows import previous, split_window
 from millrace.plans.flows.records import EXPORTER, HOST_PAIR, distinct_records, protocol, stream_spool, with_instants
@@ -108,12 +108,11 @@ def sequence_losses(records: DataFrame) -> DataFrame:
     counted from its bits, and only the bitmaps are put in order.
     """
     link, number = [EXPORTER, "writer_id"], F.col("export_proto_seqno")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(63).cast("int"))
     bitmaps = (
         records.select(*link, number)
         .dropna()
-        .groupBy(*link, F.shiftright(number, 6).alias("bitmap_no"))
-        .agg(F.bit_or(bit).alias("bits"), F.min(number).alias("low"), F.max(number).alias("high"))
+        .groupBy(*link, bitmap_number(number).alias("bitmap_no"))
+        .agg(bitmap(number).alias("bits"), F.min(number).alias("low"), F.max(number).alias("high"))
     )
     ordered = split_window(bitmaps, link, ["bitmap_no"], F.shiftright("bitmap_no", 14), before=previous("high"))
 

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from millrace import schemas, storage
 from millrace.commands import command
 from millrace.functions.numbers import floor_div, or_zero, total
+from millrace.functions.text import literal_map
 from millrace.functions.times import micros_between, parse_flow_time
 from millrace.operators.lookups import Lookup
 from millrace.operators.nested import with_evaluated
@@ -46,10 +47,9 @@ def with_shape(flows: DataFrame) -> DataFrame:
     def log_bin(value: Column, per_doubling: int) -> Column:
         return F.when(value >= 0, F.floor(F.log2(value + 1.0) * per_doubling))
 
-    numbers = F.create_map(*(F.lit(part) for entry in PROTOCOL_NUMBERS.items() for part in entry))
     lasted = micros_between(parse_flow_time(F.col("timestamp_start")), parse_flow_time(F.col("timestamp_end")))
     shape = {
-        "protocol": F.try_element_at(numbers, protocol()),
+        "protocol": F.try_element_at(literal_map(PROTOCOL_NUMBERS), protocol()),
         "flags": F.when(F.col("tcp_flags").between(0, 255), F.col("tcp_flags")),
         "length": log_bin(F.col("packets"), 2),
         "packet_size": log_bin(F.try_divide("bytes", "packets"), 6),

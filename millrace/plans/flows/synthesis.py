@@ -1,5 +1,8 @@
 """Repeatable made-up flow records, for filling a topic without a network to watch."""
 
+import itertools
+
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
@@ -7,7 +10,6 @@ from pyspark.sql.types import TimestampNTZType
 from millrace import schemas
 from millrace.commands import command
 from millrace.functions import ipv4
-from millrace.functions.numbers import floor_div
 from millrace.functions.times import format_flow_time, utc_clock
 from millrace.operators.address_plans import valid_ranges
 from millrace.operators.lookups import Lookup
@@ -28,6 +30,7 @@ DRAWN_FIELDS = {
     "bytes": range(1, 1001),
 }
 FIXED_FIELDS = {"event_type": "purge", "export_proto_version": 10, "flows": 1, "writer_id": "synthesizer"}
+ADDRESS_FIELDS = (EXPORTER, *HOST_PAIR)
 SECONDS_FROM_CLOCK = {"timestamp_start": -1, "timestamp_end": 0, "timestamp_arrival": 1}
 
 
@@ -42,30 +45,26 @@ class HostPool:
         numbered = number_rows(valid_ranges(ranges.select("range_id", "cidr")), ["prefix"], "range_id", "_range_no")
         first_host = (F.col("network") + ipv4.reserved_per_end(F.col("prefix"))).alias("_first")
         self._ranges = Lookup.of(numbered.select(F.col("prefix").alias("_prefix"), "_range_no", first_host))
-        sizes = self._ranges.table.groupBy("_prefix", ipv4.usable_hosts(F.col("_prefix"))).count()
-        self._classes, self._hosts = [], 0
-        for prefix, size, count in sorted(sizes.collect()):
-            self._classes.append((prefix, size, self._hosts))
-            self._hosts += size * count
+        per_length = self._ranges.table.groupBy("_prefix").agg(F.sum(ipv4.usable_hosts(F.col("_prefix"))))
+        hosts = dict(per_length.collect())
+        # For each prefix length the number of its first host, and after these the number of all hosts.
+        *self._starts, self._hosts = itertools.accumulate(
+            (hosts.get(prefix, 0) for prefix in range(ipv4.ADDRESS_BITS + 1)), initial=0
+        )
 
     def draw(self, df: DataFrame, randomness: Column, into: str, spread_by: list[str]) -> DataFrame:
-        """Add the host that a random long picks, each with the same chance; null if the pool is empty."""
-        if not self._hosts:
-            return df.withColumn(into, F.lit(None).cast("string"))
-        cases = (
-            f"WHEN _number >= {start} THEN named_struct('prefix', {prefix}, 'size', {size}L, 'start', {start}L)"
-            for prefix, size, start in reversed(self._classes)
-        )
-        numbered = df.withColumn("_number", F.pmod(randomness, F.lit(self._hosts)))
-        place, size = F.col("_number") - F.col("_class.start"), F.col("_class.size")
-        located = numbered.withColumn("_class", F.expr(f"CASE {' '.join(cases)} END")).select(
-            *df.columns,
-            F.col("_class.prefix").alias("_prefix"),
-            floor_div(place, size).alias("_range_no"),
-            (place % size).alias("_host"),
+        """Add the numeric address of the host that a random long picks, each with the same chance; null without any."""
+        number, prefix, starts = F.col("_number"), F.col("_prefix"), F.lit(np.array(self._starts, np.int64))
+        lengths = {start: length for length, start in enumerate(self._starts)}
+        cases = " ".join(f"WHEN _number >= {start} THEN {length}" for start, length in reversed(lengths.items()))
+        place, size = number - F.get(starts, prefix), ipv4.usable_hosts(prefix)
+        located = (
+            df.withColumn("_number", F.pmod(randomness, F.lit(max(self._hosts, 1))))
+            .withColumn("_prefix", F.expr(f"CASE {cases} END"))
+            .withColumns({"_range_no": F.call_function("div", place, size), "_host": place % size})
         )
         found = self._ranges.attach(located, ["_prefix", "_range_no"], spread_by)
-        return found.select(*df.columns, ipv4.format_address(F.col("_first") + F.col("_host")).alias(into))
+        return found.select(*df.columns, (F.col("_first") + F.col("_host")).alias(into))
 
 
 def synthesize_flows(rows: DataFrame, key: str, clock: str, ranges: DataFrame, seed: int = 42) -> DataFrame:
@@ -84,10 +83,11 @@ def synthesize_flows(rows: DataFrame, key: str, clock: str, ranges: DataFrame, s
         return place + choices.start if isinstance(choices, range) else F.get(F.lit(choices), place)
 
     pool = HostPool(ranges)
-    for field in (EXPORTER, *HOST_PAIR):
+    for field in ADDRESS_FIELDS:
         flows = pool.draw(flows, randomness(field), field, ["_key"])
     flows = flows.withColumns(
         {field: drawn(field, choices) for field, choices in DRAWN_FIELDS.items()}
+        | {field: ipv4.format_address(F.col(field)) for field in ADDRESS_FIELDS}
         | {field: F.lit(value) for field, value in FIXED_FIELDS.items()}
         | {
             field: format_flow_time(F.col("_clock") + F.expr(f"INTERVAL {seconds} SECOND"))

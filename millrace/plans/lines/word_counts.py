@@ -15,7 +15,7 @@ from millrace.streaming.console import DEFAULT_ROWS
 from millrace.streaming.heavy_hitters import HeavyHitters
 from millrace.streaming.runs import ASAP, Run, drain
 from millrace.streaming.sinks import to_console, to_table
-from millrace.streaming.tables import SnapshotTable, UpdateTable
+from millrace.streaming.tables import MergeTable, SnapshotTable
 
 WORD_COUNTS = "word string, count bigint"
 
@@ -59,10 +59,14 @@ def running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_word_counts(spark, drain(start_word_count, spark, table_path(data_dir, "text_lines")))
 
 
-def hourly_word_uses(lines: DataFrame) -> DataFrame:
-    """The ``uses`` of each non-empty word in each hour."""
+def word_uses(lines: DataFrame) -> DataFrame:
+    """One use for each non-empty word, under the hour in which it was written."""
     words = tokenize(lines.select(slot_start("written_at", HOUR).alias("window_start"), "line_text"))
-    return count_by(words.where(F.col("word") != ""), "window_start", "word").withColumnRenamed("count", "uses")
+    return words.where(F.col("word") != "").withColumn("uses", F.lit(1))
+
+
+def hourly_uses(uses: DataFrame) -> DataFrame:
+    return uses.groupBy("window_start", "word").agg(F.sum("uses").alias("uses"))
 
 
 def rising_words(hourly: DataFrame, per_hour: int = 5) -> DataFrame:
@@ -74,17 +78,23 @@ def rising_words(hourly: DataFrame, per_hour: int = 5) -> DataFrame:
     return ranked.select("window_start", "rank", "word", "uses", "previous_uses")
 
 
-def _hourly_table(spark: SparkSession, output: str) -> UpdateTable:
-    return UpdateTable(spark, output, "window_start timestamp, word string, uses bigint", ["window_start", "word"])
+def _hourly_table(spark: SparkSession, output: str) -> MergeTable:
+    return MergeTable(spark, output, "window_start timestamp, word string, uses bigint", hourly_uses)
 
 
 @command
 def start_word_trends(
-    spark: SparkSession, source: str, output: str, checkpoint: str, *, trigger: str = ASAP, batch_size: int | None = None
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    *,
+    trigger: str = ASAP,
+    batch_size: int | None = None,
 ) -> StreamingQuery:
     """Keep each word's uses per hour; a late line corrects its own hour."""
-    hourly = hourly_word_uses(stream_lines(spark, source, batch_size=batch_size))
-    return to_table(hourly, _hourly_table(spark, output), Run("word_trends", checkpoint, trigger), "update")
+    uses = word_uses(stream_lines(spark, source, batch_size=batch_size))
+    return to_table(uses, _hourly_table(spark, output), Run("word_trends", checkpoint, trigger))
 
 
 @command
@@ -105,7 +115,13 @@ def _word_summary(spark: SparkSession, output: str) -> HeavyHitters:
 
 @command
 def start_frequent_words(
-    spark: SparkSession, source: str, output: str, checkpoint: str, *, trigger: str = ASAP, batch_size: int | None = None
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    *,
+    trigger: str = ASAP,
+    batch_size: int | None = None,
 ) -> StreamingQuery:
     """Track the frequent words with 10,000 counters, however large the vocabulary grows."""
     words = tokenize(stream_lines(spark, source, batch_size=batch_size)).select("word", F.lit(1).alias("weight"))

@@ -10,6 +10,7 @@ from millrace import storage
 from millrace.commands import command
 from millrace.operators.cooccurrence import count_pairs
 from millrace.plans.invoices.payloads import ITEMS, current_invoices, invoice_lines, sale_date
+from millrace.session import shuffle_width
 from millrace.sources.files import read_table
 
 
@@ -75,8 +76,8 @@ def frequent_sets(messages: DataFrame, one_in: int = 200, min_baskets: int = 5)
         sets = baskets.select("items", F.lit(0).cast("long").alias("freq")).limit(0)
     else:
         # The miner takes the ceiling of support times count; half a basket less keeps that clear of float error.
-        tasks = int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        sets = FPGrowth(minSupport=(needed - 0.5) / count, numPartitions=tasks).fit(baskets).freqItemsets
+        miner = FPGrowth(minSupport=(needed - 0.5) / count, numPartitions=shuffle_width(messages.sparkSession))
+        sets = miner.fit(baskets).freqItemsets
     return sets.select(
         F.array_join(F.sort_array("items"), ",").alias("item_codes"),
         F.array_size("items").alias("set_size"),

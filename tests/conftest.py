@@ -1,4 +1,5 @@
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pyarrow as pa
@@ -6,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from millrace import schemas
-from millrace.session import build_session
+from millrace.session import build_session, changed_settings
 from tests.support.odd_rows import ODD_ROWS
 
 
@@ -44,18 +45,8 @@ def data_dir(sample_dir, tmp_path_factory) -> str:
 @pytest.fixture
 def setting(spark):
     """Change settings of the session for one test."""
-    before = {}
-
-    def change(key: str, value) -> None:
-        before.setdefault(key, spark.conf.get(key, None))
-        spark.conf.set(key, value)
-
-    yield change
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda key, value: changes.enter_context(changed_settings(spark, {key: value}))
 
 
 @pytest.fixture(autouse=True)

@@ -5,7 +5,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from millrace.operators.graphs import Links, connected_components, name_groups, page_rank, shortest_hops
+from millrace.operators.graphs import connected_components, name_groups, page_rank, shortest_hops, traversal
 from tests.support.builders import frame
 from tests.support.compare import assert_same_rows
 
@@ -22,9 +22,8 @@ def test_components_of_a_long_chain_a_star_and_a_loner(spark):
 
 
 def test_a_hubs_edges_are_followed_by_several_tasks(spark):
-    with Links(frame(spark, STAR, EDGES), edges_per_task=5) as links:
-        followed = links.follow(frame(spark, [("hub",)], "node string")).withColumn("task", F.spark_partition_id())
-        rows = followed.collect()
+    with traversal(frame(spark, STAR, EDGES), edges_per_task=5) as follow:
+        rows = follow(frame(spark, [("hub",)], "node string")).withColumn("task", F.spark_partition_id()).collect()
     assert sorted(row.dst for row in rows) == sorted(leaf for _, leaf in STAR)
     assert len({row.task for row in rows}) > 1
 

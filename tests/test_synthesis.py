@@ -17,7 +17,6 @@ from millrace.sources.topics import read_topic
 from tests.support.builders import frame
 from tests.support.compare import assert_same_rows, rows_of, run_sql
 
-ADDRESS_FIELDS = ("peer_ip_src", "ip_src", "ip_dst")
 CIDRS = ["192.0.2.0/28", "192.0.2.0/30", "192.0.2.0/30", "198.51.100.8/30", "198.51.100.2/31", "203.0.113.9/32"]
 
 
@@ -42,7 +41,7 @@ def assert_drawn_evenly(drawn, choices) -> None:
 def test_fields_are_drawn_evenly_and_independently(spark, ranges):
     flows = synthesis.synthesize_flows(ticks(spark, 30_000), "id", "time", ranges).toArrow().to_pydict()
     hosts = [str(host) for cidr in CIDRS for host in ipaddress.ip_network(cidr).hosts()]
-    for field, choices in (synthesis.DRAWN_FIELDS | dict.fromkeys(ADDRESS_FIELDS, hosts)).items():
+    for field, choices in (synthesis.DRAWN_FIELDS | dict.fromkeys(synthesis.ADDRESS_FIELDS, hosts)).items():
         assert_drawn_evenly(flows[field], choices)
     for first, second, choices in (("ip_src", "ip_dst", hosts), ("port_src", "port_dst", synthesis.PORTS)):
         assert_drawn_evenly(zip(flows[first], flows[second]), [(a, b) for a in choices for b in choices])
@@ -70,7 +69,7 @@ def test_each_event_gives_a_flow_around_its_time_between_planned_hosts(spark, da
     fixed = ["event_id", "event_type", "export_proto_version", "flows", *synthesis.SECONDS_FROM_CLOCK]
     assert_same_rows(flows.select(fixed), expected)
     hosts = set(run_sql(load_sql("cidr_expand_hosts"), data_dir)["ip"].to_pylist())
-    assert all(set(flows[field].to_pylist()) <= hosts for field in ADDRESS_FIELDS)
+    assert all(set(flows[field].to_pylist()) <= hosts for field in synthesis.ADDRESS_FIELDS)
 
 
 def test_published_flows_decode_to_what_was_drawn(spark, sample_dir, tmp_path):

@@ -24,6 +24,8 @@ OPTION_HELP = {
     "checkpoint": "folder of the job's progress and state; give it again to resume",
     "trigger": "'asap', 'drain', an interval such as '20 seconds', or 'continuous 1 second'",
     "batch_size": "most messages (brokers) or files (folders) in one batch",
+    "spool": "Parquet folder in which collectors spool their flow records",
+    "horizon": "forget windows this much older than the newest, such as '3 days', and drop their late rows",
     "schema_file": "Avro schema (.avsc) to use instead of the built-in one",
     "tolerant": "carry on past bad records instead of stopping",
     "quarantine": "folder for the records that are set aside",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from millrace import storage
 
 BROADCAST_LIMIT_SETTING = "spark.millrace.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 SALTS = 32
 
 

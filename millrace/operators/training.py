@@ -1,5 +1,6 @@
 """Preparation of examples for Spark's machine-learning library."""
 
+import sys
 from collections.abc import Sequence
 
 from pyspark.ml.functions import array_to_vector
@@ -15,8 +16,8 @@ def feature_vector(features: Sequence[Column | str]) -> Column:
 
 
 def signed_log(value: Column) -> Column:
-    """A logarithmic scale that passes through 0 and takes negative values too."""
-    return F.signum(value) * F.log1p(F.abs(value.cast("double")))
+    """A logarithmic scale that passes through 0 and takes negative and infinite values too."""
+    return F.signum(value) * F.log1p(F.least(F.abs(value.cast("double")), F.lit(sys.float_info.max)))
 
 
 def training_tasks(examples: int) -> int:

@@ -125,7 +125,7 @@ class _MatchTable(AppendTable):
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, f"{output}/matches", MATCHES)
 
-    def _combine(self, rows: DataFrame) -> DataFrame:
+    def combine(self, rows: DataFrame) -> DataFrame:
         answered = rows.where(F.isnotnull("reply_id"))
         return answered.union(rows.where(F.isnull("reply_id")).join(answered, "request_id", "left_anti")).distinct()
 
@@ -139,7 +139,7 @@ def start_reply_matching(
     An outer join of two streams would need a watermark, which drops late flows and withholds the last unanswered
     requests. Each batch is instead matched with the stored flows of the same connections at about the same time.
     """
-    turns = MergeTable(spark, f"{output}/turns", TURNS, lambda rows: rows.distinct())
+    turns = MergeTable(spark, f"{output}/turns", TURNS, lambda rows: rows.distinct().sortWithinPartitions("slot"))
     matches = _MatchTable(spark, output)
 
     def update(batch: DataFrame, batch_id: int) -> None:

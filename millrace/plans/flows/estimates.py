@@ -10,6 +10,7 @@ from millrace.functions.times import HOUR, slot_start
 from millrace.plans.flows.records import EXPORTER, HOST_PAIR, protocol, stream_spool, with_instants
 from millrace.sources.files import read_table, table_path
 from millrace.streaming.heavy_hitters import HeavyHitters
+from millrace.streaming.horizons import with_horizon
 from millrace.streaming.runs import ASAP, Run, drain
 from millrace.streaming.sinks import to_table
 from millrace.streaming.tables import UpdateTable
@@ -20,10 +21,11 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 QUANTILE_ACCURACY = 5000
 
 
-def hourly_sources(records: DataFrame) -> DataFrame:
+def hourly_sources(records: DataFrame, horizon: str | None = None) -> DataFrame:
     """Per hour of ending, the number of records and estimates of the distinct sources and directed host pairs."""
-    flows = with_instants(records.dropna(subset=HOST_PAIR), "end")
-    return flows.groupBy(slot_start("end", HOUR).alias("hour_start")).agg(
+    flows = with_instants(records.dropna(subset=HOST_PAIR), "end").withColumn("hour_start", slot_start("end", HOUR))
+    hours = with_horizon(flows, "hour_start", horizon).groupBy("hour_start")
+    return hours.agg(
         F.count("*").alias("records"),
         F.hll_sketch_estimate(distinct_sketch("ip_src")).alias("sources"),
         F.hll_sketch_estimate(distinct_sketch(*HOST_PAIR)).alias("host_pairs"),
@@ -36,10 +38,17 @@ def _source_table(spark: SparkSession, output: str) -> UpdateTable:
 
 @command
 def start_distinct_sources(
-    spark: SparkSession, spool: str, output: str, checkpoint: str, *, trigger: str = ASAP, batch_size: int | None = None
+    spark: SparkSession,
+    spool: str,
+    output: str,
+    checkpoint: str,
+    *,
+    horizon: str | None = None,
+    trigger: str = ASAP,
+    batch_size: int | None = None,
 ) -> StreamingQuery:
     """Keep each hour's estimated distinct sources and host pairs, with two small sketches per hour as state."""
-    hours = hourly_sources(stream_spool(spark, spool, batch_size))
+    hours = hourly_sources(stream_spool(spark, spool, batch_size), horizon)
     return to_table(hours, _source_table(spark, output), Run("distinct_sources", checkpoint, trigger), "update")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
-from millrace import schemas
+from millrace import schemas, storage
 from millrace.commands import command
 from millrace.functions import ipv4
 from millrace.functions.times import format_flow_time, utc_clock
@@ -15,8 +15,10 @@ from millrace.operators.address_plans import valid_ranges
 from millrace.operators.lookups import Lookup
 from millrace.operators.ranking import number_rows
 from millrace.plans.flows.records import EXPORTER, FLOW_AVRO, FLOW_TOPIC, HOST_PAIR
+from millrace.plans.flows.transport import read_decoded_flows, start_flow_decoding
 from millrace.sources.files import read_files, read_table, table_path
 from millrace.streaming.avro_publishing import publish_avro
+from millrace.streaming.runs import drain
 
 # What the fields of a made-up flow are drawn from, and the fields that never vary.
 PORTS = [20, 21, 22, 23, 53, 80, 194, 443, 989, 990, 8080]
@@ -108,11 +110,15 @@ def publish_synthetic_flows(
     *,
     topic: str = FLOW_TOPIC,
     client_id: str | None = None,
+    quarantine: str | None = None,
     seed: int = 42,
 ) -> None:
-    """Publish a made-up Avro flow for each row of any Parquet table that has a key and a time column."""
+    """Publish a made-up Avro flow for each row of any Parquet table that has a key and a time column.
+
+    A row without a time stops the job, unless there is a quarantine to set its flow aside in.
+    """
     flows = synthesize_flows(spark.read.parquet(table), key, clock, read_files(spark, ranges, schemas.IP_RANGES), seed)
-    publish_avro(flows, FLOW_AVRO, topic, destination, client_id=client_id)
+    publish_avro(flows, FLOW_AVRO, topic, destination, client_id=client_id, quarantine=quarantine)
 
 
 @command
@@ -120,3 +126,13 @@ def flow_record_synthesis(spark: SparkSession, data_dir: str, seed: int = 42) ->
     """A repeatable flow record for each event, with addresses drawn from the address plan."""
     events = spark.read.parquet(table_path(data_dir, "events"))
     return synthesize_flows(events, "event_id", "ts", read_table(spark, data_dir, "ip_ranges"), seed)
+
+
+@command
+def synthetic_flow_feed(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """A made-up flow for each timed event, as a consumer gets it after it was encoded, published and decoded again."""
+    folder = storage.work_folder(spark, "synthetic-flows")
+    events, ranges = table_path(data_dir, "events"), table_path(data_dir, "ip_ranges")
+    topic, quarantine = f"{folder}/topic", f"{folder}/quarantine"
+    publish_synthetic_flows(spark, events, "event_id", "ts", ranges, topic, quarantine=quarantine, seed=seed)
+    return read_decoded_flows(spark, drain(start_flow_decoding, spark, f"published:{topic}"))

@@ -10,6 +10,7 @@ from millrace.operators.windows import previous, split_window
 from millrace.plans.flows.records import HOST_PAIR, is_half_open, protocol, stream_spool, with_instants
 from millrace.sources.files import read_table, table_path
 from millrace.streaming.distinct import first_sightings
+from millrace.streaming.horizons import with_horizon
 from millrace.streaming.runs import ASAP, Run, drain
 from millrace.streaming.sinks import to_table
 from millrace.streaming.tables import UpdateTable
@@ -25,7 +26,7 @@ BEACON_CALLS = 10
 BEACON_SPREAD = 0.2
 
 
-def port_scans(records: DataFrame) -> DataFrame:
+def port_scans(records: DataFrame, horizon: str | None = None) -> DataFrame:
     """The sources that probe at least 20 distinct addresses and ports in a sliding ten-minute window.
 
     A stream can't count distinct values directly. Each probe is therefore split into three facts (its target, its
@@ -34,11 +35,12 @@ def port_scans(records: DataFrame) -> DataFrame:
     probes = records.dropna(subset=[*HOST_PAIR, "port_dst"]).where(is_half_open() & (protocol() == "tcp"))
     host, port, nothing = F.col("ip_dst"), F.col("port_dst"), F.lit(None)
     all_three = F.stack(F.lit(3), host, port, host, nothing, nothing, port)
-    facts = first_sightings(
+    stated = (
         with_instants(probes, "start")
         .withColumn("window_start", F.explode(sliding_starts("start", SCAN_WINDOW, SCAN_STEP)))
         .select("ip_src", "window_start", all_three.alias("ip_dst", "port_dst"))
     )
+    facts = first_sightings(with_horizon(stated, "window_start", horizon))
     counts = facts.groupBy("ip_src", "window_start").agg(
         F.count_if(host.isNotNull() & port.isNotNull()).alias("targets"),
         F.count_if(port.isNull()).alias("hosts"),
@@ -53,10 +55,17 @@ def _scan_table(spark: SparkSession, output: str) -> UpdateTable:
 
 @command
 def start_port_scan_alerts(
-    spark: SparkSession, spool: str, output: str, checkpoint: str, *, trigger: str = ASAP, batch_size: int | None = None
+    spark: SparkSession,
+    spool: str,
+    output: str,
+    checkpoint: str,
+    *,
+    horizon: str | None = None,
+    trigger: str = ASAP,
+    batch_size: int | None = None,
 ) -> StreamingQuery:
     """Write an alert in the batch in which a source reaches 20 targets, and update it as the scan goes on."""
-    alerts = port_scans(stream_spool(spark, spool, batch_size))
+    alerts = port_scans(stream_spool(spark, spool, batch_size), horizon)
     return to_table(alerts, _scan_table(spark, output), Run("port_scan_alerts", checkpoint, trigger), "update")
 
 
@@ -72,7 +81,7 @@ def port_scan_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_port_scan_alerts(spark, drain(start_port_scan_alerts, spark, table_path(data_dir, "flow_records")))
 
 
-def half_open_surges(records: DataFrame) -> DataFrame:
+def half_open_surges(records: DataFrame, horizon: str | None = None) -> DataFrame:
     """The destinations and minutes with at least 20 half-open TCP flows, with their TCP flows and sources.
 
     As in `port_scans`, distinct facts are counted: one for each record, and one for each source of half-open ones.
@@ -82,7 +91,7 @@ def half_open_surges(records: DataFrame) -> DataFrame:
     both = F.stack(F.lit(2), "record_id", is_half_open(), nothing, nothing, nothing, source)
     minute = slot_start("start", MINUTE).alias("window_start")
     stated = tcp.select("ip_dst", minute, both.alias("record_id", "half_open", "source"))
-    facts = first_sightings(stated.dropna(how="all", subset=["record_id", "source"]))
+    facts = first_sightings(with_horizon(stated, "window_start", horizon).dropna("all", subset=["record_id", "source"]))
     counts = facts.groupBy("ip_dst", "window_start").agg(
         F.count("record_id").alias("tcp_records"),
         F.count_if("half_open").alias("half_open"),
@@ -102,13 +111,20 @@ def _surge_table(spark: SparkSession, output: str) -> UpdateTable:
 
 @command
 def start_syn_flood_alerts(
-    spark: SparkSession, spool: str, output: str, checkpoint: str, *, trigger: str = ASAP, batch_size: int | None = None
+    spark: SparkSession,
+    spool: str,
+    output: str,
+    checkpoint: str,
+    *,
+    horizon: str | None = None,
+    trigger: str = ASAP,
+    batch_size: int | None = None,
 ) -> StreamingQuery:
     """Keep the minutes in which a destination gets many half-open flows.
 
     Late flows can show that a surge was no flood after all, so all surges are stored and judged on reading.
     """
-    surges = half_open_surges(stream_spool(spark, spool, batch_size))
+    surges = half_open_surges(stream_spool(spark, spool, batch_size), horizon)
     return to_table(surges, _surge_table(spark, output), Run("syn_flood_alerts", checkpoint, trigger), "update")
 
 

@@ -11,6 +11,7 @@ from millrace.operators.ranking import top
 from millrace.plans.flows.records import FLOW_TOPIC, HOST_PAIR, decoded_flows, distinct_records, protocol, with_instants
 from millrace.sources.files import read_table, table_path
 from millrace.sources.topics import stream_topic
+from millrace.streaming.horizons import with_horizon
 from millrace.streaming.runs import ASAP, Run, drain
 from millrace.streaming.sinks import to_table
 from millrace.streaming.tables import MergeTable, UpdateTable
@@ -24,12 +25,13 @@ HOST_INVENTORY = """
     records_out bigint, bytes_out bigint, records_in bigint, bytes_in bigint"""
 
 
-def protocol_windows(messages: DataFrame) -> DataFrame:
+def protocol_windows(messages: DataFrame, horizon: str | None = None) -> DataFrame:
     """Traffic per protocol in ten-minute windows that start every five minutes, by the time at which flows end."""
     counters = ("flows", "packets", "bytes")
     flows = with_instants(decoded_flows(messages, "ip_proto", "timestamp_end", *counters), "end")
+    windowed = flows.withColumn("window_start", F.explode(sliding_starts("end", WINDOW_LENGTH, WINDOW_STEP)))
     return (
-        flows.withColumn("window_start", F.explode(sliding_starts("end", WINDOW_LENGTH, WINDOW_STEP)))
+        with_horizon(windowed, "window_start", horizon)
         .groupBy("window_start", protocol())
         .agg(F.count("*").alias("records"), *(F.sum(name).alias(name) for name in counters))
         .withColumn("bits_per_second", F.col("bytes") * 8.0 / (WINDOW_LENGTH // SECOND))
@@ -48,11 +50,12 @@ def start_traffic_windows(
     checkpoint: str,
     *,
     topic: str | None = FLOW_TOPIC,
+    horizon: str | None = None,
     trigger: str = ASAP,
     batch_size: int | None = None,
 ) -> StreamingQuery:
     """Keep sliding traffic totals per protocol; a late flow corrects its own windows."""
-    windows = protocol_windows(stream_topic(spark, source, topic, batch_size=batch_size))
+    windows = protocol_windows(stream_topic(spark, source, topic, batch_size=batch_size), horizon)
     return to_table(windows, _window_table(spark, output), Run("traffic_windows", checkpoint, trigger), "update")
 
 

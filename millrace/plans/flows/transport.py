@@ -83,11 +83,17 @@ def start_flow_decoding(
     return to_console_or_files(flows, output, Run("flow_decoding", checkpoint, trigger), rows)
 
 
+@command
+def read_decoded_flows(spark: SparkSession, output: str) -> DataFrame:
+    """Read the records that the decoding job kept, with their fields as columns."""
+    return read_files(spark, output, schemas.record(value=schemas.FLOW)).select("value.*")
+
+
 @command
 def flow_decode_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields of each flow message; all are null if the payload is null or corrupt."""
     output = drain(start_flow_decoding, spark, table_path(data_dir, "flow_messages"), topic=None, tolerant=True)
-    return read_files(spark, output, schemas.record(value=schemas.FLOW)).select("value.*")
+    return read_decoded_flows(spark, output)
 
 
 def typed_flows(messages: DataFrame) -> DataFrame:

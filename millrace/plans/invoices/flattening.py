@@ -17,6 +17,7 @@ from millrace.sources.files import read_files, table_path
 from millrace.sources.topics import stream_topic
 from millrace.streaming.runs import ASAP, Run, drain
 from millrace.streaming.sinks import as_messages, read_published, to_files, to_topic
+from millrace.streaming.tables import PartitionedTable
 
 # The invoice fields that every flattened line repeats, ahead of the fields of its item.
 REPEATED_FIELDS = {
@@ -85,35 +86,20 @@ def invoice_flatten_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @command
-def compact_lines(spark: SparkSession, json_folder: str, output: str, rows_per_file: int = 4_000_000) -> int:
+def compact_lines(spark: SparkSession, json_folder: str, output: str, rows_per_file: int = 4_000_000) -> None:
     """Rewrite the flattening job's many small JSON files as a Parquet table partitioned by date of sale.
 
     The dates that the files hold replace the same dates of the table, so a rerun doubles nothing, and other dates
-    stay. Returns the number of rows, after checking it date by date.
+    stay. Nothing is replaced unless the row counts before and after agree.
     """
     lines = read_flattened_lines(spark, json_folder).select("*", sale_date())
-    # Rebalancing merges quiet dates into one task and splits a busy date over many.
-    writer = lines.hint("rebalance", "sale_date").write.partitionBy("sale_date")
-    writer.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=rows_per_file).mode("overwrite").parquet(output)
-    return check_row_counts(lines, read_compacted_lines(spark, output))
-
-
-def check_row_counts(before: DataFrame, after: DataFrame) -> int:
-    """The number of rows in ``before``. It is an error if ``after`` has another number for any of its dates."""
-    tagged = before.select("sale_date", F.lit(True).alias("is_before")).union(after.select("sale_date", F.lit(False)))
-    dates = tagged.groupBy("sale_date").agg(
-        F.count_if("is_before").alias("expected"), F.count_if(~F.col("is_before")).alias("found")
-    )
-    rows, wrong_dates = dates.where("expected > 0").agg(total("expected"), F.expr("count_if(found != expected)")).first()
-    if wrong_dates:
-        raise RuntimeError(f"compaction changed the number of rows on {wrong_dates} dates")
-    return rows
+    PartitionedTable(spark, output, DATED_LINES, rows_per_file).write(lines)
 
 
 @command
 def read_compacted_lines(spark: SparkSession, output: str) -> DataFrame:
     """Read the compacted table."""
-    return read_files(spark, output, DATED_LINES)
+    return PartitionedTable(spark, output, DATED_LINES).read()
 
 
 def daily_line_totals(lines: DataFrame) -> DataFrame:
@@ -154,4 +140,5 @@ def start_line_publishing(
 def invoice_lines_to_avro(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Avro line-item messages that the invoice topic gives."""
     source = table_path(data_dir, "invoice_messages")
-    return read_published(spark, drain(start_line_publishing, spark, source, into="destination", topic=None), key="text")
+    folder = drain(start_line_publishing, spark, source, into="destination", topic=None)
+    return read_published(spark, folder, key="text")

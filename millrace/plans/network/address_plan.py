@@ -11,6 +11,7 @@ from millrace.commands import command
 from millrace.functions import ipv4
 from millrace.functions.numbers import or_zero, total
 from millrace.operators.address_plans import RangeIndex, expand_hosts, invalid_ranges, prefix_lengths, valid_ranges
+from millrace.operators.lookups import Lookup
 from millrace.operators.nested import with_evaluated
 from millrace.plans.flows.records import FLOW_TOPIC, HOST_PAIR, decoded_flows, distinct_records
 from millrace.sources.files import read_files, read_table, table_path
@@ -108,7 +109,7 @@ def utilization(ranges: DataFrame, records: DataFrame) -> DataFrame:
         .groupBy(network, prefix)
         .agg(F.count("*").alias("hosts"), F.sum("bytes").alias("bytes"))
     )
-    used = valid.join(activity, ["network", "prefix"], "left").select(
+    used = Lookup.of(activity).attach(valid, ["network", "prefix"], ["range_id"]).select(
         "range_id",
         ipv4.usable_hosts(prefix).alias("usable_hosts"),
         or_zero("hosts").alias("active_hosts"),

@@ -121,7 +121,7 @@ def start_velocity_alerts(
     A late invoice can incriminate a use that was stored long ago, so each batch is judged together with the stored
     uses of the same cards in the same and the adjoining slots.
     """
-    uses = MergeTable(spark, f"{output}/uses", SLOTTED_USES, lambda rows: rows.distinct())
+    uses = MergeTable(spark, f"{output}/uses", SLOTTED_USES, lambda rows: rows.distinct().sortWithinPartitions("slot"))
     alerts = AppendTable(spark, f"{output}/alerts", USES)
 
     def update(batch: DataFrame, batch_id: int) -> None:

@@ -40,16 +40,16 @@ def recommend_items(
     if not count:
         return purchases.select(CARD, F.lit(1).alias("rank"), "ItemCode")
 
-    def numbered(column: str, into: str) -> tuple[DataFrame, int]:
-        return storage.stage_counted(number_rows(purchases.select(column).distinct(), [], column, into))
-
-    (cards, _), (items, item_count) = numbered(CARD, "user"), numbered("ItemCode", "item")
+    names = purchases.select(F.posexplode(F.array(CARD, "ItemCode")).alias("is_item", "name")).distinct()
+    numbered, seen = storage.stage_measured(number_rows(names, ["is_item"], "name", "number"), items=F.sum("is_item"))
+    cards = numbered.where("is_item = 0").drop("is_item").toDF(CARD, "user")
+    items = numbered.where("is_item = 1").drop("is_item").toDF("ItemCode", "item")
     bought = purchases.join(cards, CARD).join(items, "ItemCode").select("user", "item", F.lit(1.0).alias("rating"))
     learner = ALS(rank=TASTES, maxIter=5, implicitPrefs=True, alpha=8.0, regParam=0.8, seed=7, checkpointInterval=-1)
     model = learner.setNumBlocks(training_tasks(count)).fit(bought)
 
     shards = []
-    for first in range(0, item_count, items_per_shard):
+    for first in range(0, seen["items"], items_per_shard):
         in_shard = F.col("item").between(first, first + items_per_shard - 1)
         factors = model.itemFactors.toDF("item", "features").where(in_shard)
         owned = bought.where(in_shard).groupBy("user").agg(F.collect_list(F.col("item") - first).alias("owned"))

@@ -20,6 +20,7 @@ from millrace.plans.invoices.payloads import (
 )
 from millrace.sources.files import read_table, table_path
 from millrace.sources.topics import stream_topic
+from millrace.streaming.horizons import with_horizon
 from millrace.streaming.runs import ASAP, Run, drain
 from millrace.streaming.sinks import to_table
 from millrace.streaming.tables import UpdateTable
@@ -27,13 +28,14 @@ from millrace.streaming.tables import UpdateTable
 HOURLY_REVENUE = "window_start timestamp, StoreID string, invoices bigint, revenue double, home_deliveries bigint"
 
 
-def hourly_revenue(messages: DataFrame) -> DataFrame:
+def hourly_revenue(messages: DataFrame, horizon: str | None = None) -> DataFrame:
     """Invoices, revenue and home deliveries per store and hour of sale. Resends and amendments count each time."""
     sales = readable_invoices(messages, "CreatedTime", "StoreID", "TotalAmount", "DeliveryType")
     hour = slot_start(from_epoch_millis(F.col("CreatedTime")), HOUR)
+    timed = sales.where(F.isnotnull("CreatedTime")).withColumn("window_start", hour)
     return (
-        sales.where(F.isnotnull("CreatedTime"))
-        .groupBy(hour.alias("window_start"), "StoreID")
+        with_horizon(timed, "window_start", horizon)
+        .groupBy("window_start", "StoreID")
         .agg(
             F.count("*").alias("invoices"),
             total("TotalAmount").alias("revenue"),
@@ -54,14 +56,15 @@ def start_store_revenue(
     checkpoint: str,
     *,
     topic: str | None = INVOICE_TOPIC,
+    horizon: str | None = None,
     trigger: str = ASAP,
     batch_size: int | None = None,
 ) -> StreamingQuery:
     """Keep hourly revenue per store, rewriting just the hours that each batch changes.
 
-    Tills that were offline send invoices days late, so no hour is ever closed.
+    Tills that were offline send invoices days late, so no hour is ever closed unless a horizon is given.
     """
-    revenue = hourly_revenue(stream_topic(spark, source, topic, batch_size=batch_size))
+    revenue = hourly_revenue(stream_topic(spark, source, topic, batch_size=batch_size), horizon)
     return to_table(revenue, _revenue_table(spark, output), Run("store_revenue", checkpoint, trigger), "update")
 
 

@@ -42,5 +42,10 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Abstra
     return changed_settings(spark, {key: value for key, value in settings.items() if spark.conf.get(key, None) is None})
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of Spark runs in this one machine's process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -5,10 +5,9 @@ added up per key by an ordinary distributed aggregate, together with the stored
 the first key that doesn't fit then brings the counters back to their fixed number.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.numbers import or_zero
 from millrace.streaming.tables import SnapshotTable
 
 
@@ -25,14 +24,14 @@ class HeavyHitters(SnapshotTable):
 
     def heaviest(self, share: float) -> DataFrame:
         """The keys that may have ``share`` of the total, with ``estimate`` and ``total``. None that has is missed."""
-        if share * (self._counters + 1) <= 1:
+        if share * self._counters <= 1:
             raise ValueError(f"{self._counters} counters are too few to find every key with a share of {share}")
         summary = self.read()
         grand_total = summary.where("is_total").select("weight").scalar()
         keys = summary.where("NOT is_total").select(
             *self._keys, F.col("weight").alias("estimate"), grand_total.alias("total")
         )
-        return keys.where(F.col("estimate") >= F.floor(F.col("total") * (share - 1 / (self._counters + 1))))
+        return keys.where(F.col("estimate") >= F.col("total") * (share - 1 / self._counters))
 
     def _add(self, rows: DataFrame, batch_id: int) -> None:
         is_total, weight = F.col("is_total"), F.col("weight")
@@ -42,9 +41,11 @@ class HeavyHitters(SnapshotTable):
         summed = twice.unionByName(self.read()).groupBy(*self._keys, is_total).agg(F.sum(weight).alias("weight"))
 
         # The total, the keys that fit and the first that doesn't: a fixed number of rows.
-        order, length = (is_total.desc(), weight.desc()), self._counters + 2
-        leaders = summed.orderBy(*order).limit(length)
-        all_leaders = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        overflow = or_zero(F.nth_value(weight, length).over(all_leaders))
-        reduced = leaders.withColumn("weight", F.when(is_total, weight).otherwise(weight - overflow))
+        length = self._counters + 2
+        leaders = summed.orderBy(is_total.desc(), weight.desc()).limit(length)
+        overflow = F.when(F.count("*") == length, F.min(weight)).otherwise(0)
+        gathered = leaders.agg(F.collect_list(F.struct(*self.schema.names)).alias("rows"), overflow.alias("overflow"))
+        reduced = gathered.select(F.inline("rows"), "overflow").withColumn(
+            "weight", F.when(is_total, weight).otherwise(weight - F.col("overflow"))
+        )
         super()._add(reduced.where(weight > 0), batch_id)

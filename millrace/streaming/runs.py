@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from millrace import storage
-from millrace.session import default_settings
+from millrace.session import default_settings, is_local
 
 # Triggers. Any other text is the interval between batches, such as "20 seconds".
 ASAP = "asap"
@@ -45,8 +45,13 @@ class Run:
         if outputs:
             _pair(spark, self.checkpoint, outputs)
         writer = writer.queryName(self._free_name(spark)).option("checkpointLocation", self.checkpoint)
-        mounted = all(storage.is_mounted(spark, path) for path in (self.checkpoint, *outputs))
-        with default_settings(spark, _STATE_SETTINGS | (_MOUNTED_DISK_SETTINGS if mounted else {})):
+        settings = dict(_STATE_SETTINGS)
+        if all(storage.is_mounted(spark, path) for path in (self.checkpoint, *outputs)):
+            settings |= _MOUNTED_DISK_SETTINGS
+        if is_local(spark):
+            # Each partition has a state store of its own, and Spark's default of 200 would swamp one machine.
+            settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        with default_settings(spark, settings):
             return writer.trigger(**trigger_options(self.trigger)).start()
 
     def _free_name(self, spark: SparkSession) -> str:

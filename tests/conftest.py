@@ -15,7 +15,7 @@ from tests.support.odd_rows import ODD_ROWS
 def spark():
     settings = {
         "spark.master": "local[*]",
-        "spark.driver.memory": "4g",
+        "spark.sql.ui.retainedExecutions": "5",
         "spark.sql.shuffle.partitions": "2",
         # Far from UTC and off the full hour, so that anything that leans on the session's zone shows.
         "spark.sql.session.timeZone": "America/St_Johns",

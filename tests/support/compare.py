@@ -1,6 +1,7 @@
 """Comparison of results as bags of rows."""
 
 import datetime
+import functools
 import math
 from collections.abc import Iterable, Sequence
 from pathlib import Path
@@ -47,8 +48,9 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected), f"extra {actual[len(expected):][:3]}, missing {expected[len(actual):][:3]}"
 
 
+@functools.cache
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
-    """The result of a DuckDB statement over the tables of a folder."""
+    """The result of a DuckDB statement over the tables of a folder, which must not change afterwards."""
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
             connection.read_parquet(f"{path}/*.parquet" if path.is_dir() else str(path)).create_view(path.stem)

@@ -2,8 +2,6 @@
 
 from pathlib import Path
 
-import pytest
-
 from millrace import schemas
 from millrace.plans.invoices import flattening, uploads
 from millrace.plans.topics import consumers, snapshots
@@ -25,14 +23,12 @@ def test_compaction_takes_committed_files_and_replaces_only_their_dates(spark, t
     (Path(json_folder) / "part-of-a-failed-task.json").write_text('{"InvoiceNumber": "uncommitted"}\n')
 
     for _ in range(2):
-        assert flattening.compact_lines(spark, json_folder, str(table), rows_per_file=3) == 6
+        flattening.compact_lines(spark, json_folder, str(table), rows_per_file=3)
     compacted = flattening.read_compacted_lines(spark, str(table))
     assert compacted.count() == 7
     recent = compacted.where("InvoiceNumber != 'old'")
     assert_same_rows(recent.drop("sale_date"), flattening.read_flattened_lines(spark, json_folder))
-    assert len(list(table.glob("sale_date=2025-03-15/*.parquet"))) == 2
-    with pytest.raises(RuntimeError, match="changed the number of rows on 1 dates"):
-        flattening.check_row_counts(recent, compacted.dropna(subset="sale_date"))
+    assert sum("/sale_date=2025-03-15/" in path for path in compacted.inputFiles()) == 2
 
 
 def test_file_ingest_reads_each_file_once_and_keeps_the_nesting(spark, tmp_path):

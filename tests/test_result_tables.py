@@ -11,7 +11,7 @@ from millrace.plans.invoices.tables import read_normalised_invoices, start_invoi
 from millrace.streaming import tables
 from millrace.streaming.heavy_hitters import HeavyHitters
 from millrace.streaming.runs import DRAIN
-from millrace.streaming.tables import AppendTable, MergeTable, SnapshotTable, UpdateTable
+from millrace.streaming.tables import AppendTable, MergeTable, PartitionedTable, SnapshotTable, UpdateTable
 from tests.support.builders import add_file, frame, invoice, item, messages
 from tests.support.compare import assert_same_rows, rows_of
 
@@ -53,6 +53,16 @@ def test_a_write_that_is_cut_short_leaves_the_old_snapshot(spark, tmp_path):
     assert_same_rows(table.read(), [("new", 2)])
 
 
+def test_partitions_are_not_replaced_by_files_that_lack_rows(spark, tmp_path, monkeypatch):
+    table = PartitionedTable(spark, str(tmp_path), ROWS)
+    table.write(frame(spark, [("old", 1)], ROWS))
+    writer = tables._unmarked_writer
+    monkeypatch.setattr(tables, "_unmarked_writer", lambda rows: writer(rows.limit(1)))
+    with pytest.raises(RuntimeError, match="2 rows were given but 1 written"):
+        table.write(frame(spark, [("new", 1), ("lost", 1)], ROWS))
+    assert_same_rows(table.read(), [("old", 1)])
+
+
 def test_a_table_removes_only_what_it_wrote_itself(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "GRACE_SECONDS", 0)
     SnapshotTable(spark, str(tmp_path), ROWS).write(frame(spark, [("earlier run", 0)], ROWS))
@@ -84,6 +94,12 @@ def test_heavy_hitters_keep_their_bounds_with_fixed_state(spark, tmp_path):
         summary.heaviest(0.01)
 
 
+def test_heavy_hitters_of_a_short_stream_leave_out_single_occurrences(spark, tmp_path):
+    summary = HeavyHitters(spark, str(tmp_path), "key string")
+    summary.write(frame(spark, [("common", 2099), ("once", 1)], "key string, weight bigint"))
+    assert_same_rows(summary.heaviest(0.001), [("common", 2099, 2100)])
+
+
 def test_fan_out_stays_consistent_when_stopped_between_its_writes(spark, tmp_path, monkeypatch):
     delivery = invoice("1", DeliveryAddress={"City": "Twin"}, InvoiceLineItems=[item(), item()])
     output, write = str(tmp_path / "output"), AppendTable.write

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from millrace import schemas, storage
+from millrace.plans.flows.threats import read_port_scan_alerts, start_port_scan_alerts
 from millrace.plans.invoices.flattening import read_flattened_lines, start_invoice_flattening
 from millrace.plans.lines.publishing import start_text_publishing
 from millrace.plans.lines.word_counts import start_word_count
@@ -23,7 +24,7 @@ from millrace.sources.lines import stream_lines
 from millrace.sources.topics import from_kafka
 from millrace.streaming.runs import ASAP, DRAIN, Run, drain
 from millrace.streaming.sinks import read_published
-from tests.support.builders import add_file, invoice, messages, person_datum
+from tests.support.builders import add_file, flow, invoice, messages, numbered, person_datum
 from tests.support.compare import assert_same_rows
 
 
@@ -181,3 +182,13 @@ def test_working_space_is_never_machine_local_on_a_cluster():
     assert storage.shared_folder(configured) == "hdfs:///shared"
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         storage.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+@pytest.mark.parametrize(("horizon", "windows_with_alerts"), [(None, 6), ("1 hour", 4)])
+def test_late_rows_count_unless_they_are_beyond_a_horizon(spark, tmp_path, horizon, windows_with_alerts):
+    output, checkpoint = str(tmp_path / "output"), str(tmp_path / "checkpoint")
+    for starts in ([86_400], [86_400], [0, 84_600]):
+        probes = [flow(start, tcp_flags=2, port_dst=port) for start in starts for port in range(20)]
+        spool = add_file(tmp_path / "spool", numbered(probes, "record_id"), schemas.FLOW_RECORDS)
+        start_port_scan_alerts(spark, spool, output, checkpoint, horizon=horizon, trigger=DRAIN).awaitTermination()
+    assert read_port_scan_alerts(spark, output).count() == windows_with_alerts

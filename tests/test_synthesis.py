@@ -11,9 +11,6 @@ from millrace import schemas
 from millrace.operators.lookups import BROADCAST_LIMIT_SETTING
 from millrace.plans.duckdb_sql import load_sql
 from millrace.plans.flows import synthesis
-from millrace.plans.flows.transport import decode_flows
-from millrace.sources.files import table_path
-from millrace.sources.topics import read_topic
 from tests.support.builders import frame
 from tests.support.compare import assert_same_rows, rows_of, run_sql
 
@@ -72,8 +69,6 @@ def test_each_event_gives_a_flow_around_its_time_between_planned_hosts(spark, da
     assert all(set(flows[field].to_pylist()) <= hosts for field in synthesis.ADDRESS_FIELDS)
 
 
-def test_published_flows_decode_to_what_was_drawn(spark, sample_dir, tmp_path):
-    events, ranges = (table_path(str(sample_dir), table) for table in ("events", "ip_ranges"))
-    synthesis.publish_synthetic_flows(spark, events, "event_id", "ts", ranges, str(tmp_path))
-    received = decode_flows(read_topic(spark, f"published:{tmp_path}", "netflow")).select("value.*")
+def test_published_flows_decode_to_what_was_drawn(spark, sample_dir):
+    received = synthesis.synthetic_flow_feed(spark, str(sample_dir))
     assert_same_rows(received, synthesis.flow_record_synthesis(spark, str(sample_dir)).drop("event_id"))

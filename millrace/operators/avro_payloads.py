@@ -2,6 +2,7 @@
 
 Where the spark-avro package is on the class path, its JVM functions do the work and any schema goes. Elsewhere
 the Arrow kernels of `millrace.functions.avro_batches` stand in, which cover flat records of primitives.
+Per-field expressions are written as SQL text, which reaches the JVM in one call however wide the record is.
 """
 
 import functools
@@ -16,12 +17,9 @@ from pyspark.sql.avro.functions import from_avro, to_avro
 from pyspark.sql.types import StringType
 
 from millrace.functions.avro_batches import EXTRA_BYTES, decode_batch, encode_batch
-from millrace.functions.avro_schema import SPARK_TYPES, flat_fields
-from millrace.functions.text import utf8_text
+from millrace.functions.avro_schema import SPARK_TYPES, AvroField, flat_fields
 from millrace.operators.nested import with_evaluated
 
-_DATUM = "_datum"
-
 
 @functools.cache
 def has_spark_avro(spark: SparkSession) -> bool:
@@ -39,34 +37,33 @@ def decode_avro(
     A corrupt payload stops the job, or if ``tolerant`` gives a struct whose fields are all null. Bytes after the
     last field are ignored, and invalid UTF-8 reads as U+FFFD.
     """
-    payload, datum = F.col(column), F.col(_DATUM)
+    payload = F.col(column)
     if has_spark_avro(df.sparkSession):
         mode = "PERMISSIVE" if tolerant else "FAILFAST"
-        decoded = with_evaluated(df, _DATUM, from_avro(payload, schema, {"mode": mode}))
-        types = {field.name: field.dataType for field in decoded.schema[_DATUM].dataType}
-        record = F.struct(*(_field(name, kind == StringType()) for name, kind in types.items()))
+        decoded = with_evaluated(df, "_datum", from_avro(payload, schema, {"mode": mode}))
+        fields = [_field(field.name, field.dataType == StringType()) for field in decoded.schema["_datum"].dataType]
     else:
         decoded, fields = _with_datum(df, schema, column, None)
-        record = F.struct(*fields)
-        if not tolerant:
-            failure = F.raise_error(F.concat(F.lit("corrupt Avro datum: "), F.hex(payload)))
-            record = F.when(datum.isNull(), failure).otherwise(record)
-    return with_evaluated(decoded, into, F.when(payload.isNotNull(), record)).drop(_DATUM)
+    record = F.expr(f"struct({', '.join(fields)})")
+    if not tolerant:
+        failure = F.raise_error(F.concat(F.lit("corrupt Avro datum: "), F.hex(payload)))
+        record = F.when(F.isnull("_datum"), failure).otherwise(record)
+    return with_evaluated(decoded, into, F.when(payload.isNotNull(), record)).drop("_datum")
 
 
-def inspect_avro(df: DataFrame, schema: str, fields: Sequence[str] | None = None, column: str = "msg_value") -> DataFrame:
+def inspect_avro(
+    df: DataFrame, schema: str, fields: Sequence[str] | None = None, column: str = "msg_value"
+) -> DataFrame:
     """Add the named fields (by default all) as columns, and ``extra_bytes``, the count of bytes after the last.
 
-    ``extra_bytes`` is null exactly where the payload is null or corrupt. Fields that aren't named are checked
-    but not copied.
+    ``extra_bytes`` is null exactly where the payload is null or corrupt. Fields that aren't named are checked but
+    not copied. spark-avro can do neither, so this always uses the Arrow kernel.
     """
     decoded, columns = _with_datum(df, schema, column, fields)
-    return decoded.select(*df.columns, *columns, F.col(_DATUM)[EXTRA_BYTES].cast("int").alias("extra_bytes"))
+    return decoded.selectExpr("*", *columns, f"int(_datum.{EXTRA_BYTES}) AS extra_bytes").drop("_datum")
 
 
-def _with_datum(
-    df: DataFrame, schema: str, column: str, wanted: Sequence[str] | None
-) -> tuple[DataFrame, list[Column]]:
+def _with_datum(df: DataFrame, schema: str, column: str, wanted: Sequence[str] | None) -> tuple[DataFrame, list[str]]:
     fields = flat_fields(schema)
     kinds = {field.name: field.kind for field in fields}
     wanted = list(kinds if wanted is None else wanted)
@@ -77,24 +74,23 @@ def _with_datum(
     def avro_datum(payloads: pa.Array) -> pa.Array:
         return decode_batch(payloads, fields, wanted)
 
-    return with_evaluated(df, _DATUM, avro_datum(column)), [_field(name, kinds[name] == "string") for name in wanted]
+    return with_evaluated(df, "_datum", avro_datum(column)), [_field(name, kinds[name] == "string") for name in wanted]
 
 
-def _field(name: str, is_text: bool) -> Column:
-    value = F.col(_DATUM)[name]
-    return (utf8_text(value) if is_text else value).alias(name)
+def _field(name: str, is_text: bool) -> str:
+    value = f"_datum.`{name}`"
+    return f"make_valid_utf8(string({value})) AS `{name}`" if is_text else f"{value} AS `{name}`"
 
 
 def schema_violation(schema: str) -> Column:
     """Why a row with the schema's columns can't be encoded, or null if it can."""
-    reasons = []
+    cases = []
     for field in flat_fields(schema):
-        value = F.col(field.name)
+        name = field.name
         if field.null_branch is None:
-            reasons.append(F.when(value.isNull(), f"{field.name} is null"))
-        misfit = value.isNotNull() & value.try_cast(SPARK_TYPES[field.kind]).isNull()
-        reasons.append(F.when(misfit, f"{field.name} does not fit {field.kind}"))
-    return F.coalesce(*reasons)
+            cases.append(f"WHEN `{name}` IS NULL THEN '{name} is null'")
+        cases.append(f"WHEN `{name}` IS NOT NULL AND {_fitted(field)} IS NULL THEN '{name} does not fit {field.kind}'")
+    return F.expr(f"CASE {' '.join(cases)} END")
 
 
 def encode_avro(df: DataFrame, schema: str, into: str = "value") -> DataFrame:
@@ -110,11 +106,15 @@ def encode_avro(df: DataFrame, schema: str, into: str = "value") -> DataFrame:
     return df.withColumn(into, avro_bytes(_checked_record(schema)))
 
 
+def _fitted(field: AvroField) -> str:
+    return f"try_cast(`{field.name}` AS {SPARK_TYPES[field.kind]})"
+
+
 def _checked_record(schema: str) -> Column:
     violation = schema_violation(schema)
-    values = (F.col(field.name).try_cast(SPARK_TYPES[field.kind]).alias(field.name) for field in flat_fields(schema))
+    values = ", ".join(f"{_fitted(field)} AS `{field.name}`" for field in flat_fields(schema))
     failure = F.raise_error(F.concat(F.lit("row violates the Avro schema: "), violation))
-    return F.when(violation.isNull(), F.struct(*values)).otherwise(failure)
+    return F.when(violation.isNull(), F.expr(f"struct({values})")).otherwise(failure)
 
 
 def _native_record(schema: str) -> Column:

@@ -25,13 +25,17 @@ def decode_json(df: DataFrame, schema: StructType, column: str = "msg_value", in
     value = F.col(into)
     faulty = value[_FAULTY]
     is_object = faulty.isNull() | (faulty.rlike(r"\A\s*\{") & F.try_parse_json(faulty).isNotNull())
-    fields = (_salvaged(value[field.name], faulty, field).alias(field.name) for field in schema)
-    return with_evaluated(parsed, into, F.when(value.isNotNull() & is_object, F.struct(*fields)))
+    record = value.dropFields(_FAULTY)
+    for field in filter(_is_list_of_records, schema):
+        record = record.withField(field.name, F.coalesce(value[field.name], _salvaged_list(faulty, field)))
+    return with_evaluated(parsed, into, F.when(is_object, record))
 
 
-def _salvaged(parsed: Column, faulty: Column, field: StructField) -> Column:
+def _is_list_of_records(field: StructField) -> bool:
+    return isinstance(field.dataType, ArrayType) and isinstance(field.dataType.elementType, StructType)
+
+
+def _salvaged_list(text: Column, field: StructField) -> Column:
     """Spark gives up a whole list of records over one element that is no object; make just that element null."""
-    if not (isinstance(field.dataType, ArrayType) and isinstance(field.dataType.elementType, StructType)):
-        return parsed
-    objects = F.try_variant_get(F.try_parse_json(faulty), f"$['{field.name}']", "array<map<string,variant>>")
-    return F.coalesce(parsed, F.from_json(F.to_json(objects), field.dataType, _PARSER_OPTIONS))
+    objects = F.try_variant_get(F.try_parse_json(text), f"$['{field.name}']", "array<map<string,variant>>")
+    return F.from_json(F.to_json(objects), field.dataType, _PARSER_OPTIONS)

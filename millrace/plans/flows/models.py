@@ -139,11 +139,11 @@ def score_anomalies(messages: DataFrame, normal: DataFrame) -> DataFrame:
     terms = {trait: surprise(F.try_element_at("histogram", _bin_key(trait)), F.col("records")) for trait in TRAITS}
     terms["service"] = surprise(F.col("records"), F.lit(all_records))
     kept = [*POSITION, *HOST_PAIR, "port_dst"]
-    judged = model.attach(flows, ["protocol", "service"], POSITION).select(
+    rated = model.attach(flows, ["protocol", "service"], POSITION).select(
         *kept, *(term.alias(name) for name, term in terms.items())
     )
     greatest = F.greatest(*(F.struct(F.col(name).alias("bits"), F.lit(name).alias("name")) for name in terms))
-    return judged.select(*kept, sum(map(F.col, terms)).alias("score"), greatest["name"].alias("reason"))
+    return rated.select(*kept, sum(map(F.col, terms)).alias("score"), greatest["name"].alias("reason"))
 
 
 @command

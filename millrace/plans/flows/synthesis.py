@@ -5,6 +5,7 @@ import itertools
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import TimestampNTZType
 
 from millrace import schemas, storage
@@ -12,13 +13,16 @@ from millrace.commands import command
 from millrace.functions import ipv4
 from millrace.functions.times import format_flow_time, utc_clock
 from millrace.operators.address_plans import valid_ranges
+from millrace.operators.avro_payloads import encode_avro
 from millrace.operators.lookups import Lookup
 from millrace.operators.ranking import number_rows
 from millrace.plans.flows.records import EXPORTER, FLOW_AVRO, FLOW_TOPIC, HOST_PAIR
 from millrace.plans.flows.transport import read_decoded_flows, start_flow_decoding
+from millrace.sources.counters import count_per_second
 from millrace.sources.files import read_files, read_table, table_path
 from millrace.streaming.avro_publishing import publish_avro
-from millrace.streaming.runs import drain
+from millrace.streaming.runs import Run, drain
+from millrace.streaming.sinks import as_messages, to_topic
 
 # What the fields of a made-up flow are drawn from, and the fields that never vary.
 PORTS = [20, 21, 22, 23, 53, 80, 194, 443, 989, 990, 8080]
@@ -121,6 +125,26 @@ def publish_synthetic_flows(
     publish_avro(flows, FLOW_AVRO, topic, destination, client_id=client_id, quarantine=quarantine)
 
 
+@command
+def start_flow_generator(
+    spark: SparkSession,
+    ranges: str,
+    destination: str,
+    checkpoint: str,
+    *,
+    flows_per_second: int = 250_000,
+    topic: str = FLOW_TOPIC,
+    client_id: str | None = None,
+    seed: int = 42,
+    trigger: str = "1 second",
+) -> StreamingQuery:
+    """Publish made-up Avro flows at a set rate until stopped, one for each value of a counter stream."""
+    plan = read_files(spark, ranges, schemas.IP_RANGES)
+    flows = synthesize_flows(count_per_second(spark, flows_per_second), "value", "timestamp", plan, seed)
+    messages = as_messages(encode_avro(flows, FLOW_AVRO), topic, "value")
+    return to_topic(messages, destination, Run("flow_generator", checkpoint, trigger), client_id)
+
+
 @command
 def flow_record_synthesis(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """A repeatable flow record for each event, with addresses drawn from the address plan."""

@@ -122,7 +122,7 @@ def start_syn_flood_alerts(
 ) -> StreamingQuery:
     """Keep the minutes in which a destination gets many half-open flows.
 
-    Late flows can show that a surge was no flood after all, so all surges are stored and judged on reading.
+    Late flows can show that a surge was no flood after all, so all surges are stored and sifted on reading.
     """
     surges = half_open_surges(stream_spool(spark, spool, batch_size), horizon)
     return to_table(surges, _surge_table(spark, output), Run("syn_flood_alerts", checkpoint, trigger), "update")

@@ -31,7 +31,13 @@ AMOUNT_TOLERANCE = 0.005
 
 @command
 def start_file_ingest(
-    spark: SparkSession, folder: str, output: str, checkpoint: str, *, trigger: str = ASAP, batch_size: int | None = None
+    spark: SparkSession,
+    folder: str,
+    output: str,
+    checkpoint: str,
+    *,
+    trigger: str = ASAP,
+    batch_size: int | None = None,
 ) -> StreamingQuery:
     """Watch a folder for JSON-lines invoice files and append their invoices, still nested, to a Parquet table.
 

@@ -11,7 +11,8 @@ WITH RECURSIVE edges AS (
     SELECT iteration + 1, ip, out_degree, in_degree, n,
            0.15 / n + 0.85 * (coalesce(inflow, 0) + sum(if(out_degree = 0, score, 0)) OVER () / n)
     FROM scores
-    LEFT JOIN (SELECT dst, sum(score / out_degree) AS inflow FROM scores JOIN edges ON src = ip GROUP BY dst) ON dst = ip
+    LEFT JOIN (SELECT dst, sum(score / out_degree) AS inflow FROM scores JOIN edges ON src = ip GROUP BY dst)
+           ON dst = ip
     WHERE iteration < 20
 )
 SELECT ip, out_degree, in_degree, score FROM scores WHERE iteration = 20

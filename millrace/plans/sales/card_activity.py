@@ -118,7 +118,7 @@ def start_velocity_alerts(
 ) -> StreamingQuery:
     """Append one alert for each use of a card within ten minutes of its use in another store.
 
-    A late invoice can incriminate a use that was stored long ago, so each batch is judged together with the stored
+    A late invoice can incriminate a use that was stored long ago, so each batch is examined together with the stored
     uses of the same cards in the same and the adjoining slots.
     """
     uses = MergeTable(spark, f"{output}/uses", SLOTTED_USES, lambda rows: rows.distinct().sortWithinPartitions("slot"))

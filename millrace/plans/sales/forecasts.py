@@ -25,7 +25,7 @@ def forecast_demand(messages: DataFrame, first_day: int) -> DataFrame:
     """Forecast each store's invoices on the seven dates from ``first_day``, using only those dated before it.
 
     A forecast is the store's recent daily mean times the chain's factor for that weekday, drawn towards the store's
-    own record on that weekday as far as its volume warrants. ``actual`` and ``week_before`` are there to judge it.
+    own record on that weekday as far as its volume warrants. ``actual`` and ``week_before`` are there to test it.
     """
     invoices = current_invoices(messages, "StoreID", "CreatedTime")
     day, ahead = F.col("day"), F.col("ahead")

@@ -16,6 +16,8 @@ from millrace.sources.topics import PARTITION, read_topic
 from millrace.streaming.runs import Run
 from millrace.streaming.sinks import as_messages, for_each_batch, publish
 
+SHORTEST_TEST_SECONDS = 3
+
 
 def deal_to_ticks(messages: DataFrame, ticks: int) -> DataFrame:
     """Share the messages evenly among the ticks, and store them in that order so that a tick reads only its own."""
@@ -81,6 +83,10 @@ def replay_at_rate(
 
 @command
 def rate_stream_load(spark: SparkSession, data_dir: str, messages_per_second: int = 250_000) -> DataFrame:
-    """The throughput of each second while the whole flow topic is replayed into a folder."""
-    destination = storage.work_folder(spark, "load-sink")
-    return replay_at_rate(spark, table_path(data_dir, "flow_messages"), destination, messages_per_second)
+    """The throughput of each second while the whole flow topic is replayed into a folder.
+
+    The rate is lowered where the topic is too small to keep it up for three seconds.
+    """
+    source, destination = table_path(data_dir, "flow_messages"), storage.work_folder(spark, "load-sink")
+    rate = min(messages_per_second, 1 + read_topic(spark, source).count() // SHORTEST_TEST_SECONDS)
+    return replay_at_rate(spark, source, destination, rate)

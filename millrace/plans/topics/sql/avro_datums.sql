@@ -35,8 +35,9 @@ SELECT messages.*, (len(rest) // 2)::INTEGER AS extra_bytes,
                coalesce(nullif(run, ''), 'EFBFBD')
                FOR run IN regexp_extract_all(
                    raw,
-                   '((?:[0-7].|(?:C[2-9A-F]|D.|E0[AB].|ED[89].|E[1-9ABCEF][89AB].|(?:F0[9AB].|F[1-3][89AB].|F48.)[89AB].)'
-                   || '[89AB].)+)|E0[AB].|ED[89].|E[1-9ABCEF][89AB].|(?:F0[9AB].|F[1-3][89AB].|F48.)(?:[89AB].)?|..',
+                   '((?:[0-7].|(?:C[2-9A-F]|D.|E0[AB].|ED[89].|E[1-9ABCEF][89AB].'
+                   || '|(?:F0[9AB].|F[1-3][89AB].|F48.)[89AB].)[89AB].)+)'
+                   || '|E0[AB].|ED[89].|E[1-9ABCEF][89AB].|(?:F0[9AB].|F[1-3][89AB].|F48.)(?:[89AB].)?|..',
                    1)
            ], '')))
            FOR raw IN raw_fields

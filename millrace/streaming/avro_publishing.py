@@ -22,7 +22,7 @@ def publish_avro(
     and with its ``reason``, so that published and quarantined rows add up to the input.
     """
     if quarantine:
-        judged, reason = records.withColumn("reason", schema_violation(schema)), F.col("reason")
-        judged.where(reason.isNotNull()).write.mode("append").parquet(quarantine)
-        records = judged.where(reason.isNull())
+        checked, reason = records.withColumn("reason", schema_violation(schema)), F.col("reason")
+        checked.where(reason.isNotNull()).write.mode("append").parquet(quarantine)
+        records = checked.where(reason.isNull())
     publish(as_messages(encode_avro(records, schema), topic, "value"), destination, client_id)

@@ -85,6 +85,8 @@ def _pair(spark: SparkSession, checkpoint: str, outputs: Sequence[str]) -> None:
         found = mark_of(output)
         if found != own and (found or has_progress):
             raise ValueError(f"output {output} and checkpoint {checkpoint} don't belong together")
+        if not found and storage.glob(spark, f"{output}/{{*.parquet,*.json,batches-*}}"):
+            raise ValueError(f"output {output} already holds rows that this job didn't write")
     mark = own or _PAIRING_MARK + uuid.uuid4().hex
     for folder in (checkpoint, *outputs):
         storage.touch(spark, f"{folder}/{mark}")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from millrace import schemas
+from millrace import schemas, storage
 from millrace.sources.brokers import is_brokers, producer_options
 from millrace.sources.files import read_files
 from millrace.streaming.console import DEFAULT_ROWS, show_batch
@@ -65,6 +65,11 @@ def to_console(stream: DataFrame, run: Run, mode: str = "append", rows: int = DE
     return for_each_batch(stream, lambda batch, batch_id: show_batch(batch, batch_id, rows), run, mode)
 
 
+def to_console_or_files(stream: DataFrame, output: str | None, run: Run, rows: int = DEFAULT_ROWS) -> StreamingQuery:
+    """Print each batch's new rows or, given an output folder, keep them there as Parquet."""
+    return to_files(stream, output, run) if output else to_console(stream, run, rows=rows)
+
+
 def as_messages(df: DataFrame, topic: str, value: Column | str, key: Column | str | None = None) -> DataFrame:
     """One outgoing message per row. Bytes go out as they are, and any other key or value as its UTF-8 text."""
     parts = df.select(F.lit(None) if key is None else key, value).toDF("key", "value")
@@ -84,6 +89,8 @@ def publish(messages: DataFrame, destination: str, client_id: str | None = None)
     """Publish a batch of outgoing messages to brokers or to a folder."""
     if is_brokers(destination):
         messages.write.format("kafka").options(**producer_options(destination, client_id)).save()
+    elif storage.glob(messages.sparkSession, f"{destination}/_spark_metadata"):
+        raise ValueError(f"{destination} belongs to a stream, and its readers would not see files added to it")
     else:
         messages.write.mode("append").options(**_FORMAT_OPTIONS["parquet"]).parquet(destination)
 
@@ -95,8 +102,3 @@ def read_published(spark: SparkSession, folder: str, *, key: str = "hex", value:
         for name, form in (("key", key), ("value", value))
     )
     return read_files(spark, folder, schemas.OUTGOING).select("topic", *shown)
-
-
-def to_console_or_files(stream: DataFrame, output: str | None, run: Run, rows: int = DEFAULT_ROWS) -> StreamingQuery:
-    """Print each batch's new rows or, given an output folder, keep them there as Parquet."""
-    return to_files(stream, output, run) if output else to_console(stream, run, rows=rows)

@@ -1,5 +1,6 @@
 """Streaming jobs under stops and crashes."""
 
+import time
 from collections.abc import Callable
 from pathlib import Path
 
@@ -10,6 +11,13 @@ from millrace.streaming.runs import DRAIN
 from tests.support.builders import add_file
 
 
+def wait_until(condition, seconds: float = 90) -> None:
+    deadline = time.monotonic() + seconds
+    while not condition():
+        assert time.monotonic() < deadline, "timed out"
+        time.sleep(0.1)
+
+
 def forget_last_commit(checkpoint: str | Path) -> None:
     """Leave a checkpoint as a crash would just before its last batch was committed."""
     commits = Path(checkpoint) / "commits"

@@ -2,6 +2,7 @@
 
 import datetime
 
+from millrace import schemas
 from tests.support.builders import (
     NOON_MILLIS,
     at,
@@ -153,7 +154,7 @@ ODD_ROWS = {
         *messages([{"msg_offset": offset} for offset in (65_535, 65_536, 131_070, 131_073)], "edges", PARTITION),
     ],
     "group_offsets": [
-        {"group_name": group, "topic": topic, "msg_partition": PARTITION, "next_offset": offset, "committed_at": at(time)}
+        dict(zip(schemas.GROUP_OFFSETS.names, (group, topic, PARTITION, offset, at(time))))
         for group, topic, offset, time in [
             *(("group1", "order", 4, 0), ("group1", "order", 1, 9), ("group1", "order", 2, 9)),
             *(("group1", "Order", 2, 0), ("group1", "gone", 3, 0), ("group1", "empty", 5, 0)),

@@ -31,7 +31,8 @@ def test_a_report_takes_options_and_can_be_saved(run, spark, data_dir, tmp_path)
 def test_options_follow_the_signature():
     parse = cli.build_parser().parse_args
     archive = parse("start-person-archive --source s --output o --checkpoint c --batch-size 7".split())
-    assert (archive.topic, archive.trigger, archive.tolerant, archive.batch_size) == ("avro_topic", "20 seconds", False, 7)
+    assert (archive.topic, archive.trigger) == ("avro_topic", "20 seconds")
+    assert (archive.tolerant, archive.batch_size) == (False, 7)
     assert parse("start-invoice-flattening --source s --output o --checkpoint c".split()).trigger == "1 minute"
     assert parse("list-topics --source s --topics a b".split()).topics == ["a", "b"]
 

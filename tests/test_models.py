@@ -64,7 +64,8 @@ def test_host_clusters_are_tight_and_repeatable(spark, data_dir):
 
 def test_the_service_classifier_beats_the_commonest_port(spark, data_dir):
     flows = models.flow_service_classifier(spark, data_dir).toArrow()
-    labelled = "SELECT DISTINCT record_id, port_dst, record_id % 5 = 0 FROM flow_records WHERE port_dst BETWEEN 1 AND 1023"
+    labelled = """
+        SELECT DISTINCT record_id, port_dst, record_id % 5 = 0 FROM flow_records WHERE port_dst BETWEEN 1 AND 1023"""
     assert_same_rows(flows.drop_columns("predicted_port"), exact(labelled, data_dir))
     trained = Counter(port for _, port, held_out, _ in rows_of(flows) if not held_out)
     tested = [(port, predicted) for _, port, held_out, predicted in rows_of(flows) if held_out]
@@ -73,7 +74,8 @@ def test_the_service_classifier_beats_the_commonest_port(spark, data_dir):
     assert sum(port != predicted for port, predicted in tested) <= 0.6 * naive_errors
 
     port, is_tested = F.col("port_dst"), (F.col("record_id") % 5 == 0) & F.col("port_dst").between(1, 1023)
-    relabelled = read_table(spark, data_dir, "flow_records").withColumn("port_dst", F.when(is_tested, 7).otherwise(port))
+    records = read_table(spark, data_dir, "flow_records")
+    relabelled = records.withColumn("port_dst", F.when(is_tested, 7).otherwise(port))
     assert_same_rows(models.classify_services(relabelled).drop("port_dst"), flows.drop_columns("port_dst"))
 
 
@@ -137,10 +139,10 @@ def test_recommendations_beat_the_most_popular_items(spark, data_dir, last_week)
 def test_recommendations_span_shards_and_run_out_only_with_the_catalogue(spark):
     baskets = [("all", "ABCDE", 0), ("most", "ABCD", 0), ("one", "E", 0), ("one", "AZ", 1), ("newcomer", "A", 1)]
     invoices = [
-        invoice(str(n), CustomerCardNo=card, CreatedTime=(TODAY + days) * DAY_MILLIS, InvoiceLineItems=[*map(item, codes)])
-        for n, (card, codes, days) in enumerate(baskets)
+        invoice(str(n), CustomerCardNo=card, CreatedTime=day * DAY_MILLIS, InvoiceLineItems=[*map(item, codes)])
+        for n, (card, codes, day) in enumerate(baskets)
     ]
-    offered = recommendations.recommend_items(message_frame(spark, invoices), TODAY + 1, items_per_shard=2)
+    offered = recommendations.recommend_items(message_frame(spark, invoices), before_day=1, items_per_shard=2)
     assert_same_rows(offered.drop("rank"), [("most", "E"), *(("one", code) for code in "ABCD")])
 
 

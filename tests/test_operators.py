@@ -93,8 +93,8 @@ def test_split_window_equals_a_plain_window(spark, many_partitions, blocks):
 
 
 def test_cumulate_places_values_across_blocks(spark, many_partitions):
-    tallies = frame(spark, [(key, value, 3) for key in "ab" for value in range(40)], "key string, value int, weight int")
     expected = [(key, value, 3, 3 * value, 120) for key in "ab" for value in range(40)]
+    tallies = frame(spark, (row[:3] for row in expected), "key string, value int, weight int")
     assert_same_rows(cumulate(tallies, ["key"], "value"), expected)
 
 

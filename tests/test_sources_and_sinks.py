@@ -5,7 +5,7 @@ import os
 import time
 from pathlib import Path
 from types import SimpleNamespace
-from unittest.mock import MagicMock
+from unittest.mock import MagicMock, call
 
 import pytest
 from pyspark.sql import functions as F
@@ -21,18 +21,12 @@ from millrace.plans.topics.load import replay_at_rate
 from millrace.sources.brokers import consumer_options, producer_options
 from millrace.sources.counters import count_per_second
 from millrace.sources.lines import stream_lines
-from millrace.sources.topics import from_kafka
+from millrace.sources.topics import from_kafka, read_topic, stream_topic
 from millrace.streaming.runs import ASAP, DRAIN, Run, drain
-from millrace.streaming.sinks import read_published
+from millrace.streaming.sinks import as_messages, publish, read_published, to_topic
 from tests.support.builders import add_file, flow, invoice, messages, numbered, person_datum
 from tests.support.compare import assert_same_rows
-
-
-def wait_until(condition, seconds: float = 90) -> None:
-    deadline = time.monotonic() + seconds
-    while not condition():
-        assert time.monotonic() < deadline, "timed out"
-        time.sleep(0.1)
+from tests.support.crashes import wait_until
 
 
 def test_consumers_start_at_the_earliest_offset_and_fail_on_loss():
@@ -61,6 +55,18 @@ def test_producers_are_tuned_for_throughput_unless_told_otherwise():
     assert producer_options("kafka://one:9092?kafka.acks=all")["kafka.acks"] == "all"
 
 
+def test_broker_addresses_reach_the_kafka_connector():
+    address, session, outgoing = "kafka://one:9092", MagicMock(), MagicMock()
+    read_topic(session, address, "a")
+    stream_topic(session, address, "a")
+    publish(outgoing, address, "till")
+    to_topic(outgoing, address, MagicMock(), "till")
+    for reader in (session.read, session.readStream):
+        assert reader.mock_calls[:2] == call.format("kafka").options(**consumer_options(address, ["a"])).call_list()
+    for writer in (outgoing.write, outgoing.writeStream):
+        assert writer.mock_calls[:2] == call.format("kafka").options(**producer_options(address, "till")).call_list()
+
+
 def test_a_socket_address_reaches_the_socket_source():
     session = MagicMock()
     stream_lines(session, "socket://example.invalid:9999")
@@ -148,6 +154,16 @@ def test_a_checkpoint_serves_one_output_only(spark, tmp_path):
     run("output", "checkpoint")
 
 
+def test_batch_and_stream_publishers_cannot_hide_each_others_files(spark, tmp_path):
+    lines = add_file(tmp_path / "lines.parquet", [("text",)], "line_text string")
+    batch, by_batch = as_messages(spark.read.parquet(lines), "simple", "line_text"), str(tmp_path / "topic")
+    with pytest.raises(ValueError, match="belongs to a stream"):
+        publish(batch, drain(start_text_publishing, spark, lines, into="destination"))
+    publish(batch, by_batch)
+    with pytest.raises(ValueError, match="already holds rows"):
+        start_text_publishing(spark, lines, by_batch, str(tmp_path / "checkpoint"))
+
+
 def test_lines_can_be_keyed_by_any_column(spark, tmp_path):
     source = add_file(tmp_path / "lines.parquet", [(7, "on"), (None, "off")], "device int, line_text string")
     folder = drain(start_text_publishing, spark, source, into="destination", key_column="device")

@@ -11,6 +11,7 @@ from millrace.functions.numbers import bitmap, bitmap_number, floor_div, or_zero
 from millrace.functions.times import DAY, HOUR, MINUTE, SECOND, micros_between, parse_flow_time, slot_of
 from millrace.operators.windows import previous, split_window
 from millrace.plans.flows.records import EXPORTER, HOST_PAIR, distinct_records, protocol, stream_spool, with_instants
+from millrace.session import shuffle_width
 from millrace.sources.files import read_table, table_path
 from millrace.streaming.runs import ASAP, Run, drain
 from millrace.streaming.sinks import to_table
@@ -139,7 +140,7 @@ def _slot_bytes(records: DataFrame) -> DataFrame:
     """Each exporter's bytes per five-minute slot, sharing a flow's bytes by the time that it spends in each.
 
     Flows with the same first and last slot are added up first, so it is these spans, not the flows, that are spread
-    over their slots, and a day at a time.
+    over their slots. The days of a long span go to different tasks.
     """
     usable = with_instants(records.where(F.isnotnull(EXPORTER) & (F.col("bytes") > 0)), "start", "end")
     flows = distinct_records(usable.where(F.col("end") >= F.col("start")), EXPORTER, "start", "end", "bytes")
@@ -160,8 +161,8 @@ def _slot_bytes(records: DataFrame) -> DataFrame:
     days = F.sequence(floor_div(first, SLOTS_PER_DAY), floor_div(last, SLOTS_PER_DAY))
     slots = F.sequence(F.greatest(first, day * SLOTS_PER_DAY), F.least(last, (day + 1) * SLOTS_PER_DAY - 1))
     share = F.when(slot == first, F.col("head")).when(slot == last, F.col("tail")).otherwise(F.col("body"))
-    spread = spans.withColumn("day", F.explode(days)).withColumn("slot", F.explode(slots))
-    return spread.groupBy(EXPORTER, day, slot).agg(F.sum(share).alias("bytes"))
+    daily = spans.withColumn("day", F.explode(days)).repartition(shuffle_width(records.sparkSession), EXPORTER, day)
+    return daily.withColumn("slot", F.explode(slots)).groupBy(EXPORTER, day, slot).agg(F.sum(share).alias("bytes"))
 
 
 def billing_rates(records: DataFrame) -> DataFrame:

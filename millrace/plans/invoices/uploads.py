@@ -21,10 +21,11 @@ from millrace.plans.invoices.payloads import (
 from millrace.sources.files import read_files, read_table, stream_files, table_path
 from millrace.sources.topics import read_topic
 from millrace.streaming.runs import ASAP, Run
-from millrace.streaming.sinks import to_files
+from millrace.streaming.sinks import as_messages, publish, read_published, to_files
 from millrace.streaming.tables import AppendTable
 
 STORED_INVOICES = StructType([*schemas.INVOICE, *schemas.record(origin=schemas.STRING, file_name=schemas.STRING)])
+UPLOAD_ORDER = ("uploaded_at", "file_name", "line_no")
 # Two amounts agree if they are at most half a cent apart.
 AMOUNT_TOLERANCE = 0.005
 
@@ -70,7 +71,7 @@ def outline_invoices(invoices: DataFrame) -> DataFrame:
 def current_uploads(uploads: DataFrame, *paths: str) -> DataFrame:
     """The last uploaded version of each invoice number, with its ``file_name``."""
     versions = numbered_invoices(uploads, *paths, column="line_text").drop("line_text")
-    return latest(versions, ["InvoiceNumber"], ["uploaded_at", "file_name", "line_no"]).drop("uploaded_at", "line_no")
+    return latest(versions, ["InvoiceNumber"], UPLOAD_ORDER).drop("uploaded_at", "line_no")
 
 
 def _invoice_table(spark: SparkSession, output: str) -> AppendTable:
@@ -111,6 +112,37 @@ def invoice_backfill_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("InvoiceNumber", "origin", "file_name", "CreatedTime", "StoreID", "TotalAmount")
 
 
+def missed_invoice_messages(messages: DataFrame, uploads: DataFrame, topic: str) -> DataFrame:
+    """One outgoing message, keyed by store, for the last uploaded line of each invoice that the topic lacks."""
+    lines = latest(numbered_invoices(uploads, "StoreID", column="line_text"), ["InvoiceNumber"], UPLOAD_ORDER)
+    sent = numbered_invoices(messages, "InvoiceNumber").select("InvoiceNumber").distinct()
+    return as_messages(lines.join(sent, "InvoiceNumber", "left_anti"), topic, "line_text", "StoreID")
+
+
+@command
+def republish_missed_invoices(
+    spark: SparkSession,
+    source: str,
+    uploads: str,
+    destination: str,
+    *,
+    topic: str | None = INVOICE_TOPIC,
+    to: str = INVOICE_TOPIC,
+) -> None:
+    """Publish the uploaded invoices that never reached the topic, byte for byte, so that streaming jobs see them."""
+    filed = read_files(spark, uploads, schemas.INVOICE_UPLOADS)
+    publish(missed_invoice_messages(read_topic(spark, source, topic), filed, to), destination)
+
+
+@command
+def invoice_upload_republish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages that complete the invoice topic from the stores' end-of-day files."""
+    folder = storage.work_folder(spark, "missed-invoices")
+    inputs = (table_path(data_dir, table) for table in ("invoice_messages", "invoice_uploads"))
+    republish_missed_invoices(spark, *inputs, folder, topic=None)
+    return read_published(spark, folder, key="text", value="text")
+
+
 def reconcile(messages: DataFrame, uploads: DataFrame) -> DataFrame:
     """Per store and day, how many invoices agree, differ or are on one side only, and each side's amount.
 

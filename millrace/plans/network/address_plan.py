@@ -21,6 +21,8 @@ from millrace.streaming.sinks import to_files
 
 log = logging.getLogger(__name__)
 
+INVALID_RANGES_LOGGED = 10
+
 # A flow's direction by the zones of its source and destination.
 DIRECTIONS = {
     ("internal", "external"): "outbound",
@@ -33,19 +35,23 @@ TAGGED_FLOWS = """
     direction string"""
 
 
-@command
-def cidr_expand_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every usable host of every valid range. Invalid ranges give none; their number is logged as a warning."""
-    ranges = read_table(spark, data_dir, "ip_ranges")
-    if invalid := invalid_ranges(ranges).count():
-        log.warning("%d ranges are invalid and give no hosts; list-invalid-ranges shows them", invalid)
-    return expand_hosts(ranges).select("range_id", "net_zone", "host_index", "ip")
+def report_invalid_ranges(ranges: DataFrame, folder: str | None = None) -> None:
+    """Log a warning that counts the invalid ranges and shows the first few; append all to a folder if given one."""
+    invalid = invalid_ranges(ranges)
+    if folder:
+        invalid.write.mode("append").parquet(folder)
+    shown = invalid.select("range_id", "cidr").orderBy("range_id").take(INVALID_RANGES_LOGGED)
+    if shown:
+        count = len(shown) if len(shown) < INVALID_RANGES_LOGGED else invalid.count()
+        log.warning("%d invalid ranges give no hosts, among them %s", count, dict(shown))
 
 
 @command
-def list_invalid_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of the address plan that aren't valid IPv4 ranges and that every job therefore passes over."""
-    return invalid_ranges(read_table(spark, data_dir, "ip_ranges"))
+def cidr_expand_hosts(spark: SparkSession, data_dir: str, invalid_report: str | None = None) -> DataFrame:
+    """Every usable host of every valid range. Invalid ranges are logged, and kept in a report folder if given one."""
+    ranges = read_table(spark, data_dir, "ip_ranges")
+    report_invalid_ranges(ranges, invalid_report)
+    return expand_hosts(ranges).select("range_id", "net_zone", "host_index", "ip")
 
 
 def nesting(ranges: DataFrame) -> DataFrame:

@@ -5,6 +5,9 @@ from pyspark.sql.types import StructType
 
 from millrace import schemas, storage
 
+# Without a batch size, a backlog is still worked off in steps, so that a failure loses one step and not all of it.
+BATCH_BYTES_PER_CORE = 1024**3
+
 
 def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir.rstrip('/')}/{table}.parquet"
@@ -37,5 +40,7 @@ def stream_files(
     reader = spark.readStream.schema(schema).format(file_format).options(**options)
     if batch_size:
         reader = reader.option("maxFilesPerTrigger", batch_size)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
     # By default Spark passes over files a week older than the newest, which would lose late uploads.
     return reader.option("maxFileAge", "36500d").load(path)

@@ -27,6 +27,8 @@ PARTITION = ("topic", "msg_partition")
 # Offsets don't repeat within a partition, so dropping their low bits cuts it into blocks of bounded size.
 OFFSET_BLOCK_BITS = 16
 
+BATCH_MESSAGES_PER_CORE = 2_000_000
+
 _PUBLISHED = "published:"
 
 
@@ -49,6 +51,7 @@ def stream_topic(
 ) -> DataFrame:
     """Follow the source from its earliest message. ``batch_size`` counts messages for brokers, else files."""
     if is_brokers(source):
+        batch_size = batch_size or BATCH_MESSAGES_PER_CORE * spark.sparkContext.defaultParallelism
         options = consumer_options(source, _names(topics), batch_size=batch_size, tolerate_loss=tolerate_loss)
         return from_kafka(spark.readStream.format("kafka").options(**options).load())
     if source.startswith(_PUBLISHED):

@@ -1,4 +1,7 @@
-"""The Avro kernels against fixed bytes and against the Java Avro library that ships with Spark."""
+"""The Avro kernels against fixed bytes and against the Java Avro library that ships with Spark.
+
+All records are made up, and the corrupt ones are cut or garbled on purpose.
+"""
 
 import json
 

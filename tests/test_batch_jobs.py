@@ -1,9 +1,10 @@
-"""Jobs that write tables do the right thing when they are run again."""
+"""Jobs that write tables leave the right rows there, also when they are run again."""
 
 from pathlib import Path
 
 from millrace import schemas
 from millrace.plans.invoices import flattening, uploads
+from millrace.plans.network.address_plan import cidr_expand_hosts
 from millrace.plans.topics import consumers, snapshots
 from millrace.streaming.runs import DRAIN, drain
 from tests.support.builders import NOON_MILLIS, add_file, at, invoice, item, messages
@@ -35,6 +36,7 @@ def test_file_ingest_reads_each_file_once_and_keeps_the_nesting(spark, tmp_path)
     folder, output = tmp_path / "uploads", str(tmp_path / "output")
     folder.mkdir()
     delivery = invoice("1", DeliveryAddress={"City": "Twin"}, InvoiceLineItems=[item(), None])
+    # Made-up files, with an empty line and one that is broken on purpose.
     for name, lines in (("monday.json", [delivery, b"", b"cut {", b"{\r}"]), ("again.json", [delivery])):
         (folder / name).write_bytes(b"\r\n".join(lines))
         query = uploads.start_file_ingest(spark, str(folder), output, str(tmp_path / "checkpoint"), trigger=DRAIN)
@@ -76,3 +78,11 @@ def test_a_topic_snapshot_replaces_the_one_before_and_is_a_fixed_point(spark, tm
     snapshot = snapshots.read_topic_snapshot(spark, output)
     assert_same_rows(snapshot.select("msg_key", "msg_value"), [(b"b", b"")])
     assert_same_rows(snapshots.latest_per_key(snapshot), snapshot)
+
+
+def test_invalid_ranges_are_reported(spark, tmp_path, caplog):
+    add_file(tmp_path / "ip_ranges.parquet", enumerate(["192.0.2.4/30", "192.0.2.5/30", None]), schemas.IP_RANGES)
+    hosts = cidr_expand_hosts(spark, str(tmp_path), str(tmp_path / "invalid"))
+    assert_same_rows(hosts.select("ip"), [("192.0.2.5",), ("192.0.2.6",)])
+    assert_same_rows(spark.read.parquet(str(tmp_path / "invalid")).select("range_id"), [(1,), (2,)])
+    assert "2 invalid ranges give no hosts, among them {1: '192.0.2.5/30', 2: None}" in caplog.text

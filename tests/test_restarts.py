@@ -80,6 +80,12 @@ JOBS = {
 }
 
 
+@pytest.fixture(autouse=True)
+def tables_fold_early(monkeypatch):
+    """Have result tables fold their first two batches, so that three batches are enough to cover folding too."""
+    monkeypatch.setattr("millrace.streaming.tables.FOLD_SPANS", (2,))
+
+
 def assert_stored(stored, name: str, data_dir: str) -> None:
     expected = run_sql(load_sql(name), data_dir)
     assert_same_rows(stored.select(*expected.column_names), expected)

@@ -55,14 +55,17 @@ def test_producers_are_tuned_for_throughput_unless_told_otherwise():
     assert producer_options("kafka://one:9092?kafka.acks=all")["kafka.acks"] == "all"
 
 
+@pytest.mark.usefixtures("spark")
 def test_broker_addresses_reach_the_kafka_connector():
     address, session, outgoing = "kafka://one:9092", MagicMock(), MagicMock()
+    session.sparkContext.defaultParallelism = 3
     read_topic(session, address, "a")
     stream_topic(session, address, "a")
     publish(outgoing, address, "till")
     to_topic(outgoing, address, MagicMock(), "till")
-    for reader in (session.read, session.readStream):
-        assert reader.mock_calls[:2] == call.format("kafka").options(**consumer_options(address, ["a"])).call_list()
+    for reader, batch_size in ((session.read, None), (session.readStream, 6_000_000)):
+        options = consumer_options(address, ["a"], batch_size=batch_size)
+        assert reader.mock_calls[:2] == call.format("kafka").options(**options).call_list()
     for writer in (outgoing.write, outgoing.writeStream):
         assert writer.mock_calls[:2] == call.format("kafka").options(**producer_options(address, "till")).call_list()
 

@@ -49,6 +49,13 @@ def setting(spark):
         yield lambda key, value: changes.enter_context(changed_settings(spark, {key: value}))
 
 
+@pytest.fixture
+def many_partitions(setting):
+    """Keep even tiny shuffles spread over several tasks."""
+    setting("spark.sql.shuffle.partitions", 7)
+    setting("spark.sql.adaptive.coalescePartitions.enabled", False)
+
+
 @pytest.fixture(autouse=True)
 def no_stream_outlives_its_test(request):
     yield

@@ -23,12 +23,6 @@ from tests.support.builders import frame
 from tests.support.compare import assert_same_rows, rows_of
 
 
-@pytest.fixture
-def many_partitions(setting):
-    setting("spark.sql.shuffle.partitions", 7)
-    setting("spark.sql.adaptive.coalescePartitions.enabled", False)
-
-
 def test_tokenize_keeps_empty_words(spark):
     lines = frame(spark, [(" a  b ",), ("",), (None,), ("c\td.e",)], "line_text string")
     assert_same_rows(tokenize(lines), [(word,) for word in ("", "a", "", "b", "", "", "c\td.e")])

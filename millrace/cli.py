@@ -4,6 +4,7 @@ import argparse
 import importlib
 import inspect
 import itertools
+import logging
 import pkgutil
 import typing
 from collections.abc import Callable, Sequence
@@ -15,6 +16,7 @@ from millrace import plans
 from millrace.commands import COMMANDS
 from millrace.session import build_session
 from millrace.streaming.console import DEFAULT_ROWS, show
+from millrace.streaming.supervision import stop_signals, supervise
 
 OPTION_HELP = {
     "source": "kafka://HOST:PORT[,...][?OPTION=VALUE], published:FOLDER, socket://HOST:PORT or a path",
@@ -83,15 +85,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _await(query: StreamingQuery) -> None:
-    try:
-        query.awaitTermination()
-    except KeyboardInterrupt:
-        query.stop()
-
-
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("millrace").setLevel(logging.INFO)
     name = options.pop("command")
     function, spark = COMMANDS[name], build_session(f"millrace {name}")
     if "save_to" in options:
@@ -102,6 +99,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
         else:
             show(table, rows)
     elif isinstance(result := function(spark, **options), StreamingQuery):
-        _await(result)
-    elif result is not None:
-        print(result)
+        with stop_signals() as stop_requested:
+            supervise(result, stop_requested)

@@ -82,44 +82,59 @@ def _field(name: str, is_text: bool) -> str:
     return f"make_valid_utf8(string({value})) AS `{name}`" if is_text else f"{value} AS `{name}`"
 
 
-def schema_violation(schema: str) -> Column:
-    """Why a row with the schema's columns can't be encoded, or null if it can."""
-    cases = []
-    for field in flat_fields(schema):
-        name = field.name
-        if field.null_branch is None:
-            cases.append(f"WHEN `{name}` IS NULL THEN '{name} is null'")
-        cases.append(f"WHEN `{name}` IS NOT NULL AND {_fitted(field)} IS NULL THEN '{name} does not fit {field.kind}'")
-    return F.expr(f"CASE {' '.join(cases)} END")
+def split_encodable(df: DataFrame, schema: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that fit the schema, and the others with the ``reason`` why not.
+
+    The test is a plain disjunction, so a scan for the misfits can skip all row groups that have no nulls.
+    """
+    violations = _violations(df, schema)
+    is_misfit = F.expr(" OR ".join(violations.values()))
+    return df.where(~is_misfit), df.where(is_misfit).withColumn("reason", _first_reason(violations))
 
 
 def encode_avro(df: DataFrame, schema: str, into: str = "value") -> DataFrame:
     """Add the datum of the columns that the schema names. A row that violates the schema stops the job."""
     if has_spark_avro(df.sparkSession):
-        return df.withColumn(into, to_avro(_native_record(schema), schema))
+        return df.withColumn(into, to_avro(_native_record(df, schema), schema))
     fields = flat_fields(schema)
 
     @F.arrow_udf("binary")
     def avro_bytes(records: pa.Array) -> pa.Array:
         return encode_batch(records, fields)
 
-    return df.withColumn(into, avro_bytes(_checked_record(schema)))
+    return df.withColumn(into, avro_bytes(_checked_record(df, schema)))
 
 
 def _fitted(field: AvroField) -> str:
     return f"try_cast(`{field.name}` AS {SPARK_TYPES[field.kind]})"
 
 
-def _checked_record(schema: str) -> Column:
-    violation = schema_violation(schema)
+def _violations(df: DataFrame, schema: str) -> dict[str, str]:
+    """Each reason why a row might not fit the schema, with the SQL condition under which it applies."""
+    types, violations = dict(df.dtypes), {}
+    for field in flat_fields(schema):
+        name, needs_cast = field.name, types.get(field.name) != SPARK_TYPES[field.kind]
+        lost_in_cast = f"`{name}` IS NOT NULL AND {_fitted(field)} IS NULL"
+        violations[f"{name} is null"] = f"`{name}` IS NULL" if field.null_branch is None else "false"
+        violations[f"{name} does not fit {field.kind}"] = lost_in_cast if needs_cast else "false"
+    return violations
+
+
+def _first_reason(violations: dict[str, str]) -> Column:
+    cases = " ".join(f"WHEN {condition} THEN '{reason}'" for reason, condition in violations.items())
+    return F.expr(f"CASE {cases} END")
+
+
+def _checked_record(df: DataFrame, schema: str) -> Column:
+    violation = _first_reason(_violations(df, schema))
     values = ", ".join(f"{_fitted(field)} AS `{field.name}`" for field in flat_fields(schema))
     failure = F.raise_error(F.concat(F.lit("row violates the Avro schema: "), violation))
     return F.when(violation.isNull(), F.expr(f"struct({values})")).otherwise(failure)
 
 
-def _native_record(schema: str) -> Column:
+def _native_record(df: DataFrame, schema: str) -> Column:
     try:
-        return _checked_record(schema)
+        return _checked_record(df, schema)
     except ValueError:
         # Not a flat record: spark-avro checks the nested values itself.
         return F.struct(*(field["name"] for field in json.loads(schema)["fields"]))

@@ -3,10 +3,12 @@
 Lineage is cut by staging to shared storage, so a lost executor costs a few steps at most.
 """
 
+from collections import defaultdict, deque
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +16,8 @@ from pyspark.sql import functions as F
 from millrace import storage
 from millrace.session import changed_settings, shuffle_width
 
+Step = Callable[[DataFrame], DataFrame]
+
 # The most edges that one task is given at a time, be they a hub's or the last of a shrinking graph.
 EDGES_PER_TASK = 500_000
 MAX_HUBS = 10_000
@@ -25,7 +29,7 @@ _POOL = -1
 
 
 @contextmanager
-def traversal(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def traversal(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> Iterator[Step]:
     """Lay the edges out once by source, so that each step along them shuffles only the nodes' values.
 
     Yields the step: a function from rows with a ``node`` to one row per edge out of it, holding the ``dst`` and the
@@ -107,28 +111,60 @@ def page_rank(
 def shortest_hops(edges: DataFrame, origins: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Each ``node`` that can be reached from a ``node`` of ``origins``, with the least ``hops`` and their ``origin``.
 
-    Of equally near origins, the least wins. This is a breadth-first search in which only the frontier sends.
+    Of equally near origins, the least wins. This is a breadth-first search in which only the frontier sends. Each
+    time its depth has doubled, the edges into nodes already reached are dropped. If those that are left have been
+    counted and fit one task, that task ends the search, so that a long thin tail doesn't cost a shuffle per hop.
     """
+    node = F.col("node")
+    edges = edges.select("src", "dst").distinct()
+    reached = origins.select(node, F.lit(0).alias("hops"), node.alias("origin")).distinct()
+    depths = range(STEPS_PER_STAGE)
+    while True:
+        # A free link from each node to itself lets a single join both keep what was found and advance it.
+        nodes = edges.select(F.col("dst").alias("node")).union(reached.select(node)).distinct()
+        links = edges.select("src", "dst", F.lit(1).alias("cost")).union(nodes.select(node, node, F.lit(0)))
+        with traversal(links, edges_per_task) as follow:
+            for depth in depths[::STEPS_PER_STAGE]:
+                reached, frontier_size = _advance(follow, reached, depth)
+                if not frontier_size:
+                    return reached
+        edges, remaining = storage.stage_counted(edges.join(reached, F.col("dst") == node, "left_anti"))
+        if remaining <= edges_per_task:
+            rest = edges.join(reached.withColumnRenamed("node", "src"), "src", "left").repartition(1)
+            return reached.union(storage.stage(rest.mapInPandas(_search_on, reached.schema)))
+        depths = range(depths.stop, 2 * depths.stop)
+
+
+def _advance(follow: Step, reached: DataFrame, depth: int) -> tuple[DataFrame, int]:
+    """Take the search `STEPS_PER_STAGE` hops on from ``depth``. Returns all nodes reached, and how many are last."""
     node, hops, cost = F.col("node"), F.col("hops"), F.col("cost")
 
     def nearest(arrivals: DataFrame) -> DataFrame:
         return arrivals.groupBy(node).agg(F.min(F.struct(hops, "origin")).alias("best")).select(node, "best.*")
 
-    # A free link from each node to itself lets a single join both keep what was found and advance it.
-    stays = edges.select(F.col("dst").alias("node")).union(origins.select(node)).select(node, node, F.lit(0))
-    moves = edges.select("src", "dst", F.lit(1).alias("cost"))
-    reached = origins.select(node, F.lit(0).alias("hops"), node.alias("origin")).distinct()
-    depth = 0
-    with traversal(moves.union(stays).distinct(), edges_per_task) as follow:
-        while True:
-            found = reached.where(hops == depth)
-            for _ in range(STEPS_PER_STAGE):
-                steps = follow(found).where((cost == 0) | (hops == depth))
-                found = nearest(steps.select(F.col("dst").alias("node"), (hops + cost).alias("hops"), "origin"))
-                depth += 1
-            reached, counts = storage.stage_measured(nearest(reached.union(found)), frontier=F.count_if(hops == depth))
-            if not counts["frontier"]:
-                return reached
+    found, end = reached.where(hops == depth), depth + STEPS_PER_STAGE
+    for frontier in range(depth, end):
+        steps = follow(found).where((cost == 0) | (hops == frontier))
+        found = nearest(steps.select(F.col("dst").alias("node"), (hops + cost).alias("hops"), "origin"))
+    reached, counts = storage.stage_measured(nearest(reached.union(found)), last=F.count_if(hops == end))
+    return reached, counts["last"]
+
+
+def _search_on(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """End a search on edges into nodes not yet reached. Those out of the frontier have its ``hops`` and ``origin``."""
+    onward, frontier, found = defaultdict(list), set(), {}
+    for edge in (edge for frame in frames for edge in frame.itertuples()):
+        onward[edge.src].append(edge.dst)
+        if pd.notna(edge.origin):
+            frontier.add((edge.origin, int(edge.hops), edge.src))
+    queue = deque(sorted(frontier))
+    while queue:
+        origin, hops, node = queue.popleft()
+        for dst in onward[node]:
+            if dst not in found:
+                found[dst] = (origin, hops + 1, dst)
+                queue.append(found[dst])
+    yield pd.DataFrame(found.values(), columns=["origin", "hops", "node"])
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:

@@ -16,6 +16,7 @@ from millrace.operators.ranking import number_rows, top
 from millrace.operators.training import training_tasks
 from millrace.plans.invoices.payloads import CARD, ITEMS, current_invoices, sale_date
 from millrace.plans.sales.forecasts import last_week_start
+from millrace.session import shuffle_width
 from millrace.sources.files import read_table
 
 TASTES = 32
@@ -45,20 +46,29 @@ def recommend_items(
     cards = numbered.where("is_item = 0").drop("is_item").toDF(CARD, "user")
     items = numbered.where("is_item = 1").drop("is_item").toDF("ItemCode", "item")
     bought = purchases.join(cards, CARD).join(items, "ItemCode").select("user", "item", F.lit(1.0).alias("rating"))
-    learner = ALS(rank=TASTES, maxIter=5, implicitPrefs=True, alpha=8.0, regParam=0.8, seed=7, checkpointInterval=-1)
-    model = learner.setNumBlocks(training_tasks(count)).fit(bought)
+    user_factors, item_factors = _factorise(bought, count)
 
     shards = []
     for first in range(0, seen["items"], items_per_shard):
         in_shard = F.col("item").between(first, first + items_per_shard - 1)
-        factors = model.itemFactors.toDF("item", "features").where(in_shard)
+        factors = item_factors.where(in_shard)
         owned = bought.where(in_shard).groupBy("user").agg(F.collect_list(F.col("item") - first).alias("owned"))
-        tastes = model.userFactors.toDF("user", "features").join(owned, "user", "left")
+        tastes = user_factors.join(owned, "user", "left")
         shards.append(_best_unowned(tastes, _matrix(factors.toArrow().sort_by("item")), first, per_card))
     winners = top(functools.reduce(DataFrame.union, shards), ["user"], [F.desc("score"), "item"], per_card)
     return winners.join(cards, "user").join(items, "item").select(CARD, "rank", "ItemCode")
 
 
+def _factorise(bought: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
+    """The ``features`` of each user and of each item, staged so that a lost executor doesn't mean training again."""
+    learner = ALS(rank=TASTES, maxIter=5, implicitPrefs=True, alpha=8.0, regParam=0.8, seed=7, checkpointInterval=3)
+    model = learner.setNumBlocks(min(training_tasks(count), shuffle_width(bought.sparkSession))).fit(bought)
+    return (
+        storage.stage(model.userFactors.withColumnRenamed("id", "user")),
+        storage.stage(model.itemFactors.withColumnRenamed("id", "item")),
+    )
+
+
 def _matrix(factors: pa.Table | pa.RecordBatch) -> np.ndarray:
     return np.asarray(pc.list_flatten(factors["features"])).reshape(-1, TASTES)
 

@@ -4,6 +4,7 @@ import math
 import threading
 import time
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,13 +72,13 @@ def replay_at_rate(
     if not finished.is_set():
         raise query.exception() or RuntimeError("the load test was stopped before its last tick")
 
-    seconds = F.get(F.lit(seconds_taken), "tick")
-    return schedule.groupBy("tick").agg(
-        F.count("*").alias("messages"),
-        total("size").alias("payload_bytes"),
+    timings = spark.createDataFrame(pa.table({"tick": range(ticks), "seconds": seconds_taken}))
+    sent = schedule.groupBy("tick").agg(F.count("*").alias("messages"), total("size").alias("payload_bytes"))
+    return sent.join(timings, "tick").select(
+        *sent.columns,
         F.lit(messages_per_second).cast("long").alias("target_rate"),
-        (F.count("*") / seconds).alias("achieved_rate"),
-        (seconds <= 1).alias("sustained"),
+        (F.col("messages") / F.col("seconds")).alias("achieved_rate"),
+        (F.col("seconds") <= 1).alias("sustained"),
     )
 
 

@@ -1,9 +1,8 @@
 """Publishing of a table as Avro messages."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from millrace.operators.avro_payloads import encode_avro, schema_violation
+from millrace.operators.avro_payloads import encode_avro, split_encodable
 from millrace.streaming.sinks import as_messages, publish
 
 
@@ -22,7 +21,6 @@ def publish_avro(
     and with its ``reason``, so that published and quarantined rows add up to the input.
     """
     if quarantine:
-        checked, reason = records.withColumn("reason", schema_violation(schema)), F.col("reason")
-        checked.where(reason.isNotNull()).write.mode("append").parquet(quarantine)
-        records = checked.where(reason.isNull())
+        records, misfits = split_encodable(records, schema)
+        misfits.write.mode("append").parquet(quarantine)
     publish(as_messages(encode_avro(records, schema), topic, "value"), destination, client_id)

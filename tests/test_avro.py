@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from millrace import schemas
 from millrace.functions.avro_batches import EXTRA_BYTES, decode_batch, encode_batch
 from millrace.functions.avro_schema import flat_fields
+from millrace.operators import avro_payloads
 from millrace.operators.avro_payloads import decode_avro, encode_avro
 from millrace.plans.flows import transport as flows
 from millrace.plans.persons import transport as persons
@@ -130,6 +131,23 @@ def test_null_and_corrupt_payloads_stay_apart(spark):
     assert rows_of(decoded) == [({"id": 1, "firstname": "Al"},), (None,), ({"id": None, "firstname": None},)]
 
 
+def test_spark_avro_takes_over_where_it_is_installed(spark, monkeypatch):
+    # JSON functions stand in for those of spark-avro, so this checks the calls to the package and not its coding.
+    modes, nested = [], record_schema(tags={"type": "array", "items": "int"}, name="string")
+
+    def from_json(payload, _schema, options):
+        modes.append(options["mode"])
+        return F.from_json(payload, "tags array<int>, name string")
+
+    monkeypatch.setattr(avro_payloads, "has_spark_avro", lambda _spark: True)
+    monkeypatch.setattr(avro_payloads, "to_avro", lambda record, _schema: F.to_json(record))
+    monkeypatch.setattr(avro_payloads, "from_avro", from_json)
+    encoded = encode_avro(frame(spark, [([1], "Al")], "tags array<int>, name string"), nested, "msg_value")
+    for tolerant in (False, True):
+        assert_same_rows(decode_avro(encoded, nested, tolerant=tolerant).select("value.*"), [([1], "Al")])
+    assert modes == ["FAILFAST", "PERMISSIVE"]
+
+
 @pytest.mark.parametrize(
     ("start", "datum"),
     [

@@ -1,9 +1,17 @@
 """Jobs, readers and reports as commands."""
 
+import signal
+import threading
+import time
+
 import pytest
 
 from millrace import cli
-from tests.support.builders import invoice, item
+from millrace.sources.topics import stream_topic
+from millrace.streaming.runs import Run
+from millrace.streaming.sinks import for_each_batch
+from millrace.streaming.supervision import stop_signals, supervise
+from tests.support.builders import add_file, invoice, item, messages
 
 
 @pytest.fixture
@@ -28,6 +36,25 @@ def test_a_report_takes_options_and_can_be_saved(run, spark, data_dir, tmp_path)
     assert {row.rank for row in spark.read.parquet(f"{tmp_path}/report").collect()} == {1, 2}
 
 
+def test_a_stop_signal_lets_the_running_batch_finish(spark, tmp_path, caplog):
+    started = threading.Event()
+
+    def slow_batch(batch, _batch_id):
+        started.set()
+        time.sleep(2)
+        batch.count()
+
+    source = stream_topic(spark, add_file(tmp_path / "topic", messages([b"payload"])))
+    query = for_each_batch(source, slow_batch, Run("slow", str(tmp_path / "checkpoint")))
+    assert started.wait(60)
+    with caplog.at_level("INFO", "millrace"), stop_signals() as stop_requested:
+        signal.raise_signal(signal.SIGTERM)
+        supervise(query, stop_requested)
+    assert not query.isActive
+    assert (tmp_path / "checkpoint" / "commits" / "0").exists()
+    assert "slow: batch 0, 1 rows" in caplog.text
+
+
 def test_options_follow_the_signature():
     parse = cli.build_parser().parse_args
     archive = parse("start-person-archive --source s --output o --checkpoint c --batch-size 7".split())

@@ -50,3 +50,16 @@ def test_shortest_hops_pass_a_hub_and_prefer_the_least_origin(spark):
     expected = [("a", 0, "a"), ("b", 0, "b"), ("alone", 0, "alone"), ("hub", 1, "a")]
     expected += [*((leaf, 2, "a") for _, leaf in STAR), *((f"ring{n}", 3 + n, "a") for n in range(8))]
     assert_same_rows(shortest_hops(edges, origins, edges_per_task=20), expected)
+
+
+def test_shortest_hops_along_a_chain_far_longer_than_the_distributed_search(spark):
+    def chain(*names):
+        return list(zip(names, names[1:]))
+
+    lanes = {origin: [f"{origin}{n}" for n in range(1, 30)] for origin in "ba"}
+    tail = [f"tail{n}" for n in range(2000)]
+    edges = chain("b", *lanes["b"], *tail, "a5") + chain("a", *lanes["a"], tail[0]) + [("unreached", tail[9])]
+    expected = [(node, hops, origin) for origin, lane in lanes.items() for hops, node in enumerate([origin, *lane])]
+    expected += [(node, hops, "a") for hops, node in enumerate(tail, 30)]
+    origins = frame(spark, zip("ab"), "node string")
+    assert_same_rows(shortest_hops(frame(spark, edges, EDGES), origins, edges_per_task=2030), expected)

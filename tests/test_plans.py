@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from millrace.operators.avro_payloads import split_encodable
 from millrace.plans.flows.conversations import session_pieces
+from millrace.plans.flows.records import FLOW_AVRO
 from millrace.plans.flows.traffic import protocol_windows, top_talkers
 from millrace.plans.invoices.flattening import flatten_invoices
 from millrace.plans.invoices.quality import lateness_profile
@@ -44,6 +46,11 @@ def test_filters_and_columns_reach_the_scan(spark, data_dir, plan_of):
     assert "ReadSchema: struct<ip_src:string,ip_dst:string,timestamp_start:string,packets:bigint,bytes:bigint>" in plan
 
 
+def test_the_search_for_rows_that_cannot_be_encoded_is_pushed_down(spark, data_dir, plan_of):
+    _, misfits = split_encodable(read_table(spark, data_dir, "flow_records"), FLOW_AVRO)
+    assert re.search(r"PushedFilters: \[Or\(.*IsNull\(writer_id\)", plan_of(misfits))
+
+
 @pytest.mark.parametrize(("ranking", "table"), [(top_talkers, "flow_records"), (best_sellers, "invoice_messages")])
 def test_rankings_are_cut_before_their_shuffle(spark, data_dir, plan_of, ranking, table):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(ranking(read_table(spark, data_dir, table))))

@@ -21,6 +21,13 @@ from millrace.streaming.supervision import stop_signals, supervise
 OPTION_HELP = {
     "source": "kafka://HOST:PORT[,...][?OPTION=VALUE], published:FOLDER, socket://HOST:PORT or a path",
     "destination": "kafka://HOST:PORT[,...][?OPTION=VALUE], or a folder",
+    "topic": "topic to read or, for a job that only publishes, to write",
+    "topics": "topics to read; all that a path holds if none are named",
+    "to": "topic to write",
+    "client_id": "name under which the producer is known to the brokers",
+    "records": "Parquet table of the records",
+    "ranges": "Parquet table of the address plan",
+    "uploads": "Parquet table with one row per line of the stores' files",
     "data_dir": "folder that holds the tables, each as NAME.parquet",
     "output": "folder of the job's result",
     "checkpoint": "folder of the job's progress and state; give it again to resume",

@@ -24,7 +24,8 @@ def parse_address(text: Column) -> Column:
 
 def format_address(number: Column) -> Column:
     """A number as dotted decimal; null stays null."""
-    octets = (F.shiftright(number, shift).bitwiseAND(255).cast("string") for shift in _OCTET_SHIFTS)
+    spelled = F.expr("CAST(sequence(0, 255) AS array<string>)")
+    octets = (F.get(spelled, F.shiftright(number, shift).bitwiseAND(255).cast("int")) for shift in _OCTET_SHIFTS)
     return F.when(number.isNotNull(), F.concat_ws(".", *octets))
 
 

@@ -116,8 +116,9 @@ def message_frame(spark: SparkSession, payloads: Iterable[bytes | dict | None])
 
 
 def add_file(folder: Path, rows: Iterable[dict | tuple] | pa.Table, schema: StructType = schemas.MESSAGES) -> str:
-    """Put one more Parquet file into a folder, and return the folder's path."""
+    """Put one more Parquet file into a folder, whole or not at all, and return the folder's path."""
     folder.mkdir(parents=True, exist_ok=True)
     table = rows if isinstance(rows, pa.Table) else _arrow(rows, schema)
-    pq.write_table(table, folder / f"part-{len(list(folder.iterdir())):03d}.parquet")
+    pq.write_table(table, folder / ".incoming")
+    (folder / ".incoming").rename(folder / f"part-{len(list(folder.iterdir())):03d}.parquet")
     return str(folder)

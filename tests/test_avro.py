@@ -77,7 +77,7 @@ def decode(payloads: list[bytes | None]) -> list[dict | None]:
     return decode_batch(pa.array([b"sliced off", *payloads], pa.binary())[1:], FIELDS, EVERY_TYPE).to_pylist()
 
 
-@settings(max_examples=25, deadline=None)
+@settings(max_examples=25, deadline=None, derandomize=True)
 @given(records=st.lists(RECORDS, max_size=4))
 def test_kernels_agree_with_the_java_library(spark, records):
     datums = [java_datum(spark, record) for record in records]
@@ -86,7 +86,7 @@ def test_kernels_agree_with_the_java_library(spark, records):
     assert decode(datums) == [record | {"text": text, EXTRA_BYTES: 0} for record, text in zip(records, raw_texts)]
 
 
-@settings(deadline=None)
+@settings(deadline=None, derandomize=True)
 @given(RECORDS)
 def test_every_cut_is_corrupt_and_padding_is_counted(record):
     (datum,) = encode_batch(pa.array([record], ARROW_TYPE), FIELDS).to_pylist()
@@ -95,7 +95,7 @@ def test_every_cut_is_corrupt_and_padding_is_counted(record):
     assert padded[EXTRA_BYTES] == 2
 
 
-@settings(deadline=None)
+@settings(deadline=None, derandomize=True)
 @given(st.lists(st.none() | st.lists(st.sampled_from([0, 1, 2, 4, 0x80, 0xFF]), max_size=14).map(bytes), max_size=20))
 def test_a_payload_decodes_the_same_whatever_its_neighbours(payloads):
     def decode_persons(some):

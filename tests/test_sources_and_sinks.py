@@ -125,21 +125,21 @@ def test_the_relay_runs_in_continuous_mode_and_resumes_from_its_offsets(spark, t
     assert from_kafka(as_kafka).schema.simpleString() == schemas.MESSAGES.simpleString()
     trigger = tail.quickest_trigger("kafka://one:9092", "kafka://two:9092")
 
-    def relay_for_two_epochs() -> list[int]:
-        def epochs():
-            return len(list(tmp_path.glob("commits/[0-9]*")))
+    def saved_offsets() -> list[int]:
+        epochs = sorted(int(path.name) for path in tmp_path.glob("commits/[0-9]*"))
+        entries = ((tmp_path / "offsets" / str(epoch)).read_text().splitlines()[-1] for epoch in epochs)
+        return [json.loads(entry)["0"]["value"] for entry in entries]
 
-        target = epochs() + 2
+    def relay_until(offset: int) -> None:
         writer = tail.relay_text(from_kafka(as_kafka), "copy").writeStream.format("noop")
         query = Run("relay", str(tmp_path), trigger).start(spark, writer)
-        wait_until(lambda: epochs() >= target)
+        wait_until(lambda: max(saved_offsets(), default=0) >= offset)
         query.stop()
-        logged = sorted(tmp_path.glob("offsets/[0-9]*"), key=lambda path: int(path.name))
-        return [json.loads(path.read_text().splitlines()[-1])["0"]["value"] for path in logged]
 
-    before, after = relay_for_two_epochs(), relay_for_two_epochs()
+    relay_until(150)
+    relay_until(saved_offsets()[-1] + 50)
+    assert saved_offsets() == sorted(saved_offsets())
     assert trigger.startswith("continuous")
-    assert after == sorted(after) and after[-1] > before[-1] > 0
     assert tail.quickest_trigger("kafka://one:9092", "folder") == ASAP
 
 
@@ -188,8 +188,8 @@ def test_a_file_with_an_old_date_is_still_picked_up(spark, tmp_path):
 def test_a_load_test_delivers_every_message_once_and_keeps_to_its_rate(spark, tmp_path):
     payloads = [str(number).encode() for number in range(300)]
     source, destination = add_file(tmp_path / "topic", messages(payloads)), str(tmp_path / "sink")
-    report = replay_at_rate(spark, source, destination, 100)
-    assert_same_rows(report.agg(F.count("*"), F.sum("messages"), F.min("achieved_rate") > 0), [(3, 300, True)])
+    report = replay_at_rate(spark, source, destination, 75)
+    assert_same_rows(report.agg(F.count("*"), F.sum("messages"), F.min("achieved_rate") > 0), [(4, 300, True)])
     assert_same_rows(spark.read.parquet(destination).select("value"), zip(payloads))
     written = [path.stat().st_mtime for path in Path(destination).glob("*.parquet")]
     assert max(written) - min(written) > 0.5

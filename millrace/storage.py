@@ -1,13 +1,18 @@
 """File-system access and working space, on whichever storage the cluster shares."""
 
+import itertools
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.session import is_local
 
+Stage = Callable[[DataFrame], DataFrame]
+
 
 def _resolve(spark: SparkSession, path: str):
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -20,6 +25,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and from its root, so that it means the same on every machine."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     file_system, hadoop_path = _resolve(spark, path)
     return file_system.isFile(hadoop_path)
@@ -71,13 +82,26 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return folder.path
 
 
-def stage(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into shared storage. The result has no lineage and outlives any executor."""
-    path = work_folder(df.sparkSession, "stage")
+def _written(df: DataFrame, path: str) -> DataFrame:
     df.write.mode("append").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stage(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into shared storage. The result has no lineage and outlives any executor."""
+    return _written(df, work_folder(df.sparkSession, "stage"))
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Stage]:
+    """Yields a `stage` whose tables are removed when the block ends, for large intermediate results."""
+    folder, numbers = OwnFolder(spark, shared_folder(spark), "millrace-scratch"), itertools.count()
+    try:
+        yield lambda df: _written(df, f"{folder.path}/{next(numbers)}")
+    finally:
+        folder.remove()
+
+
 def stage_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
     """Like `stage`, and also return the given aggregates over all rows."""
     staged = stage(df)

@@ -1,15 +1,13 @@
-"""Graph algorithms on a DataFrame of edges, whose ``src`` and ``dst`` are strings.
+"""Graph algorithms on a DataFrame of edges, whose ``src`` and ``dst`` are strings or numbers.
 
 Lineage is cut by staging to shared storage, so a lost executor costs a few steps at most.
 """
 
-from collections import defaultdict, deque
-from collections.abc import Callable, Iterator
+import functools
+import itertools
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +16,7 @@ from millrace.session import changed_settings, shuffle_width
 
 Step = Callable[[DataFrame], DataFrame]
 
-# The most edges that one task is given at a time, be they a hub's or the last of a shrinking graph.
+# The most edges of one hub that a task is given.
 EDGES_PER_TASK = 500_000
 MAX_HUBS = 10_000
 STEPS_PER_STAGE = 10
@@ -111,69 +109,59 @@ def page_rank(
 def shortest_hops(edges: DataFrame, origins: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Each ``node`` that can be reached from a ``node`` of ``origins``, with the least ``hops`` and their ``origin``.
 
-    Of equally near origins, the least wins. This is a breadth-first search in which only the frontier sends. Each
-    time its depth has doubled, the edges into nodes already reached are dropped. If those that are left have been
-    counted and fit one task, that task ends the search, so that a long thin tail doesn't cost a shuffle per hop.
+    Of equally near origins, the least wins. In each step, only the nodes whose answer has just improved send it on.
+    A search that outlasts its first stage has long paths, so one-way chains are then bypassed with longer links.
     """
-    node = F.col("node")
-    edges = edges.select("src", "dst").distinct()
-    reached = origins.select(node, F.lit(0).alias("hops"), node.alias("origin")).distinct()
-    depths = range(STEPS_PER_STAGE)
-    while True:
-        # A free link from each node to itself lets a single join both keep what was found and advance it.
-        nodes = edges.select(F.col("dst").alias("node")).union(reached.select(node)).distinct()
-        links = edges.select("src", "dst", F.lit(1).alias("cost")).union(nodes.select(node, node, F.lit(0)))
-        with traversal(links, edges_per_task) as follow:
-            for depth in depths[::STEPS_PER_STAGE]:
-                reached, frontier_size = _advance(follow, reached, depth)
-                if not frontier_size:
-                    return reached
-        edges, remaining = storage.stage_counted(edges.join(reached, F.col("dst") == node, "left_anti"))
-        if remaining <= edges_per_task:
-            rest = edges.join(reached.withColumnRenamed("node", "src"), "src", "left").repartition(1)
-            return reached.union(storage.stage(rest.mapInPandas(_search_on, reached.schema)))
-        depths = range(depths.stop, 2 * depths.stop)
-
-
-def _advance(follow: Step, reached: DataFrame, depth: int) -> tuple[DataFrame, int]:
-    """Take the search `STEPS_PER_STAGE` hops on from ``depth``. Returns all nodes reached, and how many are last."""
-    node, hops, cost = F.col("node"), F.col("hops"), F.col("cost")
-
-    def nearest(arrivals: DataFrame) -> DataFrame:
-        return arrivals.groupBy(node).agg(F.min(F.struct(hops, "origin")).alias("best")).select(node, "best.*")
-
-    found, end = reached.where(hops == depth), depth + STEPS_PER_STAGE
-    for frontier in range(depth, end):
-        steps = follow(found).where((cost == 0) | (hops == frontier))
-        found = nearest(steps.select(F.col("dst").alias("node"), (hops + cost).alias("hops"), "origin"))
-    reached, counts = storage.stage_measured(nearest(reached.union(found)), last=F.count_if(hops == end))
-    return reached, counts["last"]
-
-
-def _search_on(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """End a search on edges into nodes not yet reached. Those out of the frontier have its ``hops`` and ``origin``."""
-    onward, frontier, found = defaultdict(list), set(), {}
-    for edge in (edge for frame in frames for edge in frame.itertuples()):
-        onward[edge.src].append(edge.dst)
-        if pd.notna(edge.origin):
-            frontier.add((edge.origin, int(edge.hops), edge.src))
-    queue = deque(sorted(frontier))
-    while queue:
-        origin, hops, node = queue.popleft()
-        for dst in onward[node]:
-            if dst not in found:
-                found[dst] = (origin, hops + 1, dst)
-                queue.append(found[dst])
-    yield pd.DataFrame(found.values(), columns=["origin", "hops", "node"])
-
-
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+    origins = origins.select("node").distinct()
+    links = edges.select("src", "dst", F.lit(1).cast("long").alias("cost")).where("src != dst").distinct()
+    links = links.join(origins.toDF("dst"), "dst", "left_anti")
+    reached = origins.selectExpr("node", "0L AS hops", "node AS origin", "true AS fresh")
+    reached, fresh = _search(links, reached, edges_per_task, stages=range(1))
+    if fresh:
+        restart = reached.withColumn("fresh", F.lit(True))
+        reached, _ = _search(_bypass_chains(links), restart, edges_per_task, stages=itertools.count())
+    return reached.select("node", F.col("hops").cast("int"), "origin")
+
+
+def _search(links: DataFrame, reached: DataFrame, edges_per_task: int, stages: Iterable) -> tuple[DataFrame, int]:
+    """Search on for these stages or until nothing improves. Returns the nodes reached, and how many are fresh."""
+    # A free link from each node to itself lets a single join both keep what was found and advance it.
+    nodes = links.select("dst").union(reached.select("node")).distinct()
+    moved = F.col("cost") > 0
+    arrival = F.struct((F.col("hops") + F.col("cost")).alias("hops"), "origin", moved.alias("fresh"))
+    with traversal(links.unionByName(nodes.selectExpr("dst AS src", "dst", "0L AS cost")), edges_per_task) as follow:
+        for _ in stages:
+            for _ in range(STEPS_PER_STAGE):
+                best = follow(reached).where(F.col("fresh") | ~moved).groupBy("dst").agg(F.min(arrival).alias("best"))
+                reached = best.select(F.col("dst").alias("node"), "best.*")
+            reached, counts = storage.stage_measured(reached, fresh=F.count_if("fresh"))
+            if not counts["fresh"]:
+                break
+    return reached, counts["fresh"]
+
+
+def _bypass_chains(links: DataFrame) -> DataFrame:
+    """Move the start of every link back past nodes with just one way in, by pointer jumping. No distance changes."""
+    links, count = storage.stage_counted(links)
+    # Each jump halves every chain. The bound ends those that run in a circle, which no search can enter.
+    for _ in range(count.bit_length()):
+        ways_in = links.groupBy("dst").agg(F.min("src"), F.min("cost"), F.count("*").alias("ways"))
+        only_way = storage.stage(ways_in.where("ways = 1").drop("ways").toDF("src", "before", "extra"))
+        moved = links.join(only_way, "src", "left").selectExpr(
+            "coalesce(before, src) AS src", "dst", "cost + coalesce(extra, 0) AS cost", "extra IS NOT NULL AS moved"
+        )
+        links, counts = storage.stage_measured(moved, moved=F.count_if("moved"))
+        if not counts["moved"]:
+            break
+    return links.drop("moved")
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` with a ``root`` that it shares with exactly the nodes it is connected to, in either direction.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020):
-    every node merges into the neighbour that comes first in a fresh random order. Each step removes a fixed share
-    of the nodes on average, so even a chain takes only logarithmically many. When the edges that are left have been
-    counted and fit one task, that task joins them up.
+    This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). In a
+    fresh random order, every node looks to its first neighbour and to that one's first neighbour, and merges into the
+    earlier of the two. A star collapses in one step, and even a chain takes only logarithmically many.
     """
     src, dst = F.col("src"), F.col("dst")
 
@@ -184,36 +172,21 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         joined = df.join(merged.toDF(column, "_into"), column, "left")
         return joined.withColumn(column, F.coalesce("_into", column)).select(*df.columns)
 
-    edges, merges = storage.stage(undirected(edges)), []
-    while True:
-        first_end = F.least(*(F.struct(F.xxhash64(F.lit(len(merges)), end), end.alias("end")) for end in (src, dst)))
-        offers = edges.select(F.explode(F.array(src, dst)).alias("node"), first_end.alias("offer"))
-        merges.append(storage.stage(offers.groupBy("node").agg(F.min("offer")["end"].alias("root"))))
-        contracted = renamed(renamed(edges, "src", merges[-1]), "dst", merges[-1]).where(src != dst)
-        edges, remaining = storage.stage_counted(undirected(contracted))
-        if remaining <= edges_per_task:
-            break
-
-    roots = edges.coalesce(1).mapInArrow(_join_up, "node string, root string")
-    for merged in reversed(merges):
-        roots = storage.stage(renamed(merged, "root", roots))
-    return roots
-
-
-def _join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Union-find on arrays: hang the greater root of each edge under the lesser, flatten, and repeat."""
-    batches = list(batches)
-    if not batches:
-        return
-    nodes = pa.concat_arrays([batch[end] for end in ("src", "dst") for batch in batches]).dictionary_encode()
-    ends, parent = nodes.indices.to_numpy().reshape(2, -1), np.arange(len(nodes.dictionary))
-    while ends.size:
-        np.minimum.at(parent, ends.max(axis=0), ends.min(axis=0))
-        while not np.array_equal(parent, grandparent := parent[parent]):
-            parent = grandparent
-        ends = parent[ends]
-        ends = ends[:, ends[0] != ends[1]]
-    yield pa.record_batch({"node": nodes.dictionary, "root": nodes.dictionary.take(parent)})
+    def ranked(node: Column | str, step: int) -> Column:
+        return F.named_struct(F.lit("rank"), F.xxhash64(F.lit(step), node), F.lit("node"), node)
+
+    with storage.scratch(edges.sparkSession) as stage:
+        edges, merges = stage(undirected(edges)), []
+        while not merges or not edges.isEmpty():
+            step = len(merges)
+            ends = edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
+            first = F.min(F.struct(src == dst, ranked(dst, step).alias("other")))["other"]["node"]
+            looks = stage(ends.groupBy(src.alias("node")).agg(first.alias("near")))
+            further = looks.join(looks.toDF("near", "far"), "near")
+            root = F.least(ranked("near", step), ranked("far", step))["node"].alias("root")
+            merges.append(stage(further.select("node", root)))
+            edges = stage(undirected(renamed(renamed(edges, "src", merges[-1]), "dst", merges[-1]).where(src != dst)))
+        return storage.stage(functools.reduce(lambda roots, merged: renamed(merged, "root", roots), reversed(merges)))
 
 
 def name_groups(members: DataFrame) -> DataFrame:

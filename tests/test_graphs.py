@@ -18,7 +18,7 @@ def test_components_of_a_long_chain_a_star_and_a_loner(spark):
     edges = frame(spark, chain + STAR + STAR + [("loner", "loner")], EDGES)
     expected = [(f"link{n:03d}", "link000", 201) for n in range(201)]
     expected += [("hub", "hub", 61), *((leaf, "hub", 61) for _, leaf in STAR), ("loner", "loner", 1)]
-    assert_same_rows(name_groups(connected_components(edges, edges_per_task=30)), expected)
+    assert_same_rows(name_groups(connected_components(edges)), expected)
 
 
 def test_a_hubs_edges_are_followed_by_several_tasks(spark):
@@ -52,7 +52,7 @@ def test_shortest_hops_pass_a_hub_and_prefer_the_least_origin(spark):
     assert_same_rows(shortest_hops(edges, origins, edges_per_task=20), expected)
 
 
-def test_shortest_hops_along_a_chain_far_longer_than_the_distributed_search(spark):
+def test_shortest_hops_along_a_chain_of_thousands(spark):
     def chain(*names):
         return list(zip(names, names[1:]))
 

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from millrace import storage
 from millrace.commands import command
-from millrace.llm import decontamination, language, quality, warc
+from millrace.llm import decontamination, embedding_dedup, jaccard, language, packing, quality, substring_dedup, warc
+from millrace.llm.extraction import extractor
 from millrace.llm.tables import read_table
 
 GOOD_FROM_SCORE = 0.3
@@ -57,3 +58,37 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     model = quality.fit_quality_model(measured.where(~F.col("held_out")).join(labels, "doc_id"))
     predicted = (F.col("score") >= GOOD_FROM_SCORE).cast("int").alias("predicted")
     return quality.score_quality(measured, model).select("doc_id", "held_out", "score", predicted)
+
+
+@command
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, without menus, adverts, comments and markup."""
+    pages = read_table(spark, data_dir, "pages")
+    extracted = extractor.extract_main_text(pages, extractor.default_extractor(pages))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+@command
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 1024 tokens, with a checksum of its ids."""
+    pieces = packing.cut_pieces(read_table(spark, data_dir, "documents"))
+    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+@command
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's links and class among those of its label, at a cosine of 0.93."""
+    return embedding_dedup.cosine_classes(read_table(spark, data_dir, "embeddings"))
+
+
+@command
+def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without the lines and passages that earlier text has, and where those stood."""
+    found = substring_dedup.find_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", F.col("clean_text").alias("text"), "n_removed_words", "removed")
+
+
+@command
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class, at a Jaccard similarity of 0.85 on four-word shingles."""
+    return jaccard.jaccard_classes(read_table(spark, data_dir, "documents"), ngram=4, threshold=0.85)

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from millrace import plans
 from millrace.commands import COMMANDS
 from millrace.session import build_session
-from millrace.streaming.console import DEFAULT_ROWS, show
+from millrace.streaming.console import ALL_ROWS, show
 from millrace.streaming.supervision import stop_signals, supervise
 
 OPTION_HELP = {
@@ -38,7 +38,7 @@ OPTION_HELP = {
     "schema_file": "Avro schema (.avsc) to use instead of the built-in one",
     "tolerant": "carry on past bad records instead of stopping",
     "quarantine": "folder for the records that are set aside",
-    "rows": "rows to print; 0 prints all",
+    "rows": "print only this many rows, as a table; by default all are printed, as lines of JSON",
 }
 
 
@@ -88,7 +88,7 @@ def build_parser() -> argparse.ArgumentParser:
             _add_option(options, parameter)
         if signature.return_annotation is DataFrame:
             options.add_argument("--save-to", help="write the rows to this new Parquet folder instead of printing")
-            options.add_argument("--rows", type=int, default=DEFAULT_ROWS, help=OPTION_HELP["rows"])
+            options.add_argument("--rows", type=int, default=ALL_ROWS, help=OPTION_HELP["rows"])
     return parser
 
 

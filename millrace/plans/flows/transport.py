@@ -16,7 +16,7 @@ from millrace.schemas import LONG, TIMESTAMP
 from millrace.sources.files import read_files, table_path
 from millrace.sources.topics import POSITION, stream_topic
 from millrace.streaming.avro_publishing import publish_avro
-from millrace.streaming.console import DEFAULT_ROWS
+from millrace.streaming.console import ALL_ROWS
 from millrace.streaming.runs import ASAP, DRAIN, Run, drain
 from millrace.streaming.sinks import as_messages, read_published, to_console_or_files, to_files, to_topic
 
@@ -70,7 +70,7 @@ def start_flow_decoding(
     schema_file: str | None = None,
     tolerant: bool = False,
     output: str | None = None,
-    rows: int = DEFAULT_ROWS,
+    rows: int = ALL_ROWS,
     trigger: str = ASAP,
     batch_size: int | None = None,
 ) -> StreamingQuery:

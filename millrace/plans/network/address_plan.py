@@ -21,8 +21,6 @@ from millrace.streaming.sinks import to_files
 
 log = logging.getLogger(__name__)
 
-INVALID_RANGES_LOGGED = 10
-
 # A flow's direction by the zones of its source and destination.
 DIRECTIONS = {
     ("internal", "external"): "outbound",
@@ -35,22 +33,19 @@ TAGGED_FLOWS = """
     direction string"""
 
 
-def report_invalid_ranges(ranges: DataFrame, folder: str | None = None) -> None:
-    """Log a warning that counts the invalid ranges and shows the first few; append all to a folder if given one."""
+def report_invalid_ranges(ranges: DataFrame, folder: str) -> None:
+    """Append all invalid ranges to a Parquet folder, and log a warning if there are any."""
     invalid = invalid_ranges(ranges)
-    if folder:
-        invalid.write.mode("append").parquet(folder)
-    shown = invalid.select("range_id", "cidr").orderBy("range_id").take(INVALID_RANGES_LOGGED)
-    if shown:
-        count = len(shown) if len(shown) < INVALID_RANGES_LOGGED else invalid.count()
-        log.warning("%d invalid ranges give no hosts, among them %s", count, dict(shown))
+    invalid.write.mode("append").parquet(folder)
+    if count := invalid.count():
+        log.warning("%d invalid ranges give no hosts; they are listed in %s", count, folder)
 
 
 @command
 def cidr_expand_hosts(spark: SparkSession, data_dir: str, invalid_report: str | None = None) -> DataFrame:
-    """Every usable host of every valid range. Invalid ranges are logged, and kept in a report folder if given one."""
+    """Every usable host of every valid range. All others go to a report folder, by default in the working space."""
     ranges = read_table(spark, data_dir, "ip_ranges")
-    report_invalid_ranges(ranges, invalid_report)
+    report_invalid_ranges(ranges, invalid_report or storage.work_folder(spark, "invalid-ranges"))
     return expand_hosts(ranges).select("range_id", "net_zone", "host_index", "ip")
 
 

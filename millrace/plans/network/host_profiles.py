@@ -13,8 +13,8 @@ from millrace.operators.training import feature_vector, in_fixed_order
 from millrace.sources.files import read_table
 
 FEATURES = ("log_records", "log_peers", "log_ports", "log_bytes")
-# Hosts whose features are this close, about a tenth in each count, stand together while the centres are sought.
-CELL_WIDTH = 0.1
+# A run ends once no centre moves by more than this share of the hosts' spread.
+TOLERANCE = 0.002
 RESTARTS = 6
 
 
@@ -36,17 +36,17 @@ def host_features(records: DataFrame) -> DataFrame:
 def _find_centres(hosts: DataFrame, clusters: int) -> list[list[float]]:
     """The centres of the best of several k-means runs, in ascending order.
 
-    All hosts take part through the mean and count of their grid cell, so the runs cost the same for any number.
+    All hosts take part; those with exactly equal features as one point with their number as its weight.
     """
-    cell = F.array(*(F.floor(F.col(name) / CELL_WIDTH) for name in FEATURES)).alias("cell")
-    means = (F.round(F.avg(name), 6).alias(name) for name in FEATURES)
-    cells, count = storage.stage_counted(hosts.groupBy(cell).agg(F.count("*").alias("weight"), *means))
-    if count <= clusters:
-        return sorted(list(row) for row in cells.select(*FEATURES).collect())
-    points = in_fixed_order(cells, ["cell"], count).select(feature_vector(FEATURES), "weight").persist()
+    equal = hosts.groupBy(*FEATURES).agg(F.count("*").alias("weight"))
+    equal, measured = storage.stage_measured(equal, count=F.count("*"), variance=sum(map(F.var_pop, FEATURES)))
+    if not measured["count"]:
+        return []
+    points = in_fixed_order(equal, FEATURES, measured["count"]).select(feature_vector(FEATURES), "weight").persist()
+    tolerance = TOLERANCE * measured["variance"] ** 0.5
 
     def attempt(seed: int) -> tuple[float, list[list[float]]]:
-        model = KMeans(k=clusters, seed=seed, weightCol="weight", maxIter=50, tol=0.005).fit(points)
+        model = KMeans(k=clusters, seed=seed, weightCol="weight", maxIter=50, tol=tolerance).fit(points)
         return model.summary.trainingCost, sorted(centre.tolist() for centre in model.clusterCenters())
 
     in_thread = inheritable_thread_target(hosts.sparkSession)

@@ -11,7 +11,7 @@ from millrace.operators.avro_payloads import decode_avro
 from millrace.sources.files import read_files, table_path
 from millrace.sources.topics import stream_topic
 from millrace.streaming.avro_publishing import publish_avro
-from millrace.streaming.console import DEFAULT_ROWS
+from millrace.streaming.console import ALL_ROWS
 from millrace.streaming.runs import ASAP, Run, drain
 from millrace.streaming.sinks import read_published, to_console_or_files, to_files
 
@@ -35,7 +35,7 @@ def start_person_decoding(
     schema_file: str | None = None,
     tolerant: bool = False,
     output: str | None = None,
-    rows: int = DEFAULT_ROWS,
+    rows: int = ALL_ROWS,
     trigger: str = ASAP,
     batch_size: int | None = None,
 ) -> StreamingQuery:

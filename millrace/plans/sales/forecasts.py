@@ -1,17 +1,18 @@
 """Forecasts of each store's daily invoices."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace import storage
 from millrace.commands import command
-from millrace.functions.numbers import floor_div, or_zero
+from millrace.functions.numbers import or_zero, total
 from millrace.functions.times import DAY, slot_of
 from millrace.plans.invoices.payloads import current_invoices, sale_date
 from millrace.sources.files import read_table
 
 WEEK = 7
-HISTORY_WEEKS = 5
+# A day this long ago counts half as much as yesterday. Weights fall with the square of the age and never reach 0.
+HALF_WEIGHT_DAYS = 56
 # A store's own weekday pattern weighs as much as the chain's once it rests on this many invoices.
 PATTERN_EVIDENCE = 400
 
@@ -24,28 +25,36 @@ def last_week_start(messages: DataFrame) -> int:
 def forecast_demand(messages: DataFrame, first_day: int) -> DataFrame:
     """Forecast each store's invoices on the seven dates from ``first_day``, using only those dated before it.
 
-    A forecast is the store's recent daily mean times the chain's factor for that weekday, drawn towards the store's
-    own record on that weekday as far as its volume warrants. ``actual`` and ``week_before`` are there to test it.
+    A forecast is the store's daily mean times the chain's factor for that weekday, drawn towards the store's own record
+    on that weekday as far as its volume warrants. All days on which the chain has traded since the store opened count,
+    recent ones most. ``actual`` and ``week_before`` are there to test it.
     """
     invoices = current_invoices(messages, "StoreID", "CreatedTime")
-    day, ahead = F.col("day"), F.col("ahead")
+    day, ahead, count = F.col("day"), F.col("ahead"), F.col("count")
     dated = invoices.select("StoreID", (F.unix_date(sale_date()) - first_day).alias("day")).dropna()
-    is_history = day.between(-WEEK * HISTORY_WEEKS, -1)
+    daily = storage.stage(dated.groupBy("StoreID", day).count())
+
+    def weight(offset: int) -> Column:
+        is_history = (day < 0) & (F.pmod(day, F.lit(WEEK)) == offset)
+        return F.when(is_history, 1 / (1 + (day / HALF_WEIGHT_DAYS) ** 2)).otherwise(0.0)
+
+    from_then_on = (F.sum(weight(offset)).over(Window.orderBy(day.desc())) for offset in range(WEEK))
+    calendar = daily.select(day).distinct().select(day.alias("opened"), F.array(*from_then_on).alias("days_since"))
     weekdays = (
         F.struct(
-            F.count_if(day == offset).alias("actual"),
-            F.count_if(day == offset - WEEK).alias("week_before"),
-            F.count_if(is_history & (F.pmod(day, F.lit(WEEK)) == offset)).alias("seen"),
+            total(F.when(day == offset, count)).alias("actual"),
+            total(F.when(day == offset - WEEK, count)).alias("week_before"),
+            F.sum(weight(offset) * count).alias("seen"),
         )
         for offset in range(WEEK)
     )
-    stores = dated.groupBy("StoreID").agg(F.min(day).alias("opened"), F.array(*weekdays).alias("weekdays"))
+    stores = daily.groupBy("StoreID").agg(F.min(day).alias("opened"), F.array(*weekdays).alias("weekdays"))
     store, seen, days_open = Window.partitionBy("StoreID"), F.col("seen"), F.col("days_open")
     grid = storage.stage(
         stores.where("opened < 0")
-        .select("StoreID", "opened", F.posexplode("weekdays").alias("ahead", "counts"))
-        .withColumn("days_open", F.least(floor_div(ahead - F.col("opened"), WEEK), F.lit(HISTORY_WEEKS)))
-        .select("StoreID", ahead, days_open, "counts.*")
+        .join(calendar, "opened")
+        .select("StoreID", "days_since", F.posexplode("weekdays").alias("ahead", "counts"))
+        .select("StoreID", ahead, F.col("days_since")[ahead].alias("days_open"), "counts.*")
         .withColumn("mean", F.sum(seen).over(store) / F.sum(days_open).over(store))
     )
     factor = F.coalesce(F.try_divide(F.sum(seen), F.sum(F.col("mean") * days_open)), F.lit(1.0))

@@ -4,11 +4,11 @@ import json
 
 from pyspark.sql import DataFrame
 
-DEFAULT_ROWS = 20
+ALL_ROWS = 0
 
 
-def show(df: DataFrame, rows: int = DEFAULT_ROWS) -> None:
-    """Print the first ``rows`` rows as a table, unshortened. With 0, print all, fetching a partition at a time."""
+def show(df: DataFrame, rows: int = ALL_ROWS) -> None:
+    """Print all rows as lines of JSON, fetching a partition at a time, or just the first ``rows`` as a table."""
     if rows:
         df.show(rows, truncate=False)
         return
@@ -16,11 +16,11 @@ def show(df: DataFrame, rows: int = DEFAULT_ROWS) -> None:
         print(json.dumps(row.asDict(recursive=True), ensure_ascii=False, default=str))
 
 
-def show_batch(batch: DataFrame, batch_id: int, rows: int = DEFAULT_ROWS) -> None:
+def show_batch(batch: DataFrame, batch_id: int, rows: int = ALL_ROWS) -> None:
     """Print a batch's number, size and rows.
 
-    Spark's own console sink gathers the whole batch in one process before printing a few rows. Here every row
-    is still computed, so that state is saved and faults surface, but only the printed ones leave the executors.
+    Spark's own console sink gathers the whole batch in one process and then prints only its first rows. Here no more
+    than a partition is held at a time. Every row is computed whatever is printed, so that state is saved.
     """
     batch.persist()
     try:

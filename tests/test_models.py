@@ -8,12 +8,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from millrace import schemas
 from millrace.plans.duckdb_sql import with_dependencies
 from millrace.plans.flows import models
 from millrace.plans.network import host_profiles
 from millrace.plans.sales import forecasts, propensity, recommendations
 from millrace.sources.files import read_table
-from tests.support.builders import NOON_MILLIS, flow_datum, invoice, item, message_frame
+from tests.support.builders import NOON_MILLIS, flow, flow_datum, frame, invoice, item, message_frame
 from tests.support.compare import assert_same_rows, rows_of, run_sql
 
 DAY_MILLIS = 86_400_000
@@ -62,6 +63,15 @@ def test_host_clusters_are_tight_and_repeatable(spark, data_dir):
     assert_same_rows(host_profiles.cluster_hosts(read_table(spark, data_dir, "flow_records").repartition(3)), clustered)
 
 
+@pytest.mark.parametrize("spread", [300, 90, 0])
+def test_host_clusters_are_as_tight_where_hosts_differ_little(spark, spread):
+    flows = [flow(ip_src=str(host), bytes=1000 + host * spread // 600) for host in range(600)]
+    clustered = host_profiles.cluster_hosts(frame(spark, flows, schemas.FLOW)).toPandas()
+    cost = ((clustered.log_bytes - clustered.groupby("cluster").log_bytes.transform("mean")) ** 2).sum()
+    five_equal_slices = np.sort(clustered.log_bytes).reshape(5, -1)
+    assert cost <= 1.3 * five_equal_slices.var(axis=1).sum() * 120 + 1e-12
+
+
 def test_the_service_classifier_beats_the_commonest_port(spark, data_dir):
     flows = models.flow_service_classifier(spark, data_dir).toArrow()
     labelled = """
@@ -169,3 +179,12 @@ def test_the_forecast_continues_a_weekly_pattern_whatever_then_happens(spark):
     invoices = [invoice(str(n), CreatedTime=(TODAY + day) * DAY_MILLIS) for n, day in enumerate(days)]
     forecast = forecasts.forecast_demand(message_frame(spark, invoices), TODAY).orderBy("sale_date").collect()
     assert [row.forecast for row in forecast] == pytest.approx(pattern)
+
+
+def test_invoices_of_any_age_train_the_forecast(spark):
+    def forecast_after(days):
+        invoices = [invoice(str(n), CreatedTime=(TODAY + day) * DAY_MILLIS) for n, day in enumerate(days)]
+        return sum(row.forecast for row in forecasts.forecast_demand(message_frame(spark, invoices), TODAY).collect())
+
+    assert forecast_after([*range(-55, -35)] * 10) == pytest.approx(70)
+    assert 7.01 < forecast_after([*range(-7, 0), *[-400] * 20]) < 8

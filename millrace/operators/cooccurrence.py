@@ -2,22 +2,24 @@
 
 With one row per basket and one column per item, the counts are the product of that 0/1 matrix's transpose with
 itself. Each task multiplies its own baskets and Spark adds up the products, so a basket's pairs are never listed and
-a basket of 400 items costs the same as one of two. A catalogue too wide for one block is cut into tiles.
+a basket of 400 items costs the same as one of two. The catalogue is cut into tiles, so that a product has a fixed size.
 """
 
-import math
+import itertools
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace import storage
+from millrace.functions.numbers import floor_div
+from millrace.operators.ranking import number_rows
 
 ITEMS_PER_TILE = 1024
-_BASKETS_PER_PRODUCT = 16_384
+_BASKETS_PER_PRODUCT = 4096
 
 
 def count_pairs(baskets: DataFrame, min_baskets: int, items_per_tile: int = ITEMS_PER_TILE) -> DataFrame:
@@ -25,51 +27,44 @@ def count_pairs(baskets: DataFrame, min_baskets: int, items_per_tile: int = ITEM
 
     ``baskets`` has one row per ``basket`` with its distinct ``items``. It is read twice, so pass a staged table.
     """
-    lines = baskets.select("basket", F.explode("items").alias("item"))
-    is_frequent = F.col("count") >= min_baskets
-    items, sizes = storage.stage_measured(
-        lines.groupBy("item").count(), all=F.count("*"), frequent=F.count_if(is_frequent)
-    )
-    if sizes["all"] <= items_per_tile:
-        blocks = baskets.select(F.lit(0).alias("block"), F.col("items").alias("left"), F.col("items").alias("right"))
-    else:
-        tiles = max(1, math.ceil(sizes["frequent"] / items_per_tile))
-        blocks = _tiled(lines.join(items.where(is_frequent), "item", "left_semi"), tiles)
-    products = blocks.mapInArrow(_multiply, "item_a string, item_b string, baskets bigint")
-    pairs = products.groupBy("item_a", "item_b").agg(F.sum("baskets").alias("baskets"))
-    return (
-        pairs.where(F.col("baskets") >= min_baskets)
-        .join(items.toDF("item_a", "baskets_a"), "item_a")
-        .join(items.toDF("item_b", "baskets_b"), "item_b")
-        .select("item_a", "item_b", "baskets", "baskets_a", "baskets_b")
-    )
-
-
-def _tiled(lines: DataFrame, tiles: int) -> DataFrame:
-    """Each basket's rows for the blocks of the product that it adds to, with the rows of a block side by side."""
-    tile = F.pmod(F.xxhash64("item"), F.lit(tiles)).alias("tile")
-    pieces = storage.stage(lines.groupBy("basket", tile).agg(F.collect_list("item").alias("items")))
+    lines, number = baskets.select("basket", F.explode("items").alias("item")), F.col("number")
+    frequent = lines.groupBy("item").count().where(F.col("count") >= min_baskets)
+    items = storage.stage(number_rows(frequent, [], "item", "number"))
+    tiled = lines.join(items, "item").groupBy("basket", floor_div(number, items_per_tile).alias("tile"))
+    pieces = storage.stage(tiled.agg(F.collect_list(number % items_per_tile).alias("places")))
     blocks = pieces.toDF("basket", "row", "left").join(pieces.toDF("basket", "column", "right"), "basket")
-    numbered = blocks.select((F.col("row") * tiles + F.col("column")).alias("block"), "left", "right")
-    return numbered.hint("rebalance", "block").sortWithinPartitions("block")
+    blocks = blocks.where(F.col("row") <= F.col("column")).drop("basket").hint("rebalance", "row", "column")
+    multiply = partial(_multiply, width=items_per_tile)
+    products = blocks.sortWithinPartitions("row", "column").mapInArrow(multiply, "one long, other long, baskets long")
+
+    pairs = products.groupBy("one", "other").agg(F.sum("baskets").alias("baskets"))
+    named = items.select(number, F.struct("item", "count"))
+    pairs = pairs.where(F.col("baskets") >= min_baskets).join(named.toDF("one", "a"), "one")
+    a, b = F.least("a", "b"), F.greatest("a", "b")
+    found = pairs.join(named.toDF("other", "b"), "other").select(a.item, b.item, "baskets", a["count"], b["count"])
+    return found.toDF("item_a", "item_b", "baskets", "baskets_a", "baskets_b")
 
 
-def _indicators(lists: pa.ListArray) -> tuple[np.ndarray, pa.Array]:
-    items = lists.flatten().dictionary_encode()
-    matrix = np.zeros((len(lists), len(items.dictionary)), np.float32)
-    matrix[np.repeat(np.arange(len(lists)), lists.value_lengths()), items.indices.to_numpy()] = 1
-    return matrix, items.dictionary
+def _indicators(lists: pa.ListArray, width: int) -> np.ndarray:
+    matrix = np.zeros((len(lists), width), np.float32)
+    matrix[np.repeat(np.arange(len(lists)), lists.value_lengths()), lists.flatten().to_numpy()] = 1
+    return matrix
 
 
-def _multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], pa.RecordBatch]]:
     for batch in batches:
-        block_ends = np.flatnonzero(np.diff(batch["block"].to_numpy(), append=-1)) + 1
+        rows, columns = batch["row"].to_numpy(), batch["column"].to_numpy()
+        block_ends = np.flatnonzero(np.diff(rows, append=-1) | np.diff(columns, append=-1)) + 1
         cuts = np.union1d(np.arange(0, len(batch), _BASKETS_PER_PRODUCT), block_ends)
-        for start, end in zip(cuts, cuts[1:]):
-            left, left_items = _indicators(batch["left"][start:end])
-            right, right_items = _indicators(batch["right"][start:end])
-            product = left.T @ right
-            rows, columns = np.nonzero(product)
-            item_a, item_b = left_items.take(rows), right_items.take(columns)
-            cells = {"item_a": item_a, "item_b": item_b, "baskets": product[rows, columns].astype(np.int64)}
-            yield pa.record_batch(cells).filter(pc.less(item_a, item_b))
+        yield from (((rows[start], columns[start]), batch[start:end]) for start, end in zip(cuts, cuts[1:]))
+
+
+def _multiply(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """Add up each block's product over the whole task, and give out its cells above the diagonal."""
+    for (row, column), parts in itertools.groupby(_by_block(batches), lambda part: part[0]):
+        product = np.zeros((width, width))
+        for _, some in parts:
+            product += _indicators(some["left"], width).T @ _indicators(some["right"], width)
+        ones, others = np.nonzero(np.triu(product, 1) if row == column else product)
+        counts = product[ones, others].astype(np.int64)
+        yield pa.record_batch({"one": ones + row * width, "other": others + column * width, "baskets": counts})

@@ -1,14 +1,14 @@
 """Items that a loyalty card has not bought yet and probably will."""
 
-import functools
-from collections.abc import Iterator
+import math
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from millrace import storage
 from millrace.commands import command
@@ -20,9 +20,10 @@ from millrace.session import shuffle_width
 from millrace.sources.files import read_table
 
 TASTES = 32
-# Item factors are broadcast in shards of this many, which makes 32 MB.
-ITEMS_PER_SHARD = 262_144
+# A task scores one block of cards against one shard of items, some 8 MB of factors each.
+CARDS_PER_BLOCK = ITEMS_PER_SHARD = 65_536
 _SCORES_PER_PRODUCT = 4_000_000
+_PICKS = pa.schema({"user": pa.int32(), "item": pa.int32(), "score": pa.float32()})
 
 
 def recommend_items(
@@ -31,7 +32,7 @@ def recommend_items(
     """Rank, for each card, the best items that it hasn't bought, learning from purchases dated before a day.
 
     Cards and items are factorised by alternating least squares for implicit feedback (Hu, Koren and Volinsky, 2008).
-    Each task then scores its cards against the catalogue by a matrix product and passes on only the winners.
+    Blocks of both kinds of factor then meet on the executors, where a matrix product picks each block's winners.
     """
     codes = f"{ITEMS}.ItemCode"
     invoices = current_invoices(messages, CARD, "CreatedTime", codes).where(F.unix_date(sale_date()) < before_day)
@@ -42,20 +43,23 @@ def recommend_items(
         return purchases.select(CARD, F.lit(1).alias("rank"), "ItemCode")
 
     names = purchases.select(F.posexplode(F.array(CARD, "ItemCode")).alias("is_item", "name")).distinct()
-    numbered, seen = storage.stage_measured(number_rows(names, ["is_item"], "name", "number"), items=F.sum("is_item"))
+    numbered, seen = storage.stage_measured(
+        number_rows(names, ["is_item"], "name", "number"), items=F.sum("is_item"), cards=F.expr("sum(1 - is_item)")
+    )
     cards = numbered.where("is_item = 0").drop("is_item").toDF(CARD, "user")
     items = numbered.where("is_item = 1").drop("is_item").toDF("ItemCode", "item")
-    bought = purchases.join(cards, CARD).join(items, "ItemCode").select("user", "item", F.lit(1.0).alias("rating"))
-    user_factors, item_factors = _factorise(bought, count)
-
-    shards = []
-    for first in range(0, seen["items"], items_per_shard):
-        in_shard = F.col("item").between(first, first + items_per_shard - 1)
-        factors = item_factors.where(in_shard)
-        owned = bought.where(in_shard).groupBy("user").agg(F.collect_list(F.col("item") - first).alias("owned"))
-        tastes = user_factors.join(owned, "user", "left")
-        shards.append(_best_unowned(tastes, _matrix(factors.toArrow().sort_by("item")), first, per_card))
-    winners = top(functools.reduce(DataFrame.union, shards), ["user"], [F.desc("score"), "item"], per_card)
+    bought = storage.stage(purchases.join(cards, CARD).join(items, "ItemCode").select("user", "item"))
+    user_factors, item_factors = _factorise(bought.withColumn("rating", F.lit(1.0)), count)
+
+    blocks = max(math.ceil(seen["cards"] / CARDS_PER_BLOCK), shuffle_width(messages.sparkSession))
+    shards = math.ceil(seen["items"] / items_per_shard)
+    block, shard = (F.col("user") % blocks).cast("int"), (F.col("item") % shards).cast("int")
+    owned = bought.groupBy("user", shard.alias("shard")).agg(F.collect_list("item").alias("owned"))
+    tastes = user_factors.withColumns({"block": block, "shard": _each(shards)}).join(owned, ["user", "shard"], "left")
+    offers = item_factors.withColumns({"block": _each(blocks), "shard": shard})
+    met = tastes.groupBy("block", "shard").cogroup(offers.groupBy("block", "shard"))
+    best = met.applyInArrow(lambda users, shard: _best_unowned(users, shard, per_card), from_arrow_schema(_PICKS))
+    winners = top(best, ["user"], [F.desc("score"), "item"], per_card)
     return winners.join(cards, "user").join(items, "item").select(CARD, "rank", "ItemCode")
 
 
@@ -69,27 +73,27 @@ def _factorise(bought: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
     )
 
 
-def _matrix(factors: pa.Table | pa.RecordBatch) -> np.ndarray:
-    return np.asarray(pc.list_flatten(factors["features"])).reshape(-1, TASTES)
+def _each(count: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
 
-def _best_unowned(tastes: DataFrame, item_factors: np.ndarray, first_item: int, per_card: int) -> DataFrame:
-    """Each user's best items of one shard, leaving out the positions in ``owned``."""
-    shard = tastes.sparkSession.sparkContext.broadcast(item_factors)
-    step = max(1, _SCORES_PER_PRODUCT // len(item_factors))
+def _matrix(factors: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return np.asarray(pc.list_flatten(factors["features"])).reshape(-1, TASTES)
 
-    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for users in (batch[start : start + step] for batch in batches for start in range(0, len(batch), step)):
-            rows, owned, ids = np.arange(len(users)), users["owned"], users["user"].cast(pa.int64())
-            scores = _matrix(users) @ shard.value.T
-            scores[np.repeat(rows, owned.value_lengths().fill_null(0)), owned.flatten().to_numpy()] = -np.inf
-            for _ in range(per_card):
-                best = scores.argmax(axis=1)
-                picked = {"user": ids, "item": best + first_item, "score": scores[rows, best]}
-                yield pa.record_batch(picked).filter(pa.array(picked["score"] > -np.inf))
-                scores[rows, best] = -np.inf
 
-    return tastes.mapInArrow(pick, "user bigint, item bigint, score float")
+def _best_unowned(block: pa.Table, shard: pa.Table, per_card: int) -> pa.Table:
+    """Each user's best items of one shard, leaving out those ``owned``."""
+    shard, picks = shard.sort_by("item"), [_PICKS.empty_table()]
+    items, item_factors = shard["item"].to_numpy(), _matrix(shard)
+    for users in filter(len, block.to_batches(max(1, _SCORES_PER_PRODUCT // len(items)))):
+        rows, owned, scores = np.arange(len(users)), users["owned"], _matrix(users) @ item_factors.T
+        scores[np.repeat(rows, owned.value_lengths().fill_null(0)), items.searchsorted(owned.flatten())] = -np.inf
+        for _ in range(per_card):
+            best = scores.argmax(axis=1)
+            picked = {"user": users["user"], "item": items[best], "score": scores[rows, best]}
+            picks.append(pa.table(picked).filter(picked["score"] > -np.inf))
+            scores[rows, best] = -np.inf
+    return pa.concat_tables(picks)
 
 
 @command

@@ -8,10 +8,11 @@ from millrace.commands import command
 from millrace.functions.numbers import total
 from millrace.functions.times import MINUTE, SECOND, micros_between, slot_of
 from millrace.plans.flows.records import HOST_PAIR, protocol, stream_spool, with_instants
-from millrace.sources.files import table_path
+from millrace.sources.files import read_files, table_path
+from millrace.streaming.distinct import first_sightings
 from millrace.streaming.runs import ASAP, Run, drain
-from millrace.streaming.sinks import for_each_batch, to_table
-from millrace.streaming.tables import AppendTable, MergeTable
+from millrace.streaming.sinks import to_files, to_table
+from millrace.streaming.tables import MergeTable
 
 IDLE_LIMIT = 5 * MINUTE
 SESSION_PIECES = """
@@ -20,9 +21,6 @@ SESSION_PIECES = """
 
 REPLY_LIMIT = 5 * SECOND
 CONNECTION = ["client", "client_port", "server", "server_port", "ip_proto"]
-TURNS = """
-    record_id bigint, is_request boolean, client string, client_port bigint, server string, server_port bigint,
-    ip_proto string, start timestamp, slot bigint"""
 MATCHES = "request_id bigint, reply_id bigint, delay_us bigint"
 
 
@@ -102,8 +100,8 @@ def connection_turns(records: DataFrame) -> DataFrame:
     )
 
 
-def match_replies(requests: DataFrame, replies: DataFrame, how: str = "left") -> DataFrame:
-    """Each request with every reply that starts 0 to 5 seconds after it, or with nulls if there is none.
+def match_replies(requests: DataFrame, replies: DataFrame) -> DataFrame:
+    """Each request with every reply that starts 0 to 5 seconds after it.
 
     Time slots are part of the join key, so a request meets only the replies of its own slot and the next.
     """
@@ -115,21 +113,10 @@ def match_replies(requests: DataFrame, replies: DataFrame, how: str = "left") ->
     )
     delay = micros_between("start", "replied")
     same_place = [F.col(f"request.{name}") == F.col(f"answer.{name}") for name in (*CONNECTION, "slot")]
-    joined = requests.alias("request").join(answers.alias("answer"), [*same_place, delay.between(0, REPLY_LIMIT)], how)
+    joined = requests.alias("request").join(answers.alias("answer"), [*same_place, delay.between(0, REPLY_LIMIT)])
     return joined.select(F.col("record_id").alias("request_id"), "reply_id", delay.alias("delay_us"))
 
 
-class _MatchTable(AppendTable):
-    """Matches, in which a request's row without a reply counts only until a later batch brings one."""
-
-    def __init__(self, spark: SparkSession, output: str):
-        super().__init__(spark, f"{output}/matches", MATCHES)
-
-    def combine(self, rows: DataFrame) -> DataFrame:
-        answered = rows.where(F.isnotnull("reply_id"))
-        return answered.union(rows.where(F.isnull("reply_id")).join(answered, "request_id", "left_anti")).distinct()
-
-
 @command
 def start_reply_matching(
     spark: SparkSession, spool: str, output: str, checkpoint: str, *, trigger: str = ASAP, batch_size: int | None = None
@@ -137,27 +124,22 @@ def start_reply_matching(
     """Keep a table of requests and their replies, whichever of the two arrives first and however late.
 
     An outer join of two streams would need a watermark, which drops late flows and withholds the last unanswered
-    requests. Each batch is instead matched with the stored flows of the same connections at about the same time.
+    requests. So the streams meet in an inner join, every request is also noted by itself, and reading tells which of
+    those are still unanswered.
     """
-    turns = MergeTable(spark, f"{output}/turns", TURNS, lambda rows: rows.distinct().sortWithinPartitions("slot"))
-    matches = _MatchTable(spark, output)
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        turns.write(batch, batch_id)
-        new, nearby = turns.read_batch(batch_id), turns.read_touched(batch_id, CONNECTION, near="slot")
-        found = match_replies(new.where("is_request"), nearby.where("NOT is_request"))
-        if batch_id:
-            found = found.union(match_replies(nearby.where("is_request"), new.where("NOT is_request"), "inner"))
-        matches.write(found, batch_id)
-
-    stream = connection_turns(stream_spool(spark, spool, batch_size))
-    return for_each_batch(stream, update, Run("reply_matching", checkpoint, trigger), outputs=[output])
+    turns = connection_turns(stream_spool(spark, spool, batch_size))
+    requests, replies = turns.where("is_request"), turns.where("NOT is_request")
+    matches = match_replies(*(first_sightings(side, ["record_id"]) for side in (requests, replies)))
+    rows = matches.unionByName(requests.selectExpr("record_id AS request_id"), allowMissingColumns=True)
+    return to_files(rows, output, Run("reply_matching", checkpoint, trigger))
 
 
 @command
 def read_reply_matches(spark: SparkSession, output: str) -> DataFrame:
     """Read the matches so far; a request that is still unanswered has a null reply."""
-    return _MatchTable(spark, output).read()
+    rows = read_files(spark, output, MATCHES)
+    answered = rows.where(F.isnotnull("reply_id"))
+    return answered.union(rows.where(F.isnull("reply_id")).distinct().join(answered, "request_id", "left_anti"))
 
 
 @command

@@ -1,26 +1,29 @@
 """Signs of attack in the flow records: port scans, SYN floods and beacons."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from millrace import storage
 from millrace.commands import command
-from millrace.functions.times import MINUTE, SECOND, micros_between, sliding_starts, slot_of, slot_start
+from millrace.functions.times import HOUR, MINUTE, SECOND, micros_between, sliding_starts, slot_of, slot_start
 from millrace.operators.windows import previous, split_window
 from millrace.plans.flows.records import HOST_PAIR, is_half_open, protocol, stream_spool, with_instants
 from millrace.sources.files import read_table, table_path
 from millrace.streaming.distinct import first_sightings
 from millrace.streaming.horizons import with_horizon
 from millrace.streaming.runs import ASAP, Run, drain
-from millrace.streaming.sinks import to_table
-from millrace.streaming.tables import UpdateTable
+from millrace.streaming.sinks import to_table, to_tables
+from millrace.streaming.tables import AppendTable, MergeTable, UpdateTable
 
 SCAN_WINDOW, SCAN_STEP = 10 * MINUTE, 5 * MINUTE
 SCAN_TARGETS = 20
 PORT_SCANS = "ip_src string, window_start timestamp, targets bigint, hosts bigint, ports bigint"
 
 FLOOD_HALF_OPEN = 20
-SYN_FLOODS = "ip_dst string, window_start timestamp, tcp_records bigint, half_open bigint, sources bigint"
+TARGET_MINUTE = ["ip_dst", "window_start"]
+TCP_FLOWS = "ip_dst string, window_start timestamp, record_id bigint, half_open boolean, source string"
+HALF_OPEN_TALLIES = "ip_dst string, window_start timestamp, at_most bigint"
 
 BEACON_CALLS = 10
 BEACON_SPREAD = 0.2
@@ -81,57 +84,63 @@ def port_scan_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_port_scan_alerts(spark, drain(start_port_scan_alerts, spark, table_path(data_dir, "flow_records")))
 
 
-def half_open_surges(records: DataFrame, horizon: str | None = None) -> DataFrame:
-    """The destinations and minutes with at least 20 half-open TCP flows, with their TCP flows and sources.
-
-    As in `port_scans`, distinct facts are counted: one for each record, and one for each source of half-open ones.
-    """
+def tcp_flows(records: DataFrame) -> DataFrame:
+    """Each TCP flow's destination and minute, whether it is ``half_open``, and if so its ``source``."""
     tcp = with_instants(records.dropna(subset=["ip_dst", "tcp_flags"]).where(protocol() == "tcp"), "start")
-    nothing, source = F.lit(None), F.when(is_half_open(), F.col("ip_src"))
-    both = F.stack(F.lit(2), "record_id", is_half_open(), nothing, nothing, nothing, source)
-    minute = slot_start("start", MINUTE).alias("window_start")
-    stated = tcp.select("ip_dst", minute, both.alias("record_id", "half_open", "source"))
-    facts = first_sightings(with_horizon(stated, "window_start", horizon).dropna("all", subset=["record_id", "source"]))
-    counts = facts.groupBy("ip_dst", "window_start").agg(
-        F.count("record_id").alias("tcp_records"),
-        F.count_if("half_open").alias("half_open"),
-        F.count("source").alias("sources"),
+    return tcp.select(
+        "ip_dst",
+        slot_start("start", MINUTE).alias("window_start"),
+        "record_id",
+        is_half_open().alias("half_open"),
+        F.when(is_half_open(), F.col("ip_src")).alias("source"),
     )
-    return counts.where(F.col("half_open") >= FLOOD_HALF_OPEN)
 
 
-def is_flood() -> Column:
-    """Whether at least four fifths of a surge's TCP flows are half-open."""
-    return 5 * F.col("half_open") >= 4 * F.col("tcp_records")
+def floods(flows: DataFrame) -> DataFrame:
+    """The destinations and minutes with at least 20 half-open `tcp_flows`, if those are four fifths of all."""
+    counts = flows.distinct().groupBy(*TARGET_MINUTE).agg(
+        F.count("*").alias("tcp_records"),
+        F.count_if("half_open").alias("half_open"),
+        F.count_distinct("source").alias("sources"),
+    )
+    half_open = F.col("half_open")
+    return counts.where((half_open >= FLOOD_HALF_OPEN) & (5 * half_open >= 4 * F.col("tcp_records")))
+
 
+def _flood_tables(spark: SparkSession, output: str) -> tuple[AppendTable, MergeTable]:
+    def add_up(tallies: DataFrame) -> DataFrame:
+        return tallies.groupBy(*TARGET_MINUTE).agg(F.sum("at_most").alias("at_most"))
 
-def _surge_table(spark: SparkSession, output: str) -> UpdateTable:
-    return UpdateTable(spark, output, SYN_FLOODS, ["ip_dst", "window_start"])
+    tallies = MergeTable(spark, f"{output}/tallies", HALF_OPEN_TALLIES, add_up)
+    return AppendTable(spark, f"{output}/flows", TCP_FLOWS), tallies
 
 
 @command
 def start_syn_flood_alerts(
-    spark: SparkSession,
-    spool: str,
-    output: str,
-    checkpoint: str,
-    *,
-    horizon: str | None = None,
-    trigger: str = ASAP,
-    batch_size: int | None = None,
+    spark: SparkSession, spool: str, output: str, checkpoint: str, *, trigger: str = ASAP, batch_size: int | None = None
 ) -> StreamingQuery:
-    """Keep the minutes in which a destination gets many half-open flows.
+    """Keep what it takes to tell in which minutes a destination is flooded with half-open flows.
 
-    Late flows can show that a surge was no flood after all, so all surges are stored and sifted on reading.
+    The job has no state. It appends a narrow row per TCP flow, and tallies the half-open ones per destination and
+    minute, repeats included. Only where a tally reaches 20 are the rows counted exactly, on reading, because late flows
+    can show that a surge was no flood after all.
     """
-    surges = half_open_surges(stream_spool(spark, spool, batch_size), horizon)
-    return to_table(surges, _surge_table(spark, output), Run("syn_flood_alerts", checkpoint, trigger), "update")
+    flows, tallies = _flood_tables(spark, output)
+    routes = [
+        (flows, lambda batch: batch.sortWithinPartitions("window_start")),
+        (tallies, lambda batch: batch.where("half_open").withColumn("at_most", F.lit(1))),
+    ]
+    run = Run("syn_flood_alerts", checkpoint, trigger)
+    return to_tables(tcp_flows(stream_spool(spark, spool, batch_size)), routes, run)
 
 
 @command
-def read_syn_flood_alerts(spark: SparkSession, output: str) -> DataFrame:
-    """Read the SYN floods so far."""
-    return _surge_table(spark, output).read().where(is_flood())
+def read_syn_flood_alerts(spark: SparkSession, output: str, since: str | None = None) -> DataFrame:
+    """Read the SYN floods so far. Given a time `since`, the stored rows from before it are skipped unread."""
+    is_wanted = F.col("window_start") >= F.lit(since).cast("timestamp") if since else F.lit(True)
+    flows, tallies = (table.read().where(is_wanted) for table in _flood_tables(spark, output))
+    suspects = storage.stage(tallies.where(F.col("at_most") >= FLOOD_HALF_OPEN))
+    return floods(flows.join(suspects, TARGET_MINUTE, "left_semi"))
 
 
 @command
@@ -143,8 +152,10 @@ def syn_flood_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def beacons(records: DataFrame) -> DataFrame:
     """The hosts that call an address and port at least ten times, at intervals that vary by at most a fifth."""
     channel = [*HOST_PAIR, "port_dst"]
-    calls = with_instants(records.select(*channel, "timestamp_start").dropna(), "start").distinct()
-    paced = split_window(calls, channel, ["start"], slot_of("start", MINUTE), before=previous("start"))
+    calls = with_instants(records.select(*channel, "timestamp_start").dropna(), "start")
+    busy = storage.stage(calls.groupBy(*channel).count().where(F.col("count") >= BEACON_CALLS))
+    calls = calls.join(busy, channel, "left_semi").distinct()
+    paced = split_window(calls, channel, ["start"], slot_of("start", HOUR), before=previous("start"))
     interval = micros_between("before.start", "start") / SECOND
     rhythms = paced.groupBy(*channel).agg(
         F.count("*").alias("calls"),

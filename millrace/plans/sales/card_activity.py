@@ -3,40 +3,70 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from millrace import schemas
 from millrace.commands import command
-from millrace.functions.numbers import floor_div, total
-from millrace.operators.nested import prune
-from millrace.operators.ranking import latest, top
+from millrace.functions.numbers import floor_div, or_zero
+from millrace.operators.nested import prune, with_evaluated
+from millrace.operators.ranking import latest
 from millrace.plans.invoices.payloads import CARD, INVOICE_TOPIC, readable_invoices
+from millrace.session import changed_settings
 from millrace.sources.files import table_path
 from millrace.sources.topics import SEND_ORDER, stream_topic
 from millrace.streaming.runs import ASAP, Run, drain
-from millrace.streaming.sinks import for_each_batch
-from millrace.streaming.tables import AppendTable, MergeTable, UpdateTable
+from millrace.streaming.sinks import to_table
+from millrace.streaming.tables import AppendTable, UpdateTable
 
 CHARGE_FIELDS = (CARD, "InvoiceNumber", "CreatedTime", "TotalAmount")
-CHARGES = StructType([*prune(schemas.INVOICE, CHARGE_FIELDS), *prune(schemas.MESSAGES, SEND_ORDER)])
 CARD_SPEND = f"{CARD} string, invoices bigint, spend double, first_created bigint, last_created bigint"
+LEDGERS_PER_CARD = 16
+# Spark distrusts an aggregate of another's updates. Those here each keep just the newest update, which is sound.
+_CHAINED_AGGREGATES = {"spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false"}
 
 USES = prune(schemas.INVOICE, (CARD, "InvoiceNumber", "StoreID", "CreatedTime"))
-SLOTTED_USES = StructType([*USES, *schemas.record(slot=schemas.LONG)])
 VELOCITY_MILLIS = 10 * 60 * 1000
 
 
 def _spend_table(spark: SparkSession, output: str) -> UpdateTable:
-    return UpdateTable(spark, f"{output}/cards", CARD_SPEND, [CARD])
+    return UpdateTable(spark, output, CARD_SPEND, [CARD])
 
 
-def card_spend(charges: DataFrame) -> DataFrame:
-    return charges.groupBy(CARD).agg(
-        F.count("*").alias("invoices"),
-        total("TotalAmount").alias("spend"),
-        F.min("CreatedTime").alias("first_created"),
-        F.max("CreatedTime").alias("last_created"),
+def _totals(invoices: Column, amounts: str, firsts: str, lasts: str) -> list[Column]:
+    return [
+        invoices.cast("long").alias("invoices"),
+        _array_sum(amounts, "double").alias("spend"),
+        F.array_min(firsts).alias("first_created"),
+        F.array_max(lasts).alias("last_created"),
+    ]
+
+
+def _array_sum(values: str, kind: str) -> Column:
+    return F.aggregate(values, F.lit(0).cast(kind), lambda so_far, value: so_far + or_zero(value))
+
+
+def card_spend(charges: DataFrame, ledgers_per_card: int = LEDGERS_PER_CARD) -> DataFrame:
+    """Each card's totals over the latest version of each of its invoices.
+
+    An amendment replaces the amount and time of its invoice, which running totals can't undo. So a card's invoices
+    are kept, dealt over several ledgers. On a stream, a batch adds up anew just the ledgers that it writes in, and
+    their cards from each ledger's newest totals.
+    """
+    ledger = F.pmod(F.xxhash64("InvoiceNumber"), F.lit(ledgers_per_card)).alias("ledger")
+    entries = F.sort_array(F.collect_set(F.struct("InvoiceNumber", *SEND_ORDER, "CreatedTime", "TotalAmount")))
+    ledgers = latest(charges, [CARD, "InvoiceNumber"], SEND_ORDER).groupBy(CARD, ledger).agg(entries.alias("entries"))
+
+    def is_current(entry: Column, place: Column) -> Column:
+        return ~entry.InvoiceNumber.eqNullSafe(F.get("entries", place + 1).InvoiceNumber)
+
+    subtotals = _totals(F.size("current"), "current.TotalAmount", "current.CreatedTime", "current.CreatedTime")
+    # A ledger only ever grows, so its length tells which of its totals are the newest.
+    summed = ledgers.withColumn("current", F.filter("entries", is_current)).select(
+        CARD, "ledger", F.struct(F.size("entries").alias("revision"), *subtotals).alias("totals")
     )
+    newest = (F.max(F.when(F.col("ledger") == number, F.col("totals"))) for number in range(ledgers_per_card))
+    cards = summed.groupBy(CARD).agg(F.array(*newest).alias("parts"))
+    invoices = _array_sum("parts.invoices", "long")
+    return cards.select(CARD, *_totals(invoices, "parts.spend", "parts.first_created", "parts.last_created"))
 
 
 @command
@@ -47,26 +77,19 @@ def start_running_spend(
     checkpoint: str,
     *,
     topic: str | None = INVOICE_TOPIC,
+    ledgers_per_card: int = LEDGERS_PER_CARD,
     trigger: str = ASAP,
     batch_size: int | None = None,
 ) -> StreamingQuery:
-    """Keep each card's spend, and write the cards that each batch changes.
+    """Keep each card's spend in Spark's state store, and write the cards that each batch changes.
 
-    An amendment replaces the amount and time of its invoice, which running totals can't undo. The job therefore
-    keeps the latest version of each card's invoices in a table, and adds up anew the cards that a batch names.
+    A busy card's state is split into `ledgers_per_card` parts, a number that the checkpoint fixes.
     """
-    charges = MergeTable(
-        spark, f"{output}/charges", CHARGES, lambda rows: latest(rows, [CARD, "InvoiceNumber"], SEND_ORDER)
-    )
-    cards = _spend_table(spark, output)
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        charges.write(batch, batch_id)
-        cards.write(card_spend(charges.read_touched(batch_id, [CARD])), batch_id)
-
     invoices = readable_invoices(stream_topic(spark, source, topic, batch_size=batch_size), *CHARGE_FIELDS)
-    charged = invoices.dropna(subset=[CARD, "InvoiceNumber"]).select(*CHARGES.names)
-    return for_each_batch(charged, update, Run("running_spend", checkpoint, trigger), outputs=[output])
+    charges = invoices.dropna(subset=[CARD, "InvoiceNumber"]).select(*CHARGE_FIELDS, *SEND_ORDER)
+    cards, run = card_spend(charges, ledgers_per_card), Run("running_spend", checkpoint, trigger)
+    with changed_settings(spark, _CHAINED_AGGREGATES):
+        return to_table(cards, _spend_table(spark, output), run, "update")
 
 
 @command
@@ -82,27 +105,47 @@ def customer_running_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_running_spend(spark, output)
 
 
-def _slot() -> Column:
-    return floor_div(F.col("CreatedTime"), VELOCITY_MILLIS)
+def _in_slot(use: Column) -> Column:
+    return floor_div(use.CreatedTime, VELOCITY_MILLIS) == F.col("slot")
 
 
-def rapid_uses(uses: DataFrame) -> DataFrame:
-    """The uses that come at most ten minutes after a use of the same card in another store.
+def _witnesses(uses: Column) -> Column:
+    """Of uses in order of time, the two stores that were last in the slot before and the two first in this one."""
+
+    def first_two_stores(ordered: Column) -> list[Column]:
+        elsewhere = F.array_position(ordered.StoreID, F.get(F.array_distinct(ordered.StoreID), 1))
+        return [F.get(ordered, 0), F.get(ordered, elsewhere.cast("int") - 1)]
+
+    before = F.reverse(F.filter(uses, lambda use: ~_in_slot(use)))
+    return F.array(*first_two_stores(before), *first_two_stores(F.filter(uses, _in_slot)))
+
+
+def _alerts(uses: str, witnesses: str) -> Column:
+    def is_too_soon(use: Column) -> Column:
+        def incriminates(seen: Column) -> Column:
+            return (seen.StoreID != use.StoreID) & (use.CreatedTime - seen.CreatedTime).between(0, VELOCITY_MILLIS)
+
+        return _in_slot(use) & F.exists(witnesses, incriminates)
+
+    return F.filter(uses, is_too_soon)
+
+
+def new_rapid_uses(uses: DataFrame) -> DataFrame:
+    """The uses that come at most ten minutes after a use of the same card in another store, each given once.
 
     Uses are never paired up. Time is cut into ten-minute slots, and all that matters to a use is the earliest use
-    elsewhere in its own slot and the latest elsewhere in the slot before. Each slot of a card therefore gets four
-    witnesses at most: the two stores that are first in it, and the two that were last in the one before.
+    elsewhere in its own slot and the latest elsewhere in the slot before: four witnesses at most. The state of a card's
+    slot is the uses of those twenty minutes with the batch that brought each. A batch gives the alerts that hold with
+    its own uses and didn't without them.
     """
-    time, slot = F.col("CreatedTime"), F.col("slot")
-    slotted = uses.withColumn("slot", _slot())
-    stays = slotted.groupBy(CARD, slot, "StoreID").agg(F.array(F.min(time), F.max(time)).alias("ends"))
-    offers = stays.select(CARD, slot, "StoreID", F.posexplode("ends").alias("ahead", "CreatedTime"))
-    nearest_first = F.when(F.col("ahead") == 0, time).otherwise(F.bitwise_not(time))
-    witnesses = top(offers, [CARD, "slot", "ahead"], [nearest_first], 2).select(
-        CARD, (slot + F.col("ahead")).alias("slot"), F.col("StoreID").alias("seen_in"), time.alias("seen_at")
-    )
-    too_soon = (F.col("seen_in") != F.col("StoreID")) & (time - F.col("seen_at")).between(0, VELOCITY_MILLIS)
-    return slotted.join(witnesses, [CARD, "slot"]).where(too_soon).select(*USES.names).distinct()
+    slot, batch = floor_div(F.col("CreatedTime"), VELOCITY_MILLIS), F.current_timestamp()
+    use = F.struct("CreatedTime", "StoreID", "InvoiceNumber").alias("use")
+    arrivals = uses.select(CARD, F.explode(F.array(slot, slot + 1)).alias("slot"), use, batch.alias("batch"))
+    slots = arrivals.groupBy(CARD, "slot").agg(F.sort_array(F.collect_set(F.struct("use", "batch"))).alias("seen"))
+    earlier = F.filter("seen", lambda arrival: arrival.batch != batch)
+    slots = slots.where(F.size("seen") > 1).withColumns({"now": F.col("seen.use"), "before": earlier.use})
+    slots = with_evaluated(slots, "witnesses", F.struct(*(_witnesses(F.col(at)).alias(at) for at in ("now", "before"))))
+    return slots.select(CARD, F.inline(F.array_except(*(_alerts(at, f"witnesses.{at}") for at in ("now", "before")))))
 
 
 @command
@@ -118,25 +161,17 @@ def start_velocity_alerts(
 ) -> StreamingQuery:
     """Append one alert for each use of a card within ten minutes of its use in another store.
 
-    A late invoice can incriminate a use that was stored long ago, so each batch is examined together with the stored
-    uses of the same cards in the same and the adjoining slots.
+    A late invoice can incriminate a use of long ago, so no slot's state is ever dropped.
     """
-    uses = MergeTable(spark, f"{output}/uses", SLOTTED_USES, lambda rows: rows.distinct().sortWithinPartitions("slot"))
-    alerts = AppendTable(spark, f"{output}/alerts", USES)
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        uses.write(batch, batch_id)
-        alerts.write_missing(rapid_uses(uses.read_touched(batch_id, [CARD], near="slot")), USES.names, batch_id)
-
     invoices = readable_invoices(stream_topic(spark, source, topic, batch_size=batch_size), *USES.names)
-    used = invoices.select(*USES.names, _slot().alias("slot")).dropna()
-    return for_each_batch(used, update, Run("velocity_alerts", checkpoint, trigger), outputs=[output])
+    alerts = new_rapid_uses(invoices.select(*USES.names).dropna())
+    return to_table(alerts, AppendTable(spark, output, USES), Run("velocity_alerts", checkpoint, trigger), "update")
 
 
 @command
 def read_velocity_alerts(spark: SparkSession, output: str) -> DataFrame:
     """Read the alerts so far."""
-    return AppendTable(spark, f"{output}/alerts", USES).read()
+    return AppendTable(spark, output, USES).read()
 
 
 @command

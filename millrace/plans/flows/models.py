@@ -16,9 +16,9 @@ from millrace.operators.training import feature_vector, in_fixed_order
 from millrace.plans.flows.records import FLOW_TOPIC, HOST_PAIR, decoded_flows, distinct_records, protocol
 from millrace.sources.files import read_files, read_table, table_path
 from millrace.sources.topics import POSITION, stream_topic
+from millrace.streaming.listed_tables import SnapshotTable
 from millrace.streaming.runs import ASAP, Run, drain
 from millrace.streaming.sinks import to_files
-from millrace.streaming.tables import SnapshotTable
 
 # Exporters write a protocol by its name or by its assigned number.
 PROTOCOL_NUMBERS = {"icmp": 1, "1": 1, "tcp": 6, "6": 6, "udp": 17, "17": 17}

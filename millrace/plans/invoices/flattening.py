@@ -15,9 +15,9 @@ from millrace.plans.invoices.payloads import INVOICE_TOPIC, ITEMS, invoice_lines
 from millrace.schemas import DOUBLE, INT, LONG, STRING
 from millrace.sources.files import read_files, table_path
 from millrace.sources.topics import stream_topic
+from millrace.streaming.listed_tables import PartitionedTable
 from millrace.streaming.runs import ASAP, Run, drain
 from millrace.streaming.sinks import as_messages, read_published, to_files, to_topic
-from millrace.streaming.tables import PartitionedTable
 
 # The invoice fields that every flattened line repeats, ahead of the fields of its item.
 REPEATED_FIELDS = {

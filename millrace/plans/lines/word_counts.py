@@ -11,11 +11,12 @@ from millrace.operators.ranking import top
 from millrace.operators.words import count_by, tokenize
 from millrace.sources.files import table_path
 from millrace.sources.lines import stream_lines
-from millrace.streaming.console import DEFAULT_ROWS
+from millrace.streaming.console import ALL_ROWS
 from millrace.streaming.heavy_hitters import HeavyHitters
+from millrace.streaming.listed_tables import SnapshotTable
 from millrace.streaming.runs import ASAP, Run, drain
 from millrace.streaming.sinks import to_console, to_table
-from millrace.streaming.tables import MergeTable, SnapshotTable
+from millrace.streaming.tables import MergeTable
 
 WORD_COUNTS = "word string, count bigint"
 
@@ -32,7 +33,7 @@ def start_word_count(
     checkpoint: str,
     *,
     output: str | None = None,
-    rows: int = DEFAULT_ROWS,
+    rows: int = ALL_ROWS,
     trigger: str = ASAP,
     batch_size: int | None = None,
 ) -> StreamingQuery:

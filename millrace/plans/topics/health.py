@@ -12,9 +12,9 @@ from millrace.functions.numbers import total
 from millrace.operators.windows import previous, split_window
 from millrace.sources.files import read_table, table_path
 from millrace.sources.topics import OFFSET_BLOCK_BITS, PARTITION, stream_topic
+from millrace.streaming.listed_tables import SnapshotTable
 from millrace.streaming.runs import ASAP, Run, drain
 from millrace.streaming.sinks import to_table
-from millrace.streaming.tables import SnapshotTable
 
 MESSAGE_TABLES = ("invoice_messages", "flow_messages", "person_messages", "text_messages")
 PARTITION_COUNTS = """

@@ -10,7 +10,7 @@ from millrace.commands import command
 from millrace.operators.ranking import latest
 from millrace.sources.files import table_path
 from millrace.sources.topics import PARTITION, read_topic
-from millrace.streaming.tables import SnapshotTable
+from millrace.streaming.listed_tables import SnapshotTable
 
 
 def latest_per_key(messages: DataFrame) -> DataFrame:

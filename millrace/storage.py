@@ -1,10 +1,12 @@
 """File-system access and working space, on whichever storage the cluster shares."""
 
+import copy
 import itertools
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +27,18 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
 
 
+class File(NamedTuple):
+    uri: str
+    size: int
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The whole of a small file."""
+    file_system, hadoop_path = _resolve(spark, path)
+    with closing(file_system.open(hadoop_path)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with its scheme and from its root, so that it means the same on every machine."""
     file_system, hadoop_path = _resolve(spark, path)
@@ -47,16 +61,43 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(hadoop_path)
 
 
-class OwnFolder:
-    """A folder under a name that nothing else has, which is therefore safe for its maker to remove."""
+class OwnPath:
+    """A folder or file under a name that nothing else has, which is therefore safe for its maker to remove."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
-        self.path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+        self._spark, self.path = spark, f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
         self._file_system, self._hadoop_path = _resolve(spark, self.path)
 
     def remove(self) -> None:
         self._file_system.delete(self._hadoop_path, True)
 
+    def write_text(self, text: str) -> None:
+        with closing(self._file_system.create(self._hadoop_path, False)) as stream:
+            stream.write(text.encode())
+
+    def contents(self, pattern: str) -> dict[str, "OwnPath"]:
+        """What this folder holds that matches a pattern, by its path from here."""
+        found = glob(self._spark, f"{self.path}/{pattern}")
+        return {"/".join(path.split("/")[-1 - pattern.count("/") :]): self._at(path) for path in found}
+
+    def moved_to(self, path: str) -> "OwnPath":
+        """Take another name, which must be free."""
+        moved = self._at(path)
+        target = moved._hadoop_path
+        self._file_system.mkdirs(target.getParent())
+        if self._file_system.exists(target) or not self._file_system.rename(self._hadoop_path, target):
+            raise FileExistsError(path)
+        return moved
+
+    def described(self) -> File:
+        status = self._file_system.getFileStatus(self._hadoop_path)
+        return File(status.getPath().toUri().toString(), status.getLen())
+
+    def _at(self, path: str) -> "OwnPath":
+        other = copy.copy(self)
+        other.path, other._hadoop_path = path, _resolve(self._spark, path)[1]
+        return other
+
     def keep_until_exit(self) -> None:
         """Create the folder now and have it removed when the application ends."""
         self._file_system.mkdirs(self._hadoop_path)
@@ -77,7 +118,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def work_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder on shared storage that lasts as long as the application."""
-    folder = OwnFolder(spark, shared_folder(spark), f"millrace-{label}")
+    folder = OwnPath(spark, shared_folder(spark), f"millrace-{label}")
     folder.keep_until_exit()
     return folder.path
 
@@ -95,7 +136,7 @@ def stage(df: DataFrame) -> DataFrame:
 @contextmanager
 def scratch(spark: SparkSession) -> Iterator[Stage]:
     """Yields a `stage` whose tables are removed when the block ends, for large intermediate results."""
-    folder, numbers = OwnFolder(spark, shared_folder(spark), "millrace-scratch"), itertools.count()
+    folder, numbers = OwnPath(spark, shared_folder(spark), "millrace-scratch"), itertools.count()
     try:
         yield lambda df: _written(df, f"{folder.path}/{next(numbers)}")
     finally:

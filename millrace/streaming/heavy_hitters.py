@@ -8,7 +8,7 @@ the first key that doesn't fit then brings the counters back to their fixed numb
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.streaming.tables import SnapshotTable
+from millrace.streaming.listed_tables import SnapshotTable
 
 
 class HeavyHitters(SnapshotTable):

@@ -9,9 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from millrace import schemas, storage
 from millrace.sources.brokers import is_brokers, producer_options
 from millrace.sources.files import read_files
-from millrace.streaming.console import DEFAULT_ROWS, show_batch
+from millrace.streaming.console import ALL_ROWS, show_batch
 from millrace.streaming.runs import Run
-from millrace.streaming.tables import AppendTable
+from millrace.streaming.tables import Table
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -39,11 +39,11 @@ def for_each_batch(
     return run.start(stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(handle), outputs)
 
 
-def to_table(stream: DataFrame, table: AppendTable, run: Run, mode: str = "append") -> StreamingQuery:
+def to_table(stream: DataFrame, table: Table, run: Run, mode: str = "append") -> StreamingQuery:
     return for_each_batch(stream, table.write, run, mode, [table.path])
 
 
-def to_tables(stream: DataFrame, routes: Sequence[tuple[AppendTable, Transform]], run: Run) -> StreamingQuery:
+def to_tables(stream: DataFrame, routes: Sequence[tuple[Table, Transform]], run: Run) -> StreamingQuery:
     """Compute each batch once and write a transform of it to each table, in order.
 
     After a stop between two writes the batch is replayed, and only the tables that lack it take it.
@@ -60,12 +60,12 @@ def to_tables(stream: DataFrame, routes: Sequence[tuple[AppendTable, Transform]]
     return for_each_batch(stream, write, run, outputs=[table.path for table, _ in routes])
 
 
-def to_console(stream: DataFrame, run: Run, mode: str = "append", rows: int = DEFAULT_ROWS) -> StreamingQuery:
+def to_console(stream: DataFrame, run: Run, mode: str = "append", rows: int = ALL_ROWS) -> StreamingQuery:
     """Print each batch: its new rows, or in ``complete`` mode the whole result."""
     return for_each_batch(stream, lambda batch, batch_id: show_batch(batch, batch_id, rows), run, mode)
 
 
-def to_console_or_files(stream: DataFrame, output: str | None, run: Run, rows: int = DEFAULT_ROWS) -> StreamingQuery:
+def to_console_or_files(stream: DataFrame, output: str | None, run: Run, rows: int = ALL_ROWS) -> StreamingQuery:
     """Print each batch's new rows or, given an output folder, keep them there as Parquet."""
     return to_files(stream, output, run) if output else to_console(stream, run, rows=rows)
 

@@ -1,20 +1,19 @@
 """Parquet result tables that take each numbered batch exactly once.
 
-Spark's file sink can only append to one folder. These tables serve the jobs that update rows, replace a snapshot or
-feed several outputs. Every batch goes to a sub-folder of its own, which counts once its ``_SUCCESS`` file exists, so
+Spark's file sink can only append to one folder. These tables serve the jobs that update rows or feed several
+outputs. Every batch goes to a sub-folder of its own, which counts once its ``_SUCCESS`` file exists, so
 a write that is cut short is invisible and a replayed batch is recognised. A batch costs what it changes, not what
 the table holds: sub-folders are combined on reading, and folded into one at widening intervals so that there are
 never many. A table has one writer at a time.
 """
 
-import functools
-import operator
 import re
 import time
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,8 +24,6 @@ from millrace.operators.ranking import latest
 FOLD_SPANS = (4096, 512, 64, 8)
 # How long a superseded sub-folder stays for the sake of queries that are still reading it.
 GRACE_SECONDS = 3600
-# A filter on time slots has one range per 1,024 slots that a batch touches, and is given up beyond this many.
-MAX_SLOT_RANGES = 128
 
 _PART_NAME = re.compile(r"(.*/batches-(\d+)-(\d+)-\w+)/_SUCCESS")
 
@@ -37,32 +34,53 @@ class _Part(NamedTuple):
     path: str
 
 
-class AppendTable:
-    """A table that holds the rows of all its batches."""
+class Table(ABC):
+    """A folder of Parquet files to which batches are committed in the order of their numbers."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
         self.spark, self.path = spark, path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._own: dict[_Part, storage.OwnFolder] = {}
-        self._superseded_at: dict[_Part, float] = {}
 
+    @abstractmethod
     def next_batch(self) -> int:
-        return max((part.last + 1 for part in self._parts()), default=0)
+        """The number after that of the last committed batch."""
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table's rows. ``before`` leaves out the batch that is being written, if it is there already."""
-        return self._read([part for part in self._parts() if before is None or part.last < before])
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The table's rows."""
+
+    @abstractmethod
+    def _add(self, rows: DataFrame, batch_id: int) -> None:
+        """Commit a batch that isn't there yet."""
 
     def write(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Commit a batch, by default under the next free number. A batch that is there already changes nothing."""
         expected = self.next_batch()
-        batch_id = expected if batch_id is None else batch_id
-        if batch_id < expected:
+        if batch_id is None or batch_id >= expected:
+            self._add(rows, expected if batch_id is None else batch_id)
+        else:
             # A stateful query saves its state only when the rows are computed, also in a replay.
             rows.write.format("noop").mode("append").save()
-            return
-        self._add(rows, batch_id)
-        self._remove_superseded()
+
+    def _empty(self) -> DataFrame:
+        return self.spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema])
+
+
+class AppendTable(Table):
+    """A table that holds the rows of all its batches."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+        super().__init__(spark, path, schema)
+        self._own: dict[_Part, storage.OwnPath] = {}
+        self._superseded_at: dict[_Part, float] = {}
+        self._current: list[_Part] | None = None
+
+    def next_batch(self) -> int:
+        return max((part.last + 1 for part in self._parts()), default=0)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table's rows. ``before`` leaves out the batch that is being written, if it is there already."""
+        return self._read([part for part in self._parts() if before is None or part.last < before])
 
     def write_missing(self, rows: DataFrame, keys: Sequence[str], batch_id: int | None = None) -> None:
         """Commit those of the rows whose keys the table doesn't hold yet."""
@@ -78,21 +96,24 @@ class AppendTable:
         if len(due) > 1:
             self._commit(self._read(due), due[0].first, due[-1].last)
         self._commit(rows, batch_id, batch_id)
+        self._remove_superseded()
 
     def _commit(self, rows: DataFrame, first: int, last: int) -> None:
-        folder = storage.OwnFolder(self.spark, self.path, f"batches-{first:010d}-{last:010d}")
-        self._save(rows.select(*self.schema.names), folder.path)
+        folder = storage.OwnPath(self.spark, self.path, f"batches-{first:010d}-{last:010d}")
+        earlier = [part for part in self._parts() if part.first < first]
+        writer = rows.select(*self.schema.names).write
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder.path)
         storage.touch(self.spark, f"{folder.path}/_SUCCESS")
         for part in self._own:
             if part.first >= first:
                 self._superseded_at.setdefault(part, time.monotonic())
-        self._own[_Part(first, last, folder.path)] = folder
-
-    def _save(self, rows: DataFrame, folder: str) -> None:
-        _unmarked_writer(rows).parquet(folder)
+        self._current = [*earlier, _Part(first, last, folder.path)]
+        self._own[self._current[-1]] = folder
 
     def _parts(self) -> list[_Part]:
-        """The committed sub-folders that no wider one supersedes, oldest first."""
+        """The committed sub-folders that no wider one supersedes, oldest first. A writer lists them only at first."""
+        if self._current is not None:
+            return self._current
         matches = map(_PART_NAME.fullmatch, storage.glob(self.spark, f"{self.path}/batches-*/_SUCCESS"))
         committed = [_Part(int(match[2]), int(match[3]), match[1]) for match in matches if match]
         current: list[_Part] = []
@@ -103,7 +124,7 @@ class AppendTable:
 
     def _scan(self, parts: Sequence[_Part]) -> DataFrame:
         if not parts:
-            return self.spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema])
+            return self._empty()
         return self.spark.read.schema(self.schema).parquet(*(part.path for part in parts))
 
     def _read(self, parts: Sequence[_Part]) -> DataFrame:
@@ -117,10 +138,6 @@ class AppendTable:
                 del self._superseded_at[part]
 
 
-def _unmarked_writer(rows: DataFrame) -> DataFrameWriter:
-    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-
-
 class MergeTable(AppendTable):
     """A table whose batches are merged by a function from rows to rows of the same schema.
 
@@ -136,36 +153,10 @@ class MergeTable(AppendTable):
     def combine(self, rows: DataFrame) -> DataFrame:
         return self._merge(rows).select(*self.schema.names)
 
-    def read_batch(self, batch_id: int) -> DataFrame:
-        """The rows of the newest batch alone."""
-        return self._scan([part for part in self._parts() if part.first == batch_id])
-
-    def read_touched(self, batch_id: int, keys: Sequence[str], near: str | None = None) -> DataFrame:
-        """The rows that share their keys with a row of the newest batch, that batch's own included.
-
-        With ``near``, a column of time slots, they must also be in the same or an adjoining slot, and the scan skips
-        the stretches of time that the batch doesn't touch.
-        """
-        newest, earlier_parts = self.read_batch(batch_id), [part for part in self._parts() if part.last < batch_id]
-        if not earlier_parts:
-            return newest
-        earlier, wanted = self._scan(earlier_parts), newest.select(*keys)
-        if near:
-            slot = F.col(near)
-            earlier = earlier.where(_within_reach(newest, slot))
-            wanted = newest.select(*keys, F.explode(F.array(slot - 1, slot, slot + 1)).alias(near))
-        return self.combine(newest.unionByName(earlier.join(wanted.distinct(), wanted.columns, "left_semi")))
-
     def _add(self, rows: DataFrame, batch_id: int) -> None:
         super()._add(self.combine(rows), batch_id)
 
 
-def _within_reach(rows: DataFrame, slot: Column) -> Column:
-    stretches = rows.groupBy(F.shiftright(slot, 10)).agg(F.min(slot) - 1, F.max(slot) + 1).take(MAX_SLOT_RANGES + 1)
-    ranges = (slot.between(low, high) for _, low, high in stretches)
-    return functools.reduce(operator.or_, ranges, F.lit(len(stretches) > MAX_SLOT_RANGES))
-
-
 class UpdateTable(AppendTable):
     """A table in which a row replaces the earlier one with its key: the sink for update-mode aggregates."""
 
@@ -183,41 +174,3 @@ class UpdateTable(AppendTable):
 
     def _add(self, rows: DataFrame, batch_id: int) -> None:
         super()._add(rows.withColumn(self._BATCH, F.lit(batch_id).cast("long")), batch_id)
-
-
-class SnapshotTable(AppendTable):
-    """A table that each batch replaces as a whole. Readers see the old snapshot until the new one is complete."""
-
-    def _add(self, rows: DataFrame, batch_id: int) -> None:
-        self._commit(rows, 0, batch_id)
-
-
-class PartitionedTable(AppendTable):
-    """A table partitioned by its last column, in which a batch replaces the partitions that it has rows for.
-
-    A batch is committed only if its files turn out to hold as many rows as it was given.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, rows_per_file: int = 0):
-        super().__init__(spark, path, schema)
-        self._column, self._rows_per_file = self.schema.names[-1], rows_per_file
-
-    def _add(self, rows: DataFrame, batch_id: int) -> None:
-        self._commit(rows, batch_id, batch_id)
-
-    def _save(self, rows: DataFrame, folder: str) -> None:
-        # Rebalancing gives small partitions to one task each and splits a large one over many.
-        writer = _unmarked_writer(rows.hint("rebalance", self._column)).partitionBy(self._column)
-        writer.option("maxRecordsPerFile", self._rows_per_file).parquet(folder)
-        given, written = rows.count(), self.spark.read.schema(self.schema).parquet(folder).count()
-        if given != written:
-            raise RuntimeError(f"{given} rows were given but {written} written; the table stays as it was")
-
-    def _read(self, parts: Sequence[_Part]) -> DataFrame:
-        rows, taken = self._scan([]), set()
-        for part in reversed(parts):
-            names = {path.rpartition("/")[2] for path in storage.glob(self.spark, f"{part.path}/{self._column}=*")}
-            if current := [f"{part.path}/{name}" for name in names - taken]:
-                rows = rows.union(self.spark.read.schema(self.schema).option("basePath", part.path).parquet(*current))
-            taken |= names
-        return rows

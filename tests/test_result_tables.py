@@ -8,10 +8,10 @@ from pyspark.errors import SparkRuntimeException, StreamingQueryException
 from pyspark.sql import functions as F
 
 from millrace.plans.invoices.tables import read_normalised_invoices, start_invoice_fan_out
-from millrace.streaming import tables
 from millrace.streaming.heavy_hitters import HeavyHitters
+from millrace.streaming.listed_tables import PartitionedTable, SnapshotTable
 from millrace.streaming.runs import DRAIN
-from millrace.streaming.tables import AppendTable, MergeTable, PartitionedTable, SnapshotTable, UpdateTable
+from millrace.streaming.tables import AppendTable, MergeTable, UpdateTable
 from tests.support.builders import add_file, frame, invoice, item, messages
 from tests.support.compare import assert_same_rows, rows_of
 
@@ -45,7 +45,7 @@ def test_updates_replace_rows_by_key(spark, tmp_path):
 def test_a_write_that_is_cut_short_leaves_the_old_snapshot(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path), ROWS)
     table.write(frame(spark, [("old", 1)], ROWS))
-    add_file(tmp_path / "batches-0000000000-0000000001-unfinished", [("half", 1)], ROWS)
+    add_file(tmp_path, [("half", 1)], ROWS)
     with pytest.raises(SparkRuntimeException):
         table.write(spark.range(1).select(F.raise_error("lost").cast("string"), "id").toDF("key", "amount"))
     assert_same_rows(table.read(), [("old", 1)])
@@ -56,23 +56,22 @@ def test_a_write_that_is_cut_short_leaves_the_old_snapshot(spark, tmp_path):
 def test_partitions_are_not_replaced_by_files_that_lack_rows(spark, tmp_path, monkeypatch):
     table = PartitionedTable(spark, str(tmp_path), ROWS)
     table.write(frame(spark, [("old", 1)], ROWS))
-    writer = tables._unmarked_writer
-    monkeypatch.setattr(tables, "_unmarked_writer", lambda rows: writer(rows.limit(1)))
+    monkeypatch.setattr(type(table.read()), "hint", lambda rows, *_: rows.limit(1))
     with pytest.raises(RuntimeError, match="2 rows were given but 1 written"):
         table.write(frame(spark, [("new", 1), ("lost", 1)], ROWS))
     assert_same_rows(table.read(), [("old", 1)])
 
 
-def test_a_table_removes_only_what_it_wrote_itself(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "GRACE_SECONDS", 0)
+def test_snapshots_do_not_pile_up_and_those_of_earlier_runs_are_left_alone(spark, tmp_path):
     SnapshotTable(spark, str(tmp_path), ROWS).write(frame(spark, [("earlier run", 0)], ROWS))
-    (from_earlier_run,) = tmp_path.iterdir()
-    table = SnapshotTable(spark, str(tmp_path), ROWS)
-    for amount in (1, 2, 3):
+    from_earlier_run, table, sizes = set(tmp_path.rglob("*")), SnapshotTable(spark, str(tmp_path), ROWS), []
+    for amount in range(6):
         table.write(frame(spark, [("this run", amount)], ROWS))
-    assert from_earlier_run.exists()
-    assert len(list(tmp_path.iterdir())) == 2
-    assert_same_rows(table.read(), [("this run", 3)])
+        sizes.append(len(list(tmp_path.rglob("*"))))
+        assert_same_rows(spark.read.parquet(str(tmp_path)), [("this run", amount)])
+    assert from_earlier_run <= set(tmp_path.rglob("*"))
+    assert len(set(sizes[1:])) == 1
+    assert_same_rows(table.read(), [("this run", 5)])
 
 
 def test_heavy_hitters_keep_their_bounds_with_fixed_state(spark, tmp_path):

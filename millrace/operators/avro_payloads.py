@@ -18,7 +18,7 @@ from pyspark.sql.types import StringType
 
 from millrace.functions.avro_batches import EXTRA_BYTES, decode_batch, encode_batch
 from millrace.functions.avro_schema import SPARK_TYPES, AvroField, flat_fields
-from millrace.operators.nested import with_evaluated
+from millrace.operators.nested import promote, with_evaluated
 
 
 @functools.cache
@@ -51,16 +51,21 @@ def decode_avro(
     return with_evaluated(decoded, into, F.when(payload.isNotNull(), record)).drop("_datum")
 
 
-def inspect_avro(
-    df: DataFrame, schema: str, fields: Sequence[str] | None = None, column: str = "msg_value"
-) -> DataFrame:
-    """Add the named fields (by default all) as columns, and ``extra_bytes``, the count of bytes after the last.
+def with_avro_fields(df: DataFrame, schema: str, fields: Sequence[str], column: str = "msg_value") -> DataFrame:
+    """Add the named fields as columns. All are null where the payload is null or corrupt."""
+    if has_spark_avro(df.sparkSession):
+        return promote(decode_avro(df, schema, column, "_record", tolerant=True), "_record", fields)
+    decoded, columns = _with_datum(df, schema, column, fields)
+    return decoded.selectExpr("*", *columns).drop("_datum")
 
-    ``extra_bytes`` is null exactly where the payload is null or corrupt. Fields that aren't named are checked but
-    not copied. spark-avro can do neither, so this always uses the Arrow kernel.
+
+def inspect_avro(df: DataFrame, schema: str, column: str = "msg_value") -> DataFrame:
+    """Add ``extra_bytes``, the count of bytes after the last field; null exactly where the payload is null or corrupt.
+
+    spark-avro doesn't tell that, so this always uses the Arrow kernel.
     """
-    decoded, columns = _with_datum(df, schema, column, fields)
-    return decoded.selectExpr("*", *columns, f"int(_datum.{EXTRA_BYTES}) AS extra_bytes").drop("_datum")
+    decoded, _ = _with_datum(df, schema, column, [])
+    return decoded.selectExpr("*", f"int(_datum.{EXTRA_BYTES}) AS extra_bytes").drop("_datum")
 
 
 def _with_datum(df: DataFrame, schema: str, column: str, wanted: Sequence[str] | None) -> tuple[DataFrame, list[str]]:

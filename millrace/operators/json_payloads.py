@@ -1,5 +1,8 @@
 """Decoding of JSON payloads against a fixed schema, on batches and on streams."""
 
+import re
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
@@ -8,6 +11,8 @@ from millrace.operators.nested import with_evaluated
 
 _FAULTY = "_faulty_text"
 _PARSER_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# All up to the end of the next fraction that stands outside strings and has no exponent.
+_UP_TO_PLAIN_FRACTION = r'\G(?:"(?:[^"\\]++|\\.)*+"|[^".]++|\.\d++[eE])*+\.\d++'
 
 
 def decode_json(df: DataFrame, schema: StructType, column: str = "msg_value", into: str = "value") -> DataFrame:
@@ -31,11 +36,43 @@ def decode_json(df: DataFrame, schema: StructType, column: str = "msg_value", in
     return with_evaluated(parsed, into, F.when(is_object, record))
 
 
+def quote_numbers(payload: Column, names: Iterable[str]) -> Column:
+    """JSON text with the numbers under these names in quotes, so that a string field gets them as they are spelt.
+
+    Spark would respell fractions and exponents as doubles, such as 1.50 as 1.5.
+    """
+    name = "|".join("".join(rf"(?:{re.escape(c)}|\\u(?i:{ord(c):04x}))" for c in name) for name in names)
+    number = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?"
+    return F.regexp_replace(payload.cast("string"), rf'([{{,]\s*+"(?:{name})"\s*+:\s*+)({number})', '$1"$2"')
+
+
+def with_members(df: DataFrame, text: Column) -> DataFrame:
+    """Add the ``members`` of a well-formed JSON object: each ``name``, with its ``key`` and ``value`` as written."""
+
+    def take(state: Column, token: Column) -> Column:
+        depth = state.depth + token.isin("{", "[").cast("int") - token.isin("}", "]").cast("int")
+        divides = (depth == 1) & token.isin(":", ",") | (F.least(depth, state.depth) == 0)
+        parts = F.when(divides & (state.part != ""), F.array_append(state.parts, state.part)).otherwise(state.parts)
+        part = F.when(divides, "").otherwise(F.concat(state.part, token))
+        return F.struct(depth.alias("depth"), part.alias("part"), parts.alias("parts"))
+
+    def member(key: Column, number: Column) -> Column:
+        value = F.get("members", 2 * number + 1)
+        return F.struct(F.get_json_object(key, "$").alias("name"), key.alias("key"), value.alias("value"))
+
+    tokens = F.regexp_extract_all(text, F.lit(r'"(?:[^"\\]++|\\.)*+"|[-+.\w]++|\S'), 0)
+    parts = F.aggregate(tokens, F.expr("struct(0 AS depth, '' AS part, array()::array<string> AS parts)"), take).parts
+    keys = F.filter("members", lambda _, place: place % 2 == 0)
+    return with_evaluated(with_evaluated(df, "members", parts), "members", F.transform(keys, member))
+
+
 def _is_list_of_records(field: StructField) -> bool:
     return isinstance(field.dataType, ArrayType) and isinstance(field.dataType.elementType, StructType)
 
 
 def _salvaged_list(text: Column, field: StructField) -> Column:
     """Spark gives up a whole list of records over one element that is no object; make just that element null."""
-    objects = F.try_variant_get(F.try_parse_json(text), f"$['{field.name}']", "array<map<string,variant>>")
+    # Without an exponent, 2.0 would come back from a variant as 2 and pass for an integer.
+    parsed = F.try_parse_json(F.regexp_replace(text, _UP_TO_PLAIN_FRACTION, "$0e0"))
+    objects = F.try_variant_get(parsed, f"$['{field.name}']", "array<map<string,variant>>")
     return F.from_json(F.to_json(objects), field.dataType, _PARSER_OPTIONS)

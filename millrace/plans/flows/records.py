@@ -7,7 +7,7 @@ from millrace import schemas
 from millrace.functions.avro_schema import avro_schema
 from millrace.functions.text import ascii_lower
 from millrace.functions.times import parse_flow_time
-from millrace.operators.avro_payloads import inspect_avro
+from millrace.operators.avro_payloads import with_avro_fields
 from millrace.operators.nested import with_evaluated
 from millrace.sources.files import stream_files
 
@@ -22,7 +22,9 @@ SYN, ACK = 2, 16
 
 def decoded_flows(messages: DataFrame, *fields: str) -> DataFrame:
     """The messages whose payload decodes, with the named flow fields (by default all) added as columns."""
-    return inspect_avro(messages, FLOW_AVRO, fields or None).where(F.isnotnull("extra_bytes")).drop("extra_bytes")
+    fields = fields or schemas.FLOW.names
+    # Every field of a flow is required, so any one of them shows whether the payload decoded.
+    return with_avro_fields(messages, FLOW_AVRO, fields).where(F.isnotnull(fields[0]))
 
 
 def stream_spool(spark: SparkSession, spool: str, batch_size: int | None) -> DataFrame:

@@ -6,15 +6,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from millrace import storage
 from millrace.commands import command
-from millrace.operators.avro_payloads import inspect_avro
+from millrace.operators.avro_payloads import with_avro_fields
 from millrace.operators.ranking import latest
 from millrace.operators.windows import RANGE_BLOCK, following, previous, split_window, sum_before, with_range_blocks
 from millrace.plans.persons.transport import PERSON_AVRO, PERSON_TOPIC
 from millrace.sources.files import table_path
 from millrace.sources.topics import SEND_ORDER, read_topic, stream_topic
+from millrace.streaming.listed_tables import SnapshotTable
 from millrace.streaming.runs import ASAP, Run, drain
 from millrace.streaming.sinks import to_table
-from millrace.streaming.tables import MergeTable, SnapshotTable
+from millrace.streaming.tables import MergeTable
 
 CHANGES = "id int, firstname string, deleted boolean, msg_time timestamp, msg_partition bigint, msg_offset bigint"
 NAME_HISTORY = "id int, version_no int, firstname string, valid_from timestamp, valid_to timestamp"
@@ -28,7 +29,7 @@ def person_changes(messages: DataFrame) -> DataFrame:
     """
     key, deleted = F.col("msg_key").cast("string"), F.col("msg_value").isNull()
     deleted_id = F.when(deleted & (key.try_cast("int").cast("string") == key), key.try_cast("int"))
-    changes = inspect_avro(messages, PERSON_AVRO).select(
+    changes = with_avro_fields(messages, PERSON_AVRO, ["id", "firstname"]).select(
         F.coalesce("id", deleted_id).alias("id"), "firstname", deleted.alias("deleted"), *SEND_ORDER
     )
     return changes.where(F.col("id").isNotNull())

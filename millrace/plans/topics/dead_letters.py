@@ -23,7 +23,7 @@ def dead_letters(messages: DataFrame, schema: str, source: str) -> DataFrame:
     """The messages whose payload is null, corrupt or followed by ``extra_bytes``, whole and with that ``reason``."""
     extra_bytes = F.col("extra_bytes")
     reason = F.when(F.isnull("msg_value"), "null_payload").when(extra_bytes.isNull(), "corrupt")
-    faulty = inspect_avro(messages, schema, fields=[]).where(~extra_bytes.eqNullSafe(0))
+    faulty = inspect_avro(messages, schema).where(~extra_bytes.eqNullSafe(0))
     labelled = faulty.withColumns({"source": F.lit(source), "reason": reason.otherwise("trailing_bytes")})
     return labelled.select(*DEAD_LETTERS.names)
 

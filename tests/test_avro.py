@@ -18,7 +18,9 @@ from millrace.functions.avro_schema import flat_fields
 from millrace.operators import avro_payloads
 from millrace.operators.avro_payloads import decode_avro, encode_avro
 from millrace.plans.flows import transport as flows
+from millrace.plans.flows.records import decoded_flows
 from millrace.plans.persons import transport as persons
+from millrace.plans.persons.changes import person_changes
 from millrace.plans.persons.transport import PERSON_AVRO
 from millrace.sources.topics import read_topic
 from millrace.streaming.runs import drain
@@ -148,6 +150,18 @@ def test_spark_avro_takes_over_where_it_is_installed(spark, monkeypatch):
     assert modes == ["FAILFAST", "PERMISSIVE"]
 
 
+@pytest.mark.parametrize(
+    ("decode", "schema", "field"), [(decoded_flows, schemas.FLOW, "packets"), (person_changes, schemas.PERSON, "id")]
+)
+def test_jobs_on_single_fields_use_spark_avro_too(spark, monkeypatch, capsys, decode, schema, field):
+    monkeypatch.setattr(avro_payloads, "has_spark_avro", lambda _spark: True)
+    monkeypatch.setattr(avro_payloads, "from_avro", lambda payload, *_: F.from_json(payload.cast("string"), schema))
+    decoded = decode(message_frame(spark, [json.dumps(flow(id=10)).encode(), b"corrupt", None]))
+    assert_same_rows(decoded.select(field), [(10,)])
+    decoded.explain()
+    assert "Python" not in capsys.readouterr().out
+
+
 @pytest.mark.parametrize(
     ("start", "datum"),
     [

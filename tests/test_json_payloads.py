@@ -8,7 +8,7 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 
 from millrace import schemas
 from millrace.operators.nested import prune
-from millrace.plans.invoices.payloads import decode_invoices
+from millrace.plans.invoices.payloads import decode_headers, decode_invoices
 from tests.support.builders import invoice, item, message_frame
 from tests.support.compare import rows_of
 
@@ -51,3 +51,19 @@ def test_garbled_payloads_read_the_same_whichever_fields_are_wanted(spark, paths
     payloads = message_frame(spark, [text.encode() for text in garbled(6000)])
     for payload, decoded in rows_of(decode_invoices(payloads, *paths).select("msg_value", "invoice")):
         assert decoded == read_plainly(payload.decode(), prune(schemas.INVOICE, paths)), payload
+
+
+def test_numbers_in_header_string_fields_keep_their_spelling(spark):
+    payload = rb'{"StoreID": 1.50, "\u0050osID":12345678.5, "CGST": 1e2, "DeliveryAddress": {"PinCode" : -1e2}}'
+    headers = decode_headers(message_frame(spark, [payload, b'{"StoreID": 01.5}']))
+    assert rows_of(headers.select("StoreID", "PosID", "CGST", "PinCode")) == [
+        ("1.50", "12345678.5", 100.0, "-1e2"),
+        (None,) * 4,
+    ]
+
+
+def test_a_fraction_is_no_integer_whatever_else_the_list_holds(spark):
+    line = '{"ItemCode": "v1.0", "ItemQty": 2.0, "ItemPrice": 2.5e1, "TotalValue": 0.5}'
+    payloads = [f'{{"InvoiceLineItems": [{line}{other}]}}'.encode() for other in ("", ", 7")]
+    first_lines = decode_invoices(message_frame(spark, payloads)).selectExpr("invoice.InvoiceLineItems[0] AS line")
+    assert rows_of(first_lines.select("line.*")) == [("v1.0", None, 25.0, None, 0.5)] * 2

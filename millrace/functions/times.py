@@ -23,8 +23,13 @@ _EPOCH_WEEKDAY = 3
 
 def parse_flow_time(text: Column) -> Column:
     """The instant of ``yyyy-MM-dd HH:mm:ss[.SSSSSS]``; null for any other form and for dates that don't exist."""
-    since_epoch = text.try_cast("timestamp_ntz") - F.expr(_ZONELESS_EPOCH)
-    return F.when(text.rlike(_FLOW_TIME), F.timestamp_seconds(since_epoch.cast("decimal(18,6)")))
+    return F.when(text.rlike(_FLOW_TIME), from_utc_clock(text))
+
+
+def from_utc_clock(clock: Column) -> Column:
+    """The instant at which a UTC clock shows a zoneless timestamp, a date, or the text of one."""
+    since_epoch = clock.try_cast("timestamp_ntz") - F.expr(_ZONELESS_EPOCH)
+    return F.timestamp_seconds(since_epoch.cast("decimal(18,6)"))
 
 
 def format_flow_time(clock: Column) -> Column:

@@ -9,13 +9,14 @@ from millrace import schemas, storage
 from millrace.commands import command
 from millrace.functions.numbers import or_zero
 from millrace.functions.text import utf8_text
-from millrace.operators.lookups import Lookup
 from millrace.operators.ranking import latest
 from millrace.operators.windows import split_window, sum_after
+from millrace.sources.brokers import OffsetRange
 from millrace.sources.files import read_files, read_table, table_path
-from millrace.sources.topics import OFFSET_BLOCK_BITS, PARTITION, read_topic
+from millrace.sources.topics import OFFSET_BLOCK_BITS, PARTITION, log_ends, offset_ranges, read_ranges, read_topic
 
 DELIVERED = "topic string, msg_partition bigint, msg_offset bigint, value_text string"
+OFFSET_RANGES = "topic string, msg_partition bigint, first_offset bigint, end_offset bigint"
 
 
 def list_messages(messages: DataFrame) -> DataFrame:
@@ -48,12 +49,6 @@ def committed_positions(commits: DataFrame) -> DataFrame:
     return latest(commits, ["group_name", *PARTITION], ["committed_at", "next_offset"])
 
 
-def _log_ends(messages: DataFrame) -> DataFrame:
-    return messages.groupBy(*PARTITION).agg(
-        F.min("msg_offset").alias("first_offset"), (F.max("msg_offset") + 1).alias("end_offset")
-    )
-
-
 def _with_resume_offset(partitions: DataFrame) -> DataFrame:
     """A group starts from the beginning where it has no commit, or one beyond the end of the log."""
     usable = F.when(F.col("next_offset") <= F.col("end_offset"), F.col("next_offset"))
@@ -76,19 +71,17 @@ def take_over_group(
     to `new_positions`, so a failure in between repeats messages and never loses any. The two tables of commits may
     be the same folder.
     """
-    messages = read_topic(spark, source, topics)
     commits = read_files(spark, positions, schemas.GROUP_OFFSETS).where(F.col("group_name") == group)
     committed = committed_positions(commits).select(*PARTITION, "next_offset")
-    partitions = Lookup.of(_with_resume_offset(_log_ends(messages).join(committed, list(PARTITION), "full")))
+    held = spark.createDataFrame(offset_ranges(spark, source, topics), OFFSET_RANGES)
+    partitions = storage.stage(_with_resume_offset(held.join(committed, list(PARTITION), "full")))
 
     # The upper bound leaves what arrives from here on to the next run.
-    offset = F.col("msg_offset")
-    unread = partitions.attach(messages, PARTITION, ["msg_offset"]).where(
-        (offset >= F.col("resume_offset")) & (offset < F.col("end_offset"))
-    )
-    delivered = unread.select(*PARTITION, offset, utf8_text(F.col("msg_value")).alias("value_text"))
+    unread = partitions.select(*PARTITION, F.greatest("resume_offset", "first_offset").alias("first"), "end_offset")
+    messages = read_ranges(spark, source, [OffsetRange(*row) for row in unread.dropna().collect()])
+    delivered = messages.select(*PARTITION, "msg_offset", utf8_text(F.col("msg_value")).alias("value_text"))
     delivered.write.mode("append").parquet(output)
-    partitions.table.select(
+    partitions.select(
         F.lit(group).alias("group_name"),
         *PARTITION,
         F.coalesce("end_offset", "next_offset").alias("next_offset"),
@@ -112,7 +105,7 @@ def group_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
     where offsets are missing, so ``unread_messages`` and ``unread_bytes`` count what is really there. Each group's
     position is slipped into the partition's order as a marker, and one backward sum serves all groups.
     """
-    markers = _with_resume_offset(committed_positions(commits).join(_log_ends(messages), list(PARTITION))).select(
+    markers = _with_resume_offset(committed_positions(commits).join(log_ends(messages), list(PARTITION))).select(
         *PARTITION, F.col("resume_offset").alias("msg_offset"), F.lit(0).alias("messages"), "group_name", "end_offset"
     )
     sizes = messages.select(

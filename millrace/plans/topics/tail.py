@@ -8,7 +8,7 @@ from millrace.operators.words import decode_text
 from millrace.sources.brokers import is_brokers
 from millrace.sources.files import read_files, table_path
 from millrace.sources.topics import stream_topic
-from millrace.streaming.console import DEFAULT_ROWS
+from millrace.streaming.console import ALL_ROWS
 from millrace.streaming.runs import ASAP, CONTINUOUS, Run, drain
 from millrace.streaming.sinks import as_messages, read_published, to_console_or_files, to_topic
 
@@ -28,7 +28,7 @@ def start_topic_tail(
     *,
     topic: str | None = ORDER_TOPIC,
     output: str | None = None,
-    rows: int = DEFAULT_ROWS,
+    rows: int = ALL_ROWS,
     trigger: str = ASAP,
     batch_size: int | None = None,
 ) -> StreamingQuery:
@@ -82,7 +82,7 @@ def start_text_relay(
 
 
 @command
-def topic_tail_continuous(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_text_relay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages of all text topics as the relay delivers them."""
     folder = drain(start_text_relay, spark, table_path(data_dir, "text_messages"), into="destination", topic=None)
     return read_published(spark, folder, value="text")

@@ -4,9 +4,15 @@ An address is ``kafka://host:9092,other:9092``. A query string adds or replaces
 Kafka connector, as in ``kafka://host:9093?kafka.security.protocol=SSL&minPartitions=512``.
 """
 
+import json
+from collections import defaultdict
 from collections.abc import Sequence
+from contextlib import closing
+from typing import NamedTuple
 from urllib.parse import parse_qsl
 
+from pyspark.sql import SparkSession
+
 _SCHEME = "kafka://"
 
 # Producer tuning for throughput: large, briefly delayed, compressed batches that the leader acknowledges.
@@ -18,6 +24,15 @@ PRODUCER_SETTINGS = {
 }
 
 
+class OffsetRange(NamedTuple):
+    """The offsets of one partition from ``first_offset`` up to ``end_offset``."""
+
+    topic: str
+    msg_partition: int
+    first_offset: int
+    end_offset: int
+
+
 def is_brokers(address: str) -> bool:
     return address.startswith(_SCHEME)
 
@@ -43,6 +58,29 @@ def consumer_options(
     return options | _address_options(address)
 
 
+def range_options(address: str, ranges: Sequence[OffsetRange]) -> dict[str, str]:
+    """Options that fetch just these offsets of just these partitions."""
+    starts, ends = defaultdict(dict), defaultdict(dict)
+    for topic, partition, first, end in ranges:
+        starts[topic][partition], ends[topic][partition] = first, end
+    partitions = {topic: list(own) for topic, own in starts.items()}
+    options = {"assign": partitions, "startingOffsets": starts, "endingOffsets": ends}
+    return {name: json.dumps(value) for name, value in options.items()} | _address_options(address)
+
+
+def held_ranges(spark: SparkSession, address: str, topics: Sequence[str]) -> list[OffsetRange]:
+    """The offsets that each partition holds now, asked of the brokers through the connector's own client."""
+    jvm, options = spark._jvm, consumer_options(address, topics)
+    settings = {name.removeprefix("kafka."): value for name, value in options.items() if name.startswith("kafka.")}
+    kafka = jvm.org.apache.kafka
+    raw = kafka.common.serialization.ByteArrayDeserializer()
+    with closing(kafka.clients.consumer.KafkaConsumer(settings, raw, raw)) as client:
+        names = [(topic, found.partition()) for topic in topics for found in client.partitionsFor(topic)]
+        partitions = [kafka.common.TopicPartition(*name) for name in names]
+        firsts, ends = client.beginningOffsets(partitions), client.endOffsets(partitions)
+        return [OffsetRange(*name, firsts[partition], ends[partition]) for name, partition in zip(names, partitions)]
+
+
 def producer_options(address: str, client_id: str | None = None) -> dict[str, str]:
     identity = {"kafka.client.id": client_id} if client_id else {}
     return PRODUCER_SETTINGS | identity | _address_options(address)

@@ -9,13 +9,17 @@ A source is one of:
 Brokers must be told which topics to send. Files are read whole if no topic is named.
 """
 
+import functools
+import math
+import operator
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace import schemas
-from millrace.sources.brokers import consumer_options, is_brokers
+from millrace.sources.brokers import OffsetRange, consumer_options, held_ranges, is_brokers, range_options
 from millrace.sources.files import read_files, stream_files
 
 Topics = str | Sequence[str] | None
@@ -28,6 +32,8 @@ PARTITION = ("topic", "msg_partition")
 OFFSET_BLOCK_BITS = 16
 
 BATCH_MESSAGES_PER_CORE = 2_000_000
+# A scan's filter has at most this many terms; beyond that, partitions with like offsets share one.
+FILTER_TERMS = 32
 
 _PUBLISHED = "published:"
 
@@ -41,6 +47,37 @@ def read_topic(spark: SparkSession, source: str, topics: Topics = None) -> DataF
     return _only(read_files(spark, source, schemas.MESSAGES), topics)
 
 
+def log_ends(messages: DataFrame) -> DataFrame:
+    """Per partition, the first offset and the one after the last."""
+    return messages.groupBy(*PARTITION).agg(
+        F.min("msg_offset").alias("first_offset"), (F.max("msg_offset") + 1).alias("end_offset")
+    )
+
+
+def offset_ranges(spark: SparkSession, source: str, topics: Topics = None) -> list[OffsetRange]:
+    """The offsets that each partition of the source holds now. No payload is read for it."""
+    if is_brokers(source):
+        return held_ranges(spark, source, _names(topics))
+    return [OffsetRange(*row) for row in log_ends(read_topic(spark, source, topics)).collect()]
+
+
+def read_ranges(spark: SparkSession, source: str, ranges: Sequence[OffsetRange]) -> DataFrame:
+    """The messages in these ranges, one per partition. Brokers send no others, and files skip what lies before."""
+    ranges = sorted((one for one in ranges if one.first_offset < one.end_offset), key=lambda one: one.first_offset)
+    if not ranges:
+        return spark.createDataFrame([], schemas.MESSAGES)
+    if is_brokers(source):
+        return from_kafka(spark.read.format("kafka").options(**range_options(source, ranges)).load())
+    offset, step = F.col("msg_offset"), math.ceil(len(ranges) / FILTER_TERMS)
+    terms = (
+        F.col("msg_partition").isin([one.msg_partition for one in alike]) & (offset >= alike[0].first_offset)
+        for alike in (ranges[start : start + step] for start in range(0, len(ranges), step))
+    )
+    bounds = F.broadcast(spark.createDataFrame(pa.Table.from_pylist([one._asdict() for one in ranges])))
+    nearby = read_topic(spark, source).where(functools.reduce(operator.or_, terms)).join(bounds, list(PARTITION))
+    return nearby.where("first_offset <= msg_offset AND msg_offset < end_offset").select(*schemas.MESSAGES.names)
+
+
 def stream_topic(
     spark: SparkSession,
     source: str,

@@ -6,7 +6,6 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from millrace import schemas
 from millrace.session import build_session, changed_settings
 from tests.support.odd_rows import ODD_ROWS
 
@@ -28,6 +27,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir() -> Path:
     """Generated tables of a few thousand rows each."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds the generated tables in sf0.01", returncode=2)
     return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
 
 
@@ -35,7 +36,7 @@ def sample_dir() -> Path:
 def data_dir(sample_dir, tmp_path_factory) -> str:
     """The sample tables together with hand-made odd rows."""
     folder = tmp_path_factory.mktemp("tables")
-    for name in [*schemas.TABLES, "events"]:
+    for name in ODD_ROWS:
         sample = pq.read_table(sample_dir / f"{name}.parquet")
         odd = pa.Table.from_pylist(ODD_ROWS[name], sample.schema)
         pq.write_table(pa.concat_tables([sample, odd]), folder / f"{name}.parquet")

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from millrace.streaming.runs import DRAIN
@@ -26,10 +27,19 @@ def forget_last_commit(checkpoint: str | Path) -> None:
     (commits / f".{last.name}.crc").unlink(missing_ok=True)
 
 
-def run_with_crash(start: Callable, table_file: str, folder: Path, into: str = "output") -> str:
-    """Feed a job a table in three shuffled batches. It crashes after writing the first, and runs once more idle."""
-    table = pq.read_table(table_file)
-    first, *others = (table.take(rows) for rows in np.array_split(np.random.default_rng(1).permutation(len(table)), 3))
+def _thirds(table: pa.Table, in_offset_order: bool) -> list[pa.Table]:
+    if not in_offset_order:
+        return [table.take(rows) for rows in np.array_split(np.random.default_rng(1).permutation(len(table)), 3)]
+    offsets = table.select(["msg_partition", "msg_offset"]).to_pandas().groupby("msg_partition").msg_offset
+    thirds = ((offsets.rank() - 1) * 3 // offsets.transform("size")).to_numpy()
+    return [table.filter(thirds == third) for third in range(3)]
+
+
+def run_with_crash(
+    start: Callable, table_file: str, folder: Path, into: str = "output", in_offset_order: bool = False
+) -> str:
+    """Feed a job a table in three batches, shuffled by default. It crashes after the first, and runs once more idle."""
+    first, *others = _thirds(pq.read_table(table_file), in_offset_order)
     source, output, checkpoint = folder / "source.parquet", str(folder / "output"), str(folder / "checkpoint")
 
     def run() -> int:

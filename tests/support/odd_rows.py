@@ -1,6 +1,7 @@
 """Rows at the edges of what the jobs promise. All are made up, and the broken payloads are broken on purpose."""
 
 import datetime
+import math
 
 from millrace import schemas
 from tests.support.builders import (
@@ -175,4 +176,13 @@ ODD_ROWS = {
     ],
     "ip_ranges": numbered((dict(zip(("cidr", "net_zone", "site"), row)) for row in RANGES), "range_id", FIRST_ID),
     "events": [{"event_id": FIRST_ID, "ts": time} for time in (None, datetime.datetime(2025, 3, 9, 2, 30))],
+    "orders": [{"o_orderkey": FIRST_ID, "o_totalprice": math.inf}, {"o_orderkey": FIRST_ID + 1}],
+    "lineitem": [
+        {"l_orderkey": FIRST_ID + order, "l_partkey": part, "l_quantity": quantity, "l_extendedprice": value}
+        for order, part, quantity, value in [
+            *((0, None, 0, 1), (0, FIRST_ID, 1.5, math.nan), (0, FIRST_ID, 3e9, 2), (0, FIRST_ID, -4, None)),
+            *((0, FIRST_ID + 1, 3, 1), (0, FIRST_ID + 1, 3, 1), (0, 1, math.nan, 1), (2, 1, 1, 1)),
+        ]
+    ],
+    "part": [{"p_partkey": FIRST_ID, "p_name": ' "é"\n'}],
 }

@@ -1,13 +1,14 @@
 """Jobs that write tables leave the right rows there, also when they are run again."""
 
+import json
 from pathlib import Path
 
 from millrace import schemas
-from millrace.plans.invoices import flattening, uploads
+from millrace.plans.invoices import flattening, quality, uploads
 from millrace.plans.network.address_plan import cidr_expand_hosts
-from millrace.plans.topics import consumers, snapshots
+from millrace.plans.topics import consumers, dead_letters, replay, snapshots
 from millrace.streaming.runs import DRAIN, drain
-from tests.support.builders import NOON_MILLIS, add_file, at, invoice, item, messages
+from tests.support.builders import NOON_MILLIS, add_file, at, flow_datum, invoice, item, messages, person_datum
 from tests.support.compare import assert_same_rows
 
 
@@ -23,10 +24,11 @@ def test_compaction_takes_committed_files_and_replaces_only_their_dates(spark, t
     json_folder = flatten("new", [wide], [undated, invoice("3", CreatedTime=NOON_MILLIS * 1000)])
     (Path(json_folder) / "part-of-a-failed-task.json").write_text('{"InvoiceNumber": "uncommitted"}\n')
 
-    for _ in range(2):
+    for _ in range(3):
         flattening.compact_lines(spark, json_folder, str(table), rows_per_file=3)
     compacted = flattening.read_compacted_lines(spark, str(table))
-    assert compacted.count() == 7
+    assert compacted.count() == spark.read.parquet(str(table)).count() == 7
+    assert spark.read.parquet(str(table)).where("sale_date = '2025-03-15'").count() == 4
     recent = compacted.where("InvoiceNumber != 'old'")
     assert_same_rows(recent.drop("sale_date"), flattening.read_flattened_lines(spark, json_folder))
     assert sum("/sale_date=2025-03-15/" in path for path in compacted.inputFiles()) == 2
@@ -78,11 +80,47 @@ def test_a_topic_snapshot_replaces_the_one_before_and_is_a_fixed_point(spark, tm
     snapshot = snapshots.read_topic_snapshot(spark, output)
     assert_same_rows(snapshot.select("msg_key", "msg_value"), [(b"b", b"")])
     assert_same_rows(snapshots.latest_per_key(snapshot), snapshot)
-
-
-def test_invalid_ranges_are_reported(spark, tmp_path, caplog):
-    add_file(tmp_path / "ip_ranges.parquet", enumerate(["192.0.2.4/30", "192.0.2.5/30", None]), schemas.IP_RANGES)
-    hosts = cidr_expand_hosts(spark, str(tmp_path), str(tmp_path / "invalid"))
-    assert_same_rows(hosts.select("ip"), [("192.0.2.5",), ("192.0.2.6",)])
-    assert_same_rows(spark.read.parquet(str(tmp_path / "invalid")).select("range_id"), [(1,), (2,)])
-    assert "2 invalid ranges give no hosts, among them {1: '192.0.2.5/30', 2: None}" in caplog.text
+    assert_same_rows(spark.read.parquet(output), snapshot)
+
+
+def test_every_invalid_range_is_reported(spark, tmp_path, caplog):
+    cidrs = ["192.0.2.4/30", None, *["192.0.2.5/30"] * 30]
+    add_file(tmp_path / "ip_ranges.parquet", enumerate(cidrs), schemas.IP_RANGES)
+    assert_same_rows(cidr_expand_hosts(spark, str(tmp_path)).select("ip"), [("192.0.2.5",), ("192.0.2.6",)])
+    report = caplog.text.partition("31 invalid ranges give no hosts; they are listed in ")[2].strip()
+    assert_same_rows(spark.read.parquet(report).select("range_id", "cidr"), list(enumerate(cidrs))[1:])
+
+
+def test_a_replay_mends_what_it_can_changes_nothing_else_and_publishes_once(spark, tmp_path):
+    # Made-up messages, damaged on purpose.
+    lower = invoice("1", Note={"a,b": [1.0, "}:\""]}).replace(b"InvoiceNumber", b"invoicenumber")
+    doubtful = lower.replace(b"StoreID", b"INVOICENUMBER")
+    written = [invoice("2", CreatedTime=f"2025-{day}T12:00:00.007") for day in ("03-15", "02-30")]
+    payloads = {
+        "invoice": [{"msg_key": b"\x01", "msg_value": lower}, doubtful, *written, b"{", None, invoice("sound")],
+        "flow": [flow_datum() + b"\0", flow_datum()[:-1]],
+        "person": [person_datum(1, "Al") + b"xy"] * 2,
+    }
+    sources = [add_file(tmp_path / f"{name}_messages.parquet", messages(own, name)) for name, own in payloads.items()]
+    failed, nothing, person = (False, *[None] * 6), [None] * 3, person_datum(1, "Al").hex().upper()
+    expected = [
+        ("invoice", 0, "no_number", True, "invoice", "01", None, "1", NOON_MILLIS, 1),
+        ("invoice", 1, "no_number", *failed),
+        ("invoice", 2, "no_time", True, "invoice", None, None, "2", NOON_MILLIS + 7, 1),
+        ("invoice", 3, "no_time", *failed),
+        ("invoice", 4, "unreadable", *failed),
+        ("invoice", 5, "no_payload", *failed),
+        ("flow", 0, "trailing_bytes", True, "flow", None, flow_datum().hex().upper(), *nothing),
+        ("flow", 1, "corrupt", *failed),
+        *(("person", offset, "trailing_bytes", True, "person", None, person, *nothing) for offset in (0, 1)),
+    ]
+    assert_same_rows(replay.invoice_quarantine_replay(spark, str(tmp_path)).drop("msg_partition"), expected)
+
+    validated = drain(quality.start_invoice_validation, spark, sources[0], topic=None)
+    letters = drain(dead_letters.start_dead_letters, spark, *sources[1:], flow_topic=None, person_topic=None)
+    for _ in range(2):
+        replay.replay_repairable(spark, validated, letters, str(tmp_path / "topics"), str(tmp_path / "outcomes"))
+    published = spark.read.parquet(str(tmp_path / "topics"))
+    assert published.count() == 5
+    mended = json.loads(published.where("key IS NOT NULL").first().value)
+    assert json.dumps(mended).encode() == lower.replace(b"invoicenumber", b"InvoiceNumber")

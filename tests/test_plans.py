@@ -14,6 +14,7 @@ from millrace.plans.sales.stores import best_sellers
 from millrace.plans.topics.consumers import list_topics
 from millrace.plans.topics.health import offset_gaps
 from millrace.sources.files import read_table, table_path
+from millrace.sources.topics import offset_ranges, read_ranges
 
 
 @pytest.fixture
@@ -59,3 +60,11 @@ def test_rankings_are_cut_before_their_shuffle(spark, data_dir, plan_of, ranking
 @pytest.mark.parametrize(("job", "table"), [(offset_gaps, "text_messages"), (lateness_profile, "invoice_messages")])
 def test_split_windows_read_their_input_once(spark, data_dir, plan_of, job, table):
     assert plan_of(job(read_table(spark, data_dir, table))).count("FileScan") == 1
+
+
+def test_resuming_pushes_its_offsets_into_the_scan(spark, data_dir, plan_of):
+    source = table_path(data_dir, "text_messages")
+    held = offset_ranges(spark, source, "order")[0]
+    last_message = read_ranges(spark, source, [held._replace(first_offset=held.end_offset - 1)])
+    assert f"GreaterThanOrEqual(msg_offset,{held.end_offset - 1})" in plan_of(last_message)
+    assert last_message.count() == 1

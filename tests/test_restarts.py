@@ -15,8 +15,8 @@ from millrace.plans.lines import publishing, word_counts
 from millrace.plans.network import address_plan
 from millrace.plans.persons import changes
 from millrace.plans.persons import transport as persons
-from millrace.plans.sales import card_activity, stores
-from millrace.plans.topics import dead_letters, health, tail
+from millrace.plans.sales import card_activity, closed_hours, stores
+from millrace.plans.topics import dead_letters, following, health, tail
 from millrace.sources.files import table_path
 from millrace.streaming.sinks import read_published
 from tests.support.compare import assert_same_rows, run_sql
@@ -49,9 +49,10 @@ TOLERANT = {"tolerant": True}
 # Each job under the name of the SQL statement that gives its result.
 JOBS = {
     "topic_tail": Job("text_messages", tail.start_topic_tail, read_parquet),
-    "topic_tail_continuous": Job(
+    "topic_text_relay": Job(
         "text_messages", tail.start_text_relay, published(value="text"), "destination", {"topic": None}
     ),
+    "topic_follow_live": Job("text_messages", following.start_topic_following, read_parquet),
     "running_word_count": Job("text_lines", word_counts.start_word_count, word_counts.read_word_counts),
     "trending_words": Job("text_lines", word_counts.start_word_trends, word_counts.read_word_trends),
     "text_publish": Job("text_lines", publishing.start_text_publishing, published(), "destination"),
@@ -123,3 +124,9 @@ def test_range_tagging_survives_a_crash(spark, data_dir, tmp_path):
 
     output = run_with_crash(start, table_path(data_dir, FLOWS), tmp_path)
     assert_stored(spark.read.parquet(output), "flow_range_tagging", data_dir)
+
+
+def test_hours_close_alike_however_the_partitions_are_cut_into_batches(spark, data_dir, tmp_path):
+    start = partial(closed_hours.start_hour_closing, spark)
+    output = run_with_crash(start, table_path(data_dir, INVOICES), tmp_path, in_offset_order=True)
+    assert_stored(closed_hours.read_closed_hours(spark, output), "store_revenue_closed_hours", data_dir)

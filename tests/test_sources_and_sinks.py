@@ -2,29 +2,30 @@
 
 import json
 import os
+import re
 import time
 from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import MagicMock, call
 
 import pytest
-from pyspark.sql import functions as F
 
 from millrace import schemas, storage
 from millrace.plans.flows.threats import read_port_scan_alerts, start_port_scan_alerts
+from millrace.plans.flows.transport import start_flow_decoding
 from millrace.plans.invoices.flattening import read_flattened_lines, start_invoice_flattening
 from millrace.plans.lines.publishing import start_text_publishing
 from millrace.plans.lines.word_counts import start_word_count
 from millrace.plans.persons.transport import start_person_decoding
 from millrace.plans.topics import tail
-from millrace.plans.topics.load import replay_at_rate
+from millrace.plans.topics.following import start_topic_following
 from millrace.sources.brokers import consumer_options, producer_options
-from millrace.sources.counters import count_per_second
+from millrace.sources.counters import count_per_batch, count_per_second
 from millrace.sources.lines import stream_lines
-from millrace.sources.topics import from_kafka, read_topic, stream_topic
+from millrace.sources.topics import from_kafka, offset_ranges, read_ranges, read_topic, stream_topic
 from millrace.streaming.runs import ASAP, DRAIN, Run, drain
-from millrace.streaming.sinks import as_messages, publish, read_published, to_topic
-from tests.support.builders import add_file, flow, invoice, messages, numbered, person_datum
+from millrace.streaming.sinks import as_messages, publish, read_published, to_files, to_topic
+from tests.support.builders import add_file, flow, flow_datum, invoice, messages, numbered, person_datum
 from tests.support.compare import assert_same_rows
 from tests.support.crashes import wait_until
 
@@ -98,10 +99,54 @@ def test_the_console_shows_only_new_rows_of_the_topic_and_shortens_nothing(spark
 
 def test_decoded_records_are_printed_as_one_struct(spark, tmp_path, capsys):
     source = add_file(tmp_path / "topic", messages([person_datum(1, "Al ")], "avro_topic"))
-    start_person_decoding(spark, source, str(tmp_path / "checkpoint"), trigger=DRAIN).awaitTermination()
+    start_person_decoding(spark, source, str(tmp_path / "checkpoint"), rows=5, trigger=DRAIN).awaitTermination()
     assert "|value   |\n+--------+\n|{1, Al }|" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(
+    ("start", "topic", "payload"),
+    [
+        (tail.start_topic_tail, "order", str.encode),
+        (start_person_decoding, "avro_topic", lambda mark: person_datum(1, mark)),
+        (start_flow_decoding, "netflow", lambda mark: flow_datum(writer_id=mark)),
+        (start_word_count, None, None),
+    ],
+)
+def test_console_jobs_print_every_row_by_default(spark, tmp_path, capsys, start, topic, payload):
+    marks = [f"mark{number:03d}" for number in range(150)]
+    rows = (messages(map(payload, marks), topic), schemas.MESSAGES) if topic else (zip(marks), "line_text string")
+    source = add_file(tmp_path / "source.parquet", *rows)
+    start(spark, source, str(tmp_path / "checkpoint"), trigger=DRAIN).awaitTermination()
+    assert sorted(re.findall(r"mark\d+", capsys.readouterr().out)) == marks
+
+
+def test_a_follower_prints_whole_lines_in_offset_order_and_resumes(spark, tmp_path, capsys):
+    log = messages([b"a\nb", None, {"msg_key": b"k", "msg_value": b""}, b"\xff"])
+    for arrived in (log[2::-1], log[3:], []):
+        source = add_file(tmp_path / "topic", arrived)
+        start_topic_following(spark, source, str(tmp_path / "checkpoint"), trigger=DRAIN).awaitTermination()
+    lines = ["0: key=null value=a\nb", "1: key=null value=null", "2: key=k value=", "3: key=null value=\ufffd"]
+    assert capsys.readouterr().out == "".join(f"topic:0:{line}\n" for line in lines)
+
+
+@pytest.mark.usefixtures("spark")
+def test_brokers_are_asked_for_their_offsets_and_then_only_for_unread_ones():
+    session = MagicMock()
+    kafka = session._jvm.org.apache.kafka
+    kafka.common.TopicPartition = lambda *name: name
+    client = kafka.clients.consumer.KafkaConsumer()
+    client.partitionsFor.return_value = [SimpleNamespace(partition=lambda: 0), SimpleNamespace(partition=lambda: 1)]
+    client.beginningOffsets.return_value = {("a", 0): 5, ("a", 1): 7}
+    client.endOffsets.return_value = {("a", 0): 9, ("a", 1): 7}
+    read_ranges(session, "kafka://one:9092", offset_ranges(session, "kafka://one:9092", "a"))
+    assert session.read.format("kafka").options.call_args.kwargs == {
+        "kafka.bootstrap.servers": "one:9092",
+        "assign": '{"a": [0]}',
+        "startingOffsets": '{"a": {"0": 5}}',
+        "endingOffsets": '{"a": {"0": 9}}',
+    }
+
+
 def test_flattening_runs_on_a_timer_until_stopped(spark, tmp_path):
     source, output = add_file(tmp_path / "topic", messages([invoice("1")], "invoices")), tmp_path / "output"
     query = start_invoice_flattening(spark, source, str(output), str(tmp_path / "checkpoint"), trigger="1 second")
@@ -130,14 +175,22 @@ def test_the_relay_runs_in_continuous_mode_and_resumes_from_its_offsets(spark, t
         entries = ((tmp_path / "offsets" / str(epoch)).read_text().splitlines()[-1] for epoch in epochs)
         return [json.loads(entry)["0"]["value"] for entry in entries]
 
-    def relay_until(offset: int) -> None:
-        writer = tail.relay_text(from_kafka(as_kafka), "copy").writeStream.format("noop")
+    def relay_until(offset: int) -> list[int]:
+        # No sink that works without a server can resume in this mode, so each payload is noted in the JVM on its way.
+        mark = f"relayed until {offset}: "
+        note = f"reflect('java.lang.System', 'setProperty', '{mark}' || string(value), topic)"
+        writer = tail.relay_text(from_kafka(as_kafka), "copy").selectExpr(note).writeStream.format("noop")
         query = Run("relay", str(tmp_path), trigger).start(spark, writer)
-        wait_until(lambda: max(saved_offsets(), default=0) >= offset)
+        wait_until(lambda: max(saved_offsets(), default=0) >= offset or query.exception())
         query.stop()
-
-    relay_until(150)
-    relay_until(saved_offsets()[-1] + 50)
+        noted = spark._jvm.System.getProperties().stringPropertyNames().toString()
+        return sorted(map(int, re.findall(rf"{mark}(\d+)", noted)))
+
+    before = relay_until(150)
+    saved = saved_offsets()[-1]
+    after = relay_until(saved + 50)
+    assert before == list(range(len(before))) and before[-1] >= saved
+    assert after == list(range(saved + 1, saved + 1 + len(after))) and len(after) >= 50
     assert saved_offsets() == sorted(saved_offsets())
     assert trigger.startswith("continuous")
     assert tail.quickest_trigger("kafka://one:9092", "folder") == ASAP
@@ -185,14 +238,10 @@ def test_a_file_with_an_old_date_is_still_picked_up(spark, tmp_path):
     assert read_published(spark, destination).count() == 2
 
 
-def test_a_load_test_delivers_every_message_once_and_keeps_to_its_rate(spark, tmp_path):
-    payloads = [str(number).encode() for number in range(300)]
-    source, destination = add_file(tmp_path / "topic", messages(payloads)), str(tmp_path / "sink")
-    report = replay_at_rate(spark, source, destination, 75)
-    assert_same_rows(report.agg(F.count("*"), F.sum("messages"), F.min("achieved_rate") > 0), [(4, 300, True)])
-    assert_same_rows(spark.read.parquet(destination).select("value"), zip(payloads))
-    written = [path.stat().st_mtime for path in Path(destination).glob("*.parquet")]
-    assert max(written) - min(written) > 0.5
+def test_a_counter_gives_each_batch_its_number_of_rows(spark, tmp_path):
+    run = Run("counter", str(tmp_path / "checkpoint"), DRAIN)
+    to_files(count_per_batch(spark, 7), str(tmp_path / "output"), run).awaitTermination()
+    assert_same_rows(spark.read.parquet(str(tmp_path / "output")).select("value"), zip(range(7)))
 
 
 def test_working_space_is_never_machine_local_on_a_cluster():

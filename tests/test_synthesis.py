@@ -11,11 +11,8 @@ from millrace import schemas
 from millrace.operators.lookups import BROADCAST_LIMIT_SETTING
 from millrace.plans.duckdb_sql import load_sql
 from millrace.plans.flows import synthesis
-from millrace.plans.flows.transport import decode_flows
-from millrace.sources.topics import read_topic
 from tests.support.builders import add_file, frame
 from tests.support.compare import assert_same_rows, rows_of, run_sql
-from tests.support.crashes import wait_until
 
 CIDRS = ["192.0.2.0/28", "192.0.2.0/30", "192.0.2.0/30", "198.51.100.8/30", "198.51.100.2/31", "203.0.113.9/32"]
 
@@ -75,13 +72,3 @@ def test_each_event_gives_a_flow_around_its_time_between_planned_hosts(spark, da
 def test_published_flows_decode_to_what_was_drawn(spark, sample_dir):
     received = synthesis.synthetic_flow_feed(spark, str(sample_dir))
     assert_same_rows(received, synthesis.flow_record_synthesis(spark, str(sample_dir)).drop("event_id"))
-
-
-def test_the_generator_publishes_at_its_rate(spark, tmp_path):
-    plan, topic = add_file(tmp_path / "plan", enumerate(CIDRS), schemas.IP_RANGES), tmp_path / "topic"
-    query = synthesis.start_flow_generator(spark, plan, str(topic), str(tmp_path / "checkpoint"), flows_per_second=50)
-    wait_until(lambda: any(progress.numInputRows for progress in query.recentProgress))
-    query.stop()
-    flows = decode_flows(read_topic(spark, f"published:{topic}", "netflow")).select("value.timestamp_end")
-    ends = sorted(datetime.datetime.fromisoformat(text) for (text,) in rows_of(flows))
-    assert {later - earlier for earlier, later in zip(ends, ends[1:])} == {datetime.timedelta(milliseconds=20)}

@@ -180,7 +180,7 @@ def read_records(selected: DataFrame, max_gap: int = MAX_GAP_BYTES) -> DataFrame
 def with_originals(selected: DataFrame, index: DataFrame) -> DataFrame:
     """Some rows of an index, together with those of the records that they revisit."""
     wanted = selected.select(F.col("original_id").alias("record_id")).subtract(selected.select("record_id"))
-    return selected.unionByName(index.join(wanted, "record_id", "left_semi"))
+    return selected.unionByName(index.join(wanted, "record_id", "left_semi").dropDuplicates(["record_id"]))
 
 
 def resolve_revisits(records: DataFrame, columns: Sequence[str] = ("payload",)) -> DataFrame:

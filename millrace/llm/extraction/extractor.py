@@ -20,7 +20,7 @@ NODES_PER_PAGE = 60
 _PLAIN_KINDS = [KIND[name] for name in ("text", "article", "title", "heading", "paragraph", "insert")]
 
 
-def composed_pages(spark: SparkSession, count: int = 1500) -> DataFrame:
+def composed_pages(spark: SparkSession, count: int = 2500) -> DataFrame:
     """The ``html`` and ``main_text`` of so many pages from `layouts`."""
 
     def compose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -51,7 +51,7 @@ def self_labelled_pages(pages: DataFrame, sample_size: int = 400) -> DataFrame:
     return declared.select("html", "main_text").where(F.isnotnull("main_text"))
 
 
-def fit_extractor(labelled: DataFrame, max_nodes: int = 120_000) -> BoostedTrees:
+def fit_extractor(labelled: DataFrame, max_nodes: int = 150_000) -> BoostedTrees:
     """Learn from pages with their ``html`` and ``main_text``, a block per line, which nodes hold any of that text.
 
     Pages are parsed in tasks. Each gives about `NODES_PER_PAGE` nodes at most, and up to ``max_nodes`` of those are

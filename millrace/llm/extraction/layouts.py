@@ -36,6 +36,9 @@ class _Composer:
         """An element that says what it is by its tag, its attributes, both or neither, as is the site's habit."""
         tag = tag if self._maybe(self._semantic) else "div"
         name = self._random.choice(HINTS[hint].split()) if hint and self._maybe(self._named) else "x"
+        if name != "x" and self._maybe(0.15):
+            # Real names mislead: "comment-body" is no content, and "post has-comments" is.
+            name += " " + self._random.choice(["comments", "sidebar", "ads"] if hint == "content" else ["body", "top"])
         return f'<{tag} class="{name}">{f"<div>{content}</div>" if self._maybe(0.15) else content}</{tag}>'
 
     def _line(self, text: str) -> str:
@@ -45,11 +48,11 @@ class _Composer:
         return f'<a href="/">{self._label(most_words)}{"." * self._maybe(0.1)}</a>'
 
     def _links(self, most_words: int = 2) -> str:
-        links = [self._link(most_words) for _ in self._some(2, 8)]
+        links = [self._link(most_words) for _ in self._some(2, 25 if self._maybe(0.05) else 7)]
         return f"<ul><li>{'<li>'.join(links)}</ul>" if self._maybe(0.6) else self._line(" | ".join(links))
 
     def _heading(self) -> str:
-        return f"<h3>{self._label()}</h3>" * self._maybe(0.7)
+        return "<h{0}>{1}</h{0}>".format(self._random.randint(2, 4), self._label()) * self._maybe(0.7)
 
     def _menu(self) -> str:
         return self._box(self._links(), "menu", "nav")
@@ -72,7 +75,9 @@ class _Composer:
         return self._box(self._label() * self._maybe(0.3) + self._links(), "tool")
 
     def _related(self) -> str:
-        teasers = (self._box(f"<h4>{self._link(8)}</h4>{self._line(self._prose(18))}") for _ in self._some(1, 4))
+        tag = self._random.choice(["div", "div", "article"])
+        teasers = (f"<h4>{self._link(8)}</h4>{self._line(self._prose(18))}" for _ in self._some(1, 4))
+        teasers = (self._box(teaser, None, tag) for teaser in teasers)
         about = "".join(f"<p>{self._prose(30)}</p>" for _ in self._some(1, 2)) * self._maybe(0.4)
         offers = self._random.choice(["".join(teasers), self._links(8)])
         return self._box(self._heading() + about + offers, "sidebar", "aside")
@@ -92,7 +97,7 @@ class _Composer:
     def _main(self, text: str, tag: str) -> str:
         self.main_text.append(text)
         words = text.split(" ")
-        for _ in self._some(0, min(3, len(words) // 8)) if self._maybe(0.4) else ():
+        for _ in self._some(0, len(words) // self._random.choice([2, 12, 12, 30])) if self._maybe(0.4) else ():
             place = self._random.randrange(len(words))
             words[place] = self._random.choice(['<a href="/">{}</a>', "<em>{}</em>"]).format(words[place])
         return " ".join(words) + "<br>" if tag == "br" else f"<{tag}>{' '.join(words)}</{tag}>"
@@ -107,7 +112,8 @@ class _Composer:
             lambda: f"<blockquote>{self._main(self._prose(25), 'p')}</blockquote>",
             lambda: f"<figure><img>{self._main(self._prose(8), 'figcaption')}</figure>",
             lambda: self._main(self._prose(25), "pre"),
-            *[lambda: self._main(self._label(8), "h2")] * 3,
+            lambda: self._main(self._prose(25), "blockquote"),
+            *[lambda: self._main(self._random.choice([self._label(8), self._prose(6)]), "h2")] * 3,
         ]
         return self._random.choice(makers)()
 
@@ -132,6 +138,8 @@ class _Composer:
             body = self._paragraphs(*habits)
         body = self._box(body, "content") if self._maybe(0.35) else body
         tail = self._clutter(choose([0, 0.3]), self._sharing, self._related, self._comments, self._footer)
+        if self._maybe(0.08):
+            return title + body + tail
         if self._maybe(0.1):
             return title + self._box(body + tail, "content", "article")
         return self._box(title + body + tail, "content", choose(["article", "article", "article", "main"]))
@@ -146,19 +154,26 @@ class _Composer:
         header = self._box(name + self._line(self._prose(7)) * self._maybe(0.4) + self._menu(), "header", "header")
         top = self._clutter(busy, self._notice) + (header if self._maybe(0.6) else self._menu())
         top += self._clutter(0.4, self._advert)
-        middle = self._clutter(busy / 2, self._menu, self._advert) + self._article()
+        middle = self._clutter(busy / 2, self._menu, self._advert)
+        middle += self._article() if self._maybe(0.97) else self._box(self._links(8))
         middle += self._clutter(busy, self._comments, self._related, self._form)
         columns = [self._box(middle, "content", "main") if self._maybe(0.5) else middle]
         if self._maybe(busy * 1.4):
             sidebar = self._related() + self._clutter(0.3, self._advert, self._form, self._related)
             columns.insert(self._maybe(0.7), self._box(sidebar, "sidebar", "aside"))
-        if self._maybe(0.1):
-            columns = ["<table><tr>", *(f"<td>{column}</td>" for column in columns), "</table>"]
+        if self._maybe(0.15):
+            return self._table_page(top, columns)
         frame = self._random.choice(["{}"] * 6 + ["<div>{}</div>"] * 3 + ['<div class="with-sidebar">{}</div>'])
         body = top + frame.format("".join(columns)) + self._footer() + self._clutter(busy / 2, self._notice)
         body = middle if self._maybe(0.05) else body
         return self._random.choice(["{}"] * 15 + ["<div>{}</div>"] * 4 + ["<form>{}</form>"]).format(body)
 
+    def _table_page(self, top: str, columns: list[str]) -> str:
+        cells = "".join(f"<td>{column}</td>" for column in [self._links()] * self._maybe(0.5) + columns)
+        bottom = self._random.choice([self._footer(), self._line(self._prose(10))])
+        shape = "{}<table><tr>{}</table>{}" if self._maybe(0.4) else "<table><tr><td>{}<tr>{}<tr><td>{}</table>"
+        return shape.format(top * self._maybe(0.7), cells, bottom)
+
     def fragment(self) -> str:
         """Text with hardly any page around it."""
         title = self._main(self._label(8), "h1") if self._maybe(0.5) else ""

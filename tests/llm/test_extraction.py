@@ -4,7 +4,6 @@ import itertools
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from millrace.llm.extraction.dom import Forest
 from millrace.llm.extraction.extractor import composed_pages, decode, extract_main_text, fit_extractor
@@ -14,18 +13,18 @@ from tests.support.compare import assert_same_rows
 
 TITLE = "The mill wheel turns again"
 FIRST = "After eleven years of standing still, the wheel of the old mill turned on Sunday, watched by half the village."
-SECOND = "Volunteers had cleared the race, rebuilt the sluice and replaced forty of the paddles. It cost them two summers."
+SECOND = "Volunteers had cleared the race, rebuilt the sluice and replaced forty paddles. It cost them two summers."
 THIRD = "Flour will be ground once a month, and sold to pay for the roof."
 REMARK = "I remember the mill from my childhood, and I never thought that I would hear it again. Well done, all of you!"
 MENU = '<a href="/">Home</a> <a href="/news">News</a> <a href="/sport">Sport</a>'
 BODY = f"<h1>{TITLE}</h1><p>{FIRST}</p><p>{SECOND}</p>{{}}<p>{THIRD}</p>"
-# Written by hand, in layouts of which the composed pages know nothing.
+# Sites that mark their parts by tags, by names, not at all, and by the cells of a table.
 SITES = [
     f"""<header><h1><a href=/>Valley Post</a></h1><nav>{MENU}</nav></header><main><article>
     {BODY.format('<aside>Boots for all seasons, now at half price.</aside>')}<footer>Filed under local news</footer>
     </article><section id=comments><h2>Comments</h2><article><p>{REMARK}</p></article></section></main>
     <footer>© Valley Post</footer>""",
-    f"""<div id=cookieBar><p>We use cookies to improve your experience, and to count visits.</p><button>OK</button></div>
+    f"""<div id=cookieBar><p>We use cookies to improve the site, and to count visits.</p><button>OK</button></div>
     <div class=site-menu>{MENU}</div><div class="post-body">{BODY.format('<div class=ad-slot>Try our app today.</div>')}
     </div><div class=comment-list><div class=comment-body><p>{REMARK}</p><p>{REMARK}</p></div></div>
     <div class=site-footer>All rights reserved.</div>""",

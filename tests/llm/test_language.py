@@ -65,8 +65,10 @@ def test_held_out_texts_are_told_apart_by_all_of_their_windows(spark, model):
 
 def test_texts_without_a_letter_are_undetermined_and_rejected(spark, model):
     good = (_text(1, "ka"), None)
-    docs = frame(spark, [(None, "ka"), ("", "ka"), ("12 ½ …", "ka"), good, good], LABELLED).withColumn("score", F.lit(9))
-    assert_same_rows(identify_language(docs.dropna(subset="lang"), model).select("lang_pred", "score"), [("und", 0.0)] * 3)
+    rows = [(None, "ka"), ("", "ka"), ("12 ½ …", "ka"), good, good]
+    docs = frame(spark, rows, LABELLED).withColumn("score", F.lit(9))
+    told = identify_language(docs.dropna(subset="lang"), model)
+    assert_same_rows(told.select("lang_pred", "score"), [("und", 0.0)] * 3)
     assert_same_rows(keep_identified(docs, model), [(*good, 9)] * 2)
 
 

@@ -13,7 +13,8 @@ from tests.support.compare import assert_matches_sql
 
 
 @pytest.mark.parametrize(
-    "query", [queries.benchmark_contamination, queries.similar_embeddings, queries.similar_documents, queries.archived_pages]
+    "query",
+    [queries.benchmark_contamination, queries.similar_embeddings, queries.similar_documents, queries.archived_pages],
 )
 def test_query_matches_sql(spark, corpus_dir, query):
     assert_matches_sql(query(spark, corpus_dir), load_sql(query.__name__), corpus_dir)

@@ -34,14 +34,12 @@ def _by_dimension(vectors: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarra
         yield rows, unit_rows(vectors.take(rows).flatten().to_numpy().reshape(-1, dimension))
 
 
-def _least_reachable(count: int, ends: np.ndarray) -> np.ndarray:
-    """For each of a tile's vectors, the first one that its links reach."""
-    least = np.arange(count)
-    while ends.size:
-        np.minimum.at(least, ends.max(axis=0), ends.min(axis=0))
+def _joined(least: np.ndarray, links: np.ndarray) -> np.ndarray:
+    """For each of a tile's vectors the first one of its class, once these links have joined the classes so far."""
+    while (links := least[links[:, least[links[0]] != least[links[1]]]]).size:
+        np.minimum.at(least, links.max(axis=0), links.min(axis=0))
         while not np.array_equal(least, further := least[least]):
             least = further
-        ends = least[ends[:, least[ends[0]] != least[ends[1]]]]
     return least
 
 
@@ -103,20 +101,21 @@ class Search:
         codes = np.frombuffer(b"".join(tile["code"].to_pylist()), np.uint8).reshape(len(tile), -1)
         left, right = (np.flatnonzero(block == tile[side][0].as_py()) for side in ("left", "right"))
 
-        slack = self.confidence * coder.deviations(factors[left], self.threshold) + ROUNDING_ROOM
-        doubtful = coder.estimates(codes[left], factors[left], units[right]) >= (self.threshold - slack)[:, None]
-        ones, others = np.nonzero(np.triu(doubtful, 1) if np.array_equal(left, right) else doubtful)
-        pairs = np.stack([left[ones], right[others]])
+        earlier_bands = coder.band_keys(codes, self.layout(units.shape[1], scale)[0], band)
+        bars = self.threshold - self.confidence * coder.deviations(factors, self.threshold) - ROUNDING_ROOM
+        doubtful = coder.estimates(codes[left], factors[left], units[right]) >= bars[left, None]
+        doubtful = np.flatnonzero(np.triu(doubtful, 1) if np.array_equal(left, right) else doubtful)
 
-        # A pair that also agrees in an earlier band is counted there.
-        earlier, linked = coder.band_keys(codes, self.layout(units.shape[1], scale)[0], band), []
-        for one, other in np.array_split(pairs, 1 + len(ones) // PAIRS_PER_PASS, axis=1):
+        counts, least = np.zeros(len(tile), np.int64), np.arange(len(tile))
+        for start in range(0, len(doubtful), PAIRS_PER_PASS):
+            rows, columns = np.divmod(doubtful[start : start + PAIRS_PER_PASS], len(right))
+            one, other = pairs = np.stack([left[rows], right[columns]])
             is_close = np.einsum("ij,ij->i", units[one], units[other]) >= self.threshold
-            linked.append(is_close & (earlier[one] != earlier[other]).all(axis=1))
-        links = pairs[:, np.concatenate(linked)]
-        counts = np.bincount(links.ravel(), copies[links[::-1].ravel()], len(tile)).astype(np.int64)
-        found = pa.table({"node": nodes, "links": counts, "mate": nodes[_least_reachable(len(tile), links)]})
-        return found.filter(counts > 0)
+            # A pair that also agrees in an earlier band is counted there.
+            links = pairs[:, is_close & (earlier_bands[one] != earlier_bands[other]).all(axis=1)]
+            np.add.at(counts, links.ravel(), copies[links[::-1].ravel()])
+            least = _joined(least, links)
+        return pa.table({"node": nodes, "links": counts, "mate": nodes[least]}).filter(counts > 0)
 
 
 def _tile_links(nodes: DataFrame, search: Search, stage: storage.Stage) -> DataFrame:

@@ -5,7 +5,17 @@ from pyspark.sql import functions as F
 
 from millrace import storage
 from millrace.commands import command
-from millrace.llm import decontamination, embedding_dedup, jaccard, language, packing, quality, substring_dedup, warc
+from millrace.llm import (
+    chat,
+    decontamination,
+    embedding_dedup,
+    jaccard,
+    language,
+    packing,
+    quality,
+    substring_dedup,
+    warc,
+)
 from millrace.llm.extraction import extractor
 from millrace.llm.tables import read_table
 
@@ -92,3 +102,9 @@ def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's class, at a Jaccard similarity of 0.85 on four-word shingles."""
     return jaccard.jaccard_classes(read_table(spark, data_dir, "documents"), ngram=4, threshold=0.85)
+
+
+@command
+def chat_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A training example for every assistant turn, with the span of its text that is trained on."""
+    return chat.expand_prefixes(read_table(spark, data_dir, "conversations")).where("trainable")

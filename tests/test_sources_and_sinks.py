@@ -4,7 +4,6 @@ import json
 import os
 import re
 import time
-from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import MagicMock, call
 

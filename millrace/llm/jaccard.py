@@ -54,7 +54,7 @@ class _Shingler:
 
     def _margin(self, sizes: np.ndarray) -> np.ndarray:
         overlap = self._least_overlap(sizes)
-        return np.minimum(overlap, 3 + (sizes - overlap) // 4)
+        return np.minimum(overlap, 3 + (sizes - overlap) // 2)
 
     def probes(self, batch: pa.RecordBatch) -> np.ndarray:
         """Each set's least shingles: as many as it could have to itself and still have a partner, and a margin.

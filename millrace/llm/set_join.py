@@ -7,14 +7,16 @@ them is the one with the least estimated cost (Deng, Tao and Li, "Overlap set si
 guarantees", 2018).
 
 A group of near copies fills its lists with pairs that are nearly all links. So each list is gone through twice: first
-every set is compared with one leader, which joins such groups up in linear time, and then with all the sets that are
-still in another class. No link that would change a class is left out.
+every set is compared with its leader, which joins such groups up in linear time, and then with the sets that are still
+in another class. There a bitmap per set rules out the pairs of a group that falls just short of the threshold (Sandes
+and others, "Bitmap filter", 2020). No link that would change a class is left out.
 """
 
 from fractions import Fraction
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace import storage
@@ -24,6 +26,8 @@ from millrace.operators.graphs import connected_components
 POSTING_COST = 50
 SIZE_STEPS_PER_DOUBLING = 8
 TILE_ROWS = 1000
+CROWDED_LIST = 20
+BITMAP_WORDS = 16
 
 
 def _size(elements: Column | str) -> Column:
@@ -38,8 +42,24 @@ def _suffices(overlap: Column, size: Column, other_size: Column, threshold: Frac
     return overlap >= _ceiling(size + other_size, threshold / (1 + threshold))
 
 
+def _parity_bitmaps(elements: pa.Array) -> pa.Array:
+    """A bitmap per set in which each element flips one bit, so that two differ in no more bits than elements."""
+    bitmaps = np.zeros(len(elements) * BITMAP_WORDS, np.int64)
+    words, bits = np.divmod(elements.flatten().to_numpy() % (64 * BITMAP_WORDS), 64)
+    firsts = np.arange(0, len(bitmaps) + 1, BITMAP_WORDS, np.int32)
+    np.bitwise_xor.at(bitmaps, np.repeat(firsts[:-1], elements.value_lengths()) + words, 1 << bits)
+    return pa.ListArray.from_arrays(firsts, bitmaps)
+
+
+def _most_overlap(one: Column, other: Column) -> Column:
+    """A bound on what two sets share if this is the first list in which they meet."""
+    differing = sum(F.bit_count(one.bitmap[word].bitwiseXOR(other.bitmap[word])) for word in range(BITMAP_WORDS))
+    by_bitmap = F.shiftright(one.size - one.private + other.size - other.private - differing, 1)
+    return F.least(one.reach, other.reach, by_bitmap)
+
+
 def rare_prefixes(sets: DataFrame, threshold: Fraction, stage: storage.Stage) -> DataFrame:
-    """Each set's ``size``, the number of its ``private`` elements, and the shared ones of its ``prefix``.
+    """Each set's ``size``, its number of ``private`` elements, and the ``prefix`` and ``bitmap`` of the others.
 
     The prefix is long enough to hold the two rarest elements that the set has in common with any partner. A set with
     too many private elements can have no partner and is left out.
@@ -52,7 +72,8 @@ def rare_prefixes(sets: DataFrame, threshold: Fraction, stage: storage.Stage) ->
     ordered = entries.join(frequencies, "element").groupBy("set_id", "size").agg(by_rarity)
     spare = F.size("shared") - _ceiling(size, threshold)
     prefix = F.slice("shared", 1, (spare + 2).cast("int")).alias("prefix")
-    return ordered.where(spare >= 0).select("set_id", "size", (size - F.size("shared")).alias("private"), prefix)
+    bitmap = F.arrow_udf(_parity_bitmaps, "array<long>")("shared.element").alias("bitmap")
+    return ordered.where(spare >= 0).select("set_id", size, (size - F.size("shared")).alias("private"), prefix, bitmap)
 
 
 def cheapest_boundary(prefixes: DataFrame) -> int:
@@ -99,16 +120,18 @@ def postings(prefixes: DataFrame, threshold: Fraction, boundary: int) -> DataFra
 
 
 def _leader_pairs(lists: DataFrame) -> DataFrame:
-    """Each set with the other set that leads most of its lists."""
-    votes = lists.where("leader != set_id").groupBy("set_id", "leader").count()
-    return votes.groupBy("set_id").agg(F.max(F.struct("count", "leader")).leader).toDF("src", "dst")
+    """Each set with the other set that leads most of its lists, and with the leaders of its crowded ones."""
+    votes = lists.where("leader != set_id").groupBy("set_id", "leader")
+    votes = votes.agg(F.count("*").alias("lists"), F.bool_or(F.col("sets") >= CROWDED_LIST).alias("crowded"))
+    rank = F.row_number().over(Window.partitionBy("set_id").orderBy(F.desc("lists"), "leader"))
+    return votes.withColumn("rank", rank).where("rank = 1 OR crowded").selectExpr("set_id AS src", "leader AS dst")
 
 
-def _remaining_pairs(lists: DataFrame, classes: DataFrame, threshold: Fraction, stage: storage.Stage) -> DataFrame:
-    """The pairs of sets that share a list but not a class, and whose sizes and places allow a link.
+def _open_lanes(lists: DataFrame, classes: DataFrame, threshold: Fraction, stage: storage.Stage) -> DataFrame:
+    """The postings that still have to meet others, as one to be ``found``, as a ``seeker`` or as both.
 
     Two sets of the leader's class never meet: each list has one lane in which those are found, scanned only by the
-    rest, and one for finding the rest. A lane is joined in tiles of `TILE_ROWS` a side.
+    rest, and one for finding the rest. ``row`` and ``column`` count a lane's tiles of `TILE_ROWS` a side.
     """
 
     def with_class(df: DataFrame, column: str, name: str) -> DataFrame:
@@ -117,15 +140,6 @@ def _remaining_pairs(lists: DataFrame, classes: DataFrame, threshold: Fraction,
     def tiles(role: str) -> Column:
         return F.ceil(F.count_if(role) / TILE_ROWS)
 
-    def side(role: str, own: str, other: str) -> DataFrame:
-        return mixed.where(role).select(
-            "signature",
-            "lane",
-            F.pmod(F.xxhash64("set_id"), own).alias(own),
-            F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other),
-            F.struct("set_id", "size", "reach", "class").alias(role),
-        )
-
     size, leads, lane = F.col("size"), F.col("class") == F.col("leader_class"), F.col("lane")
     lanes = with_class(with_class(lists, "leader", "leader_class"), "set_id", "class")
     lanes = lanes.withColumn("lane", F.explode(F.array(F.lit(True), F.lit(False)))).withColumns(
@@ -134,15 +148,28 @@ def _remaining_pairs(lists: DataFrame, classes: DataFrame, threshold: Fraction,
             "seeker": F.col("scans") & ~(lane & leads),
         }
     )
-    lanes = stage(lanes.where("found OR seeker").drop("leader", "leader_class", "scans"))
+    lanes = stage(lanes.where("found OR seeker").drop("leader", "leader_class", "scans", "sets"))
     shapes = lanes.groupBy("signature", "lane").agg(tiles("found").alias("row"), tiles("seeker").alias("column"))
-    mixed = lanes.join(stage(shapes.where((F.col("row") > 0) & (F.col("column") > 0))), ["signature", "lane"])
+    return lanes.join(stage(shapes.where((F.col("row") > 0) & (F.col("column") > 0))), ["signature", "lane"])
+
+
+def _remaining_pairs(lanes: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs of sets that share a lane but not a class, and whose sizes, places and bitmaps allow a link."""
+
+    def side(role: str, own: str, other: str) -> DataFrame:
+        return lanes.where(role).select(
+            "signature",
+            "lane",
+            F.pmod(F.xxhash64("set_id"), own).alias(own),
+            F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other),
+            F.struct("set_id", "size", "private", "reach", "bitmap", "class").alias(role),
+        )
 
     found, seeker = F.col("found"), F.col("seeker")
     met = side("seeker", "column", "row").join(side("found", "row", "column"), ["signature", "lane", "row", "column"])
     in_order = (found.size < seeker.size) | ((found.size == seeker.size) & (found.set_id < seeker.set_id))
-    in_reach = _suffices(F.least(found.reach, seeker.reach), found.size, seeker.size, threshold)
-    met = met.where((found["class"] != seeker["class"]) & in_order & in_reach)
+    may_link = _suffices(_most_overlap(found, seeker), found.size, seeker.size, threshold)
+    met = met.where((found["class"] != seeker["class"]) & in_order & may_link)
     return met.select(found.set_id.alias("src"), seeker.set_id.alias("dst")).distinct()
 
 
@@ -164,8 +191,9 @@ def similar_classes(sets: DataFrame, threshold: Fraction, boundary: int | None =
         # The set with the least of its own is nearest to what a group of near copies has in common.
         leader = F.min(F.struct("oddness", "set_id")).set_id.alias("leader")
         leaders = stage(posted.groupBy("signature").agg(leader, F.count("*").alias("sets")).where("sets > 1"))
-        lists = stage(posted.join(leaders, "signature").drop("oddness", "sets"))
+        lists = stage(posted.join(leaders, "signature").drop("oddness"))
 
         first = stage(_links(stage(_leader_pairs(lists)), sets, threshold))
-        rest = stage(_remaining_pairs(lists, connected_components(first), threshold, stage))
+        lanes = _open_lanes(lists, connected_components(first), threshold, stage)
+        rest = stage(_remaining_pairs(stage(lanes.join(prefixes.drop("size", "prefix"), "set_id")), threshold))
         return connected_components(first.union(_links(rest, sets, threshold))).toDF("set_id", "root")

@@ -59,6 +59,25 @@ def test_classes_equal_those_of_all_pairs_at_any_boundary(spark, monkeypatch, ng
     assert_same_rows(found, _all_pairs(rows, ngram, Fraction(threshold)))
 
 
+def test_crowds_just_above_or_below_the_threshold_are_not_compared_pair_by_pair(spark, monkeypatch):
+    def counted(pairs, *others):
+        compared.append(pairs.count())
+        return verify(pairs, *others)
+
+    chance, compared, verify = random.Random(1), [], set_join._links
+    monkeypatch.setattr(set_join, "_links", counted)
+    short, long = made_up_words(chance, 150), made_up_words(chance, 400)
+    texts = []
+    for _ in range(400):
+        changed = set(chance.sample(range(4, 146, 4), 3))
+        texts.append(" ".join(f"x{chance.random()}" if place in changed else word for place, word in enumerate(short)))
+    for version in (long, long[:360] + made_up_words(chance, 40)):
+        texts += [" ".join([*version, f"x{chance.random()}"]) for _ in range(300)]
+    classes = jaccard_classes(frame(spark, enumerate(texts), DOCUMENTS), 4, 0.85)
+    assert classes.where("doc_id >= 400").select("component_id").distinct().count() == 2
+    assert sum(compared) < 3 * len(texts)
+
+
 def test_the_boundary_lies_between_sets_of_common_elements_and_large_ones(spark):
     chance = random.Random(1)
     small = [chance.sample(range(25), 6) for _ in range(2000)]

@@ -2,10 +2,13 @@ WITH RECURSIVE split AS (
     SELECT doc_id, regexp_extract_all(
         translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+') AS words
     FROM documents
+), words AS (
+    SELECT doc_id, len(words) AS size, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split
 ), shingles AS (
-    SELECT DISTINCT doc_id,
-        unnest([array_to_string(words[place + 1:place + 4], ' ') FOR place IN range(greatest(len(words) - 3, 1))]) AS shingle
-    FROM split WHERE len(words) > 0
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER next_four AS shingle
+    FROM words
+    WINDOW next_four AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING)
+    QUALIFY place <= greatest(size - 3, 1)
 ), sizes AS (
     SELECT doc_id, count(*) AS size FROM shingles GROUP BY doc_id
 ), common AS (

@@ -39,16 +39,20 @@ def merge_duplicate_flows(records: DataFrame) -> DataFrame:
     """
     endpoints = [*HOST_PAIR, "port_src", "port_dst"]
     start = parse_flow_time(F.col("timestamp_start")).alias("start")
-    reports = records.select("record_id", EXPORTER, "bytes", start, *endpoints, protocol()).distinct()
+    reports = records.select("record_id", EXPORTER, "bytes", start, *endpoints, protocol())
     identity = ["start", *endpoints, "ip_proto"]
-    alone = F.when(F.greatest(*map(F.isnull, identity)), F.col("record_id"))
-    most_bytes_then_least_id = F.struct("bytes", F.bitwise_not("record_id"))
-    flows = reports.groupBy(*identity, alone).agg(
-        F.max_by(F.struct("record_id", EXPORTER, "bytes"), most_bytes_then_least_id).alias("kept"),
-        F.count("*").alias("records"),
-        F.count_distinct(EXPORTER).alias("exporters"),
+    alone = F.when(F.greatest(*map(F.isnull, identity)), F.col("record_id")).alias("alone")
+    most_bytes_then_least_id = F.struct("bytes", F.bitwise_not("record_id").alias("earliness"), "record_id", EXPORTER)
+    # As bits of a bitmap, repeated records count once without a shuffle of their own.
+    parts = reports.groupBy(*identity, alone, EXPORTER, bitmap_number("record_id")).agg(
+        F.max(most_bytes_then_least_id).alias("kept"), F.bit_count(bitmap(F.col("record_id"))).alias("records")
     )
-    return flows.select("kept.*", "records", "exporters")
+    flows = parts.groupBy(*identity, "alone").agg(
+        F.max("kept").alias("kept"),
+        F.sum("records").alias("records"),
+        F.size(F.collect_set(EXPORTER)).cast("long").alias("exporters"),
+    )
+    return flows.select("kept.record_id", f"kept.{EXPORTER}", "kept.bytes", "records", "exporters")
 
 
 @command

@@ -40,8 +40,9 @@ def _find_centres(hosts: DataFrame, clusters: int) -> list[list[float]]:
     """
     equal = hosts.groupBy(*FEATURES).agg(F.count("*").alias("weight"))
     equal, measured = storage.stage_measured(equal, count=F.count("*"), variance=sum(map(F.var_pop, FEATURES)))
-    if not measured["count"]:
-        return []
+    if measured["count"] < 2:
+        # Spark's k-means fails unless there are two points to tell apart.
+        return [list(point) for point in equal.select(*FEATURES).collect()]
     points = in_fixed_order(equal, FEATURES, measured["count"]).select(feature_vector(FEATURES), "weight").persist()
     tolerance = TOLERANCE * measured["variance"] ** 0.5
 

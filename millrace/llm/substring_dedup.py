@@ -129,6 +129,19 @@ def _spans(name: str, condition: Column) -> Column:
     return F.collect_list(F.when(condition, F.struct("start", "end"))).alias(name)
 
 
+def _suspects(units: DataFrame, rules: Rules, stage: storage.Stage) -> DataFrame:
+    """The documents that may lose something: their later ``lines``, and their ``windows`` ``anchored`` in a repeat."""
+    anchor, length = F.col("anchor"), F.col("end") - F.col("start")
+    leads = _later(units.where(~anchor), stage).unionByName(units.where(anchor))
+    documents = leads.groupBy(*_DOCUMENT).agg(
+        _spans("lines", ~anchor),
+        _spans("anchored", anchor),
+        F.sum(F.when(~anchor, length)).alias("line_words"),
+        F.sum(F.when(anchor, length)).alias("windows"),
+    )
+    return documents.where((F.col("line_words") >= rules.min_words) | (F.col("windows") > 0))
+
+
 def _with_cuts(docs: DataFrame, rules: Rules, rank: str | None) -> DataFrame:
     """Each ``row`` as a struct, beside the results of `find_repeats`."""
     rows = docs.select(
@@ -137,25 +150,18 @@ def _with_cuts(docs: DataFrame, rules: Rules, rank: str | None) -> DataFrame:
         F.col("doc_id").cast("long"),
         F.hash("text").alias("variant"),
     )
-    text, anchor = F.make_valid_utf8("row.text").alias("text"), F.col("anchor")
+    text = F.make_valid_utf8("row.text").alias("text")
     ranked = rows.where(F.isnotnull("doc_id")).select(*_DOCUMENT, text)
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     with storage.scratch(docs.sparkSession) as stage:
         units = stage(shared_records(ranked, rules.lines_and_anchors, _UNIT, size // BYTES_PER_RECORD))
-        length = F.col("end") - F.col("start")
-        suspects = _later(units.where(~anchor), stage).unionByName(units.where(anchor)).groupBy(*_DOCUMENT).agg(
-            _spans("lines", ~anchor),
-            _spans("anchored", anchor),
-            F.sum(F.when(~anchor, length)).alias("line_words"),
-            F.sum(F.when(anchor, length)).alias("windows"),
-        )
-        suspects = stage(suspects.where((F.col("line_words") >= rules.min_words) | (F.col("windows") > 0)))
+        suspects = stage(_suspects(units, rules, stage))
         ids = ids_of(storage.stage(suspects.select("doc_id")))
         touched = storage.stage(rows.join(ids, "doc_id", "left_semi").join(suspects, _DOCUMENT, "left"))
 
         anchored = touched.where("windows > 0").select(*_DOCUMENT, text, "lines", "anchored")
         windows = stage(shared_records(anchored, rules.windows, _UNIT, suspects.agg(F.sum("windows")).first()[0] or 0))
-        passages = storage.stage(_later(windows, stage).groupBy(*_DOCUMENT).agg(_spans("passages", ~anchor)))
+        passages = storage.stage(_later(windows, stage).groupBy(*_DOCUMENT).agg(_spans("passages", F.lit(True))))
 
     results = f"clean_text string, removed {SPANS}, n_removed_words long"
     cut = with_computed(touched.join(passages, _DOCUMENT, "left"), rules.cut, results, text, "lines", "passages")

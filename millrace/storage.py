@@ -11,10 +11,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.session import is_local
+from millrace.session import is_local, shuffle_width
 
 Stage = Callable[[DataFrame], DataFrame]
 
+ROWS_PER_FILE = 1_000_000
+
 
 def _resolve(spark: SparkSession, path: str):
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -143,6 +145,16 @@ def scratch(spark: SparkSession) -> Iterator[Stage]:
         folder.remove()
 
 
+def sized_for(rows: int, stage: Stage) -> Stage:
+    """A stage for tables of up to about so many rows, which leaves no tiny file per task of a wide shuffle."""
+
+    def gather_and_stage(df: DataFrame) -> DataFrame:
+        files = max(df.sparkSession.sparkContext.defaultParallelism, rows // ROWS_PER_FILE)
+        return stage(df.repartition(files) if 10 * files < shuffle_width(df.sparkSession) else df)
+
+    return gather_and_stage
+
+
 def stage_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
     """Like `stage`, and also return the given aggregates over all rows."""
     staged = stage(df)

@@ -1,10 +1,10 @@
 """Parquet result tables that take each numbered batch exactly once.
 
 Spark's file sink can only append to one folder. These tables serve the jobs that update rows or feed several
-outputs. Every batch goes to a sub-folder of its own, which counts once its ``_SUCCESS`` file exists, so
-a write that is cut short is invisible and a replayed batch is recognised. A batch costs what it changes, not what
-the table holds: sub-folders are combined on reading, and folded into one at widening intervals so that there are
-never many. A table has one writer at a time.
+outputs. Every batch goes to a sub-folder of its own, which counts once its ``_SUCCESS`` file exists, so a write that is
+cut short is invisible and a replayed batch is recognised. A batch costs what it changes, not what the table holds:
+sub-folders are combined on reading, and folded into one at widening intervals so that there are never many. A table
+has one writer at a time.
 """
 
 import re

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace import storage
+from millrace.functions.numbers import total
 from millrace.llm.binary_codes import MAX_BAND_BITS, Coder, unit_rows
 from millrace.operators.graphs import connected_components
 from millrace.operators.lookups import Lookup
@@ -148,6 +149,7 @@ def cosine_classes(vectors: DataFrame, search: Search = Search()) -> DataFrame:
     rows = vectors.select("vec_id", kind, vector.alias("vector"), F.when(is_usable, fingerprint).alias("fingerprint"))
 
     with storage.scratch(vectors.sparkSession) as stage:
+        stage = storage.sized_for(rows.agg(total("kind.dimension")).first()[0], stage)
         equal = rows.where(F.isnotnull("fingerprint")).groupBy("fingerprint", "kind", "vector")
         distinct = stage(equal.agg(F.min("vec_id").alias("least"), F.count("*").alias("copies")))
         scales = Lookup.of(distinct.groupBy("kind").agg(F.round(F.log2(F.count("*"))).cast("int").alias("scale")))

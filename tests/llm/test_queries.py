@@ -2,10 +2,13 @@
 
 import html
 import re
+import runpy
+import sys
 
 import pytest
 from pyspark.sql import functions as F
 
+from millrace import cli
 from millrace.llm import queries
 from millrace.llm.sql import load_sql
 from millrace.llm.tables import read_table
@@ -39,3 +42,11 @@ def test_the_main_text_of_the_sample_pages_is_their_article(spark, corpus_dir):
         blocks = re.split("</?(?:p|h1|br)>", (article[1] if article else page.html or "").replace("<b>", ""))
         expected = "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
         assert (page.text, page.n_chars) == (expected, len(expected))
+
+
+def test_a_query_runs_as_a_command(spark, corpus_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda name: spark)
+    monkeypatch.setattr(sys, "argv", ["", "chat-examples", "--data-dir", corpus_dir, "--save-to", f"{tmp_path}/chat"])
+    runpy.run_module("millrace.llm", run_name="__main__")
+    replies = read_table(spark, corpus_dir, "conversations").where("role = 'assistant'")
+    assert spark.read.parquet(f"{tmp_path}/chat").count() == replies.count()

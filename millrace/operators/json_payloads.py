@@ -36,6 +36,11 @@ def decode_json(df: DataFrame, schema: StructType, column: str = "msg_value", in
     return with_evaluated(parsed, into, F.when(is_object, record))
 
 
+def may_be_respelt(texts: Iterable[str]) -> Column:
+    """Whether any of these decoded string fields looks like a number as Spark spells it anew."""
+    return F.concat_ws("|", F.lit(""), *texts, F.lit("")).rlike(r"\|-?(?:\d++\.\d|Infinity|0\|)")
+
+
 def quote_numbers(payload: Column, names: Iterable[str]) -> Column:
     """JSON text with the numbers under these names in quotes, so that a string field gets them as they are spelt.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from millrace import schemas
 from millrace.commands import command
 from millrace.functions.times import from_epoch_millis, utc_date
-from millrace.operators.json_payloads import decode_json, quote_numbers
+from millrace.operators.json_payloads import decode_json, may_be_respelt, quote_numbers
 from millrace.operators.nested import promote, prune, select_paths, unnest
 from millrace.operators.ranking import latest
 from millrace.sources.files import read_table
@@ -68,9 +68,13 @@ def sale_date() -> Column:
 def decode_headers(messages: DataFrame) -> DataFrame:
     """Each message's position, header fields and address fields; all fields are null for an unreadable payload."""
     paths = [*HEADER_FIELDS, *(f"{ADDRESS}.{name}" for name in schemas.ADDRESS.names)]
-    texts = [field.name for field in (*schemas.INVOICE, *schemas.ADDRESS) if field.dataType == schemas.STRING]
-    messages = messages.withColumn("msg_value", quote_numbers(F.col("msg_value"), texts))
-    return select_paths(decode_invoices(messages, *paths), [*POSITION, *(f"invoice.{path}" for path in paths)])
+    names = [field.name for field in (*schemas.INVOICE, *schemas.ADDRESS) if field.dataType == schemas.STRING]
+    texts = [f"invoice.{path}" for path in paths if path.rpartition(".")[2] in names]
+    # The rare payloads in which the parser may have respelt a number as text are read a second time.
+    quoted = F.when(may_be_respelt(texts), quote_numbers(F.col("msg_value"), names))
+    once = decode_invoices(messages, *paths).select(*POSITION, F.col("invoice").alias("plain"), quoted.alias("quoted"))
+    twice = decode_invoices(once, *paths, column="quoted").withColumn("invoice", F.coalesce("invoice", "plain"))
+    return select_paths(twice, [*POSITION, *(f"invoice.{path}" for path in paths)])
 
 
 @command

@@ -177,6 +177,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     with storage.scratch(edges.sparkSession) as stage:
         edges, merges = stage(undirected(edges)), []
+        stage = storage.sized_for(2 * edges.count(), stage)
         while not merges or not edges.isEmpty():
             step = len(merges)
             ends = edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace import storage
+from millrace.functions.numbers import total
 from millrace.llm.kernels import with_computed
 from millrace.llm.repeats import ids_of, records_of, shared_records
 from millrace.llm.set_join import similar_classes
@@ -69,9 +70,10 @@ class _Shingler:
         return records_of(_PROBE, keys, high=sets["high"][rows], needed=self._margin(overlap)[rows])
 
 
-def _sets_that_may_link(docs: DataFrame, distinct: DataFrame, shingler: _Shingler, stage: storage.Stage) -> DataFrame:
+def _sets_that_may_link(
+    docs: DataFrame, distinct: DataFrame, shingler: _Shingler, shingles: int, stage: storage.Stage
+) -> DataFrame:
     """Of the ``distinct`` sets, those that share enough probes, each with a ``set_id`` and all its ``elements``."""
-    shingles = distinct.agg(F.sum("n_shingles")).first()[0] or 0
     shared = shared_records(docs.select("text"), shingler.probes, _PROBE, int(2 * (1 - shingler.threshold) * shingles))
     enough = shared.groupBy("high", "needed").count().where("count >= needed")
     ids = ids_of(stage(distinct.join(enough, "high", "left_semi").select("first.doc_id")))
@@ -92,10 +94,12 @@ def _classify(docs: DataFrame, ngram: int, threshold: float, boundary: int | Non
     members = with_computed(docs, shingler.sets, "n_shingles long, high long, low long", "text")
     members = storage.stage(members.withColumn("variant", F.xxhash64("text")).drop("text"))
     takes_part = F.isnotnull("doc_id") & (F.col("n_shingles") > 0)
+    shingles = members.agg(total("n_shingles")).first()[0]
     with storage.scratch(docs.sparkSession) as stage:
+        stage = storage.sized_for(shingles, stage)
         equal = members.where(takes_part).groupBy(*_FINGERPRINT, "n_shingles")
         distinct = stage(equal.agg(F.min(F.struct("doc_id", "variant")).alias("first"), F.count("*").alias("copies")))
-        sets = _sets_that_may_link(docs, distinct, shingler, stage)
+        sets = _sets_that_may_link(docs, distinct, shingler, shingles, stage)
         roots = similar_classes(sets, shingler.threshold, boundary).join(sets, "set_id").select(*_FINGERPRINT, "root")
         grouped = stage(distinct.join(roots, _FINGERPRINT, "left").where("copies > 1 OR root IS NOT NULL"))
         least = stage(grouped.groupBy("root").agg(F.min("first").alias("least")))

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace import storage
+from millrace.functions.numbers import total
 from millrace.operators.graphs import connected_components
 
 # Shuffling one posting takes about as long as scanning this many.
@@ -79,16 +80,16 @@ def rare_prefixes(sets: DataFrame, threshold: Fraction, stage: storage.Stage) ->
 def cheapest_boundary(prefixes: DataFrame) -> int:
     """The size up to which sets should list pairs, by the postings that they would write and scan either way."""
 
-    def total(power: int) -> Column:
+    def power_sum(power: int) -> Column:
         return F.aggregate("prefix.frequency", F.lit(0.0), lambda done, frequency: done + F.pow(frequency, power))
 
     length = F.size("prefix").cast("double")
     steps = prefixes.groupBy(F.ceil(F.log2("size") * SIZE_STEPS_PER_DOUBLING)).agg(
         F.max("size"),
         F.count("*"),
-        F.sum(POSTING_COST * (length - 1) + total(1) - F.element_at("prefix", -1).frequency),
+        F.sum(POSTING_COST * (length - 1) + power_sum(1) - F.element_at("prefix", -1).frequency),
         F.sum(POSTING_COST * length * (length - 1) / 2),
-        F.sum((F.pow(total(1), 2) - total(2)) / 2),
+        F.sum((F.pow(power_sum(1), 2) - power_sum(2)) / 2),
     )
     if not (steps := sorted(steps.collect())):
         return 0
@@ -186,6 +187,7 @@ def similar_classes(sets: DataFrame, threshold: Fraction, boundary: int | None =
     ``boundary`` overrides the size up to which a set is small. It changes the work, but never the result.
     """
     with storage.scratch(sets.sparkSession) as stage:
+        stage = storage.sized_for(sets.agg(total(_size("elements"))).first()[0], stage)
         prefixes = stage(rare_prefixes(sets, threshold, stage))
         posted = postings(prefixes, threshold, cheapest_boundary(prefixes) if boundary is None else boundary)
         # The set with the least of its own is nearest to what a group of near copies has in common.

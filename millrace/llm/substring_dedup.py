@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace import storage
+from millrace.functions.numbers import total
 from millrace.llm.kernels import with_computed
 from millrace.llm.repeats import ids_of, records_of, shared_records
 from millrace.llm.texts import Phrases, Texts, Words, bounds_of, covered, enumerate_groups, runs
@@ -152,16 +153,17 @@ def _with_cuts(docs: DataFrame, rules: Rules, rank: str | None) -> DataFrame:
     )
     text = F.make_valid_utf8("row.text").alias("text")
     ranked = rows.where(F.isnotnull("doc_id")).select(*_DOCUMENT, text)
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    expected = docs.agg(total(F.octet_length("text"))).first()[0] // BYTES_PER_RECORD
     with storage.scratch(docs.sparkSession) as stage:
-        units = stage(shared_records(ranked, rules.lines_and_anchors, _UNIT, size // BYTES_PER_RECORD))
+        stage, keep = storage.sized_for(expected, stage), storage.sized_for(expected, storage.stage)
+        units = stage(shared_records(ranked, rules.lines_and_anchors, _UNIT, expected))
         suspects = stage(_suspects(units, rules, stage))
-        ids = ids_of(storage.stage(suspects.select("doc_id")))
-        touched = storage.stage(rows.join(ids, "doc_id", "left_semi").join(suspects, _DOCUMENT, "left"))
+        ids = ids_of(keep(suspects.select("doc_id")))
+        touched = keep(rows.join(ids, "doc_id", "left_semi").join(suspects, _DOCUMENT, "left"))
 
         anchored = touched.where("windows > 0").select(*_DOCUMENT, text, "lines", "anchored")
-        windows = stage(shared_records(anchored, rules.windows, _UNIT, suspects.agg(F.sum("windows")).first()[0] or 0))
-        passages = storage.stage(_later(windows, stage).groupBy(*_DOCUMENT).agg(_spans("passages", F.lit(True))))
+        windows = stage(shared_records(anchored, rules.windows, _UNIT, suspects.agg(total("windows")).first()[0]))
+        passages = keep(_later(windows, stage).groupBy(*_DOCUMENT).agg(_spans("passages", F.lit(True))))
 
     results = f"clean_text string, removed {SPANS}, n_removed_words long"
     cut = with_computed(touched.join(passages, _DOCUMENT, "left"), rules.cut, results, text, "lines", "passages")

@@ -53,7 +53,8 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str | None = None, capacity: int
         return pa.record_batch(columns, ["doc_id", "piece", "start", "length", "ids"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pieces(batch[rows]) for batch in batches for rows in slices(batch["text"], ENCODE_BYTES))
+        yield from (pieces(batch[rows]) for batch in batches for rows in slices(batch["text"], ENCODE_BYTES))
+        pa.default_memory_pool().release_unused()
 
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, piece int, start long, length long, ids binary"
     return docs.select("doc_id", "text").mapInArrow(cut, schema)

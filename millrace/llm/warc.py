@@ -21,13 +21,15 @@ from millrace import storage
 from millrace.llm.kernels import limit_arrow_batches
 from millrace.llm.warc_format import Record, decode_record, encode_record, scan_records
 from millrace.operators.lookups import Lookup
+from millrace.session import shuffle_width
 
 _HEADER = "record_id string, record_type string, original_id string, page_id long, url string"
 RECORDS = f"{_HEADER}, payload binary"
 INDEX = f"{_HEADER}, digest string, file string, offset long, length long"
 
 ARCHIVE_BYTES = 1024**3
-# An archive is read by several tasks, a stretch each; a request reads over gaps that cost less than another would.
+TASK_BYTES = 128 * 1024 * 1024
+# A request fetches one stretch of an archive, and reads over gaps that cost less than another request would.
 STRETCH_BYTES = 2 * 1024 * 1024
 MAX_GAP_BYTES = 64 * 1024
 INDEX_ROWS_PER_BATCH = 4096
@@ -173,8 +175,12 @@ def read_records(selected: DataFrame, max_gap: int = MAX_GAP_BYTES) -> DataFrame
                     data = archive.read_at(sum(spans[-1]), request[0][1])
                     yield _batch([decode_record(data[start : start + length]) for start, length in spans], schema)
 
-    ranges = selected.select("file", "offset", "length").repartition("file", F.floor(F.col("offset") / STRETCH_BYTES))
-    return ranges.sortWithinPartitions("file", "offset").mapInArrow(fetch, RECORDS)
+    # Left to itself, Spark would size the tasks by the index rows and not by the far larger records behind them.
+    ranges, measured = storage.stage_measured(selected.select("file", "offset", "length"), size=F.sum("length"))
+    size = measured["size"] or 0
+    tasks = max(size // TASK_BYTES, min(1 + size // STRETCH_BYTES, shuffle_width(selected.sparkSession)))
+    in_order = ranges.repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset")
+    return in_order.mapInArrow(fetch, RECORDS)
 
 
 def with_originals(selected: DataFrame, index: DataFrame) -> DataFrame:

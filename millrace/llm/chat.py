@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 ASSISTANT = "assistant"
 # The examples of a conversation grow with its square, so those of a long one are written by several tasks.
-EXAMPLES_PER_PART = 16
+EXAMPLES_PER_PART = 32
 
 
 @dataclass(frozen=True)
@@ -72,7 +72,8 @@ def expand_prefixes(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -
     An example's ``text`` is the first ``n_turns`` turns of its conversation, of which only the last one's content is
     trained on: the code points from ``loss_start`` up to ``loss_end``, counted from 0. Examples are numbered from 0
     in ``example``, and the one with the whole conversation ``is_last``. If a conversation doesn't end with a reply,
-    that one has an empty mask and isn't ``trainable``; it is there so that no turn is lost.
+    that one has an empty mask and isn't ``trainable``; it is there so that no turn is lost. The examples of a
+    long conversation are made by several tasks, which ``in_parts`` tells.
 
     Turns are ordered by ``turn``, with nulls last, then by role and text. A null role or text is empty, repeated rows
     are separate turns, and the rows without ``conv_id`` are one conversation. A conversation has to fit in one row,
@@ -89,19 +90,26 @@ def expand_prefixes(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -
     def ends_example(count: Column) -> Column:
         return (count == F.size("turns")) | F.element_at("turns", count).reply_chars.isNotNull()
 
-    conversations = turns.groupBy("conv_id").agg(F.transform(in_order, rendered).alias("turns"))
+    conversations = turns.groupBy("conv_id").agg(
+        F.transform(in_order, rendered).alias("turns"), F.count("*").alias("all_turns")
+    )
     conversations = conversations.withColumn("ends", F.filter(F.sequence(F.lit(1), F.size("turns")), ends_example))
+    is_long = F.col("all_turns") > 2 * EXAMPLES_PER_PART
+    whole = conversations.where(~is_long).withColumns({"first": F.lit(0), "in_parts": F.lit(False)})
+    parts = _spread(conversations.where(is_long)).withColumn("in_parts", F.lit(True))
+    return _examples(whole, template).union(_examples(parts, template))
+
+
+def _spread(conversations: DataFrame) -> DataFrame:
+    """A row for each few examples from the ``first`` on, with the turns that they need, dealt over all tasks."""
     firsts = F.explode_outer(F.sequence(F.lit(0), F.size("ends") - 1, F.lit(EXAMPLES_PER_PART)))
-    own_ends = F.slice("ends", F.col("first") + 1, EXAMPLES_PER_PART)
-    parts = conversations.withColumn("first", firsts).select(
-        "conv_id",
-        "first",
-        own_ends.alias("ends"),
-        F.slice("turns", 1, F.array_max(own_ends)).alias("turns"),
-        F.size("turns").alias("all_turns"),
-    )
+    ends = F.slice("ends", F.col("first") + 1, EXAMPLES_PER_PART)
+    needed = {"ends": ends, "turns": F.slice("turns", 1, F.array_max(ends))}
+    return conversations.withColumn("first", firsts).withColumns(needed).repartition("conv_id", "first")
+
 
-    examples = parts.repartition("conv_id", "first").select("*", F.posexplode_outer("ends").alias("place", "n_turns"))
+def _examples(parts: DataFrame, template: ChatTemplate) -> DataFrame:
+    examples = parts.select("*", F.posexplode_outer("ends").alias("place", "n_turns"))
     examples = examples.select(
         "conv_id",
         (F.col("first") + F.col("place")).alias("example"),
@@ -109,6 +117,7 @@ def expand_prefixes(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -
         (F.col("n_turns") == F.col("all_turns")).alias("is_last"),
         F.array_join(F.slice("turns.text", 1, "n_turns"), "").alias("text"),
         F.element_at("turns", F.col("n_turns")).reply_chars.alias("reply_chars"),
+        "in_parts",
     )
     loss_end = F.length("text") - len(template.turn_end)
     mask = {
@@ -116,7 +125,7 @@ def expand_prefixes(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -
         "loss_start": loss_end - F.coalesce("reply_chars", F.lit(0)),
         "loss_end": loss_end,
     }
-    return examples.withColumns(mask).drop("reply_chars")
+    return examples.withColumns(mask).select("conv_id", "example", "n_turns", "is_last", "text", *mask, "in_parts")
 
 
 def audit_examples(examples: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
@@ -126,6 +135,11 @@ def audit_examples(examples: DataFrame, template: ChatTemplate = ChatTemplate())
     ``loss_chars`` and ``loss_sha256`` are of all that is trained on, in order. ``formatted_chars`` is the length of all
     ``n_examples`` together.
     """
+    # Taken apart, the examples that one task has made need no second shuffle to be read together.
+    return _audit(examples.where("NOT in_parts"), template).union(_audit(examples.where("in_parts"), template))
+
+
+def _audit(examples: DataFrame, template: ChatTemplate) -> DataFrame:
     read = examples.select(
         "conv_id",
         "example",

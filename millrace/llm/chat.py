@@ -72,8 +72,7 @@ def expand_prefixes(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -
     An example's ``text`` is the first ``n_turns`` turns of its conversation, of which only the last one's content is
     trained on: the code points from ``loss_start`` up to ``loss_end``, counted from 0. Examples are numbered from 0
     in ``example``, and the one with the whole conversation ``is_last``. If a conversation doesn't end with a reply,
-    that one has an empty mask and isn't ``trainable``; it is there so that no turn is lost. The examples of a
-    long conversation are made by several tasks, which ``in_parts`` tells.
+    that one has an empty mask and isn't ``trainable``; it is there so that no turn is lost.
 
     Turns are ordered by ``turn``, with nulls last, then by role and text. A null role or text is empty, repeated rows
     are separate turns, and the rows without ``conv_id`` are one conversation. A conversation has to fit in one row,
@@ -95,9 +94,8 @@ def expand_prefixes(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -
     )
     conversations = conversations.withColumn("ends", F.filter(F.sequence(F.lit(1), F.size("turns")), ends_example))
     is_long = F.col("all_turns") > 2 * EXAMPLES_PER_PART
-    whole = conversations.where(~is_long).withColumns({"first": F.lit(0), "in_parts": F.lit(False)})
-    parts = _spread(conversations.where(is_long)).withColumn("in_parts", F.lit(True))
-    return _examples(whole, template).union(_examples(parts, template))
+    whole = conversations.where(~is_long).withColumn("first", F.lit(0))
+    return _examples(whole.unionByName(_spread(conversations.where(is_long))), template)
 
 
 def _spread(conversations: DataFrame) -> DataFrame:
@@ -117,7 +115,6 @@ def _examples(parts: DataFrame, template: ChatTemplate) -> DataFrame:
         (F.col("n_turns") == F.col("all_turns")).alias("is_last"),
         F.array_join(F.slice("turns.text", 1, "n_turns"), "").alias("text"),
         F.element_at("turns", F.col("n_turns")).reply_chars.alias("reply_chars"),
-        "in_parts",
     )
     loss_end = F.length("text") - len(template.turn_end)
     mask = {
@@ -125,7 +122,7 @@ def _examples(parts: DataFrame, template: ChatTemplate) -> DataFrame:
         "loss_start": loss_end - F.coalesce("reply_chars", F.lit(0)),
         "loss_end": loss_end,
     }
-    return examples.withColumns(mask).select("conv_id", "example", "n_turns", "is_last", "text", *mask, "in_parts")
+    return examples.withColumns(mask).drop("reply_chars")
 
 
 def audit_examples(examples: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
@@ -135,11 +132,6 @@ def audit_examples(examples: DataFrame, template: ChatTemplate = ChatTemplate())
     ``loss_chars`` and ``loss_sha256`` are of all that is trained on, in order. ``formatted_chars`` is the length of all
     ``n_examples`` together.
     """
-    # Taken apart, the examples that one task has made need no second shuffle to be read together.
-    return _audit(examples.where("NOT in_parts"), template).union(_audit(examples.where("in_parts"), template))
-
-
-def _audit(examples: DataFrame, template: ChatTemplate) -> DataFrame:
     read = examples.select(
         "conv_id",
         "example",

@@ -145,14 +145,19 @@ def scratch(spark: SparkSession) -> Iterator[Stage]:
         folder.remove()
 
 
-def sized_for(rows: int, stage: Stage) -> Stage:
-    """A stage for tables of up to about so many rows, which leaves no tiny file per task of a wide shuffle."""
+def gathered(df: DataFrame, rows: int) -> DataFrame:
+    """A table of up to about so many rows, in few enough tasks to leave no tiny file per task of a wide shuffle.
+
+    Spark deals rows out by their bytes, so a task that is run again after the loss of an executor must give the very
+    same rows: sort collected lists before this step, and add generated ids after it.
+    """
+    files = max(df.sparkSession.sparkContext.defaultParallelism, rows // ROWS_PER_FILE)
+    return df.repartition(files) if 10 * files < shuffle_width(df.sparkSession) else df
 
-    def gather_and_stage(df: DataFrame) -> DataFrame:
-        files = max(df.sparkSession.sparkContext.defaultParallelism, rows // ROWS_PER_FILE)
-        return stage(df.repartition(files) if 10 * files < shuffle_width(df.sparkSession) else df)
 
-    return gather_and_stage
+def sized_for(rows: int, stage: Stage) -> Stage:
+    """A stage for tables of up to about so many rows, which are `gathered` first."""
+    return lambda df: stage(gathered(df, rows))
 
 
 def stage_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:

@@ -95,7 +95,9 @@ class Search:
         return pa.array(coded, pa.struct({"code": pa.binary(), "factor": pa.float64(), "cells": pa.list_(pa.int64())}))
 
     def link(self, tile: pa.Table) -> pa.Table:
-        """For each vector with links in a tile: the rows that it links to, and a vector of its class."""
+        """For each vector with links in a tile: the rows that it links to, and the least vector of its class."""
+        # Rows arrive in any order, and a task that is run again has to give the same answer.
+        tile = tile.sort_by("node")
         ((_, units),) = _by_dimension(tile["vector"].combine_chunks())
         coder, (band, scale) = self._coder(units.shape[1]), (tile[name][0].as_py() for name in ("band", "scale"))
         nodes, copies, factors, block = (tile[name].to_numpy() for name in ("node", "copies", "factor", "block"))
@@ -148,14 +150,14 @@ def cosine_classes(vectors: DataFrame, search: Search = Search()) -> DataFrame:
     kind = F.struct("label", F.size(vector).alias("dimension")).alias("kind")
     rows = vectors.select("vec_id", kind, vector.alias("vector"), F.when(is_usable, fingerprint).alias("fingerprint"))
 
-    with storage.scratch(vectors.sparkSession) as stage:
-        stage = storage.sized_for(rows.agg(total("kind.dimension")).first()[0], stage)
+    with storage.scratch(vectors.sparkSession) as write:
+        stage = storage.sized_for(rows.agg(total("kind.dimension")).first()[0], write)
         equal = rows.where(F.isnotnull("fingerprint")).groupBy("fingerprint", "kind", "vector")
         distinct = stage(equal.agg(F.min("vec_id").alias("least"), F.count("*").alias("copies")))
         scales = Lookup.of(distinct.groupBy("kind").agg(F.round(F.log2(F.count("*"))).cast("int").alias("scale")))
         encode = F.arrow_udf(search.encode, "code binary, factor double, cells array<long>")
         coded = scales.attach(distinct, ["kind"], ["fingerprint"]).withColumn("coded", encode("vector", "scale"))
-        nodes = stage(coded.select("*", "coded.*", F.monotonically_increasing_id().alias("node")).drop("coded"))
+        nodes = write(coded.select("*", "coded.*", F.monotonically_increasing_id().alias("node")).drop("coded"))
 
         found = stage(_tile_links(nodes, search, stage))
         roots = connected_components(found.selectExpr("node AS src", "mate AS dst"))

@@ -71,16 +71,16 @@ class _Shingler:
 
 
 def _sets_that_may_link(
-    docs: DataFrame, distinct: DataFrame, shingler: _Shingler, shingles: int, stage: storage.Stage
+    docs: DataFrame, distinct: DataFrame, shingler: _Shingler, shingles: int, write: storage.Stage
 ) -> DataFrame:
     """Of the ``distinct`` sets, those that share enough probes, each with a ``set_id`` and all its ``elements``."""
     shared = shared_records(docs.select("text"), shingler.probes, _PROBE, int(2 * (1 - shingler.threshold) * shingles))
     enough = shared.groupBy("high", "needed").count().where("count >= needed")
-    ids = ids_of(stage(distinct.join(enough, "high", "left_semi").select("first.doc_id")))
+    ids = ids_of(write(storage.gathered(distinct.join(enough, "high", "left_semi").select("first.doc_id"), shingles)))
     chosen = docs.join(ids, "doc_id", "left_semi")
     sets = with_computed(chosen, shingler.sets, "high long, low long, elements array<long>", "text")
     sets = sets.select(*_FINGERPRINT, "elements").dropDuplicates(_FINGERPRINT)
-    return stage(sets.withColumn("set_id", F.monotonically_increasing_id()))
+    return write(storage.gathered(sets, shingles).withColumn("set_id", F.monotonically_increasing_id()))
 
 
 def _classify(docs: DataFrame, ngram: int, threshold: float, boundary: int | None) -> DataFrame:
@@ -95,11 +95,11 @@ def _classify(docs: DataFrame, ngram: int, threshold: float, boundary: int | Non
     members = storage.stage(members.withColumn("variant", F.xxhash64("text")).drop("text"))
     takes_part = F.isnotnull("doc_id") & (F.col("n_shingles") > 0)
     shingles = members.agg(total("n_shingles")).first()[0]
-    with storage.scratch(docs.sparkSession) as stage:
-        stage = storage.sized_for(shingles, stage)
+    with storage.scratch(docs.sparkSession) as write:
+        stage = storage.sized_for(shingles, write)
         equal = members.where(takes_part).groupBy(*_FINGERPRINT, "n_shingles")
         distinct = stage(equal.agg(F.min(F.struct("doc_id", "variant")).alias("first"), F.count("*").alias("copies")))
-        sets = _sets_that_may_link(docs, distinct, shingler, shingles, stage)
+        sets = _sets_that_may_link(docs, distinct, shingler, shingles, write)
         roots = similar_classes(sets, shingler.threshold, boundary).join(sets, "set_id").select(*_FINGERPRINT, "root")
         grouped = stage(distinct.join(roots, _FINGERPRINT, "left").where("copies > 1 OR root IS NOT NULL"))
         least = stage(grouped.groupBy("root").agg(F.min("first").alias("least")))

@@ -127,7 +127,8 @@ def _later(units: DataFrame, stage: storage.Stage) -> DataFrame:
 
 
 def _spans(name: str, condition: Column) -> Column:
-    return F.collect_list(F.when(condition, F.struct("start", "end"))).alias(name)
+    """Sorted, so that a task that is run again gives the same rows."""
+    return F.sort_array(F.collect_list(F.when(condition, F.struct("start", "end")))).alias(name)
 
 
 def _suspects(units: DataFrame, rules: Rules, stage: storage.Stage) -> DataFrame:

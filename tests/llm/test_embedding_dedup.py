@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -57,6 +58,15 @@ def test_links_and_classes_equal_those_of_all_pairs(spark, search):
     assert_same_rows(cosine_classes(frame(spark, rows, VECTORS), search), expected)
 
 
+def test_a_tile_gives_the_same_rows_in_whatever_order_its_vectors_arrive():
+    search, vectors = Search(), pa.array(np.concatenate(_pairs_at(0.99, 5)).tolist())
+    coded = search.encode(vectors, pa.array([0] * 10))
+    same = {name: [0] * 10 for name in ("band", "scale", "block", "left", "right")} | {"copies": [1] * 10}
+    own = {"node": range(10), "vector": vectors, "code": coded.field("code"), "factor": coded.field("factor")}
+    for tile in (pa.table(same | own), pa.table(same | own)[::-1]):
+        assert search.link(tile).to_pydict() == {"node": [*range(10)], "links": [1] * 10, "mate": [*range(5)] * 2}
+
+
 def test_odd_vectors_link_with_nothing_and_repeated_rows_with_each_other(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
     rows = [(number, vector, 1) for number, vector in enumerate(unusable * 2)]

@@ -1,6 +1,6 @@
 """The person topic as a change stream: who exists now, and what they were called when."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,16 +21,20 @@ CHANGES = "id int, firstname string, deleted boolean, msg_time timestamp, msg_pa
 NAME_HISTORY = "id int, version_no int, firstname string, valid_from timestamp, valid_to timestamp"
 
 
+def deleted_id() -> Column:
+    """The id that a message deletes: the one that its key spells in plain decimal, if its payload is null."""
+    key = F.col("msg_key").cast("string")
+    return F.when(F.isnull("msg_value") & (key.try_cast("int").cast("string") == key), key.try_cast("int"))
+
+
 def person_changes(messages: DataFrame) -> DataFrame:
     """The messages that change a person.
 
-    A datum with an id sets that id's name, even to null. A null payload deletes the id that its key spells in plain
-    decimal. All other messages change nothing.
+    A datum with an id sets that id's name, even to null, and a null payload removes its `deleted_id`. All other
+    messages change nothing.
     """
-    key, deleted = F.col("msg_key").cast("string"), F.col("msg_value").isNull()
-    deleted_id = F.when(deleted & (key.try_cast("int").cast("string") == key), key.try_cast("int"))
     changes = with_avro_fields(messages, PERSON_AVRO, ["id", "firstname"]).select(
-        F.coalesce("id", deleted_id).alias("id"), "firstname", deleted.alias("deleted"), *SEND_ORDER
+        F.coalesce("id", deleted_id()).alias("id"), "firstname", F.isnull("msg_value").alias("deleted"), *SEND_ORDER
     )
     return changes.where(F.col("id").isNotNull())
 

@@ -6,9 +6,10 @@ earlier run wrote has to be removed. A table has one writer at a time.
 """
 
 import json
-from collections.abc import Iterable
+from collections.abc import Callable, Collection, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace import storage
@@ -20,6 +21,10 @@ _STEP = 10
 _ENTRY = {"isDir": False, "modificationTime": 0, "blockReplication": 1, "blockSize": 128 * 1024**2, "action": "add"}
 
 
+def _name(path: str) -> str:
+    return path.rpartition("/")[2]
+
+
 class _ListedTable(Table):
     def next_batch(self) -> int:
         listings = storage.glob(self.spark, f"{self.path}/_spark_metadata/*.compact")
@@ -31,8 +36,10 @@ class _ListedTable(Table):
     def _listing(self, batch_id: int) -> str:
         return f"{self.path}/_spark_metadata/{_STEP * (batch_id + 1) - 1}.compact"
 
-    def _listed(self, batch_id: int) -> list[storage.File]:
-        _, *entries = storage.read_text(self.spark, self._listing(batch_id)).split("\n")
+    def _listed(self) -> list[storage.File]:
+        if not (count := self.next_batch()):
+            return []
+        _, *entries = storage.read_text(self.spark, self._listing(count - 1)).split("\n")
         return [storage.File(entry["path"], entry["size"]) for entry in map(json.loads, entries)]
 
     def _list(self, files: Iterable[storage.File], batch_id: int) -> storage.OwnPath:
@@ -81,7 +88,7 @@ class PartitionedTable(_ListedTable):
         self._column, self._rows_per_file = self.schema.names[-1], rows_per_file
 
     def _add(self, rows: DataFrame, batch_id: int) -> None:
-        old = self._listed(count - 1) if (count := self.next_batch()) else []
+        old = self._listed()
         new = [file.described() for file in self._new_files(rows, "*/*.parquet")]
         replaced = {file.uri.split("/")[-2] for file in new}
         self._list([file for file in old if file.uri.split("/")[-2] not in replaced] + new, batch_id)
@@ -93,3 +100,35 @@ class PartitionedTable(_ListedTable):
         given, written = rows.count(), self.spark.read.schema(self.schema).parquet(folder).count()
         if given != written:
             raise RuntimeError(f"{given} rows were given but {written} written; the table stays as it was")
+
+
+class ErasableTable(_ListedTable):
+    """A table that batches are appended to, and that rows are erased from by rewriting only the files they are in."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+        super().__init__(spark, path, schema)
+        self._own: dict[str, storage.OwnPath] = {}
+
+    def erase(self, mark: Callable[[DataFrame], DataFrame]) -> list[str]:
+        """Erase the rows to which ``mark`` adds a true column ``erased``. After a stop midway, just call it again.
+
+        Replaced files are removed if this run wrote them. Those of earlier runs are no longer read, but still hold
+        the erased rows: their paths are returned, by every call until the caller has deleted them.
+        """
+        if not self.next_batch():
+            raise FileNotFoundError(f"no table has been written to {self.path}")
+        located = self.read().withColumn("_file", F.col("_metadata.file_name"))
+        if names := {name for (name,) in mark(located).where("erased").select("_file").distinct().collect()}:
+            rows = self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{name}" for name in names))
+            self._add(mark(rows).where("erased IS NOT TRUE"), self.next_batch(), replaced=names)
+        listed = {_name(file.uri) for file in self._listed()}
+        for name in self._own.keys() - listed:
+            self._own[name].remove()
+            del self._own[name]
+        return [path for path in storage.glob(self.spark, f"{self.path}/*.parquet") if _name(path) not in listed]
+
+    def _add(self, rows: DataFrame, batch_id: int, replaced: Collection[str] = ()) -> None:
+        kept = [file for file in self._listed() if _name(file.uri) not in replaced]
+        new = self._new_files(rows, "*.parquet")
+        self._own |= {_name(file.path): file for file in new}
+        self._list(kept + [file.described() for file in new], batch_id)

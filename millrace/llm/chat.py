@@ -72,7 +72,8 @@ def expand_prefixes(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -
     An example's ``text`` is the first ``n_turns`` turns of its conversation, of which only the last one's content is
     trained on: the code points from ``loss_start`` up to ``loss_end``, counted from 0. Examples are numbered from 0
     in ``example``, and the one with the whole conversation ``is_last``. If a conversation doesn't end with a reply,
-    that one has an empty mask and isn't ``trainable``; it is there so that no turn is lost.
+    that one has an empty mask and isn't ``trainable``; it is there so that no turn is lost. ``in_parts`` marks the
+    examples of a long conversation, which several tasks make.
 
     Turns are ordered by ``turn``, with nulls last, then by role and text. A null role or text is empty, repeated rows
     are separate turns, and the rows without ``conv_id`` are one conversation. A conversation has to fit in one row,
@@ -92,25 +93,27 @@ def expand_prefixes(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -
     conversations = turns.groupBy("conv_id").agg(
         F.transform(in_order, rendered).alias("turns"), F.count("*").alias("all_turns")
     )
-    conversations = conversations.withColumn("ends", F.filter(F.sequence(F.lit(1), F.size("turns")), ends_example))
-    is_long = F.col("all_turns") > 2 * EXAMPLES_PER_PART
-    whole = conversations.where(~is_long).withColumn("first", F.lit(0))
-    return _examples(whole.unionByName(_spread(conversations.where(is_long))), template)
+    ends = F.filter(F.sequence(F.lit(1), F.size("turns")), ends_example)
+    numbered = F.transform(ends, lambda count, place: F.struct(place.alias("example"), count.alias("n_turns")))
+    conversations, is_long = conversations.withColumn("ends", numbered), F.col("all_turns") > 2 * EXAMPLES_PER_PART
+    whole = _examples(conversations.where(~is_long), template).withColumn("in_parts", F.lit(False))
+    return whole.union(_examples(_spread(conversations.where(is_long)), template).withColumn("in_parts", F.lit(True)))
 
 
 def _spread(conversations: DataFrame) -> DataFrame:
     """A row for each few examples from the ``first`` on, with the turns that they need, dealt over all tasks."""
     firsts = F.explode_outer(F.sequence(F.lit(0), F.size("ends") - 1, F.lit(EXAMPLES_PER_PART)))
     ends = F.slice("ends", F.col("first") + 1, EXAMPLES_PER_PART)
-    needed = {"ends": ends, "turns": F.slice("turns", 1, F.array_max(ends))}
+    needed = {"ends": ends, "turns": F.slice("turns", 1, F.array_max(ends.n_turns))}
     return conversations.withColumn("first", firsts).withColumns(needed).repartition("conv_id", "first")
 
 
 def _examples(parts: DataFrame, template: ChatTemplate) -> DataFrame:
-    examples = parts.select("*", F.posexplode_outer("ends").alias("place", "n_turns"))
+    # Spark prunes a side of the union that a filter empties past `explode`, but not past `posexplode`.
+    examples = parts.withColumn("end", F.explode_outer("ends")).select("*", "end.*")
     examples = examples.select(
         "conv_id",
-        (F.col("first") + F.col("place")).alias("example"),
+        "example",
         "n_turns",
         (F.col("n_turns") == F.col("all_turns")).alias("is_last"),
         F.array_join(F.slice("turns.text", 1, "n_turns"), "").alias("text"),
@@ -132,6 +135,11 @@ def audit_examples(examples: DataFrame, template: ChatTemplate = ChatTemplate())
     ``loss_chars`` and ``loss_sha256`` are of all that is trained on, in order. ``formatted_chars`` is the length of all
     ``n_examples`` together.
     """
+    # Taken by themselves, the examples that one task has made need no second shuffle to be read together.
+    return _audit(examples.where("NOT in_parts"), template).union(_audit(examples.where("in_parts"), template))
+
+
+def _audit(examples: DataFrame, template: ChatTemplate) -> DataFrame:
     read = examples.select(
         "conv_id",
         "example",

@@ -73,6 +73,12 @@ def test_an_empty_table_gives_no_examples_and_no_plan_runs_python(spark, capsys)
     assert "Generate" in plan and not any(word in plan for word in ("Python", "Pandas", "Arrow"))
 
 
+def test_short_conversations_are_expanded_and_read_back_with_one_shuffle(spark, capsys):
+    examples = expand_prefixes(frame(spark, [(1, 1, "user", "hi"), (2, 1, "assistant", "ho")], TURNS))
+    audit_examples(examples.where("NOT in_parts")).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
 def test_a_template_whose_markers_could_overlap_is_refused():
     with pytest.raises(ValueError, match="control string"):
         ChatTemplate(turn_start="<<s>>")

@@ -4,19 +4,22 @@ Documents with equal sets of shingles become one set. Most of those share too li
 which a fraction of their shingles proves. The rest go into the size-aware join of `set_join`.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace import storage
 from millrace.functions.numbers import total
 from millrace.llm.kernels import with_computed
 from millrace.llm.repeats import ids_of, records_of, shared_records
-from millrace.llm.set_join import similar_classes
+from millrace.llm.set_join import similar_classes, similar_pairs
 from millrace.llm.texts import Phrases, Texts, bounds_of, enumerate_groups, group_sums, list_array, mix
 from millrace.operators.lookups import Lookup
 
@@ -83,30 +86,51 @@ def _sets_that_may_link(
     return write(storage.gathered(sets, shingles).withColumn("set_id", F.monotonically_increasing_id()))
 
 
-def _classify(docs: DataFrame, ngram: int, threshold: float, boundary: int | None) -> DataFrame:
-    """Each row's ``doc_id``, ``variant`` (a hash of its text) and ``n_shingles``.
+class _Corpus(NamedTuple):
+    """Documents on their way into the join. Only ``members`` lasts beyond `_shingled`."""
 
-    Unless it is alone in its class, ``least`` holds the first two of these for the row that is least in them.
-    """
+    members: DataFrame
+    """Each row's ``doc_id``, ``variant`` (a hash of its text), ``n_shingles`` and fingerprint."""
+    distinct: DataFrame
+    """Per fingerprint, the ``first`` row that has it and the number of ``copies``."""
+    sets: DataFrame
+    threshold: Fraction
+    stage: storage.Stage
+
+
+def _takes_part() -> Column:
+    return F.isnotnull("doc_id") & (F.col("n_shingles") > 0)
+
+
+@contextmanager
+def _shingled(docs: DataFrame, ngram: int, threshold: float) -> Iterator[_Corpus]:
     if ngram < 1 or not 0 < threshold <= 1:
         raise ValueError("ngram must be positive, and threshold above 0 and at most 1")
     shingler, docs = _Shingler(ngram, Fraction(threshold).limit_denominator(10**6)), docs.select("doc_id", "text")
     members = with_computed(docs, shingler.sets, "n_shingles long, high long, low long", "text")
     members = storage.stage(members.withColumn("variant", F.xxhash64("text")).drop("text"))
-    takes_part = F.isnotnull("doc_id") & (F.col("n_shingles") > 0)
     shingles = members.agg(total("n_shingles")).first()[0]
     with storage.scratch(docs.sparkSession) as write:
         stage = storage.sized_for(shingles, write)
-        equal = members.where(takes_part).groupBy(*_FINGERPRINT, "n_shingles")
+        equal = members.where(_takes_part()).groupBy(*_FINGERPRINT, "n_shingles")
         distinct = stage(equal.agg(F.min(F.struct("doc_id", "variant")).alias("first"), F.count("*").alias("copies")))
         sets = _sets_that_may_link(docs, distinct, shingler, shingles, write)
-        roots = similar_classes(sets, shingler.threshold, boundary).join(sets, "set_id").select(*_FINGERPRINT, "root")
+        yield _Corpus(members, distinct, sets, shingler.threshold, stage)
+
+
+def _classify(docs: DataFrame, ngram: int, threshold: float, boundary: int | None) -> DataFrame:
+    """Each row's ``doc_id``, ``variant`` and ``n_shingles``.
+
+    Unless it is alone in its class, ``least`` holds the first two of these for the row that is least in them.
+    """
+    with _shingled(docs, ngram, threshold) as (members, distinct, sets, share, stage):
+        roots = similar_classes(sets, share, boundary).join(sets, "set_id").select(*_FINGERPRINT, "root")
         grouped = stage(distinct.join(roots, _FINGERPRINT, "left").where("copies > 1 OR root IS NOT NULL"))
         least = stage(grouped.groupBy("root").agg(F.min("first").alias("least")))
         named = grouped.join(least, "root").select(*_FINGERPRINT, "least")
         classes = Lookup.of(named.union(grouped.where("root IS NULL").select(*_FINGERPRINT, "first")))
     members = classes.attach(members, _FINGERPRINT, spread_by=["doc_id"])
-    return members.select("doc_id", "variant", "n_shingles", F.when(takes_part, F.col("least")).alias("least"))
+    return members.select("doc_id", "variant", "n_shingles", F.when(_takes_part(), F.col("least")).alias("least"))
 
 
 def jaccard_classes(docs: DataFrame, ngram: int = 5, threshold: float = 0.8, boundary: int | None = None) -> DataFrame:
@@ -134,3 +158,39 @@ def keep_one_per_class(docs: DataFrame, ngram: int = 5, threshold: float = 0.8)
     judged = rows.join(ids, "doc_id", "left_semi").join(contested, key, "left")
     winners = judged.where("wins").dropDuplicates(key).select("row").union(judged.where("wins IS NULL").select("row"))
     return rows.join(ids, "doc_id", "left_anti").select("row").union(winners).select("row.*")
+
+
+class Join(NamedTuple):
+    """The links among documents. Those with equal sets are one group, which the least of their ids represents."""
+
+    pairs: DataFrame
+    """A row per two linked groups: their representatives ``doc_id`` and ``other_id`` in order, and ``jaccard``."""
+    members: DataFrame
+    """Each row's ``doc_id``, its ``representative``, and ``n_links``, the other rows that it links to."""
+
+
+def jaccard_join(docs: DataFrame, ngram: int = 5, threshold: float = 0.8, boundary: int | None = None) -> Join:
+    """All the links from which `jaccard_classes` arise. A row without words or id represents just itself.
+
+    Copies are never expanded into pairs. But a crowd of different texts that are all alike has as many links as pairs,
+    so where only classes are needed, `jaccard_classes` is far cheaper.
+    """
+    with _shingled(docs, ngram, threshold) as (members, distinct, sets, share, stage):
+        groups = distinct.join(sets.drop("elements"), _FINGERPRINT, "left").where("copies > 1 OR set_id IS NOT NULL")
+        groups = stage(groups.select(*_FINGERPRINT, "set_id", F.col("first.doc_id").alias("representative"), "copies"))
+        ends = groups.select("set_id", F.struct("representative", "copies"))
+        links = similar_pairs(sets, share, boundary)
+        links = storage.stage(links.join(ends.toDF("src", "one"), "src").join(ends.toDF("dst", "other"), "dst"))
+        reached = links.selectExpr("stack(2, src, other.copies, dst, one.copies) AS (set_id, linked)")
+        reached = reached.groupBy("set_id").agg(F.sum("linked").alias("linked"))
+        n_links = (F.col("copies") - 1 + F.coalesce("linked", F.lit(0))).alias("n_links")
+        counted = Lookup.of(groups.join(reached, "set_id", "left").select(*_FINGERPRINT, "representative", n_links))
+    ids = "one.representative", "other.representative"
+    return Join(
+        links.select(F.least(*ids).alias("doc_id"), F.greatest(*ids).alias("other_id"), "jaccard"),
+        counted.attach(members, _FINGERPRINT, spread_by=["doc_id"]).select(
+            "doc_id",
+            F.coalesce(F.when(_takes_part(), F.col("representative")), "doc_id").alias("representative"),
+            F.coalesce(F.when(_takes_part(), F.col("n_links")), F.lit(0)).alias("n_links"),
+        ),
+    )

@@ -1,4 +1,4 @@
-"""A size-aware, exact Jaccard self-join of sets, which returns the classes that its links form.
+"""A size-aware, exact Jaccard self-join of sets, which returns its links or just the classes that they form.
 
 Elements are ordered from rare to common over all sets. Two similar sets then share an element early in both, and two
 elements just one place later. Small sets list the pairs of elements from that prefix and meet on equal pairs. For
@@ -178,7 +178,28 @@ def _links(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     sets = sets.select("set_id", "elements")
     both = pairs.join(sets.toDF("src", "one"), "src").join(sets.toDF("dst", "other"), "dst")
     overlap = _size(F.array_intersect("one", "other"))
-    return both.where(_suffices(overlap, _size("one"), _size("other"), threshold)).select("src", "dst")
+    jaccard = (overlap / (_size("one") + _size("other") - overlap)).alias("jaccard")
+    return both.where(_suffices(overlap, _size("one"), _size("other"), threshold)).select("src", "dst", jaccard)
+
+
+class _Index:
+    """The staged prefixes of some sets, and their postings in the ``lists`` that hold more than one."""
+
+    def __init__(self, sets: DataFrame, threshold: Fraction, boundary: int | None, write: storage.Stage):
+        self.stage = storage.sized_for(sets.agg(total(_size("elements"))).first()[0], write)
+        self._threshold, self._prefixes = threshold, self.stage(rare_prefixes(sets, threshold, self.stage))
+        boundary = cheapest_boundary(self._prefixes) if boundary is None else boundary
+        posted = postings(self._prefixes, threshold, boundary)
+        # The set with the least of its own is nearest to what a group of near copies has in common.
+        leader = F.min(F.struct("oddness", "set_id")).set_id.alias("leader")
+        leaders = self.stage(posted.groupBy("signature").agg(leader, F.count("*").alias("sets")).where("sets > 1"))
+        self.lists = self.stage(posted.join(leaders, "signature").drop("oddness"))
+
+    def candidates(self, classes: DataFrame) -> DataFrame:
+        """The pairs that may link, but for those within one of these classes."""
+        lanes = _open_lanes(self.lists, classes, self._threshold, self.stage)
+        lanes = self.stage(lanes.join(self._prefixes.drop("size", "prefix"), "set_id"))
+        return self.stage(_remaining_pairs(lanes, self._threshold))
 
 
 def similar_classes(sets: DataFrame, threshold: Fraction, boundary: int | None = None) -> DataFrame:
@@ -186,16 +207,15 @@ def similar_classes(sets: DataFrame, threshold: Fraction, boundary: int | None =
 
     ``boundary`` overrides the size up to which a set is small. It changes the work, but never the result.
     """
-    with storage.scratch(sets.sparkSession) as stage:
-        stage = storage.sized_for(sets.agg(total(_size("elements"))).first()[0], stage)
-        prefixes = stage(rare_prefixes(sets, threshold, stage))
-        posted = postings(prefixes, threshold, cheapest_boundary(prefixes) if boundary is None else boundary)
-        # The set with the least of its own is nearest to what a group of near copies has in common.
-        leader = F.min(F.struct("oddness", "set_id")).set_id.alias("leader")
-        leaders = stage(posted.groupBy("signature").agg(leader, F.count("*").alias("sets")).where("sets > 1"))
-        lists = stage(posted.join(leaders, "signature").drop("oddness"))
-
-        first = stage(_links(stage(_leader_pairs(lists)), sets, threshold))
-        lanes = _open_lanes(lists, connected_components(first), threshold, stage)
-        rest = stage(_remaining_pairs(stage(lanes.join(prefixes.drop("size", "prefix"), "set_id")), threshold))
-        return connected_components(first.union(_links(rest, sets, threshold))).toDF("set_id", "root")
+    with storage.scratch(sets.sparkSession) as write:
+        index = _Index(sets, threshold, boundary, write)
+        first = index.stage(_links(index.stage(_leader_pairs(index.lists)), sets, threshold).drop("jaccard"))
+        rest = _links(index.candidates(connected_components(first)), sets, threshold).drop("jaccard")
+        return connected_components(first.union(rest)).toDF("set_id", "root")
+
+
+def similar_pairs(sets: DataFrame, threshold: Fraction, boundary: int | None = None) -> DataFrame:
+    """Every link behind the `similar_classes` once, as ``src``, ``dst`` and their ``jaccard`` similarity."""
+    with storage.scratch(sets.sparkSession) as write:
+        no_classes = sets.select("set_id", F.col("set_id").alias("root")).where(F.lit(False))
+        return storage.stage(_links(_Index(sets, threshold, boundary, write).candidates(no_classes), sets, threshold))

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+from collections import Counter
 from fractions import Fraction
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from millrace import storage
 from millrace.llm import set_join
-from millrace.llm.jaccard import jaccard_classes, keep_one_per_class
+from millrace.llm.jaccard import jaccard_classes, jaccard_join, keep_one_per_class
 from tests.llm.support import DOCUMENTS, classes_of, made_up_text, made_up_words
 from tests.support.builders import frame
 from tests.support.compare import assert_same_rows
@@ -36,7 +37,7 @@ def _corpus() -> list[tuple]:
     return [*enumerate(map(" ".join, texts)), *odd, (None, "ÉA b"), (-6, "other"), (900, long), (901, f"{long} end")]
 
 
-def _all_pairs(rows: list[tuple], ngram: int, threshold: Fraction) -> list[tuple]:
+def _sets_and_links(rows: list[tuple], ngram: int, threshold: Fraction) -> tuple[list[set], list[tuple]]:
     def shingles(text):
         words = (text or "").encode().lower().split()
         return {tuple(words[start : start + ngram]) for start in range(max(len(words) - ngram + 1, bool(words)))}
@@ -46,7 +47,11 @@ def _all_pairs(rows: list[tuple], ngram: int, threshold: Fraction) -> list[tuple
 
     sets = [shingles(text) for _, text in rows]
     named = [row for row, (doc_id, _) in enumerate(rows) if doc_id is not None]
-    links = [(one, other) for one, other in itertools.combinations(named, 2) if similar(sets[one], sets[other])]
+    return sets, [(one, other) for one, other in itertools.combinations(named, 2) if similar(sets[one], sets[other])]
+
+
+def _all_pairs(rows: list[tuple], ngram: int, threshold: Fraction) -> list[tuple]:
+    sets, links = _sets_and_links(rows, ngram, threshold)
     classes = classes_of(range(len(rows)), links)
     return [(rows[row][0], len(sets[row]), min(rows[mate][0] for mate in mates)) for row, mates in classes.items()]
 
@@ -59,6 +64,21 @@ def test_classes_equal_those_of_all_pairs_at_any_boundary(spark, monkeypatch, ng
     assert_same_rows(found, _all_pairs(rows, ngram, Fraction(threshold)))
 
 
+def test_the_join_has_every_link_and_expands_no_copies(spark, monkeypatch):
+    monkeypatch.setattr(set_join, "TILE_ROWS", 7)
+    rows = _corpus()
+    sets, links = _sets_and_links(rows, 3, Fraction("0.7"))
+    jaccards = {(one, other): len(sets[one] & sets[other]) / len(sets[one] | sets[other]) for one, other in links}
+    copies = classes_of(range(len(rows)), (link for link in links if jaccards[link] == 1))
+    names = {row: min(rows[copy][0] for copy in equal) for row, equal in copies.items()}
+    between_groups = [link for link in links if all(row == min(copies[row]) for row in link)]
+    degrees = Counter(itertools.chain(*links))
+
+    pairs, members = jaccard_join(frame(spark, rows, DOCUMENTS), 3, 0.7, boundary=20)
+    assert_same_rows(pairs, [(*sorted(names[row] for row in link), jaccards[link]) for link in between_groups])
+    assert_same_rows(members, [(doc_id, names[row], degrees[row]) for row, (doc_id, _) in enumerate(rows)])
+
+
 def test_crowds_just_above_or_below_the_threshold_are_not_compared_pair_by_pair(spark, monkeypatch):
     def counted(pairs, *others):
         compared.append(pairs.count())
@@ -96,5 +116,6 @@ def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     assert_same_rows(result, [(*row, *["own"] * len(clashing)) for row in kept])
 
 
-def test_an_empty_table_has_no_classes(spark):
+def test_an_empty_table_has_no_classes_and_no_links(spark):
     assert jaccard_classes(frame(spark, [], DOCUMENTS)).count() == 0
+    assert [table.count() for table in jaccard_join(frame(spark, [], DOCUMENTS))] == [0, 0]

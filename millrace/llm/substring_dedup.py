@@ -60,14 +60,14 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 class Rules:
     """What counts as a repeat. The methods apply it, in tasks, to a slice of documents.
 
-    ``unit`` is "line", or "paragraph" for what blank lines separate. Repeated units go when, alone or with their
-    repeated neighbours, they have ``min_words`` words: headings and stock phrases recur in unrelated texts, which
-    should stay whole. With 1, every repeated unit goes. Repeated passages of ``passage_words`` go wherever they start
+    ``unit`` is "line", or "paragraph" for what blank lines separate. By default every later occurrence of a unit goes,
+    however short. To spare headings and stock phrases, raise ``min_words``: units then go only when, alone or with
+    their repeated neighbours, they have so many words. Repeated passages of ``passage_words`` go wherever they start
     and end; None turns that off.
     """
 
     unit: str = "line"
-    min_words: int = 20
+    min_words: int = 1
     passage_words: int | None = 50
 
     def __post_init__(self):

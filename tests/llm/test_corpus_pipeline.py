@@ -45,5 +45,14 @@ def test_each_stage_takes_effect(spark, folder):
     assert_same_rows(pieces.where("piece = 0").select("doc_id"), docs.select("doc_id"))
 
 
+def test_a_short_common_line_stays_only_in_the_earliest_document(spark, folder):
+    def documents(*texts: str):
+        return frame(spark, [(*row, "w", None, len(row[1])) for row in enumerate(texts)], TABLES["documents"])
+
+    line = made_up_text(1, 3)
+    cut = corpus_pipeline.cut_repeated_text(spark, documents(f"one\n{line}", f"two\n{line}", line), folder)
+    assert_same_rows(cut, documents(f"one\n{line}", "two"))
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, folder):
     assert corpus_pipeline.run(spark, folder).count() == 0

@@ -46,7 +46,7 @@ def _kept_words(rows: list[tuple], rules: Rules) -> dict[int, list[str]]:
     return kept
 
 
-@pytest.mark.parametrize("rules", [Rules(), Rules("paragraph", 1, 7), Rules("line", 1, None)])
+@pytest.mark.parametrize("rules", [Rules(), Rules(min_words=20), Rules("paragraph", 1, 7), Rules("line", 1, None)])
 def test_the_earliest_occurrence_stays_and_offsets_point_into_the_original(spark, rules):
     rows = _corpus()
     expected, found = _kept_words(rows, rules), find_repeats(frame(spark, rows[::-1], DOCUMENTS), rules).collect()
@@ -60,6 +60,18 @@ def test_the_earliest_occurrence_stays_and_offsets_point_into_the_original(spark
         assert rebuilt == row.clean_text
 
 
+def test_every_later_occurrence_of_a_line_goes_however_short(spark):
+    lengths = [1, 2, 3, 4, 9, 13, 19]
+    stock = [made_up_text(length, length) for length in lengths]
+    rows = [(0, "\n".join(stock)), (20, "again\nbetween\nAgain")]
+    expected = [(*rows[0], 0), (20, "again\nbetween", 1)]
+    for length, line in zip(lengths, stock):
+        rows.append((length, f"before{length}\n{line}\nafter{length}"))
+        expected.append((length, f"before{length}\nafter{length}", length))
+    found = find_repeats(frame(spark, rows, DOCUMENTS))
+    assert_same_rows(found.select("doc_id", "clean_text", "n_removed_words"), expected)
+
+
 def test_rank_goes_before_id_and_odd_rows_keep_their_columns(spark):
     line, passage = made_up_text(1, 25), made_up_text(2, 50)
     rows = [(1, f"one\n{line}", None), (2, f"{line}\ntwo", 5), (2, f"{line}\ntwo", 5), (3, line, 7), (None, line, 0)]

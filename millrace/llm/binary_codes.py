@@ -13,7 +13,7 @@ from millrace.llm.texts import mix
 
 MIN_BITS = 256
 MAX_BAND_BITS = 40
-MAX_BANDS = 512
+MAX_BANDS = 1024
 
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:

@@ -50,11 +50,12 @@ class Search:
 
     No pair under ``threshold`` is ever linked. One exactly at it is missed with a chance of ``miss_rate`` by the
     bands, and if its estimate falls more than ``confidence`` standard deviations short; closer pairs far more rarely.
+    By default the two chances are about equal, so a label that is large enough for bands is searched as a small one is.
     """
 
     threshold: float = 0.93
     confidence: float = 5.0
-    miss_rate: float = 1e-3
+    miss_rate: float = 2.8e-7
     tile_rows: int = 2048
     _coders: dict = field(default_factory=dict, init=False, repr=False, compare=False)
     _layouts: dict = field(default_factory=dict, init=False, repr=False, compare=False)

@@ -31,9 +31,19 @@ def test_estimates_are_unbiased_and_spread_as_stated(cosine):
     assert errors.min() > -Search().confidence
 
 
-@pytest.mark.parametrize("scale", [15, 20, 30])
-def test_bands_for_large_labels_keep_pairs_at_the_threshold_and_part_unrelated_ones(scale):
+@pytest.mark.parametrize("scale", [14, 15, 16, 20, 30])
+def test_large_labels_lose_none_of_many_pairs_at_the_threshold(scale):
     coder, layout = Coder(64), Search().layout(64, scale)
+    ones, others = (coder.band_keys(coder.encode(side)[0], *layout) for side in _pairs_at(0.93, 20_000))
+    assert (ones == others).any(axis=1).all()
+
+
+@pytest.mark.parametrize(
+    "search, scale",
+    [(Search(miss_rate=1e-3), scale) for scale in (15, 20, 30)] + [(Search(), scale) for scale in (16, 20, 30)],
+)
+def test_bands_for_large_labels_keep_pairs_at_the_threshold_and_part_unrelated_ones(search, scale):
+    coder, layout = Coder(64), search.layout(64, scale)
 
     def meetings(cosine):
         ones, others = (coder.band_keys(coder.encode(side)[0], *layout) for side in _pairs_at(cosine, 4000))

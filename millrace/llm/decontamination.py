@@ -1,32 +1,39 @@
 """Finding and removing benchmark items in training documents.
 
 The words of every document are streamed through a suffix automaton of the items, which tracks the longest match. A
-match counts once it has ``min_words`` words or covers ``min_coverage`` of an item. The corpus is never shuffled: the
-automaton goes to the documents, in shards of bounded size with one pass each.
+match counts once it has ``min_words`` words or covers ``min_coverage`` of an item. The corpus is read once and never
+shuffled: tasks build the automaton in shards of bounded size, and the tasks that hold the documents load those in turn
+from the shared folder, which Arrow's file systems must be able to open.
 """
 
 import math
+import pickle
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
-from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from millrace import storage
-from millrace.llm.kernels import unused_name, with_computed
+from millrace.llm.kernels import SLICE_BYTES, limit_arrow_batches, unused_name
 from millrace.llm.suffix_automaton import WindowMatcher
-from millrace.llm.texts import Texts, Words, all_bytes_but, covered, mix, runs
+from millrace.llm.texts import Texts, Words, all_bytes_but, covered, mix, runs, slices
 
 # Words are runs of ASCII letters, digits and all other scripts' characters; A-Z are lowered first.
 WORD_BYTES = all_bytes_but(bytes(byte for byte in range(128) if not chr(byte).isalnum()))
 # An automaton takes about a hundred times the bytes of its items.
 SHARD_BYTES = 2 * 1024 * 1024
+# A task holds so much text at a time, so that loading a shard costs little beside searching with it.
+BLOCK_BYTES = 32 * 1024 * 1024
 SPANS = "array<struct<start: long, end: long>>"
 
 
@@ -38,6 +45,12 @@ class Hits:
     item_ids: set = field(default_factory=set)
     longest: int = 0
 
+    def add(self, other: "Hits") -> None:
+        self.spans += other.spans
+        self.spans = self.merged_spans()
+        self.item_ids |= other.item_ids
+        self.longest = max(self.longest, other.longest)
+
     def merged_spans(self) -> list[tuple[int, int]]:
         starts, ends = np.array(self.spans).T
         return list(zip(*(edges.tolist() for edges in runs(covered(ends.max(), starts, ends)))))
@@ -94,8 +107,8 @@ class ItemIndex:
         return found
 
 
-def _shards(benchmark: DataFrame, shard_bytes: int) -> list[DataFrame]:
-    """The items in parts, each measured to hold at most ``shard_bytes`` besides its largest item."""
+def _shards(benchmark: DataFrame, shard_bytes: int) -> DataFrame:
+    """The items with their ``shard``, each measured to hold at most ``shard_bytes`` besides its largest item."""
     items = storage.stage(benchmark.select("item_id", "text").where(F.col("text") != "").distinct())
     size, count = F.octet_length("text"), 1
     while True:
@@ -103,28 +116,66 @@ def _shards(benchmark: DataFrame, shard_bytes: int) -> list[DataFrame]:
         loads = items.groupBy(shard).agg((F.sum(size) - F.max(size)).alias("load"))
         fullest = loads.agg(F.max("load")).first()[0] or 0
         if fullest <= shard_bytes:
-            return [items.where(shard == number) for number in range(count)]
+            return items.withColumn("shard", shard)
         count = math.ceil(count * fullest / shard_bytes)
 
 
-def _scan(index: Broadcast, name: str, column: pa.Array, earlier: pa.Array) -> dict:
-    """Search texts for one shard's items, and join the outcome with that of the shards before."""
+def _write_indexes(shards: DataFrame, min_words: int, min_coverage: float) -> list[str]:
+    """Have tasks build the `ItemIndex` of each shard. Returns their files, of which none holds more than one."""
+
+    def build(items: pa.Table) -> pa.Table:
+        index = ItemIndex(items["item_id"].to_pylist(), items["text"].combine_chunks(), min_words, min_coverage)
+        return pa.table({"index": pa.array([cloudpickle.dumps(index)], pa.binary())})
+
+    spark, indexes = shards.sparkSession, shards.groupBy("shard").applyInArrow(build, "index binary")
+    folder = storage.work_folder(spark, "indexes")
+    indexes.write.option("maxRecordsPerFile", 1).mode("append").parquet(folder)
+    return spark.read.schema(indexes.schema).parquet(folder).inputFiles()
+
+
+def _read_indexes(uri: str) -> list[ItemIndex]:
+    file_system, path = FileSystem.from_uri(uri)
+    with file_system.open_input_file(path) as file:
+        return [pickle.loads(index.as_buffer()) for index in pq.ParquetFile(file).read(use_threads=False)["index"]]
+
+
+def _blocks(columns: Iterator[pa.Array], block_bytes: int) -> Iterator[list[pa.Array]]:
+    """The texts in their order, in slices that are gathered to about ``block_bytes``."""
+    block, size = [], 0
+    for part in (column[rows] for column in columns for rows in slices(column, SLICE_BYTES)):
+        block.append(part)
+        if (size := size + part.nbytes) >= block_bytes:
+            yield block
+            block, size = [], 0
+    if block:
+        yield block
+
+
+def _add_hits(uri: str, block: list[pa.Array], found: list[dict[int, Hits]]) -> None:
+    """Search each slice for the items of one file, whose automaton is let go before the next is loaded."""
+    for index in _read_indexes(uri):
+        for part, own in zip(block, found):
+            for row, hits in index.search(_words(Texts.of(part))).items():
+                own[row].add(hits)
+
+
+def _outcomes(column: pa.Array, found: dict[int, Hits]) -> list[tuple]:
     texts = Texts.of(column)
     words = _words(texts)
-    found = index.value.search(words)
-    for row in np.flatnonzero(earlier.is_valid()).tolist():
-        before = earlier[row].as_py()
-        found[row].spans += [(span["start"], span["end"]) for span in before["word_spans"]]
-        found[row].item_ids.update(before["item_ids"])
-        found[row].longest = max(found[row].longest, before["longest_match"])
-
-    outcomes = [(count, 0, 0, [], [], [], None) for count in words.counts.tolist()]
+    outcomes = [(count, 0, 0, [], [], None) for count in words.counts.tolist()]
     for row, hits in found.items():
-        spans = hits.merged_spans()
-        text, cuts = texts.without(row, words, spans)
-        hit = sum(end - start for start, end in spans)
-        outcomes[row] = (outcomes[row][0], hit, hits.longest, sorted(hits.item_ids - {None}), cuts, spans, text)
-    return {name: outcomes}
+        text, cuts = texts.without(row, words, hits.spans)
+        hit = sum(end - start for start, end in hits.spans)
+        outcomes[row] = (outcomes[row][0], hit, hits.longest, sorted(hits.item_ids - {None}), cuts, text)
+    return outcomes
+
+
+def _scan(uris: Sequence[str], block: list[pa.Array]) -> Iterator[list[tuple]]:
+    """For each slice of a block, the outcomes of its texts over all shards."""
+    found = [defaultdict(Hits) for _ in block]
+    for uri in uris:
+        _add_hits(uri, block, found)
+    return map(_outcomes, block, found)
 
 
 def find_contamination(
@@ -146,15 +197,19 @@ def find_contamination(
     if min_words < 1 or not 0 < min_coverage <= 1:
         raise ValueError("min_words must be positive, and min_coverage above 0 and at most 1")
     name, id_type = unused_name(docs, "outcome"), benchmark.schema["item_id"].dataType.simpleString()
-    schema = f"""{name} struct<n_words: long, n_hit: long, longest_match: long, item_ids: array<{id_type}>,
-        removed: {SPANS}, word_spans: {SPANS}, text: string>"""
-    outcome, earlier = F.col(name), F.lit(None).cast("boolean")
-    for number, shard in enumerate(_shards(benchmark, shard_bytes)):
-        items = shard.toArrow()
-        index = ItemIndex(items["item_id"].to_pylist(), items["text"].combine_chunks(), min_words, min_coverage)
-        scan = partial(_scan, docs.sparkSession.sparkContext.broadcast(index), name)
-        docs = with_computed(storage.stage(docs) if number else docs, scan, schema, "text", earlier)
-        earlier = F.when(outcome.n_hit > 0, outcome.dropFields("text"))
+    schema = StructType.fromDDL(
+        f"n_words long, n_hit long, longest_match long, item_ids array<{id_type}>, removed {SPANS}, text string"
+    )
+    uris = _write_indexes(_shards(benchmark, shard_bytes), min_words, min_coverage)
+    arrow_type, block_bytes = to_arrow_type(schema), BLOCK_BYTES
+
+    def scan(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for block in _blocks(columns, block_bytes):
+            yield from (pa.array(outcomes, arrow_type) for outcomes in _scan(uris, block))
+
+    limit_arrow_batches(docs.sparkSession)
+    # Marked as non-deterministic only so that a later filter isn't pushed below it, which would run it twice.
+    docs, outcome = docs.withColumn(name, F.arrow_udf(scan, schema).asNondeterministic()("text")), F.col(name)
     found = {column: outcome[column] for column in ("n_words", "n_hit", "longest_match", "item_ids", "removed")}
     return docs.withColumns(found | {"clean_text": F.coalesce(outcome.text, "text")}).drop(name)
 

@@ -73,6 +73,21 @@ def test_hits_equal_those_of_a_plain_search_in_one_shard_or_several(spark, min_c
         assert sum(end - start for start, end in row.removed) == len(row.text or "") - len(row.clean_text or "")
 
 
+def test_many_shards_are_searched_without_collecting_items_or_copying_documents(spark, tmp_path, monkeypatch):
+    items = [(seed, made_up_text(seed, 12)) for seed in range(20)]
+    rows = [(seed, f"{item} {made_up_text(100 + seed, 5000)} {items[0][1]}") for seed, item in items[1:]]
+    frame(spark, rows, DOCUMENTS).coalesce(1).write.parquet(f"{tmp_path}/docs")
+    docs, benchmark = spark.read.parquet(f"{tmp_path}/docs"), frame(spark, items, ITEMS)
+    with monkeypatch.context() as patch:
+        patch.setattr(type(docs), "toArrow", lambda _: pytest.fail("items were collected"))
+        patch.setattr(type(spark.sparkContext), "broadcast", lambda *_: pytest.fail("items were broadcast"))
+        patch.setattr("millrace.llm.decontamination.BLOCK_BYTES", 300_000, raising=False)
+        found = find_contamination(docs, benchmark, shard_bytes=300)
+    assert found.inputFiles() == docs.inputFiles()
+    outcomes = sorted(map(tuple, found.select("doc_id", "n_hit", "longest_match", "item_ids").collect()))
+    assert outcomes == [(seed, 24, 12, [0, seed]) for seed, _ in rows]
+
+
 def test_matches_are_cut_and_documents_that_are_mostly_matches_go(spark):
     item, rest = made_up_text(1, 12), made_up_text(2, 20)
     docs = frame(spark, [(1, f"{rest} {item}\nend"), (2, f"so {item}"), (3, rest), (4, None), (5, "")], DOCUMENTS)

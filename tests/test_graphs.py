@@ -3,8 +3,10 @@
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from millrace import storage
 from millrace.operators.graphs import connected_components, name_groups, page_rank, shortest_hops, traversal
 from tests.support.builders import frame
 from tests.support.compare import assert_same_rows
@@ -28,6 +30,29 @@ def test_a_hubs_edges_are_followed_by_several_tasks(spark):
     assert len({row.task for row in rows}) > 1
 
 
+@pytest.mark.parametrize(("edges_per_core", "tasks_per_core"), [(15, 1), (50, 3)])
+def test_a_core_gets_further_tasks_only_when_its_others_are_full(spark, setting, edges_per_core, tasks_per_core):
+    cores = spark.sparkContext.defaultParallelism
+    setting("spark.sql.shuffle.partitions", 10 * cores)
+    chain = spark.range(cores * edges_per_core).selectExpr("id AS src", "id + 1 AS dst")
+    with traversal(chain, edges_per_task=20) as follow:
+        reached = follow(chain.selectExpr("src AS node"))
+        assert reached.rdd.getNumPartitions() == cores * tasks_per_core
+        assert_same_rows(reached, zip(range(1, cores * edges_per_core + 1)))
+
+
+def test_page_rank_broadcasts_neither_nodes_nor_scores(spark, monkeypatch, capsys):
+    def explained(df):
+        df.explain()
+        return stage(df)
+
+    stage = storage.stage
+    monkeypatch.setattr(storage, "stage", explained)
+    page_rank(frame(spark, STAR, EDGES), iterations=1).explain()
+    plans = capsys.readouterr().out
+    assert "Join" in plans and "Broadcast" not in plans
+
+
 def test_page_rank_equals_the_power_iteration(spark):
     chance = random.Random(3)
     nodes = ["hub", *(leaf for _, leaf in STAR)]

range_utilization: look up one sum per range

Symptom: Cost jumped once the per-network traffic sums outgrew the broadcast limit, because the join then shuffled 32 copies of them.
Evidence: The sums covered every network around every host, range or not. From 0.1 to 1 million flow records their broadcast grew from 6.3 to 39.8 MB, for 19,562 ranges.
Fix: Keep only the sums of networks that are ranges, and join them without copies when they are too many to broadcast. Results are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 438 -> 223 s, shuffle 2.02 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.09 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 336 -> 143 MB; at 6 GB of input CPU 1522 -> 441 s, shuffle 12.30 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.55 GB, longest task 35 -> 7 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 417 -> 176 s, shuffle 1.93 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.09 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 336 -> 143 MB.

@@ -31,14 +31,17 @@ class Lookup:
         part = self.table.where(condition)
         return Lookup(part, True) if self.is_small else Lookup.of(part)
 
-    def attach(self, df: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    def attach(self, df: DataFrame, keys: Sequence[str], spread_by: Sequence[str] = ()) -> DataFrame:
         """Add the table's other columns to each row of a batch or stream; they are null without a match.
 
         A small table is broadcast. A large one is shuffled, with the rows of each key spread over several tasks
-        by the ``spread_by`` columns, which should differ from row to row.
+        by the ``spread_by`` columns, which should differ from row to row. That takes `SALTS` copies of the table,
+        so name none for a batch that isn't much longer than the table; adaptive execution then splits its hot keys.
         """
         if self.is_small:
             return df.join(F.broadcast(self.table), list(keys), "left")
+        if not spread_by:
+            return df.join(self.table.hint("merge"), list(keys), "left")
         salted = df.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
         copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
         return salted.join(copies.hint("merge"), [*keys, "_salt"], "left").drop("_salt")

@@ -96,21 +96,28 @@ def range_nesting(spark: SparkSession, data_dir: str) -> DataFrame:
 def utilization(ranges: DataFrame, records: DataFrame) -> DataFrame:
     """How many usable hosts of each valid range send traffic, and how much. A host counts in all its ranges.
 
-    Traffic is summed per host first, and then per network at each prefix length that the plan uses.
+    Traffic is summed per host first, and then per network at each prefix length that the plan uses. Only the sums
+    of networks that are ranges are kept, so the table to look them up in is never longer than the plan.
     """
     valid = valid_ranges(ranges.select("range_id", "cidr"))
     senders = distinct_records(records, "ip_src", "bytes").groupBy("ip_src").agg(total("bytes").alias("bytes"))
     address, network, prefix = F.col("address"), F.col("network"), F.col("prefix")
     is_usable = (address - network - ipv4.reserved_per_end(prefix)).between(0, ipv4.usable_hosts(prefix) - 1)
-    activity = (
+    hosts = (
         with_evaluated(senders, "address", ipv4.parse_address(F.col("ip_src")))
         .withColumn("prefix", F.explode(prefix_lengths(valid)))
         .withColumn("network", ipv4.network_of(address, prefix))
         .where(is_usable)
+    )
+    # The ranges mark their networks in the same grouping, which spares the sorts of a semi join.
+    activity = (
+        hosts.unionByName(valid.select(network, prefix, F.lit(True).alias("is_range")), allowMissingColumns=True)
         .groupBy(network, prefix)
-        .agg(F.count("*").alias("hosts"), F.sum("bytes").alias("bytes"))
+        .agg(F.count(address).alias("hosts"), F.sum("bytes").alias("bytes"), F.bool_or("is_range").alias("is_range"))
+        .where("is_range AND hosts > 0")
+        .drop("is_range")
     )
-    used = Lookup.of(activity).attach(valid, ["network", "prefix"], ["range_id"]).select(
+    used = Lookup.of(activity).attach(valid, ["network", "prefix"]).select(
         "range_id",
         ipv4.usable_hosts(prefix).alias("usable_hosts"),
         or_zero("hosts").alias("active_hosts"),

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from millrace.commands import command
 from millrace.functions.numbers import bitmap, bitmap_number, floor_div, or_zero, total
 from millrace.functions.times import DAY, HOUR, MINUTE, SECOND, micros_between, parse_flow_time, slot_of
+from millrace.operators.hot_keys import has_hot_key
 from millrace.operators.windows import previous, split_window
 from millrace.plans.flows.records import EXPORTER, HOST_PAIR, distinct_records, protocol, stream_spool, with_instants
 from millrace.session import shuffle_width
@@ -17,6 +18,8 @@ from millrace.streaming.runs import ASAP, Run, drain
 from millrace.streaming.sinks import to_table
 from millrace.streaming.tables import UpdateTable
 
+ENDPOINTS = (*HOST_PAIR, "port_src", "port_dst")
+
 SILENCE_LIMIT = 15 * MINUTE
 HEARTBEATS = f"{EXPORTER} string, slot bigint, first_arrival timestamp, last_arrival timestamp"
 
@@ -31,16 +34,8 @@ BASELINE_HOURS = 12
 SPIKE_FACTOR = 5
 
 
-def merge_duplicate_flows(records: DataFrame) -> DataFrame:
-    """One row per flow: its record with the most bytes, and how many ``records`` and ``exporters`` reported it.
-
-    Records describe the same flow if start, addresses, ports and protocol agree. One that lacks any of these is a
-    flow of its own.
-    """
-    endpoints = [*HOST_PAIR, "port_src", "port_dst"]
-    start = parse_flow_time(F.col("timestamp_start")).alias("start")
-    reports = records.select("record_id", EXPORTER, "bytes", start, *endpoints, protocol())
-    identity = ["start", *endpoints, "ip_proto"]
+def _merge_reports(reports: DataFrame, exporters: Column) -> DataFrame:
+    identity = ["start", *ENDPOINTS, "ip_proto"]
     alone = F.when(F.greatest(*map(F.isnull, identity)), F.col("record_id")).alias("alone")
     most_bytes_then_least_id = F.struct("bytes", F.bitwise_not("record_id").alias("earliness"), "record_id", EXPORTER)
     # As bits of a bitmap, repeated records count once without a shuffle of their own.
@@ -48,13 +43,28 @@ def merge_duplicate_flows(records: DataFrame) -> DataFrame:
         F.max(most_bytes_then_least_id).alias("kept"), F.bit_count(bitmap(F.col("record_id"))).alias("records")
     )
     flows = parts.groupBy(*identity, "alone").agg(
-        F.max("kept").alias("kept"),
-        F.sum("records").alias("records"),
-        F.size(F.collect_set(EXPORTER)).cast("long").alias("exporters"),
+        F.max("kept").alias("kept"), F.sum("records").alias("records"), exporters.cast("long").alias("exporters")
     )
     return flows.select("kept.record_id", f"kept.{EXPORTER}", "kept.bytes", "records", "exporters")
 
 
+def merge_duplicate_flows(records: DataFrame) -> DataFrame:
+    """One row per flow: its record with the most bytes, and how many ``records`` and ``exporters`` reported it.
+
+    Records describe the same flow if start, addresses, ports and protocol agree. One that lacks any of these is a
+    flow of its own.
+
+    Few records merge, so they are shuffled once, as they are, and merged where their endpoints meet. Those of hot
+    endpoints would crowd one task: they are merged in parts by all tasks, which takes a second shuffle.
+    """
+    start = parse_flow_time(F.col("timestamp_start")).alias("start")
+    reports = records.select("record_id", EXPORTER, "bytes", start, *ENDPOINTS, protocol())
+    is_hot = has_hot_key(reports, ENDPOINTS)
+    # A distinct count needs less memory than a set, but another shuffle unless a flow's rows are together already.
+    ordinary = _merge_reports(reports.where(~is_hot).repartition(*ENDPOINTS), F.count_distinct(EXPORTER))
+    return ordinary.unionByName(_merge_reports(reports.where(is_hot), F.size(F.collect_set(EXPORTER))))
+
+
 @command
 def flow_exporter_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flow once, although it was delivered twice or seen by several exporters."""

@@ -33,6 +33,7 @@ def crowded_dir(tmp_path_factory) -> str:
         quality.invoice_lateness_profile,
         breakdowns.payment_mix_cube,
         customers.customer_rfm_scores,
+        exporters.flow_exporter_dedupe,
         exporters.exporter_sequence_gaps,
         exporters.exporter_billing_percentile,
         conversations.flow_sessions,

flow_exporter_dedupe: shuffle each record once

Symptom: Merging duplicate flows shuffled over four times the size of its input.
Evidence: On 1 million records (40 MB), two aggregations shuffled 991,170 and 987,238 rows, 169 MB in all. Few records merge, so combining them early saved almost nothing.
Fix: Shuffle the bare records once by their endpoints and merge them there; only hot endpoints keep the two steps. This finishes the rewrite in the previous commit: Spark now picks the hot buckets itself, and only their numbers are collected. Results are unchanged.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 368 -> 311 s, shuffle 1.78 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.32 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 201 -> 168 MB; at 6 GB of input CPU 993 -> 968 s, shuffle 10.98 -> 3.68 GB, spill 0.00 -> 0.00 GB, read 1.35 -> 1.90 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 369 -> 201 MB; with hot keys, at 1 GB of input CPU 329 -> 349 s, shuffle 1.76 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.53 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 201 -> 168 MB.

@@ -15,11 +15,11 @@ HOT_FACTOR = 2
 def has_hot_key(df: DataFrame, keys: Sequence[str]) -> Column:
     """Whether a row would help to overload a task of a shuffle by ``keys``. Never null, and equal for equal keys.
 
-    Rows are counted per hash bucket, in one pass over just the key columns, so the number of counts depends on the
-    shuffle's width and not on the data. The keys that share a bucket with a hot one pass for hot too.
+    Rows are counted per hash bucket, in one pass over just the key columns, and only the numbers of the hot buckets
+    are collected. The keys that share a bucket with a hot one pass for hot too.
     """
     buckets = BUCKETS_PER_TASK * shuffle_width(df.sparkSession)
     bucket = F.pmod(F.hash(*keys), F.lit(buckets))
-    sizes = dict(df.groupBy(bucket).count().collect())
-    limit = HOT_FACTOR * sum(sizes.values()) / buckets
-    return bucket.isin([number for number, size in sizes.items() if size > limit])
+    sizes = df.groupBy(bucket).count()
+    limit = HOT_FACTOR * sizes.agg(F.sum("count")).scalar() / buckets
+    return bucket.isin([number for number, _ in sizes.where(F.col("count") > limit).collect()])

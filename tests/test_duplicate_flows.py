@@ -36,6 +36,10 @@ def test_a_hot_key_is_told_from_most_others(spark, many_partitions, hot_key):
     assert rows.where(~is_hot).count() > 3800
 
 
+def test_hot_keys_are_found_in_one_pass(spark):
+    assert work_of(spark, lambda: has_hot_key(spark.range(5000), ["id"]))["rows_read"] == 5000
+
+
 @pytest.mark.parametrize("is_hot", ["true", "false", "port_src IS NULL"])
 def test_odd_and_repeated_records_merge_alike_whether_hot_or_not(spark, monkeypatch, many_partitions, is_hot):
     monkeypatch.setattr(exporters, "has_hot_key", lambda *_: F.expr(is_hot))

invoice_output_compaction: count rows without reading them again

Symptom: Compaction read all its JSON files twice, and went over the new table once more, just to compare row counts.
Evidence: For 200,000 messages it read 3,187,028 rows. Two passes of 646,757 rows served only that comparison.
Fix: Count the rows during the write, and those of the new files by their footers. The input is counted again only if the two disagree or nothing was written. A real mismatch still leaves the table as it was, and results are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 410 -> 437 s, shuffle 0.40 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 4.64 -> 2.66 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 1342 -> 1165 s, shuffle 2.38 -> 2.38 GB, spill 0.00 -> 0.00 GB, read 27.73 -> 15.89 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 456 -> 434 s, shuffle 0.40 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 4.64 -> 2.66 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -3,7 +3,7 @@
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -42,6 +42,13 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Abstra
     return changed_settings(spark, {key: value for key, value in settings.items() if spark.conf.get(key, None) is None})
 
 
+def in_own_session(df: DataFrame) -> DataFrame:
+    """The same rows in a copy of their session, for work that must leave the caller's as it is."""
+    session = SparkSession(df.sparkSession.sparkContext, df.sparkSession._jsparkSession.cloneSession())
+    # A union belongs to the session of its first part, which here has neither rows nor columns.
+    return session.range(0).select().unionByName(df, allowMissingColumns=True)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all of Spark runs in this one machine's process."""
     return spark.sparkContext.master.partition("[")[0] == "local"

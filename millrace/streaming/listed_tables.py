@@ -8,17 +8,20 @@ earlier run wrote has to be removed. A table has one writer at a time.
 import json
 from collections.abc import Callable, Collection, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace import storage
+from millrace.session import changed_settings, in_own_session
 from millrace.streaming.tables import Table
 
 # Spark takes every tenth listing of a file sink for a complete one.
 _STEP = 10
 # The fields that an entry must have besides the path and size.
 _ENTRY = {"isDir": False, "modificationTime": 0, "blockReplication": 1, "blockSize": 128 * 1024**2, "action": "add"}
+# With these, Spark counts the rows of a Parquet file by its footer.
+_COUNT_BY_FOOTERS = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
 
 
 def _name(path: str) -> str:
@@ -94,11 +97,18 @@ class PartitionedTable(_ListedTable):
         self._list([file for file in old if file.uri.split("/")[-2] not in replaced] + new, batch_id)
 
     def _save(self, rows: DataFrame, folder: str) -> None:
+        # Once a session has had an observation, Spark 4.1 can't send the models trained in it to its tasks.
+        seen = Observation()
+        counted = in_own_session(rows).observe(seen, F.count("*").alias("rows"))
         # Rebalancing gives small partitions to one task each and splits a large one over many.
-        writer = rows.hint("rebalance", self._column).write.partitionBy(self._column)
+        writer = counted.hint("rebalance", self._column).write.partitionBy(self._column)
         writer.option("maxRecordsPerFile", self._rows_per_file).parquet(folder)
-        given, written = rows.count(), self.spark.read.schema(self.schema).parquet(folder).count()
-        if given != written:
+        with changed_settings(counted.sparkSession, _COUNT_BY_FOOTERS):
+            written = counted.sparkSession.read.schema(self.schema).parquet(folder).count()
+        if written and seen.get["rows"] == written:
+            return
+        # The observed count is missing if there were no rows, and too high if a stage was run again.
+        if (given := rows.count()) != written:
             raise RuntimeError(f"{given} rows were given but {written} written; the table stays as it was")
 
 

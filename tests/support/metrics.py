@@ -4,6 +4,7 @@ import uuid
 from collections import Counter
 from collections.abc import Callable
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -18,6 +19,13 @@ def work_of(spark: SparkSession, action: Callable[[], object]) -> Counter:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     stage_ids = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    for stage in map(store.lastStageAttempt, stage_ids):
-        work.update(rows_read=stage.inputRecords(), rows_shuffled=stage.shuffleWriteRecords())
+    for stage_id in stage_ids:
+        try:
+            stage = store.lastStageAttempt(stage_id)
+        except Py4JJavaError as error:
+            # A long session forgets stages, beginning with the skipped ones, which did no work.
+            if error.java_exception.getClass().getSimpleName() != "NoSuchElementException":
+                raise
+        else:
+            work.update(rows_read=stage.inputRecords(), rows_shuffled=stage.shuffleWriteRecords())
     return work
